@@ -1,0 +1,60 @@
+"""How long lines take to be collected."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from logsluice.functions import clock
+from logsluice.functions.rows import row_count
+from logsluice.operators.parsing import on_host_calendar
+from logsluice.settings import MINUTE_MS
+from logsluice.sources.tables import POSITION
+from logsluice.sources.workspace import checkpoint, materialize
+
+_BAND_BITS = 10
+
+
+def late_lines_report(entries: DataFrame, late_after_minutes: int = 5) -> DataFrame:
+    """Per host: how many lines were collected early or late, and the median and greatest lag.
+
+    The median is exact, the lower one for an even count, and no task sorts a host's lines for it.
+    Counts per band of about a second show which band holds the middle line, and only that band is
+    then counted by the millisecond. Copies of a line count once.
+    """
+    lag = F.col("lag")
+    measured = (clock.as_millis("collected_at") - F.col("ts_ms")).alias("lag")
+    lags = checkpoint(on_host_calendar(entries).select(*POSITION, "host", measured).distinct().drop(*POSITION))
+    lags = lags.withColumn("band", F.shiftright(lag, _BAND_BITS))
+
+    bands = lags.groupBy("host", "band").agg(
+        row_count().alias("n"),
+        F.count_if(lag < 0).alias("n_early"),
+        F.count_if(lag > late_after_minutes * MINUTE_MS).alias("n_late"),
+        F.max(lag).alias("max_lag_ms"),
+    )
+    in_order = Window.partitionBy("host").orderBy("band")
+    whole_host = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    n_lines, n_before = F.sum("n").over(whole_host), F.sum("n").over(in_order) - F.col("n")
+    middle_bands = bands.withColumns(
+        {
+            "n_lines": n_lines,
+            "n_early": F.sum("n_early").over(whole_host),
+            "n_late": F.sum("n_late").over(whole_host),
+            "max_lag_ms": F.max("max_lag_ms").over(whole_host),
+            "middle_rank": F.shiftright(n_lines + 1, 1) - n_before,
+        }
+    ).where(F.col("middle_rank").between(1, F.col("n")))
+
+    figures = ["host", "n_lines", "n_early", "n_late", "max_lag_ms"]
+    rank = F.sum("count").over(Window.partitionBy("host").orderBy(lag))
+    return (
+        lags.join(materialize(middle_bands), ["host", "band"])
+        .groupBy(*figures, "middle_rank", lag)
+        .count()
+        .withColumn("rank", rank)
+        .where(F.col("rank") >= F.col("middle_rank"))
+        .groupBy(*figures)
+        .agg(F.min(lag).alias("median_lag_ms"))
+        .select("host", "n_lines", "n_early", "n_late", "median_lag_ms", "max_lag_ms")
+    )

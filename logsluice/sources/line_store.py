@@ -1,0 +1,73 @@
+"""A Parquet table of log lines that holds each position once, however often it is delivered."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable
+from datetime import date
+from uuid import uuid4
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from logsluice.sources.filesystem import Folder
+from logsluice.sources.tables import POSITION, empty_table
+
+_UNDATED = "__HIVE_DEFAULT_PARTITION__"
+
+
+class LineStore:
+    """Lines under ``log_date=<day>/load=<id>``, readable as plain Parquet. It takes one writer at a time.
+
+    The table itself remembers what was delivered, so a stream that feeds it keeps no state per line.
+    Copies of a line agree in ``log_date`` and ``collected_at``. A load therefore opens only the days
+    that it touches, and in them only the row groups from its own span of collection times.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str) -> None:
+        self._spark = spark
+        self._folder = Folder(spark, path)
+        self._schema = schema
+
+    def read(self, days: Iterable[date | None] | None = None) -> DataFrame:
+        """The stored lines of some days, listing no other folders, or of all days."""
+        folders = self._day_folders()
+        if days is not None:
+            folders = sorted({f"log_date={day or _UNDATED}" for day in days}.intersection(folders))
+        if not folders:
+            return empty_table(self._spark, self._schema)
+        reader = self._spark.read.schema(f"{self._schema}, load STRING").option("basePath", self._folder.path)
+        return reader.parquet(*(self._folder / name for name in folders)).drop("load")
+
+    def insert_missing(self, rows: DataFrame) -> DataFrame:
+        """Store the rows whose position is new; return the part of the table in which ``rows`` now lie.
+
+        Only whole files become visible, so repeating a load that was cut short adds just the rest.
+        """
+        if not self._day_folders():
+            self._append(rows.distinct())
+            return self.read()
+        days, in_span = _extent(rows)
+        known = self.read(days).where(in_span).select(*POSITION)
+        self._append(rows.distinct().join(known, list(POSITION), "left_anti"))
+        return self.read(days).where(in_span)
+
+    def _append(self, rows: DataFrame) -> None:
+        # A plain append would also commit whatever tasks a crashed load left in the shared draft folder.
+        load = f"load=n{uuid4().hex}"
+        with self._folder.staging() as staging:
+            rows.write.partitionBy("log_date").parquet(self._folder / staging)
+            for staged in self._folder.glob(f"{staging}/log_date=*"):
+                self._folder.move(staged, f"{staged.partition('/')[2]}/{load}")
+
+    def _day_folders(self) -> list[str]:
+        return self._folder.glob("log_date=*")
+
+
+def _extent(rows: DataFrame) -> tuple[list[date | None], Column]:
+    """The days that the rows belong to, and a filter for their span of collection times."""
+    per_day = rows.groupBy("log_date").agg(F.min("collected_at"), F.max("collected_at")).collect()
+    if not per_day:
+        return [], F.lit(False)
+    days, firsts, lasts = zip(*per_day)
+    first, last = (F.lit(end.isoformat()).cast("timestamp_ntz") for end in (min(firsts), max(lasts)))
+    return list(days), F.col("collected_at").between(first, last)

@@ -1,0 +1,141 @@
+"""Reports as folders of headerless delimited ``.csv`` files with a ``_SUCCESS`` marker.
+
+A field that is empty or holds the separator or a quote is quoted as in RFC 4180, so that every key
+reads back unchanged.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from logsluice.operators.ordering import number_rows
+from logsluice.settings import SettingError
+from logsluice.sources.filesystem import Folder
+from logsluice.sources.tables import empty_table, literal_table
+from logsluice.sources.workspace import checkpoint
+
+_CSV_OPTIONS = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+_WRITE_OPTIONS = {**_CSV_OPTIONS, "maxRecordsPerFile": 0}
+_KEY_AND_VALUE = "report_key STRING, report_value BIGINT"
+_MAX_WRITE_TASKS = 2_000
+
+
+def write_report(
+    report: DataFrame,
+    path: str,
+    separator: str = ",",
+    *,
+    order: Sequence[Column | str] | None = None,
+    num_files: int = 1,
+) -> None:
+    """Write a report whose first column is its key. An existing folder is refused.
+
+    Keys are spread by hash over at most ``num_files`` files, and each file is sorted by ``order``,
+    which defaults to the key's bytes.
+    """
+    if num_files < 1:
+        raise SettingError(f"num_files must be at least 1, not {num_files}")
+    folder = Folder(report.sparkSession, path)
+    if folder.exists():
+        raise FileExistsError(folder.path)
+    key = report.columns[0]
+    files = report.repartition(num_files, key).sortWithinPartitions(*(order or [key]))
+    files.write.options(sep=separator, **_WRITE_OPTIONS).csv(folder.path)
+    folder.mark_finished()
+
+
+def read_report(spark: SparkSession, path: str, schema: StructType | str, separator: str = ",") -> DataFrame:
+    """Read a report folder back."""
+    return _reader(spark, schema, separator).csv(path).fillna("")
+
+
+def read_report_layout(
+    spark: SparkSession, path: str, schema: StructType | str, separator: str = ","
+) -> DataFrame:
+    """Read a report folder back with each row's file number, ``shard``, and its ``row_in_shard``.
+
+    Places come from where rows actually lie, and large files are still read by several tasks.
+    """
+    shard = F.split_part(F.col("_metadata.file_name"), F.lit("-"), F.lit(2)).cast("int")
+    rows = _reader(spark, schema, separator).csv(path)
+    rows = rows.select("*", shard.alias("shard"), "_metadata.file_block_start").fillna("")
+    numbered = number_rows(rows, "row_in_shard", within=["shard"], stretch=F.col("file_block_start"))
+    return numbered.drop("file_block_start")
+
+
+@dataclass(frozen=True)
+class ReportFolder:
+    """How one of several reports under a common root is laid out.
+
+    Attributes:
+        name: Its path below the root, made of ``column=value`` parts that identify the report.
+        separator: The text between key and value.
+        shortest_first: Whether keys are ordered by their length before their bytes.
+        num_files: The most files that it is split over.
+    """
+
+    name: str
+    separator: str
+    shortest_first: bool = False
+    num_files: int = 1
+
+
+def write_report_folders(rows: DataFrame, root: str, folders: Mapping[int, ReportFolder]) -> None:
+    """Write many reports with one Spark job per separator. Existing folders are refused.
+
+    ``rows`` holds ``report_key``, ``report_value`` and ``slot``, a key of ``folders``. Each
+    folder is prepared out of sight, moved into place and only then marked as finished.
+    """
+    spark = rows.sparkSession
+    target = Folder(spark, root)
+    for folder in folders.values():
+        if target.exists(folder.name):
+            raise FileExistsError(target / folder.name)
+    layouts = literal_table(
+        spark,
+        [(slot, it.separator, it.shortest_first, it.num_files) for slot, it in folders.items()],
+        "slot INT, separator STRING, shortest_first BOOLEAN, num_files BIGINT",
+    )
+    laid_out = checkpoint(rows.join(F.broadcast(layouts), "slot"))
+    task = (F.col("slot") + F.pmod(F.hash("report_key"), "num_files")) % _MAX_WRITE_TASKS
+    key_length = F.when(F.col("shortest_first"), F.octet_length("report_key"))
+
+    for separator in sorted({folder.separator for folder in folders.values()}):
+        chosen = {slot: folder for slot, folder in folders.items() if folder.separator == separator}
+        most_files = max(folder.num_files for folder in chosen.values())
+        num_tasks = min(max(most_files, spark.sparkContext.defaultParallelism), _MAX_WRITE_TASKS)
+        files = (
+            laid_out.where(F.col("separator") == separator)
+            .repartitionById(num_tasks, task.cast("int"))
+            .sortWithinPartitions("slot", key_length, "report_key")
+            .select("slot", "report_key", "report_value")
+        )
+        with target.staging() as staging:
+            files.write.partitionBy("slot").options(sep=separator, **_WRITE_OPTIONS).csv(target / staging)
+            for slot, folder in chosen.items():
+                if target.exists(f"{staging}/slot={slot}"):
+                    target.move(f"{staging}/slot={slot}", folder.name)
+                target.mark_finished(folder.name)
+
+
+def read_report_folders(
+    spark: SparkSession, root: str, folders: Sequence[ReportFolder], name_columns: str
+) -> DataFrame:
+    """Read reports back as the columns in their folder names, ``report_key`` and ``report_value``."""
+    target = Folder(spark, root)
+    parts = [empty_table(spark, f"{name_columns}, {_KEY_AND_VALUE}")]
+    for separator in sorted({folder.separator for folder in folders}):
+        paths = [target / folder.name for folder in folders if folder.separator == separator]
+        reader = _reader(spark, f"{_KEY_AND_VALUE}, {name_columns}", separator)
+        parts.append(reader.option("basePath", target.path).csv(paths))
+    return reduce(DataFrame.unionByName, parts).fillna("", ["report_key"])
+
+
+def _reader(spark: SparkSession, schema: StructType | str, separator: str):
+    return spark.read.schema(schema).options(sep=separator, mode="FAILFAST", **_CSV_OPTIONS)

@@ -1,0 +1,138 @@
+"""Parquet tables that jobs change in numbered steps, each of which applies wholly and only once.
+
+Every attempt at a step writes a folder of its own, and readers see only folders with a success
+marker. A stop thus leaves the table as it was before the step or after it, and offering a finished
+step again does nothing. No folder is renamed, overwritten or removed, which also suits object
+stores. A table takes one writer at a time.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from uuid import uuid4
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from logsluice.sources.filesystem import Folder
+from logsluice.sources.tables import empty_table
+
+_NOTE = "_note"
+# Folder names sort by step, and a step's changes sort before a snapshot that includes them.
+_CHANGES = "changes"
+_SNAPSHOT = "snapshot"
+
+
+class _SteppedTable:
+    def __init__(self, spark: SparkSession, path: str, schema: str) -> None:
+        self._spark = spark
+        self._folder = Folder(spark, path)
+        self._schema = schema
+
+    def has_step(self, step: int) -> bool:
+        """Whether the step has been applied."""
+        return bool(self._folder.finished(f"{step:012d}-*"))
+
+    def next_step(self) -> int:
+        """The number after that of the last applied step; 0 for a new table."""
+        names = self._finished()
+        return int(names[-1].partition("-")[0]) + 1 if names else 0
+
+    def _finished(self) -> list[str]:
+        return self._folder.finished("[0-9]*")
+
+    def _write(self, step: int, kind: str, rows: DataFrame, note: str | None = None) -> None:
+        name = f"{step:012d}-{kind}-{uuid4().hex}"
+        if note is not None:
+            self._folder.write_text(f"{name}/{_NOTE}", note)
+        rows.write.mode("append").parquet(self._folder / name)
+        self._folder.mark_finished(name)
+
+    def _scan(self, names: Sequence[str], schema: str) -> DataFrame:
+        if not names:
+            return empty_table(self._spark, schema)
+        return self._spark.read.schema(schema).parquet(*(self._folder / name for name in names))
+
+
+class AppendTable(_SteppedTable):
+    """A table whose rows never change once they are there."""
+
+    def read(self) -> DataFrame:
+        return self._scan(self._finished(), self._schema)
+
+    def append(self, step: int, rows: DataFrame) -> None:
+        if not self.has_step(step):
+            self._write(step, _CHANGES, rows)
+
+
+class KeyedTable(_SteppedTable):
+    """A table with one row per non-null key.
+
+    An upsert writes only the changed rows, and reading lays them over the last snapshot. After
+    ``max_change_sets`` upserts a new snapshot is written, which bounds the work of reading.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, key: Sequence[str], max_change_sets: int = 16
+    ) -> None:
+        super().__init__(spark, path, schema)
+        self._key = list(key)
+        self._max_change_sets = max_change_sets
+
+    def read(self) -> DataFrame:
+        """The current rows."""
+        current = self._current()
+        snapshot = self._scan(current[:1], self._schema)
+        if len(current) < 2:
+            return snapshot
+        changes = self._scan(current[1:], f"{self._schema}, _step BIGINT, _removed BOOLEAN")
+        unchanged = snapshot.join(changes.select(*self._key), self._key, "left_anti")
+        if len(current) > 2:
+            age = F.row_number().over(Window.partitionBy(*self._key).orderBy(F.desc("_step")))
+            changes = changes.withColumn("_age", age).where(F.col("_age") == 1)
+        return changes.where(~F.col("_removed")).select(*snapshot.columns).unionByName(unchanged)
+
+    def note(self) -> str | None:
+        """The text that was stored together with the last step."""
+        names = [f"{name}/{_NOTE}" for name in self._current()[-1:]]
+        return self._folder.read_text(names[0]) if names and self._folder.exists(names[0]) else None
+
+    def replace(self, step: int, rows: DataFrame, note: str | None = None) -> None:
+        """Make ``rows`` the whole table."""
+        if not self.has_step(step):
+            self._write(step, _SNAPSHOT, rows, note)
+
+    def upsert(
+        self, step: int, rows: DataFrame, *, removed: Column | None = None, note: str | None = None
+    ) -> None:
+        """Insert or replace rows by key. Rows for which ``removed`` holds take their key out instead."""
+        if self.has_step(step):
+            return
+        removed = F.lit(False) if removed is None else removed
+        columns = StructType.fromDDL(self._schema).names
+        current = self._current()
+        if not current:
+            self._write(step, _SNAPSHOT, rows.where(~removed).select(*columns), note)
+            return
+        changes = rows.select(*columns, F.lit(step).cast("long").alias("_step"), removed.alias("_removed"))
+        self._write(step, _CHANGES, changes, note)
+        if len(current) >= self._max_change_sets:
+            self._write(step, _SNAPSHOT, self.read(), note)
+
+    def combined_with(self, increments: DataFrame, *aggregates: Column) -> DataFrame:
+        """The new rows for the keys in ``increments``: ``aggregates`` over the stored and the new row."""
+        if not self._current():
+            return increments
+        stored = self.read().join(increments.select(*self._key), self._key, "left_semi")
+        return stored.unionByName(increments).groupBy(*self._key).agg(*aggregates)
+
+    def superseded_folders(self) -> list[str]:
+        """The folders that no reader of the current table needs, for a retention job to clear."""
+        return [self._folder / name for name in self._finished()[: -len(self._current()) or None]]
+
+    def _current(self) -> list[str]:
+        """The last snapshot and the change sets after it."""
+        names = self._finished()
+        snapshots = [index for index, name in enumerate(names) if f"-{_SNAPSHOT}-" in name]
+        return names[snapshots[-1] :] if snapshots else []
