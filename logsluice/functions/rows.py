@@ -17,3 +17,12 @@ def row_in_partition() -> Column:
 def row_count() -> Column:
     """The aggregate that counts a group's rows."""
     return F.count(F.lit(1))
+
+
+def computed_once(**columns: Column) -> Column:
+    """Select the named columns so that each is evaluated exactly once per row.
+
+    Spark copies a plain column's expression into every filter that uses it, and evaluates it again for
+    each row that a later join or explode makes. It does neither with the output of a generator.
+    """
+    return F.inline(F.array(F.struct(*(column.alias(name) for name, column in columns.items()))))

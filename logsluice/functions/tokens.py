@@ -82,6 +82,11 @@ def payload() -> Column:
     return F.substring_index(F.rtrim("line"), " ", -1)
 
 
+def entry_fields() -> dict[str, Column]:
+    """The three fields by name, for lines that are known to be entries."""
+    return {"tod_ms": entry_time(), "level": entry_level(), "payload": payload()}
+
+
 @cache
 def message() -> Column:
     """The text after the first `` - ``, or null if the line has no such mark."""

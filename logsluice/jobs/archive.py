@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from logsluice.functions.rows import row_count
 from logsluice.jobs.modes import MAX_PAYLOAD_LENGTH, MODES
 from logsluice.sources.report_files import write_report_folders
-from logsluice.sources.workspace import checkpoint
+from logsluice.sources.workspace import materialize
 
 
 @dataclass(frozen=True)
@@ -58,13 +58,13 @@ def merge_archived_reports(archive: DataFrame, root: str, num_files: int = 1) ->
 
     Unfinished and superseded runs are left out. Counts are added up, and of lengths the greatest stays.
     """
-    report_lines = parse_report_lines(checkpoint(latest_runs(archive)))
+    report_lines = parse_report_lines(materialize(latest_runs(archive)))
     rejected = report_lines.where(F.isnotnull("reject_reason")).drop("report_key", "report_value")
     rejected.write.parquet(f"{root}/quarantine")
 
     is_length = F.col("report_mode") == MAX_PAYLOAD_LENGTH.number
     value = F.when(is_length, F.max("report_value")).otherwise(F.sum("report_value"))
-    merged = checkpoint(
+    merged = materialize(
         report_lines.where(F.isnull("reject_reason"))
         .groupBy("report_mode", "report_key")
         .agg(value.alias("report_value"), row_count().alias("n_lines"))

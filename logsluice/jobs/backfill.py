@@ -53,7 +53,7 @@ def backfill_daily_reports(
     set_aside = f"_unfinished/{uuid4().hex}"
     for order in pending:
         if target.exists(order.name):
-            target.move(order.name, f"{set_aside}/{order.name}")
+            target.adopt(target / order.name, f"{set_aside}/{order.name}")
 
     per_scan = days_per_scan * len(modes)
     for first in range(0, len(pending), per_scan):

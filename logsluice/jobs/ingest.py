@@ -6,8 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logsluice.functions.rows import row_count
-from logsluice.operators.parsing import parse_entries, validate_logs
-from logsluice.sources.line_store import LineStore
+from logsluice.functions.tokens import entry_fields
+from logsluice.operators.blocks import drop_copies
+from logsluice.operators.parsing import validate_logs
+from logsluice.sources.filesystem import Folder
+from logsluice.sources.line_store import Extent, LineStore
 from logsluice.sources.tables import SCHEMAS, check_schema
 
 
@@ -20,14 +23,27 @@ class LogWarehouse:
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         raw = SCHEMAS["log_lines"]
+        self._root = Folder(spark, root)
         self.logs = LineStore(spark, f"{root}/logs", f"{raw}, tod_ms BIGINT, level STRING, payload STRING")
         self.quarantine = LineStore(spark, f"{root}/quarantine", f"{raw}, reject_reason STRING")
 
     def ingest(self, lines: DataFrame) -> None:
-        """Add the lines that are not stored yet. Raises ``SchemaError`` before writing anything."""
+        """Add the lines that are not stored yet. Raises ``SchemaError`` before writing anything.
+
+        One job fills both tables. Lines are parsed after the shuffle that drops their copies, so that
+        their text is shuffled only once.
+        """
         lines = check_schema(lines, "log_lines")
-        self.logs.insert_missing(parse_entries(lines))
-        self.quarantine.insert_missing(validate_logs(lines).where(F.isnotnull("reject_reason")))
+        fresh = drop_copies(lines)
+        if not (self.logs.is_empty() and self.quarantine.is_empty()):
+            extent = Extent.of(lines)
+            fresh = self.quarantine.without_stored(self.logs.without_stored(fresh, extent), extent)
+        judged = validate_logs(fresh).withColumn("sound", F.isnull("reject_reason"))
+        typed = judged.withColumns({name: F.when(F.col("sound"), field) for name, field in entry_fields().items()})
+        with self._root.staging() as staging:
+            typed.write.partitionBy("sound", "log_date").parquet(staging.path)
+            self.logs.adopt(staging.subfolder("sound=true"))
+            self.quarantine.adopt(staging.subfolder("sound=false"))
 
     def ledger(self) -> DataFrame:
         """Account for every line: lines, files and time span per ``log_date`` and ``outcome``."""

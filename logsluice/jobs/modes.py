@@ -23,7 +23,6 @@ class Mode:
         compute: The report over usable, parsed lines.
         usable: Which lines it can read, or None for all. The others are dropped, or fail a strict run.
         needs: The attributes of ``Settings`` that it uses.
-        schema: Its key and value column.
         separator: The text between key and value in its files.
         key_order: The order of the keys within a file.
     """
@@ -32,7 +31,6 @@ class Mode:
     compute: Callable[[DataFrame, Settings], DataFrame]
     usable: Callable[[], Column] | None
     needs: tuple[str, ...]
-    schema: str
     separator: str
     key_order: KeyOrder = "key"
 
@@ -46,7 +44,6 @@ LEVEL_DISTRIBUTION = Mode(
     compute=levels.level_distribution,
     usable=tokens.is_entry,
     needs=("pattern", "start_ms", "end_ms"),
-    schema="level STRING, n BIGINT",
     separator="\t",
 )
 ERROR_INTERVALS = Mode(
@@ -54,7 +51,6 @@ ERROR_INTERVALS = Mode(
     compute=intervals.error_intervals,
     usable=tokens.is_entry,
     needs=("pattern", "start_ms", "interval_ms"),
-    schema="interval_label STRING, n BIGINT",
     separator=",",
 )
 LEVEL_TOKEN_COUNTS = Mode(
@@ -62,7 +58,6 @@ LEVEL_TOKEN_COUNTS = Mode(
     compute=lambda lines, _: levels.level_token_counts(lines),
     usable=None,
     needs=(),
-    schema="level STRING, n BIGINT",
     separator=",",
     key_order="length_key",
 )
@@ -71,7 +66,6 @@ MAX_PAYLOAD_LENGTH = Mode(
     compute=lambda logs, settings: levels.max_payload_length(logs, settings.pattern),
     usable=tokens.has_level,
     needs=("pattern",),
-    schema="level STRING, max_len BIGINT",
     separator="\t",
 )
 

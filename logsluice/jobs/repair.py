@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logsluice.operators.blocks import drop_copies
 from logsluice.sources.stored_table import KeyedTable
 from logsluice.sources.tables import POSITION
 
@@ -30,7 +31,7 @@ class RawLog:
     def create(self, lines: DataFrame) -> None:
         """Store the collected lines, each once. Does nothing if the table exists already."""
         collected = lines.select(*POSITION, "host", "log_date", "line", F.col("collected_at").alias("read_at"))
-        self._table.replace(0, collected.distinct().withColumn("outcome", F.lit("kept")))
+        self._table.replace(0, drop_copies(collected).withColumn("outcome", F.lit("kept")))
 
     def merge(self, refetched: DataFrame) -> None:
         """Let the latest read of each position win, writing only the rows that change, in one step.

@@ -12,6 +12,7 @@ from logsluice.jobs.modes import checked_mode
 from logsluice.operators.ordering import sort_keys
 from logsluice.operators.parsing import require, with_entry_fields
 from logsluice.settings import Settings
+from logsluice.sources.filesystem import Folder
 from logsluice.sources.report_files import read_report, write_report
 from logsluice.sources.text_logs import read_logs
 
@@ -51,20 +52,25 @@ def run_report(
         FileExistsError: ``output_path`` exists already.
     """
     chosen = checked_mode(spark, mode, settings)
-    lines = read_logs(spark, input_path)
-    dropped = None
-    if chosen.usable and strict:
-        lines = require(lines, chosen.usable())
+    lines = usable_lines = read_logs(spark, input_path)
+    dropped = Observation() if chosen.usable and not strict else None
+    if dropped:
+        checked = lines.select("line", chosen.usable().alias("usable"))
+        usable_lines = checked.observe(dropped, F.count_if(~F.col("usable")).alias("n")).where("usable")
     elif chosen.usable:
-        dropped = Observation()
-        lines = lines.select("line", chosen.usable().alias("usable"))
-        lines = lines.observe(dropped, F.count_if(~F.col("usable")).alias("n")).where("usable")
+        usable_lines = require(lines, chosen.usable())
 
-    report = chosen.compute(with_entry_fields(lines), settings)
+    report = chosen.compute(with_entry_fields(usable_lines), settings)
     order = sort_keys(report.columns[0], chosen.key_order)
     write_report(report, output_path, chosen.separator, order=order, num_files=settings.num_files)
 
-    n_dropped = dropped.get.get("n", 0) if dropped else 0
+    if dropped is None:
+        n_dropped = 0
+    elif Folder(spark, output_path).holds_data():
+        n_dropped = dropped.get["n"]
+    else:
+        # Spark discards a stage that yields no rows together with what it observed.
+        n_dropped = lines.where(~chosen.usable()).count()
     if n_dropped:
         logger.warning("mode %d dropped %d unusable lines", mode, n_dropped)
-    return ReportRun(read_report(spark, output_path, chosen.schema, chosen.separator), n_dropped)
+    return ReportRun(read_report(spark, output_path, report.schema, chosen.separator), n_dropped)

@@ -6,18 +6,16 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logsluice.functions import clock, patterns, tokens
+from logsluice.functions.rows import computed_once
 from logsluice.jobs import modes
-from logsluice.operators.parsing import with_entry_fields
 from logsluice.settings import LEVELS, Settings
 from logsluice.sources.report_files import ReportFolder, write_report_folders
 from logsluice.sources.tables import literal_table
-
-# Stands for every day that no report asks for by name, and for lines without a date.
-_OTHER_DAYS = -(2**31)
+from logsluice.sources.workspace import materialize
 
 
 @dataclass(frozen=True)
@@ -45,66 +43,82 @@ def write_reports(lines: DataFrame, root: str, orders: Sequence[ReportOrder]) ->
     """
     if orders:
         folders = {slot: order.folder for slot, order in enumerate(orders)}
-        write_report_folders(tally_reports(lines, orders), root, folders)
+        write_report_folders(materialize(tally_reports(lines, orders)), root, folders)
 
 
 def tally_reports(lines: DataFrame, orders: Sequence[ReportOrder]) -> DataFrame:
     """The rows of all ordered reports: ``slot``, an index into ``orders``, with key and value.
 
-    Each line meets only the orders for its day, and their settings arrive as columns. The generated
-    code therefore stays the same size however many reports are made.
+    A line is parsed once and matched once per pattern. It then meets only the orders for its day, whose
+    settings arrive as columns, so the generated code does not grow with the number of reports.
     """
     regexes = sorted({order.needed("pattern") for order in orders} - {None})
+    days = sorted({str(order.log_date) for order in orders if order.log_date})
     labels, label_bases = _label_list(orders)
-    days = sorted({_day_number(order.log_date) for order in orders if order.log_date})
     settings = literal_table(
         lines.sparkSession,
         (
-            (day, slot, order.mode.number, label_bases.get(slot))
-            + tuple(map(order.needed, ("pattern", "start_ms", "end_ms", "interval_ms")))
+            (
+                day,
+                slot,
+                order.mode.number,
+                regexes.index(order.settings.pattern) if "pattern" in order.mode.needs else None,
+                label_bases.get(slot),
+                *map(order.needed, ("start_ms", "end_ms", "interval_ms")),
+            )
             for slot, order in enumerate(orders)
-            for day in ([_day_number(order.log_date)] if order.log_date else [*days, _OTHER_DAYS])
+            for day in ([1 + days.index(str(order.log_date))] if order.log_date else range(1 + len(days)))
         ),
-        "day INT, slot INT, mode INT, label_base INT, "
-        "pattern STRING, start_ms BIGINT, end_ms BIGINT, interval_ms BIGINT",
+        "day BIGINT, slot INT, mode INT, pattern INT, label_base INT, "
+        "start_ms BIGINT, end_ms BIGINT, interval_ms BIGINT",
+    )
+    hits = (
+        _wanted_by([order for order in orders if order.needed("pattern") == regex])
+        & patterns.is_hit(regex, tokens.payload())
+        for regex in regexes
+    )
+    # Days are numbered from 1; 0 stands for undated lines and for days that no order names.
+    day = F.zeroifnull(F.array_position(_dates(days), F.col("log_date")))
+    facts = lines.where(_wanted_by(orders)).select(
+        "line",
+        computed_once(day=day, level=tokens.level(), tod_ms=tokens.time_of_day(), hits=F.array(*hits, F.lit(False))),
     )
-    if all(order.log_date for order in orders):
-        lines = lines.where(F.col("log_date").isin({order.log_date for order in orders}))
-    day = F.when(F.unix_date("log_date").isin(days), F.unix_date("log_date")).otherwise(_OTHER_DAYS)
-    rows = with_entry_fields(lines.select("line", day.alias("day")).join(F.broadcast(settings), "day"))
-
-    def in_mode(mode: modes.Mode):
-        return F.col("mode") == mode.number
 
+    distribution, intervals, words, lengths = (F.col("mode") == number for number in modes.MODES)
     level, time, start = F.col("level"), F.col("tod_ms"), F.col("start_ms")
-    hit = F.coalesce(*(F.when(F.col("pattern") == it, patterns.is_hit(it)) for it in regexes), F.lit(False))
-    label_index = F.col("label_base") + clock.legacy_bucket(start, F.col("interval_ms"))
-    key = (
-        F.when(in_mode(modes.LEVEL_DISTRIBUTION) & tokens.is_entry(), level)
-        .when(
-            in_mode(modes.ERROR_INTERVALS) & (level == "ERROR") & tokens.is_entry() & hit,
-            clock.label_at(labels, label_index),
-        )
-        .when(in_mode(modes.MAX_PAYLOAD_LENGTH) & tokens.has_level() & hit, level)
+    hit = F.get("hits", "pattern")
+    label = clock.label_at(labels, F.col("label_base") + clock.legacy_bucket(start, F.col("interval_ms")))
+    keys = (
+        F.when(words, tokens.all_tokens())
+        .when((distribution & time.isNotNull()) | (lengths & hit), F.array(level))
+        .when(intervals & hit & (level == "ERROR"), F.array(label))
     )
-    keys = F.when(in_mode(modes.LEVEL_TOKEN_COUNTS), tokens.all_tokens()).otherwise(F.array(key))
-    counts = F.when(in_mode(modes.LEVEL_TOKEN_COUNTS), F.col("report_key").isin(*LEVELS))
     value = (
-        F.when(in_mode(modes.LEVEL_DISTRIBUTION), ((time > start) & (time < F.col("end_ms")) & hit).cast("long"))
-        .when(in_mode(modes.MAX_PAYLOAD_LENGTH), tokens.utf16_length("payload"))
+        F.when(distribution, (hit & (time > start) & (time < F.col("end_ms"))).cast("long"))
+        .when(lengths, tokens.utf16_length(tokens.payload()))
         .otherwise(1)
     )
-    total = F.when(in_mode(modes.MAX_PAYLOAD_LENGTH), F.max("value")).otherwise(F.sum("value"))
     return (
-        rows.withColumn("report_key", F.explode(keys))
-        .where(counts.otherwise(F.isnotnull("report_key")))
+        facts.join(F.broadcast(settings), "day")
+        .withColumn("report_key", F.explode(keys))
+        .where(F.isnotnull("report_key") & (~words | F.col("report_key").isin(*LEVELS)))
         .withColumn("value", value)
         .groupBy("slot", "mode", "report_key")
-        .agg(total.alias("report_value"))
+        .agg(F.when(lengths, F.max("value")).otherwise(F.sum("value")).alias("report_value"))
         .drop("mode")
     )
 
 
+def _wanted_by(orders: Sequence[ReportOrder]) -> Column:
+    """Whether any of the orders reads the line's day."""
+    days = {order.log_date for order in orders}
+    return F.lit(True) if None in days else F.col("log_date").isin(sorted(days))
+
+
+def _dates(days: Sequence[str]) -> Column:
+    return F.split(F.lit(" ".join(days)), " ").try_cast("array<date>")
+
+
 def _label_list(orders: Sequence[ReportOrder]) -> tuple[list[str], dict[int, int]]:
     """All interval labels that the orders need, and for each slot the index of its bucket 0."""
     labels, base_of_settings, bases = [], {}, {}
@@ -116,7 +130,3 @@ def _label_list(orders: Sequence[ReportOrder]) -> tuple[list[str], dict[int, int
                 labels += by_bucket.values()
             bases[slot] = base_of_settings[order.settings]
     return labels, bases
-
-
-def _day_number(day: date) -> int:
-    return (day - date(1970, 1, 1)).days

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logsluice.operators.ordering import number_rows
+from logsluice.operators.blocks import drop_copies
+from logsluice.operators.ordering import number_rows, pin_order
 from logsluice.sources.tables import POSITION
-from logsluice.sources.workspace import checkpoint
 
 # File names carry a five-digit task number, so with more tasks they would no longer sort in order.
 _MAX_FILES = 100_000
@@ -20,10 +20,10 @@ def export_merged_timeline(entries: DataFrame, path: str) -> DataFrame:
     Returns an index with each line's position and ``seq``, its line number in that log.
     """
     order = ["log_date", "tod_ms", *POSITION]
-    once = entries.where(F.isnotnull("log_date")).select(*order, "line").distinct()
+    once = drop_copies(entries.where(F.isnotnull("log_date")).select(*order, "line"))
     num_files = min(int(entries.sparkSession.conf.get("spark.sql.shuffle.partitions")), _MAX_FILES)
-    merged = checkpoint(once.repartitionByRange(num_files, *order).sortWithinPartitions(*order))
-    text = merged.sortWithinPartitions(*order).select("log_date", "line")
+    merged = pin_order(once.repartitionByRange(num_files, *order).sortWithinPartitions(*order))
+    # The writer sorts by day in any case; naming the full order keeps that sort from disturbing it.
+    text = merged.sortWithinPartitions("log_date", "_row").select("log_date", "line")
     text.write.partitionBy("log_date").option("maxRecordsPerFile", 0).text(path)
-    index = number_rows(merged.select(*order), "seq", within=["log_date"])
-    return index.select("log_date", "seq", *POSITION, "tod_ms")
+    return number_rows(merged, "seq", within=["log_date"]).select("log_date", "seq", *POSITION, "tod_ms")

@@ -11,7 +11,7 @@ from logsluice.operators.levels import level_totals
 from logsluice.operators.parsing import parse_entries
 from logsluice.settings import Settings
 from logsluice.sources.stored_table import KeyedTable
-from logsluice.sources.workspace import checkpoint
+from logsluice.sources.workspace import materialize
 
 _KEY = ("host", "level")
 _SCHEMA = "host STRING, level STRING, n_lines BIGINT, n_in_range BIGINT, max_len BIGINT"
@@ -45,7 +45,7 @@ class LevelTotals:
             lines = lines.where(_before(first) | ~_before(last + timedelta(days=1)))
         entries = parse_entries(lines.where(F.isnotnull("host")))
         entries = entries.withColumn("batch", F.col("collected_at").cast("date"))
-        per_batch = checkpoint(level_totals(entries, self._settings, by=["batch", "host"]))
+        per_batch = materialize(level_totals(entries, self._settings, by=["batch", "host"]))
         new = sorted(per_batch.agg(F.collect_set("batch")).first()[0])
         if new:
             added_up = [

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from logsluice.functions import clock
 from logsluice.functions.rows import row_count
 from logsluice.settings import HOUR_MS, LEVELS
-from logsluice.sources.workspace import checkpoint
+from logsluice.sources.workspace import materialize
 
 
 def forecast_hourly_levels(
@@ -22,7 +22,7 @@ def forecast_hourly_levels(
     of such a day, weekday or weekend, times the share of a day that the level and hour typically have.
     Both are medians, so an outage in the history is not forecast to happen again.
     """
-    cells = checkpoint(_hourly_counts(entries, first_day - timedelta(history_days), history_days + num_days))
+    cells = materialize(_hourly_counts(entries, first_day - timedelta(history_days), history_days + num_days))
     history = (
         cells.where(F.col("log_date") < first_day)
         .withColumn("volume", F.sum("n").over(Window.partitionBy("log_date")))

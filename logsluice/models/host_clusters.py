@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from logsluice.functions.rows import row_count
 from logsluice.settings import LEVELS
-from logsluice.sources.workspace import checkpoint
+from logsluice.sources.workspace import materialize
 
 Centre = tuple[float, ...]
 
@@ -33,7 +33,7 @@ def cluster_hosts_by_level_mix(
     All clusters are used if enough hosts differ, and no host is nearer to another cluster's mean than
     to its own by more than twice ``tolerance``.
     """
-    mix = checkpoint(level_mix(entries))
+    mix = materialize(level_mix(entries))
     if mix.isEmpty():
         return mix.withColumn("cluster", F.lit(0))
     vectors = mix.select(array_to_vector(F.array(*_SHARES)).alias("features"))

@@ -16,7 +16,7 @@ from logsluice.operators.incidents import ticket_windows
 from logsluice.operators.trends import host_windows
 from logsluice.settings import DAY_MS, DEFAULT_PATTERN, MINUTE_MS
 from logsluice.sources.filesystem import Folder
-from logsluice.sources.workspace import checkpoint
+from logsluice.sources.workspace import materialize
 
 WINDOW_MINUTES = 5
 
@@ -50,11 +50,11 @@ def window_features(entries: DataFrame, pattern: str = DEFAULT_PATTERN) -> DataF
 
 def label_windows(windows: DataFrame, incidents: DataFrame) -> DataFrame:
     """Add ``in_incident``: whether a ticket of the window's host overlaps it."""
-    windows = checkpoint(windows)
+    windows = materialize(windows)
     host_days = windows.select("host", clock.floor_to("window_ms", DAY_MS).alias("day_ms"))
     ticketed = ticket_windows(incidents, host_days, WINDOW_MINUTES * MINUTE_MS)
     ticketed = ticketed.select("host", "window_ms", F.lit(True).alias("in_incident")).distinct()
-    return checkpoint(windows.join(ticketed, ["host", "window_ms"], "left").fillna({"in_incident": False}))
+    return materialize(windows.join(ticketed, ["host", "window_ms"], "left").fillna({"in_incident": False}))
 
 
 @dataclass(frozen=True)

@@ -12,7 +12,7 @@ from logsluice.functions import tokens
 from logsluice.functions.rows import row_count
 from logsluice.settings import LEVELS
 from logsluice.sources.tables import POSITION
-from logsluice.sources.workspace import checkpoint
+from logsluice.sources.workspace import materialize
 
 # Whole words of letters. Numbers, ids and markers say nothing about the level and never repeat.
 _WORD = r"(?<![^ ])\p{L}++(?![^ ,:=])"
@@ -26,7 +26,7 @@ def fit_level_classifier(entries: DataFrame) -> PipelineModel:
     Messages with the same words are merged into one weighted example, so the fit itself sees
     thousands of rows where the logs have billions. Without examples the model always answers INFO.
     """
-    examples = checkpoint(
+    examples = materialize(
         _with_words(entries.where(F.col("level").isin(*LEVELS)))
         .select(*POSITION, "level", "words")
         .distinct()

@@ -15,35 +15,31 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logsluice.functions import tokens
-from logsluice.functions.rows import row_count
+from logsluice.functions.rows import computed_once, row_count
+from logsluice.operators.blocks import drop_copies
 from logsluice.operators.templates import WILDCARD
 from logsluice.sources.tables import POSITION
-from logsluice.sources.workspace import checkpoint
+from logsluice.sources.workspace import materialize
 
 _WILDCARD_RUN = r"(?<![^ ])<\*>(?: <\*>(?![^ ]))++"
 
 
 @dataclass(frozen=True)
 class TemplateModel:
-    """The fixed words of a log's messages, as 64-bit hashes."""
+    """What was learned: the fixed words as 64-bit hashes, and a table of every ``template`` they gave."""
 
     fixed_words: frozenset[int]
-
-    def template(self, words: str) -> Column:
-        """The template of the array column ``words``: each run of other words becomes ``<*>``."""
-        known = ", ".join(f"{word}L" for word in sorted(self.fixed_words)) or "NULL"
-        masked = F.expr(f"transform({words}, word -> if(xxhash64(word) IN ({known}), word, '{WILDCARD}'))")
-        return F.regexp_replace(F.array_join(masked, " "), _WILDCARD_RUN, WILDCARD)
+    templates: DataFrame
 
 
 def message_words(entries: DataFrame) -> DataFrame:
     """Each entry once, as its position and the ``words`` of its message; none if it has no message."""
-    once = entries.select(*POSITION, F.coalesce(tokens.message(), F.lit("")).alias("message")).distinct()
-    return checkpoint(once).select(*POSITION, F.array_remove(F.split("message", " "), "").alias("words"))
+    once = drop_copies(entries.select(*POSITION, F.coalesce(tokens.message(), F.lit("")).alias("message")))
+    return materialize(once).select(*POSITION, F.array_remove(F.split("message", " "), "").alias("words"))
 
 
 def fit_template_model(
-    messages: DataFrame, min_share: float = 2e-5, min_count: int = 3, min_variants: int = 4
+    messages: DataFrame, min_share: float = 2e-5, min_count: int = 3, min_variants: int = 3
 ) -> TemplateModel:
     """Learn the fixed words from the rows of ``message_words``.
 
@@ -53,29 +49,43 @@ def fit_template_model(
         min_count: The least number of messages that a fixed word is in; it matters for small logs.
         min_variants: How many different words must fill one place for it to count as variable.
     """
-    counts = checkpoint(
+    counts = materialize(
         messages.select(F.explode(F.array_distinct("words")).alias("word"))
         .groupBy(F.xxhash64("word").alias("word"))
         .count()
     )
     total = counts.agg(F.sum("count")).first()[0] or 0
-    model = TemplateModel(_word_set(counts.where(F.col("count") >= max(min_count, min_share * total))))
+    fixed = _word_set(counts.where(F.col("count") >= max(min_count, min_share * total)))
 
     # Masking one variable makes more messages alike, which can expose the next.
     shapes = messages.withColumn("n", F.lit(1))
     while True:
-        shapes = checkpoint(shapes.groupBy(model.template("words").alias("shape")).agg(F.sum("n").alias("n")))
-        shapes = shapes.select(F.split("shape", " ").alias("words"), "n")
-        variables = _word_set(_interchangeable_words(shapes, min_variants)) & model.fixed_words
+        templates = materialize(shapes.groupBy(_masked(fixed)).agg(F.sum("n").alias("n")))
+        shapes = templates.select(F.split("template", " ").alias("words"), "n")
+        variables = _word_set(_interchangeable_words(shapes, min_variants)) & fixed
         if not variables:
-            return model
-        model = TemplateModel(model.fixed_words - variables)
+            return TemplateModel(fixed, templates.select("template"))
+        fixed -= variables
 
 
 def assign_templates(messages: DataFrame, model: TemplateModel) -> DataFrame:
-    """Each message's position with its ``template`` and a ``template_id`` that is the same in every run."""
-    assigned = messages.select(*POSITION, model.template("words").alias("template"))
-    return assigned.select(*POSITION, F.xxhash64("template").alias("template_id"), "template")
+    """Each message's position with its ``template`` and a ``template_id`` that is the same in every run.
+
+    A final ``<*>`` may stand for nothing, so a message has one template with or without an optional tail.
+    """
+    tail = f" {WILDCARD}"
+    open_ended = model.templates.where(F.col("template").endswith(tail)).toDF("with_tail")
+    masked = messages.select(*POSITION, computed_once(template=_masked(model.fixed_words)))
+    matched = masked.join(open_ended, F.concat("template", F.lit(tail)) == F.col("with_tail"), "left")
+    template = F.coalesce("with_tail", "template")
+    return matched.select(*POSITION, F.xxhash64(template).alias("template_id"), template.alias("template"))
+
+
+def _masked(fixed_words: frozenset[int]) -> Column:
+    """The column ``words`` as a ``template``, in which each run of other words is one ``<*>``."""
+    known = ", ".join(f"{word}L" for word in sorted(fixed_words)) or "NULL"
+    words = F.expr(f"transform(words, word -> if(xxhash64(word) IN ({known}), word, '{WILDCARD}'))")
+    return F.regexp_replace(F.array_join(words, " "), _WILDCARD_RUN, WILDCARD).alias("template")
 
 
 def _interchangeable_words(shapes: DataFrame, min_variants: int) -> DataFrame:

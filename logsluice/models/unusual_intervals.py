@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from logsluice.operators.levels import count_each_level
 from logsluice.operators.trends import host_windows, window_start
 from logsluice.settings import LEVELS
-from logsluice.sources.workspace import checkpoint
+from logsluice.sources.workspace import materialize
 
 _FEATURES = [f"log1p(n_{level.lower()})" for level in LEVELS]
 
@@ -20,7 +20,7 @@ def score_unusual_intervals(entries: DataFrame, window_minutes: int = 5, ridge:
     One aggregate yields the mean and covariance. ``ridge`` is added to the diagonal, so that a level
     that never varies does not make the matrix singular.
     """
-    windows = checkpoint(host_windows(entries, window_minutes, *count_each_level()))
+    windows = materialize(host_windows(entries, window_minutes, *count_each_level()))
     means, covariances = windows.selectExpr(
         f"array({', '.join(f'zeroifnull(avg({a}))' for a in _FEATURES)})",
         f"array({', '.join(f'zeroifnull(avg({a} * {b}))' for a in _FEATURES for b in _FEATURES)})",

@@ -9,13 +9,15 @@ from pyspark.sql import functions as F
 
 from logsluice.functions import tokens
 from logsluice.functions.rows import row_count
+from logsluice.operators.blocks import drop_copies
 from logsluice.operators.filters import filter_pattern
 from logsluice.operators.levels import level_distribution, sum_for_every_level
 from logsluice.operators.matches import with_instances
-from logsluice.operators.ordering import top_lines, with_line_text
+from logsluice.operators.ordering import top_lines
 from logsluice.operators.parsing import parse_entries
 from logsluice.settings import DEFAULT_PATTERN, LEVELS, Settings
 from logsluice.sources.tables import POSITION
+from logsluice.sources.workspace import materialize
 
 # 2^14 registers take about 8 KB and give a standard error of 0.8%.
 _SKETCH_LOG_SIZE = 14
@@ -107,9 +109,21 @@ def sample_lines_per_level(entries: DataFrame, size: int = 200, seed: int = 0) -
     """Draw ``size`` lines from every level without replacement; ``n_level`` is what it was drawn from.
 
     The lines with the least hashes of their position are taken, so the draw does not depend on how
-    the input is split, and a line with many copies is no likelier than another.
+    the input is split, and a line with many copies is no likelier than another. Counting a level's
+    lines by the magnitude of their hash tells how far to go, and only those few are ranked.
     """
-    positions = entries.select("level", *POSITION).distinct()
-    sizes = positions.groupBy("level").agg(row_count().alias("n_level"))
-    drawn = top_lines(positions, "level", [F.xxhash64(F.lit(seed), *POSITION)], size)
-    return with_line_text(drawn.join(sizes, "level"), entries).select(*POSITION, "level", "line", "n_level")
+    ticket = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *POSITION), 1)
+    magnitude = F.floor(F.log2(ticket + 1.0))
+    ascending = Window.partitionBy("level").orderBy("magnitude")
+    n_below = F.sum("count").over(ascending) - F.col("count")
+    bars = (
+        drop_copies(entries.select(*POSITION, "level"))
+        .groupBy("level", magnitude.alias("magnitude"))
+        .count()
+        .withColumn("needed", F.when(n_below < size, F.col("magnitude")))
+        .groupBy("level")
+        .agg(F.sum("count").alias("n_level"), F.max("needed").alias("bar"))
+    )
+    candidates = entries.join(materialize(bars), "level").where(magnitude <= F.col("bar"))
+    columns = [*POSITION, "level", "line", "n_level"]
+    return top_lines(candidates.select(*columns), "level", [ticket], size).select(*columns)

@@ -11,7 +11,7 @@ from logsluice.operators.graphs import connected_components, page_rank
 from logsluice.operators.matches import with_instances
 from logsluice.operators.parsing import on_host_calendar
 from logsluice.settings import DEFAULT_PATTERN
-from logsluice.sources.workspace import checkpoint, materialize
+from logsluice.sources.workspace import materialize
 
 
 def error_instance_families(entries: DataFrame, pattern: str = DEFAULT_PATTERN) -> DataFrame:
@@ -47,7 +47,7 @@ def error_origin_rank(entries: DataFrame, pattern: str = DEFAULT_PATTERN, iterat
     An instance's origin is the host that logged it first in an ERROR. Every other host that logs it
     points to the origin, and the ``score`` is the PageRank over those pointers.
     """
-    sightings = checkpoint(
+    sightings = materialize(
         with_instances(on_host_calendar(filter_level(entries, "ERROR")), pattern)
         .groupBy("instance", "host")
         .agg(F.min("ts_ms").alias("first_ms"))

@@ -14,11 +14,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logsluice.functions import patterns, tokens
-from logsluice.functions.rows import row_count
+from logsluice.functions.rows import computed_once, row_count
+from logsluice.operators.blocks import BLOCK_BYTES, file_blocks
 from logsluice.settings import DEFAULT_PATTERN, Settings
-from logsluice.sources.workspace import checkpoint
-
-BLOCK_BYTES = 512 * 1024
+from logsluice.sources.tables import POSITION
+from logsluice.sources.workspace import materialize
 
 _BLOCK = ["file_id", "block"]
 _EXCEPTION_LINE = r"^(?:Caused by: )?([A-Za-z0-9_.$]+(?:Exception|Error))(?::|\z)"
@@ -31,7 +31,7 @@ def log_time_bounds(entries: DataFrame, settings: Settings, block_bytes: int = B
     """
     times = F.col("times")
     summaries = (
-        _blocks(entries, block_bytes, "tod_ms")
+        file_blocks(entries, ["tod_ms"], block_bytes)
         .withColumn("times", F.col("rows.tod_ms"))
         .select(
             *_BLOCK,
@@ -63,13 +63,13 @@ def collection_gaps(lines: DataFrame, files: DataFrame, block_bytes: int = BLOCK
     covered = lines.where(F.isnotnull("line")).select("file_id", "byte_offset", line_end.alias("end"))
     # An empty range at the end of each file turns a missing tail into a gap like any other.
     file_ends = sizes.select("file_id", "size_bytes", "size_bytes")
-    ranges = _blocks(covered.union(file_ends), block_bytes, "end").select(
+    ranges = file_blocks(covered.union(file_ends), ["end"], block_bytes).select(
         *_BLOCK, F.size("rows").alias("n"), F.posexplode("rows").alias("index", "row")
     )
 
     start, end, reach = F.col("row.byte_offset"), F.col("row.end"), F.col("reach")
     earlier_in_block = Window.partitionBy(*_BLOCK).orderBy("index").rowsBetween(Window.unboundedPreceding, -1)
-    breaks = checkpoint(
+    breaks = materialize(
         ranges.withColumn("reach", F.max(end).over(earlier_in_block))
         .where(reach.isNull() | (start > reach) | (F.col("index") == F.col("n") - 1))
         .select(*_BLOCK, start.alias("start"), reach, F.greatest(reach, end).alias("new_reach"))
@@ -96,7 +96,7 @@ def error_context_lines(
     is_target = (
         (tokens.entry_level() == "ERROR") & tokens.is_entry() & patterns.is_hit(pattern, tokens.payload())
     )
-    blocks = _blocks(lines.where(F.isnotnull("line")), block_bytes, "line", is_target.alias("is_target"))
+    blocks = file_blocks(lines.where(F.isnotnull("line")), ["line", is_target.alias("is_target")], block_bytes)
     flags, size = F.col("rows.is_target"), F.size("rows")
 
     # A target outside the block is described by its index relative to the block's first line.
@@ -118,17 +118,19 @@ def error_context_lines(
         )
     )
 
-    def with_distance(row: Column, index: Column) -> Column:
-        inside = [
-            F.when(F.get("rows", index + step)["is_target"], abs(step)) for step in range(-radius, radius + 1)
-        ]
-        distance = F.least(*inside, index - F.col("before"), F.col("after") - index)
-        return F.struct(row["byte_offset"], row["line"], distance)
-
-    measured = blocks.join(outside, _BLOCK).select(
-        "file_id", F.inline(F.transform("rows", with_distance)).alias("byte_offset", "line", "distance")
+    # Zipping the rows with shifted copies of the flags shows each row its neighbours inside the block.
+    steps = range(-radius, radius + 1)
+    padded = F.concat(F.array_repeat(F.lit(False), radius), flags)
+    shifted = (F.slice(padded, 1 + radius + step, size).alias(f"step{step}") for step in steps)
+    index, zipped = F.col("index"), F.col("zipped")
+    inside = (F.when(zipped[f"step{step}"], abs(step)) for step in steps)
+    distance = F.least(*inside, index - F.col("before"), F.col("after") - index)
+    return (
+        blocks.join(outside, _BLOCK)
+        .select("file_id", "before", "after", F.posexplode(F.arrays_zip("rows", *shifted)).alias("index", "zipped"))
+        .where(distance <= radius)
+        .select("file_id", "zipped.rows.byte_offset", "zipped.rows.line", distance.cast("int").alias("distance"))
     )
-    return measured.where(F.col("distance") <= radius).withColumn("distance", F.col("distance").cast("int"))
 
 
 def assemble_multiline_entries(lines: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
@@ -143,7 +145,7 @@ def assemble_multiline_entries(lines: DataFrame, block_bytes: int = BLOCK_BYTES)
     in_order = F.sort_array(F.collect_list(F.struct("piece_offset", "text")))["text"]
     present = lines.where(F.isnotnull("line")).withColumn("level", _head_level())
     entries = _entries(
-        _blocks(present, block_bytes, "level", "line"),
+        file_blocks(present, ["level", "line"], block_bytes),
         describe,
         combine=[F.sum("n_lines").alias("n_lines"), F.array_join(in_order, "\n").alias("text")],
     )
@@ -158,11 +160,12 @@ def exception_root_causes(lines: DataFrame, block_bytes: int = BLOCK_BYTES) -> D
         thrown = F.coalesce(piece[0]["name"], F.get(piece, 1)["name"])
         return [thrown.alias("thrown"), F.element_at(piece, -1)["name"].alias("root_cause")]
 
-    relevant = lines.where(tokens.is_entry() | F.col("line").rlike(_EXCEPTION_LINE))
+    relevant = lines.select(*POSITION, "line", computed_once(level=_head_level()))
+    relevant = relevant.where(F.isnotnull("level") | F.col("line").rlike(_EXCEPTION_LINE))
     name = F.when(F.isnull("level"), F.regexp_extract("line", _EXCEPTION_LINE, 1))
     naming_offset = F.when(F.isnotnull("thrown"), F.col("piece_offset"))
     entries = _entries(
-        _blocks(relevant.withColumn("level", _head_level()), block_bytes, "level", name.alias("name")),
+        file_blocks(relevant, ["level", name.alias("name")], block_bytes),
         describe,
         combine=[
             F.min_by("thrown", naming_offset).alias("thrown"),
@@ -221,16 +224,6 @@ def _entries(
     return joined.unionByName(whole.withColumnRenamed("piece_offset", "byte_offset"))
 
 
-def _blocks(lines: DataFrame, block_bytes: int, *fields: Column | str) -> DataFrame:
-    """One row per file and block, with ``rows``: its lines' offsets and ``fields``, sorted, each once.
-
-    A block holds at most ``block_bytes`` different offsets, and copies merge before the shuffle.
-    """
-    block = F.floor(F.col("byte_offset") / block_bytes).alias("block")
-    rows = F.sort_array(F.collect_set(F.struct("byte_offset", *fields)))
-    return lines.groupBy("file_id", block).agg(rows.alias("rows"))
-
-
 def _head_level() -> Column:
     return F.when(tokens.is_entry(), tokens.entry_level())
 

@@ -24,6 +24,14 @@ def filter_time_range(logs: DataFrame, settings: Settings) -> DataFrame:
     return logs.where(clock.in_range(settings))
 
 
+def prefilter_time_range(lines: DataFrame, settings: Settings) -> DataFrame:
+    """Drop most lines outside the time range before they are parsed, and none inside it.
+
+    A line starts with its time, so comparing it as text suffices, and the comparison reaches the scan.
+    """
+    return lines.where((F.col("line") > settings.start) & (F.col("line") < settings.end))
+
+
 def filter_error_hits(logs: DataFrame, pattern: str = DEFAULT_PATTERN) -> DataFrame:
     """Keep the hits of level ERROR."""
     return logs.where(patterns.is_error_hit(pattern))

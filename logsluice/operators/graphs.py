@@ -44,7 +44,7 @@ def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) ->
     all nodes evenly. That is never spelled out as edges: scores sum to 1, so whatever did not travel
     along an edge in an iteration is shared out as one number.
     """
-    edges = checkpoint(edges)
+    edges = materialize(edges)
     nodes = edges.select(F.explode(F.array("source", "target")).alias("node")).distinct()
     weighted = edges.where(F.col("weight") > 0)
     totals = weighted.groupBy("source").agg(F.sum("weight").alias("total"))

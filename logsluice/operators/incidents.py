@@ -9,7 +9,7 @@ from logsluice.functions import clock, patterns
 from logsluice.functions.rows import row_count
 from logsluice.operators.parsing import on_host_calendar, parse_entries
 from logsluice.settings import DAY_MS, DEFAULT_PATTERN, HOUR_MS
-from logsluice.sources.workspace import checkpoint, materialize
+from logsluice.sources.workspace import materialize
 
 
 def ticket_windows(incidents: DataFrame, host_days: DataFrame, width_ms: int) -> DataFrame:
@@ -48,7 +48,7 @@ def level_distribution_per_incident(
     host_days = lines.select("host", clock.day_start().alias("day_ms"))
     pieces = materialize(ticket_windows(incidents, host_days, HOUR_MS))
     hour, series = ["host", "window_ms"], ["host", "window_ms", "level"]
-    moments = checkpoint(
+    moments = materialize(
         on_host_calendar(parse_entries(lines))
         .withColumn("window_ms", clock.floor_to("ts_ms", HOUR_MS))
         .join(pieces, hour, "left_semi")

@@ -15,7 +15,7 @@ from logsluice.operators.filters import filter_error_hits, filter_pattern, filte
 from logsluice.operators.levels import count_each_level
 from logsluice.operators.parsing import assign_intervals
 from logsluice.settings import HOUR_MS, LEVELS, Settings
-from logsluice.sources.workspace import checkpoint
+from logsluice.sources.workspace import materialize
 
 
 def error_intervals(entries: DataFrame, settings: Settings) -> DataFrame:
@@ -96,7 +96,7 @@ def error_intervals_from_first_entry(entries: DataFrame, settings: Settings) ->
     anchor is then joined per hour of the file, so a huge file is spread over tasks.
     """
     hit_ms = F.when(patterns.is_error_hit(settings.pattern), F.col("tod_ms")).alias("hit_ms")
-    moments = checkpoint(
+    moments = materialize(
         entries.groupBy("file_id", hit_ms).agg(
             row_count().alias("n"),
             F.min("byte_offset").alias("first_offset"),

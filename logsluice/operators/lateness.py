@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from logsluice.functions import clock
 from logsluice.functions.rows import row_count
+from logsluice.operators.blocks import drop_copies
 from logsluice.operators.parsing import on_host_calendar
 from logsluice.settings import MINUTE_MS
 from logsluice.sources.tables import POSITION
-from logsluice.sources.workspace import checkpoint, materialize
+from logsluice.sources.workspace import materialize
 
 _BAND_BITS = 10
 
@@ -24,8 +25,8 @@ def late_lines_report(entries: DataFrame, late_after_minutes: int = 5) -> DataFr
     """
     lag = F.col("lag")
     measured = (clock.as_millis("collected_at") - F.col("ts_ms")).alias("lag")
-    lags = checkpoint(on_host_calendar(entries).select(*POSITION, "host", measured).distinct().drop(*POSITION))
-    lags = lags.withColumn("band", F.shiftright(lag, _BAND_BITS))
+    lags = drop_copies(on_host_calendar(entries).select(*POSITION, "host", measured)).drop(*POSITION)
+    lags = materialize(lags).withColumn("band", F.shiftright(lag, _BAND_BITS))
 
     bands = lags.groupBy("host", "band").agg(
         row_count().alias("n"),

@@ -4,15 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from logsluice.functions import clock, patterns, tokens
-from logsluice.functions.rows import row_count
+from logsluice.functions.rows import computed_once, row_count
 from logsluice.operators.filters import filter_pattern
-from logsluice.operators.ordering import top_lines, with_line_text
+from logsluice.operators.ordering import top_lines
 from logsluice.settings import DEFAULT_PATTERN, Settings
 from logsluice.sources.tables import POSITION, literal_table
+from logsluice.sources.workspace import materialize
 
 
 def with_instances(logs: DataFrame, pattern: str = DEFAULT_PATTERN) -> DataFrame:
@@ -45,18 +46,32 @@ def longest_match_message(entries: DataFrame, pattern: str = DEFAULT_PATTERN) ->
 def longest_messages_per_level(
     entries: DataFrame, pattern: str = DEFAULT_PATTERN, count: int = 10
 ) -> DataFrame:
-    """Each level's ``count`` lines with the longest instances; among equals, the longer payloads."""
-    lengths = F.transform(patterns.instances(pattern), tokens.utf16_length)
-    candidates = entries.select(
-        "level",
-        *POSITION,
-        F.explode(_largest(lengths)).alias("match_len"),
-        tokens.utf16_length("payload").alias("payload_len"),
+    """Each level's ``count`` lines with the longest instances; among equals, the longer payloads.
+
+    A first pass finds each level's ``count`` best pairs of lengths, of which there are few. At least
+    ``count`` lines reach the last of them, so only lines that do are shuffled and ranked.
+    """
+    payload_len = tokens.utf16_length("payload")
+    match_len = F.array_max(F.transform(patterns.instances(pattern), tokens.utf16_length))
+    order = [F.desc("match_len"), F.desc("payload_len")]
+    lengths = F.struct("match_len", "payload_len")
+    bars = (
+        filter_pattern(entries, pattern)
+        .select("level", match_len.alias("match_len"), payload_len.alias("payload_len"))
+        .distinct()
+        .withColumn("rank", F.row_number().over(Window.partitionBy("level").orderBy(*order)))
+        .where(F.col("rank") <= count)
+        .groupBy("level")
+        .agg(F.min(lengths).alias("bar"), F.min("payload_len").alias("shortest"))
     )
-    chosen = top_lines(candidates, "level", [F.desc("match_len"), F.desc("payload_len")], count)
-    return with_line_text(chosen, entries).select(
-        "level", "place", *POSITION, "match_len", "payload_len", "line"
+    candidates = (
+        entries.join(materialize(bars), "level")
+        .where(F.octet_length("payload") >= F.col("shortest"))
+        .select("level", *POSITION, "line", "bar", computed_once(match_len=match_len, payload_len=payload_len))
+        .where(lengths >= F.col("bar"))
     )
+    best = top_lines(candidates, "level", order, count)
+    return best.select("level", "place", *POSITION, "match_len", "payload_len", "line")
 
 
 def multi_pattern_scan(entries: DataFrame, regexes: Mapping[int, str], settings: Settings) -> DataFrame:
@@ -84,8 +99,3 @@ def multi_pattern_scan(entries: DataFrame, regexes: Mapping[int, str], settings:
     )
     named = counts.join(F.broadcast(ids), "slot")
     return named.select("pattern_id", "level", "n_hits", "n_in_range", "max_len")
-
-
-def _largest(values: Column) -> Column:
-    """An array of just the largest value, or an empty one. Exploding it matches each payload only once."""
-    return F.slice(F.sort_array(values, asc=False), 1, 1)

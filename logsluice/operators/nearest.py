@@ -11,7 +11,7 @@ from logsluice.functions import patterns
 from logsluice.operators.parsing import on_host_calendar
 from logsluice.settings import DEFAULT_PATTERN, MINUTE_MS
 from logsluice.sources.tables import POSITION
-from logsluice.sources.workspace import checkpoint
+from logsluice.sources.workspace import materialize
 
 # A wider cell copies fewer marks to its neighbour; a narrower one gives smaller tasks.
 _TOLERANCES_PER_CELL = 6
@@ -30,7 +30,7 @@ def latest_before(
     Events are first reduced to one row per millisecond, and the window runs over cells of time. A
     task's share is thus bounded by the cell's length, even if most lines have one key or one time.
     """
-    events = checkpoint(events.withColumns({"_time": time, "_is_mark": is_mark}))
+    events = materialize(events.withColumns({"_time": time, "_is_mark": is_mark}))
     time, is_mark = F.col("_time"), F.col("_is_mark")
     moments = events.groupBy(*keys, time).agg(
         F.max(F.when(is_mark, F.struct(*POSITION))).alias("own_mark"), F.bool_or(~is_mark).alias("asks")

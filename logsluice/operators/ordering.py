@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from logsluice.functions.rows import row_count, row_in_partition
 from logsluice.settings import SettingError
 from logsluice.sources.tables import POSITION
-from logsluice.sources.workspace import checkpoint, materialize
+from logsluice.sources.workspace import checkpoint
 
 KeyOrder = Literal["key", "length_key"]
 
@@ -31,21 +31,26 @@ def sort_report(report: DataFrame, key: str, order: KeyOrder = "key") -> DataFra
 def with_key_positions(report: DataFrame, key: str) -> DataFrame:
     """Add ``key_position`` and ``length_key_position``: each row's place, from 1, in both key orders."""
     for order in ("key", "length_key"):
-        report = number_rows(sort_report(report, key, order), f"{order}_position")
+        report = number_rows(pin_order(sort_report(report, key, order)), f"{order}_position")
     return report
 
 
-def number_rows(
-    ordered: DataFrame, name: str, *, within: Sequence[str] = (), stretch: Column | None = None
-) -> DataFrame:
-    """Number rows from 1 in the order in which they already lie, starting anew for each ``within``.
+def pin_order(ordered: DataFrame, stretch: Column | None = None) -> DataFrame:
+    """Checkpoint rows in the order in which they lie, so that no retried task can see another.
 
-    Rows lie in stretches of consecutive rows: the partitions of a sort, unless ``stretch`` says
-    otherwise. Each task numbers its own rows, and only one count per stretch is brought together to
-    find the offsets. The checkpoint pins the order, so that a retried task cannot see another.
+    The order is recorded in two extra columns, for ``number_rows``. Rows lie in stretches of
+    consecutive rows: the partitions of a sort, unless ``stretch`` says otherwise.
     """
     stretch = F.spark_partition_id() if stretch is None else stretch
-    pinned = checkpoint(ordered.withColumns({"_stretch": stretch, "_row": row_in_partition()}))
+    return checkpoint(ordered.withColumns({"_stretch": stretch, "_row": row_in_partition()}))
+
+
+def number_rows(pinned: DataFrame, name: str, within: Sequence[str] = ()) -> DataFrame:
+    """Number the rows of ``pin_order`` from 1, starting anew for each value of ``within``.
+
+    Only one count per stretch and group is brought together, to find the offsets, which are then
+    broadcast. ``within`` is thus meant for few, non-null groups, such as days.
+    """
     stretch_key = [*within, "_stretch"]
     so_far = Window.partitionBy(*within).orderBy("_stretch").rowsBetween(Window.unboundedPreceding, 0)
     offsets = (
@@ -53,8 +58,8 @@ def number_rows(
         .agg(row_count().alias("_size"), F.max("_row").alias("_last_row"))
         .select(*stretch_key, (F.sum("_size").over(so_far) - F.col("_last_row")).alias("_offset"))
     )
-    numbered = pinned.join(materialize(offsets), stretch_key)
-    return numbered.select(*ordered.columns, (F.col("_offset") + F.col("_row")).alias(name))
+    numbered = pinned.join(F.broadcast(offsets), stretch_key)
+    return numbered.select(*pinned.columns, (F.col("_offset") + F.col("_row")).alias(name)).drop("_stretch", "_row")
 
 
 def top_lines(candidates: DataFrame, group: str, order: Sequence[Column | str], count: int) -> DataFrame:
@@ -66,8 +71,3 @@ def top_lines(candidates: DataFrame, group: str, order: Sequence[Column | str],
     place = F.row_number().over(Window.partitionBy(group).orderBy(*order, *POSITION))
     chosen = candidates.distinct().withColumn("place", place).where(F.col("place") <= count)
     return chosen.withColumn("place", F.col("place").cast("long"))
-
-
-def with_line_text(chosen: DataFrame, lines: DataFrame) -> DataFrame:
-    """Fetch ``line`` for some positions. Choosing without the text keeps it out of the large shuffles."""
-    return lines.select(*POSITION, "line").join(materialize(chosen), list(POSITION)).distinct()

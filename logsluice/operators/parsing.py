@@ -33,9 +33,7 @@ def parse_entries(lines: DataFrame, levels: Sequence[str] | None = None) -> Data
 
 def with_entry_fields(lines: DataFrame) -> DataFrame:
     """Add ``tod_ms``, ``level`` and ``payload`` to lines that have been checked already."""
-    return lines.withColumns(
-        {"tod_ms": tokens.entry_time(), "level": tokens.entry_level(), "payload": tokens.payload()}
-    )
+    return lines.withColumns(tokens.entry_fields())
 
 
 def validate_logs(lines: DataFrame, on_error: Literal["flag", "drop", "fail"] = "flag") -> DataFrame:

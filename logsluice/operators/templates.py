@@ -13,17 +13,19 @@ WILDCARD = "<*>"
 
 # A run of words that each hold something other than ASCII letters, with the spaces before them.
 # The repeats are possessive, so that Java matches lines of any length without recursion.
-_VARIABLE_RUN = "(?: [A-Za-z]*+[^ ]++)++"
+_VARIABLE_RUN = "(?: ++[A-Za-z]*+[^ ]++)++"
 
 
 def message_templates(entries: DataFrame, pattern: str = DEFAULT_PATTERN) -> DataFrame:
     """Lines and hits per level and ``template``: the message with each run of non-words as ``<*>``."""
-    spaced = F.concat(F.lit(" "), F.trim(tokens.message()))
-    tidy = F.when(F.contains("spaced", F.lit("  ")), F.regexp_replace("spaced", " +", " "))
-    masked = F.regexp_replace(tidy.otherwise(F.col("spaced")), _VARIABLE_RUN, f" {WILDCARD}")
+    mark = F.instr("line", tokens.MESSAGE_MARK)
+    from_last_space_of_mark = F.substr("line", mark + len(tokens.MESSAGE_MARK) - 1)
+    masked = F.regexp_replace(from_last_space_of_mark, _VARIABLE_RUN, f" {WILDCARD}")
+    # Spacing is evened out after counting, when each form of a message is left only once.
     return (
         entries.where(F.contains(F.rtrim("line"), F.lit(tokens.MESSAGE_MARK)))
-        .withColumn("spaced", spaced)
-        .groupBy("level", F.ltrim(masked).alias("template"))
+        .groupBy("level", masked.alias("masked"))
         .agg(row_count().alias("n_lines"), F.count_if(patterns.is_hit(pattern)).alias("n_hits"))
+        .groupBy("level", F.trim(F.regexp_replace("masked", " +", " ")).alias("template"))
+        .agg(F.sum("n_lines").alias("n_lines"), F.sum("n_hits").alias("n_hits"))
     )

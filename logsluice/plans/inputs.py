@@ -6,7 +6,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from logsluice.operators.filters import prefilter_time_range
 from logsluice.operators.parsing import parse_entries
+from logsluice.settings import STANDARD
 from logsluice.sources.tables import load_table
 
 
@@ -20,6 +22,11 @@ def load_entries(spark: SparkSession, data_dir: str, levels: Sequence[str] | Non
     return parse_entries(load_lines(spark, data_dir), levels)
 
 
+def load_entries_near_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The well-formed lines that can lie in the standard time range, parsed."""
+    return parse_entries(prefilter_time_range(load_lines(spark, data_dir), STANDARD))
+
+
 def load_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The well-formed lines of level ERROR, parsed."""
     return load_entries(spark, data_dir, ["ERROR"])

@@ -56,7 +56,8 @@ def filter_level(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def filter_time_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines logged within the time range, on any day."""
-    return filters.filter_time_range(_logs(spark, data_dir), STANDARD).select(*POSITION, "line", "tod_ms")
+    logs = filters.prefilter_time_range(_logs(spark, data_dir), STANDARD)
+    return filters.filter_time_range(logs, STANDARD).select(*POSITION, "line", "tod_ms")
 
 
 def _logs(spark: SparkSession, data_dir: str) -> DataFrame:

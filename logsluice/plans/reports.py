@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from logsluice.jobs import archive, backfill, modes, report
 from logsluice.jobs.requests import run_requests
 from logsluice.operators import intervals, matches
-from logsluice.plans.inputs import load_entries, load_errors, load_lines
+from logsluice.plans.inputs import load_entries, load_entries_near_range, load_errors, load_lines
 from logsluice.settings import STANDARD
 from logsluice.sources.report_files import read_report, read_report_layout, write_report
 from logsluice.sources.tables import load_table
@@ -60,7 +60,8 @@ def top_error_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def level_distribution_sheet(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spreadsheet of hits: a row for every interval of the range, a column for every level."""
-    return _written(intervals.level_distribution_sheet(load_entries(spark, data_dir), STANDARD), "bucket")
+    sheet = intervals.level_distribution_sheet(load_entries_near_range(spark, data_dir), STANDARD)
+    return _written(sheet, "bucket")
 
 
 def write_report_sharded(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from logsluice.jobs.watchlist import scan_watchlist
 from logsluice.operators import intervals, levels, matches, ordering, templates
-from logsluice.plans.inputs import load_entries, load_errors, load_lines
+from logsluice.plans.inputs import load_entries, load_entries_near_range, load_errors, load_lines
 from logsluice.settings import STANDARD
 from logsluice.sources.tables import load_table
 
@@ -39,12 +39,12 @@ def missed_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def level_distribution_by_interval(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines and hits per level in each interval of the time range."""
-    return intervals.level_distribution_by_interval(load_entries(spark, data_dir), STANDARD)
+    return intervals.level_distribution_by_interval(load_entries_near_range(spark, data_dir), STANDARD)
 
 
 def instances_by_interval(spark: SparkSession, data_dir: str) -> DataFrame:
     """The instances behind each interval and level: how many, how many different, and the commonest."""
-    return intervals.instances_by_interval(load_entries(spark, data_dir), STANDARD)
+    return intervals.instances_by_interval(load_entries_near_range(spark, data_dir), STANDARD)
 
 
 def error_intervals_from_first_entry(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,6 +15,7 @@ class Folder:
     """A folder that need not exist yet. Names given to its methods are relative to it."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
+        self._spark = spark
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
         location = self._hadoop_path(str(path))
         self._fs = location.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -23,9 +24,16 @@ class Folder:
     def __truediv__(self, name: str) -> str:
         return f"{self.path}/{name}"
 
+    def subfolder(self, name: str) -> Folder:
+        return Folder(self._spark, self / name)
+
     def exists(self, name: str = "") -> bool:
         return self._fs.exists(self._at(name))
 
+    def holds_data(self) -> bool:
+        """Whether any of the part files that Spark wrote here has content."""
+        return any(part.getLen() for part in self._fs.globStatus(self._at("part-*")))
+
     def glob(self, pattern: str) -> list[str]:
         """The names that match a glob, sorted."""
         matches = self._fs.globStatus(self._at(pattern)) or []
@@ -40,14 +48,14 @@ class Folder:
         """Put a success marker into a subfolder, creating it if need be."""
         self._fs.createNewFile(self._at(f"{name}/{SUCCESS_MARKER}"))
 
-    def move(self, name: str, new_name: str) -> None:
-        """Rename a subfolder; an existing target is refused."""
-        target = self._at(new_name)
+    def adopt(self, source: str, name: str) -> None:
+        """Move the folder at the path ``source`` here as ``name``; an existing one is refused."""
+        target = self._at(name)
         if self._fs.exists(target):
-            raise FileExistsError(self / new_name)
+            raise FileExistsError(self / name)
         self._fs.mkdirs(target.getParent())
-        if not self._fs.rename(self._at(name), target):
-            raise OSError(f"cannot move {self / name} to {self / new_name}")
+        if not self._fs.rename(self._hadoop_path(source), target):
+            raise OSError(f"cannot move {source} to {self / name}")
 
     def write_text(self, name: str, text: str) -> None:
         """Create a small text file; an existing one is refused."""
@@ -66,11 +74,11 @@ class Folder:
             stream.close()
 
     @contextmanager
-    def staging(self) -> Iterator[str]:
-        """The name of a new hidden subfolder in which to prepare output. It is removed on exit."""
+    def staging(self) -> Iterator[Folder]:
+        """A new hidden subfolder in which to prepare output. It is removed on exit."""
         name = f"_staging-{uuid4().hex}"
         try:
-            yield name
+            yield self.subfolder(name)
         finally:
             self._fs.delete(self._at(name), True)
 

@@ -3,18 +3,37 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from dataclasses import dataclass
 from datetime import date
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logsluice.operators.blocks import drop_copies
 from logsluice.sources.filesystem import Folder
 from logsluice.sources.tables import POSITION, empty_table
 
 _UNDATED = "__HIVE_DEFAULT_PARTITION__"
 
 
+@dataclass(frozen=True)
+class Extent:
+    """The days that some lines belong to, and a filter for their span of collection times."""
+
+    days: list[date | None]
+    in_span: Column
+
+    @classmethod
+    def of(cls, lines: DataFrame) -> Extent:
+        per_day = lines.groupBy("log_date").agg(F.min("collected_at"), F.max("collected_at")).collect()
+        if not per_day:
+            return cls([], F.lit(False))
+        days, firsts, lasts = zip(*per_day)
+        first, last = (F.lit(end.isoformat()).cast("timestamp_ntz") for end in (min(firsts), max(lasts)))
+        return cls(list(days), F.col("collected_at").between(first, last))
+
+
 class LineStore:
     """Lines under ``log_date=<day>/load=<id>``, readable as plain Parquet. It takes one writer at a time.
 
@@ -38,36 +57,35 @@ class LineStore:
         reader = self._spark.read.schema(f"{self._schema}, load STRING").option("basePath", self._folder.path)
         return reader.parquet(*(self._folder / name for name in folders)).drop("load")
 
+    def is_empty(self) -> bool:
+        return not self._day_folders()
+
+    def read_within(self, extent: Extent) -> DataFrame:
+        """The stored lines that could be copies of lines with this extent."""
+        return self.read(extent.days).where(extent.in_span)
+
+    def without_stored(self, rows: DataFrame, extent: Extent) -> DataFrame:
+        """The rows, which lie within ``extent``, whose position is not in the table."""
+        return rows.join(self.read_within(extent).select(*POSITION), list(POSITION), "left_anti")
+
     def insert_missing(self, rows: DataFrame) -> DataFrame:
-        """Store the rows whose position is new; return the part of the table in which ``rows`` now lie.
+        """Store the rows whose position is new; return the part of the table in which ``rows`` now lie."""
+        extent = None if self.is_empty() else Extent.of(rows)
+        fresh = self.without_stored(drop_copies(rows), extent) if extent else drop_copies(rows)
+        with self._folder.staging() as staging:
+            fresh.write.partitionBy("log_date").parquet(staging.path)
+            self.adopt(staging)
+        return self.read_within(extent) if extent else self.read()
+
+    def adopt(self, staged: Folder) -> None:
+        """Move in new lines that were written elsewhere, partitioned by ``log_date``.
 
         Only whole files become visible, so repeating a load that was cut short adds just the rest.
+        Appending in place would instead also commit the task output that a crashed load left behind.
         """
-        if not self._day_folders():
-            self._append(rows.distinct())
-            return self.read()
-        days, in_span = _extent(rows)
-        known = self.read(days).where(in_span).select(*POSITION)
-        self._append(rows.distinct().join(known, list(POSITION), "left_anti"))
-        return self.read(days).where(in_span)
-
-    def _append(self, rows: DataFrame) -> None:
-        # A plain append would also commit whatever tasks a crashed load left in the shared draft folder.
         load = f"load=n{uuid4().hex}"
-        with self._folder.staging() as staging:
-            rows.write.partitionBy("log_date").parquet(self._folder / staging)
-            for staged in self._folder.glob(f"{staging}/log_date=*"):
-                self._folder.move(staged, f"{staged.partition('/')[2]}/{load}")
+        for day in staged.glob("log_date=*"):
+            self._folder.adopt(staged / day, f"{day}/{load}")
 
     def _day_folders(self) -> list[str]:
         return self._folder.glob("log_date=*")
-
-
-def _extent(rows: DataFrame) -> tuple[list[date | None], Column]:
-    """The days that the rows belong to, and a filter for their span of collection times."""
-    per_day = rows.groupBy("log_date").agg(F.min("collected_at"), F.max("collected_at")).collect()
-    if not per_day:
-        return [], F.lit(False)
-    days, firsts, lasts = zip(*per_day)
-    first, last = (F.lit(end.isoformat()).cast("timestamp_ntz") for end in (min(firsts), max(lasts)))
-    return list(days), F.col("collected_at").between(first, last)

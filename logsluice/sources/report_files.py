@@ -7,23 +7,26 @@ reads back unchanged.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from logsluice.operators.ordering import number_rows
+from logsluice.operators.ordering import number_rows, pin_order
 from logsluice.settings import SettingError
 from logsluice.sources.filesystem import Folder
-from logsluice.sources.tables import empty_table, literal_table
-from logsluice.sources.workspace import checkpoint
+from logsluice.sources.tables import empty_table
+from logsluice.sources.text_logs import BYTE_ORDER_MARK
 
 _CSV_OPTIONS = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-_WRITE_OPTIONS = {**_CSV_OPTIONS, "maxRecordsPerFile": 0}
+# The writer quotes a key that starts with the comment character. A bare byte order mark would be lost on reading.
+_WRITE_OPTIONS = {**_CSV_OPTIONS, "comment": BYTE_ORDER_MARK, "maxRecordsPerFile": 0}
 _KEY_AND_VALUE = "report_key STRING, report_value BIGINT"
 _MAX_WRITE_TASKS = 2_000
+_PUBLISHING_THREADS = 8
 
 
 def write_report(
@@ -45,7 +48,9 @@ def write_report(
     if folder.exists():
         raise FileExistsError(folder.path)
     key = report.columns[0]
-    files = report.repartition(num_files, key).sortWithinPartitions(*(order or [key]))
+    # Spark may fold a plain repartition by key into the aggregate before it, and then merge its partitions.
+    files = report.repartitionById(num_files, F.pmod(F.hash(key), F.lit(num_files)))
+    files = files.sortWithinPartitions(*(order or [key]))
     files.write.options(sep=separator, **_WRITE_OPTIONS).csv(folder.path)
     folder.mark_finished()
 
@@ -65,7 +70,7 @@ def read_report_layout(
     shard = F.split_part(F.col("_metadata.file_name"), F.lit("-"), F.lit(2)).cast("int")
     rows = _reader(spark, schema, separator).csv(path)
     rows = rows.select("*", shard.alias("shard"), "_metadata.file_block_start").fillna("")
-    numbered = number_rows(rows, "row_in_shard", within=["shard"], stretch=F.col("file_block_start"))
+    numbered = number_rows(pin_order(rows, F.col("file_block_start")), "row_in_shard", within=["shard"])
     return numbered.drop("file_block_start")
 
 
@@ -89,39 +94,19 @@ class ReportFolder:
 def write_report_folders(rows: DataFrame, root: str, folders: Mapping[int, ReportFolder]) -> None:
     """Write many reports with one Spark job per separator. Existing folders are refused.
 
-    ``rows`` holds ``report_key``, ``report_value`` and ``slot``, a key of ``folders``. Each
-    folder is prepared out of sight, moved into place and only then marked as finished.
+    ``rows`` holds ``report_key``, ``report_value`` and ``slot``, a key of ``folders``; it is read once
+    per separator. Each folder is prepared out of sight, moved into place and only then marked finished.
     """
-    spark = rows.sparkSession
-    target = Folder(spark, root)
+    target = Folder(rows.sparkSession, root)
     for folder in folders.values():
         if target.exists(folder.name):
             raise FileExistsError(target / folder.name)
-    layouts = literal_table(
-        spark,
-        [(slot, it.separator, it.shortest_first, it.num_files) for slot, it in folders.items()],
-        "slot INT, separator STRING, shortest_first BOOLEAN, num_files BIGINT",
-    )
-    laid_out = checkpoint(rows.join(F.broadcast(layouts), "slot"))
-    task = (F.col("slot") + F.pmod(F.hash("report_key"), "num_files")) % _MAX_WRITE_TASKS
-    key_length = F.when(F.col("shortest_first"), F.octet_length("report_key"))
-
     for separator in sorted({folder.separator for folder in folders.values()}):
         chosen = {slot: folder for slot, folder in folders.items() if folder.separator == separator}
-        most_files = max(folder.num_files for folder in chosen.values())
-        num_tasks = min(max(most_files, spark.sparkContext.defaultParallelism), _MAX_WRITE_TASKS)
-        files = (
-            laid_out.where(F.col("separator") == separator)
-            .repartitionById(num_tasks, task.cast("int"))
-            .sortWithinPartitions("slot", key_length, "report_key")
-            .select("slot", "report_key", "report_value")
-        )
-        with target.staging() as staging:
-            files.write.partitionBy("slot").options(sep=separator, **_WRITE_OPTIONS).csv(target / staging)
-            for slot, folder in chosen.items():
-                if target.exists(f"{staging}/slot={slot}"):
-                    target.move(f"{staging}/slot={slot}", folder.name)
-                target.mark_finished(folder.name)
+        with target.staging() as staging, ThreadPoolExecutor(_PUBLISHING_THREADS) as threads:
+            writer = _arranged_in_files(rows, chosen).write.partitionBy("slot")
+            writer.options(sep=separator, **_WRITE_OPTIONS).csv(staging.path)
+            list(threads.map(partial(_publish, staging, target), chosen.keys(), chosen.values()))
 
 
 def read_report_folders(
@@ -139,3 +124,30 @@ def read_report_folders(
 
 def _reader(spark: SparkSession, schema: StructType | str, separator: str):
     return spark.read.schema(schema).options(sep=separator, mode="FAILFAST", **_CSV_OPTIONS)
+
+
+def _arranged_in_files(rows: DataFrame, folders: Mapping[int, ReportFolder]) -> DataFrame:
+    """The rows of these reports, each report spread over its own number of tasks and sorted in them."""
+    layouts = ", ".join(
+        f"{slot}, named_struct('num_files', {folder.num_files}L, 'shortest_first', {folder.shortest_first})"
+        for slot, folder in folders.items()
+    )
+    layout = F.expr(f"try_element_at(map({layouts}), slot)")
+    most_files = max(folder.num_files for folder in folders.values())
+    num_tasks = min(max(most_files, rows.sparkSession.sparkContext.defaultParallelism), _MAX_WRITE_TASKS)
+    task = (F.col("slot") + F.pmod(F.hash("report_key"), layout["num_files"])) % num_tasks
+    key_length = F.when(layout["shortest_first"], F.octet_length("report_key"))
+    return (
+        rows.where(layout.isNotNull())
+        .repartitionById(num_tasks, task.cast("int"))
+        .sortWithinPartitions("slot", key_length, "report_key")
+        .select("slot", "report_key", "report_value")
+    )
+
+
+def _publish(staging: Folder, root: Folder, slot: int, folder: ReportFolder) -> None:
+    """Move a report into place. One without rows has no draft and becomes an empty finished folder."""
+    draft = f"slot={slot}"
+    if staging.exists(draft):
+        root.adopt(staging / draft, folder.name)
+    root.mark_finished(folder.name)

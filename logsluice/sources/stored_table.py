@@ -46,7 +46,9 @@ class _SteppedTable:
         name = f"{step:012d}-{kind}-{uuid4().hex}"
         if note is not None:
             self._folder.write_text(f"{name}/{_NOTE}", note)
-        rows.write.mode("append").parquet(self._folder / name)
+        # The marker is set here, so that a step commits the same way whichever committer the cluster uses.
+        writer = rows.write.mode("append").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+        writer.parquet(self._folder / name)
         self._folder.mark_finished(name)
 
     def _scan(self, names: Sequence[str], schema: str) -> DataFrame:

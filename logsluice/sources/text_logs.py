@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logsluice.functions.rows import row_in_partition
+from logsluice.functions.rows import computed_once, row_in_partition
 
-_BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
+BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 
 def read_logs(spark: SparkSession, path: str | list[str]) -> DataFrame:
@@ -28,6 +28,6 @@ def write_logs(lines: DataFrame, path: str) -> None:
     """
     line = F.col("line")
     # Readers drop a byte order mark at the start of a file, so a first line that has one gets a second.
-    opens_with_mark = (row_in_partition() == 0) & line.startswith(_BYTE_ORDER_MARK)
-    text = F.when(opens_with_mark, F.concat(F.lit(_BYTE_ORDER_MARK), line)).otherwise(line)
-    lines.select(text).write.option("maxRecordsPerFile", 0).text(path)
+    opens_with_mark = (row_in_partition() == 0) & line.startswith(BYTE_ORDER_MARK)
+    text = F.when(opens_with_mark, F.concat(F.lit(BYTE_ORDER_MARK), line)).otherwise(line)
+    lines.select(computed_once(line=line)).select(text).write.option("maxRecordsPerFile", 0).text(path)

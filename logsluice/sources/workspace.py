@@ -30,18 +30,18 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_root(spark)}/logsluice/{purpose}-{uuid4().hex}"
 
 
-def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once for several readers, keeping their partitions and order."""
-    shared_root(rows.sparkSession)
-    return rows.checkpoint()
-
-
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into a Parquet table.
+    """Compute ``rows`` once, for several readers, into a Parquet table.
 
-    Unlike a checkpoint, the result has a measured size. A join therefore broadcasts it exactly when
-    it is under ``spark.sql.autoBroadcastJoinThreshold``, and shuffles it otherwise.
+    The result has a measured size. A join therefore broadcasts it exactly when it is under
+    ``spark.sql.autoBroadcastJoinThreshold``, and shuffles it otherwise.
     """
     path = new_folder(rows.sparkSession, "table")
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """As ``materialize``, but keeping the partitions and the order within them."""
+    shared_root(rows.sparkSession)
+    return rows.checkpoint()

@@ -11,7 +11,7 @@ from logsluice.operators.parsing import on_host_calendar, parse_entries
 from logsluice.settings import SettingError, Settings
 from logsluice.sources.stored_table import KeyedTable
 from logsluice.sources.tables import POSITION
-from logsluice.sources.workspace import checkpoint
+from logsluice.sources.workspace import materialize
 from logsluice.streaming.ingest import first_deliveries
 from logsluice.streaming.job import StreamJob
 
@@ -68,7 +68,7 @@ class ErrorAlerts(StreamJob):
             .groupBy("host", F.col("window.start").alias("window_start"))
             .agg(*sums)
         )
-        changed = checkpoint(self._windows.combined_with(increments, *sums))
+        changed = materialize(self._windows.combined_with(increments, *sums))
         self._alerts.upsert(batch_id, changed.where(F.col("n_error_hits") >= self._min_hits))
         self._windows.upsert(batch_id, changed)
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from logsluice.functions import clock
 from logsluice.functions.rows import row_count
 from logsluice.operators.parsing import on_host_calendar, parse_entries
-from logsluice.settings import MINUTE_MS
+from logsluice.settings import MINUTE_MS, Settings
 from logsluice.sources.stored_table import KeyedTable
 from logsluice.streaming.job import StreamJob
 
@@ -23,8 +23,10 @@ class ErrorBursts(StreamJob):
     emitting every burst in every batch, so new errors are merged with the stored bursts near them.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, *, gap_minutes: int = 5) -> None:
-        super().__init__(spark, folder)
+    def __init__(
+        self, spark: SparkSession, folder: str, settings: Settings = Settings(), *, gap_minutes: int = 5
+    ) -> None:
+        super().__init__(spark, folder, settings)
         self._gap_minutes = gap_minutes
         self._bursts = KeyedTable(spark, f"{folder}/bursts", _SCHEMA, _KEY)
 

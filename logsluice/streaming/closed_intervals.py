@@ -11,7 +11,7 @@ from logsluice.operators.trends import window_start
 from logsluice.settings import MINUTE_MS, Settings
 from logsluice.sources.stored_table import AppendTable, KeyedTable
 from logsluice.sources.tables import POSITION
-from logsluice.sources.workspace import checkpoint
+from logsluice.sources.workspace import materialize
 from logsluice.streaming.job import StreamJob
 
 # A late hit, and the number ``n`` of times that one batch delivered it.
@@ -62,7 +62,7 @@ class ClosedErrorIntervals(StreamJob):
         if self._open.has_step(step):
             return
         # All lines that are no hits fall into one row, of which only the time matters.
-        arrivals = checkpoint(
+        arrivals = materialize(
             batch.groupBy("hit")
             .agg(F.max("collected_at").alias("collected_at"), F.count("collected_at").alias("n"))
             .select("hit.*", "collected_at", "n")

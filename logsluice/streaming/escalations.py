@@ -11,7 +11,7 @@ from logsluice.settings import DAY_MS, MINUTE_MS, Settings
 from logsluice.sources.line_store import LineStore
 from logsluice.sources.stored_table import KeyedTable
 from logsluice.sources.tables import POSITION
-from logsluice.sources.workspace import checkpoint
+from logsluice.sources.workspace import materialize
 from logsluice.streaming.job import StreamJob
 
 _EVENT_SCHEMA = (
@@ -47,7 +47,7 @@ class WarningEscalations(StreamJob):
         if batch_id == 0:
             events = self._events.insert_missing(batch)
         else:
-            batch = checkpoint(batch)
+            batch = materialize(batch)
             self._events.insert_missing(batch)
             events = self._events_near(batch)
         found = warning_escalations(events, self._within_minutes)
