@@ -17,6 +17,10 @@ from logsluice.sources.report_files import ReportFolder, write_report_folders
 from logsluice.sources.tables import literal_table
 from logsluice.sources.workspace import materialize
 
+_SETTINGS_SCHEMA = (
+    "day BIGINT, slot INT, mode INT, pattern INT, label_base INT, start_ms BIGINT, end_ms BIGINT, interval_ms BIGINT"
+)
+
 
 @dataclass(frozen=True)
 class ReportOrder:
@@ -52,41 +56,56 @@ def tally_reports(lines: DataFrame, orders: Sequence[ReportOrder]) -> DataFrame:
     A line is parsed once and matched once per pattern. It then meets only the orders for its day, whose
     settings arrive as columns, so the generated code does not grow with the number of reports.
     """
+    days = sorted({order.log_date for order in orders} - {None})
     regexes = sorted({order.needed("pattern") for order in orders} - {None})
-    days = sorted({str(order.log_date) for order in orders if order.log_date})
     labels, label_bases = _label_list(orders)
-    settings = literal_table(
-        lines.sparkSession,
-        (
-            (
-                day,
-                slot,
-                order.mode.number,
-                regexes.index(order.settings.pattern) if "pattern" in order.mode.needs else None,
-                label_bases.get(slot),
-                *map(order.needed, ("start_ms", "end_ms", "interval_ms")),
-            )
-            for slot, order in enumerate(orders)
-            for day in ([1 + days.index(str(order.log_date))] if order.log_date else range(1 + len(days)))
-        ),
-        "day BIGINT, slot INT, mode INT, pattern INT, label_base INT, "
-        "start_ms BIGINT, end_ms BIGINT, interval_ms BIGINT",
+    settings = (
+        {
+            "day": day,
+            "slot": slot,
+            "mode": order.mode.number,
+            "pattern": regexes.index(order.settings.pattern) if "pattern" in order.mode.needs else None,
+            "label_base": label_bases.get(slot),
+            **{name: order.needed(name) for name in ("start_ms", "end_ms", "interval_ms")},
+        }
+        for slot, order in enumerate(orders)
+        for day in ([1 + days.index(order.log_date)] if order.log_date else range(1 + len(days)))
+    )
+    meetings = _line_facts(lines, orders, days, regexes).join(
+        F.broadcast(literal_table(lines.sparkSession, settings, _SETTINGS_SCHEMA)), "day"
     )
+    total = F.when(_in_mode(modes.MAX_PAYLOAD_LENGTH), F.max("value")).otherwise(F.sum("value"))
+    totals = _contributions(meetings, labels).groupBy("slot", "mode", "report_key").agg(total.alias("report_value"))
+    return totals.drop("mode")
+
+
+def _line_facts(
+    lines: DataFrame, orders: Sequence[ReportOrder], days: Sequence[date], regexes: Sequence[str]
+) -> DataFrame:
+    """Each wanted ``line`` with ``level``, ``tod_ms``, ``hits`` (a flag per regex) and ``day``.
+
+    ``day`` is the place of its date in ``days``, from 1, or 0 if it has none or another.
+    """
+    dates = F.split(F.lit(" ".join(map(str, days))), " ").try_cast("array<date>")
     hits = (
         _wanted_by([order for order in orders if order.needed("pattern") == regex])
         & patterns.is_hit(regex, tokens.payload())
         for regex in regexes
     )
-    # Days are numbered from 1; 0 stands for undated lines and for days that no order names.
-    day = F.zeroifnull(F.array_position(_dates(days), F.col("log_date")))
-    facts = lines.where(_wanted_by(orders)).select(
-        "line",
-        computed_once(day=day, level=tokens.level(), tod_ms=tokens.time_of_day(), hits=F.array(*hits, F.lit(False))),
+    facts = computed_once(
+        day=F.zeroifnull(F.array_position(dates, F.col("log_date"))),
+        level=tokens.level(),
+        tod_ms=tokens.time_of_day(),
+        hits=F.array(*hits).cast("array<boolean>"),
     )
+    return lines.where(_wanted_by(orders)).select("line", facts)
 
-    distribution, intervals, words, lengths = (F.col("mode") == number for number in modes.MODES)
-    level, time, start = F.col("level"), F.col("tod_ms"), F.col("start_ms")
-    hit = F.get("hits", "pattern")
+
+def _contributions(meetings: DataFrame, labels: Sequence[str]) -> DataFrame:
+    """What each line adds to each order that it meets: any number of ``report_key`` and ``value``."""
+    distribution, intervals = _in_mode(modes.LEVEL_DISTRIBUTION), _in_mode(modes.ERROR_INTERVALS)
+    words, lengths = _in_mode(modes.LEVEL_TOKEN_COUNTS), _in_mode(modes.MAX_PAYLOAD_LENGTH)
+    level, time, start, hit = F.col("level"), F.col("tod_ms"), F.col("start_ms"), F.get("hits", "pattern")
     label = clock.label_at(labels, F.col("label_base") + clock.legacy_bucket(start, F.col("interval_ms")))
     keys = (
         F.when(words, tokens.all_tokens())
@@ -99,26 +118,22 @@ def tally_reports(lines: DataFrame, orders: Sequence[ReportOrder]) -> DataFrame:
         .otherwise(1)
     )
     return (
-        facts.join(F.broadcast(settings), "day")
-        .withColumn("report_key", F.explode(keys))
+        meetings.withColumn("report_key", F.explode(keys))
         .where(F.isnotnull("report_key") & (~words | F.col("report_key").isin(*LEVELS)))
         .withColumn("value", value)
-        .groupBy("slot", "mode", "report_key")
-        .agg(F.when(lengths, F.max("value")).otherwise(F.sum("value")).alias("report_value"))
-        .drop("mode")
     )
 
 
+def _in_mode(mode: modes.Mode) -> Column:
+    return F.col("mode") == mode.number
+
+
 def _wanted_by(orders: Sequence[ReportOrder]) -> Column:
     """Whether any of the orders reads the line's day."""
     days = {order.log_date for order in orders}
     return F.lit(True) if None in days else F.col("log_date").isin(sorted(days))
 
 
-def _dates(days: Sequence[str]) -> Column:
-    return F.split(F.lit(" ".join(days)), " ").try_cast("array<date>")
-
-
 def _label_list(orders: Sequence[ReportOrder]) -> tuple[list[str], dict[int, int]]:
     """All interval labels that the orders need, and for each slot the index of its bucket 0."""
     labels, base_of_settings, bases = [], {}, {}

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from logsluice.functions.rows import computed_once
 
-BLOCK_BYTES = 512 * 1024
+BLOCK_BYTES = 256 * 1024
 
 
 def file_blocks(lines: DataFrame, fields: Sequence[Column | str], block_bytes: int = BLOCK_BYTES) -> DataFrame:

@@ -15,6 +15,7 @@ from logsluice.operators.levels import level_distribution, sum_for_every_level
 from logsluice.operators.matches import with_instances
 from logsluice.operators.ordering import top_lines
 from logsluice.operators.parsing import parse_entries
+from logsluice.operators.skew import with_facts_of_largest_groups
 from logsluice.settings import DEFAULT_PATTERN, LEVELS, Settings
 from logsluice.sources.tables import POSITION
 from logsluice.sources.workspace import materialize
@@ -116,7 +117,7 @@ def sample_lines_per_level(entries: DataFrame, size: int = 200, seed: int = 0) -
     magnitude = F.floor(F.log2(ticket + 1.0))
     ascending = Window.partitionBy("level").orderBy("magnitude")
     n_below = F.sum("count").over(ascending) - F.col("count")
-    bars = (
+    bars = materialize(
         drop_copies(entries.select(*POSITION, "level"))
         .groupBy("level", magnitude.alias("magnitude"))
         .count()
@@ -124,6 +125,7 @@ def sample_lines_per_level(entries: DataFrame, size: int = 200, seed: int = 0) -
         .groupBy("level")
         .agg(F.sum("count").alias("n_level"), F.max("needed").alias("bar"))
     )
-    candidates = entries.join(materialize(bars), "level").where(magnitude <= F.col("bar"))
-    columns = [*POSITION, "level", "line", "n_level"]
-    return top_lines(candidates.select(*columns), "level", [ticket], size).select(*columns)
+    with_bars = with_facts_of_largest_groups(entries, bars, "level", size="n_level")
+    candidates = with_bars.where(F.coalesce(magnitude <= F.col("bar"), F.lit(True)))
+    drawn = top_lines(candidates.select(*POSITION, "level", "line"), "level", [ticket], size)
+    return drawn.join(bars, "level").select(*POSITION, "level", "line", "n_level")

@@ -10,6 +10,7 @@ from logsluice.operators.filters import filter_error_hits, filter_level
 from logsluice.operators.graphs import connected_components, page_rank
 from logsluice.operators.matches import with_instances
 from logsluice.operators.parsing import on_host_calendar
+from logsluice.operators.skew import with_group_aggregates
 from logsluice.settings import DEFAULT_PATTERN
 from logsluice.sources.workspace import materialize
 
@@ -18,27 +19,27 @@ def error_instance_families(entries: DataFrame, pattern: str = DEFAULT_PATTERN)
     """Group the instances that ERROR payloads hold together, directly or through a chain.
 
     A ``family`` is named after its least instance and comes with its size and its number of hosts.
-    Each payload links its instances to its least one, which connects them without forming all pairs.
+    Each payload links its instances to its first one, which connects them without forming all pairs.
     """
     quotes = materialize(
         filter_error_hits(entries, pattern)
         .select("host", patterns.instances(pattern).alias("held"))
         .distinct()
     )
-    mentions = quotes.select("host", F.explode("held").alias("node"))
-    links = quotes.withColumn("other", F.array_min("held")).select(F.explode("held").alias("node"), "other")
+    mentions = quotes.select("host", F.explode("held").alias("node")).distinct()
+    links = quotes.withColumn("other", F.get("held", 0)).select(F.explode("held").alias("node"), "other")
     members = mentions.join(materialize(connected_components(links)), "node", "left")
     members = members.withColumn("component", F.coalesce("component", "node"))
 
-    instances = members.select("component", "node").distinct()
-    sizes = instances.groupBy("component").agg(
-        F.min("node").alias("family"), F.count("node").alias("family_size")
-    )
-    hosts = members.groupBy("component").agg(F.count_distinct("host").alias("n_hosts"))
-    families = materialize(sizes.join(hosts, "component"))
-    return instances.join(families, "component").select(
-        F.col("node").alias("instance"), "family", "family_size", "n_hosts"
+    families = with_group_aggregates(
+        members,
+        "component",
+        ["node", "host"],
+        F.min("node").alias("family"),
+        F.count_distinct("node").alias("family_size"),
+        F.count_distinct("host").alias("n_hosts"),
     )
+    return families.select(F.col("node").alias("instance"), "family", "family_size", "n_hosts").distinct()
 
 
 def error_origin_rank(entries: DataFrame, pattern: str = DEFAULT_PATTERN, iterations: int = 20) -> DataFrame:
@@ -52,9 +53,9 @@ def error_origin_rank(entries: DataFrame, pattern: str = DEFAULT_PATTERN, iterat
         .groupBy("instance", "host")
         .agg(F.min("ts_ms").alias("first_ms"))
     )
-    origins = sightings.groupBy("instance").agg(F.min(F.struct("first_ms", "host"))["host"].alias("target"))
+    origin = F.min(F.struct("first_ms", "host"))["host"].alias("target")
     pointers = (
-        sightings.join(materialize(origins), "instance")
+        with_group_aggregates(sightings, "instance", ["host"], origin)
         .groupBy(F.col("host").alias("source"), "target")
         .agg(F.count_if(F.col("host") != F.col("target")).alias("weight"))
     )

@@ -1,75 +1,101 @@
-"""Graph algorithms as repeated joins. Each iteration is saved to the shared folder, which keeps plans
-short and means that a lost executor costs one iteration at most."""
+"""Graph algorithms as repeated joins.
+
+A few joins at a time run as one plan, in which they share a single shuffle of the edges. The result
+is then saved to the shared folder, which keeps plans short and bounds what a lost executor costs.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logsluice.sources.workspace import checkpoint, materialize
+from logsluice.operators.skew import salt, salt_count
+from logsluice.sources.workspace import materialize
+
+_JOINS_PER_PLAN = 5
 
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Give each ``node`` with a link to an ``other`` one a ``component``: some node connected to it.
 
-    This is randomised contraction (Bögeholz, Brand and Todor, 2020). Every node merges into whichever
-    of itself and its neighbours has the least hash. The graph is expected to shrink by a constant
-    factor each time, so even a long chain takes only logarithmically many iterations.
+    This is randomised contraction (Bögeholz, Brand and Todor, 2020) with a wider reach: every node
+    merges into the node with the least hash within a few links. A small component or a hub collapses
+    at once, and a long chain shrinks severalfold each time, so few repetitions are ever needed.
     """
-    node, other = F.col("node"), F.col("other")
-    links = materialize(_both_ways(links))
-    merges = []
+    links, merges = _neighbourhoods(links), []
     while not links.isEmpty():
-        salt = F.lit(len(merges))
-        own, theirs = (F.struct(F.xxhash64(salt, end).alias("hash"), end.alias("name")) for end in (node, other))
-        merge = materialize(links.groupBy(node).agg(F.least(own, F.min(theirs))["name"].alias("component")))
-        merges.append(merge)
+        merges.append(_least_nearby(links, seed=len(merges)))
         # Renaming one end and swapping the two, done twice, renames both.
         for _ in range(2):
-            links = links.join(merge, "node").select(other.alias("node"), F.col("component").alias("other"))
-        links = materialize(links.where(node != other).distinct())
+            links = links.join(merges[-1], "node").select("other", "component").toDF("node", "other")
+        links = _neighbourhoods(links)
 
-    components = links.select(node, other.alias("component"))
+    components = merges.pop() if merges else links.toDF("node", "component")
     for merge in reversed(merges):
-        later = components.toDF("component", "final")
-        components = merge.join(later, "component", "left")
-        components = components.select(node, F.coalesce("final", "component").alias("component"))
+        followed = merge.join(components.toDF("component", "final"), "component", "left")
+        components = followed.select("node", F.coalesce("final", "component").alias("component"))
     return components
 
 
 def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """Weighted PageRank over ``source``, ``target`` and ``weight``; returns ``node`` and ``score``.
 
-    An edge of weight 0 only declares its nodes. A node without outgoing weight passes its score to
-    all nodes evenly. That is never spelled out as edges: scores sum to 1, so whatever did not travel
-    along an edge in an iteration is shared out as one number.
+    Every node must be the source of an edge, if only of weight 0. A node's score is what it got along
+    edges plus an even part that is the same for all. That part is tracked as one extra node, the pool,
+    so a node that passes its score to all others needs no edge to each.
+    """
+    spark, edges = edges.sparkSession, materialize(edges)
+    nodes = materialize(edges.groupBy(F.col("source").alias("node")).agg(F.sum("weight").alias("total")))
+    even_share = 1 / max(nodes.count(), 1)
+    flows = materialize(_flows(edges, nodes, damping, even_share))
+
+    copies = F.expr(f"explode(if(is_pool, sequence(1, {salt_count(edges)}), array(0)))")
+    arriving = F.sum(F.col("amount") * F.col("share")).alias("amount")
+    amounts = spark.range(1, numPartitions=1).select(F.lit(""), F.lit(True), F.lit(even_share))
+    for done in range(1, iterations + 1):
+        senders = amounts.toDF("node", "is_pool", "amount").withColumn("copy", copies)
+        amounts = senders.join(flows, ["node", "copy"]).groupBy("target", "to_pool").agg(arriving)
+        if done % _JOINS_PER_PLAN == 0 or done == iterations:
+            amounts = materialize(amounts)
+
+    amounts = amounts.toDF("node", "is_pool", "amount")
+    even_part = sum(pool.amount for pool in amounts.where("is_pool").collect())
+    scores = nodes.join(amounts.where(~F.col("is_pool")), "node", "left")
+    return scores.select("node", (F.zeroifnull("amount") + even_part).alias("score"))
+
+
+def _flows(edges: DataFrame, nodes: DataFrame, damping: float, even_share: float) -> DataFrame:
+    """The ``share`` of its amount that a node, or the pool, sends to each ``target`` or ``to_pool``.
+
+    The pool stands for an equal amount at every node, so it sends what they all send together. Its
+    flows are salted by ``copy``, from 1; a real node has only copy 0.
     """
-    edges = materialize(edges)
-    nodes = edges.select(F.explode(F.array("source", "target")).alias("node")).distinct()
-    weighted = edges.where(F.col("weight") > 0)
-    totals = weighted.groupBy("source").agg(F.sum("weight").alias("total"))
-    shares = weighted.join(totals, "source").select(
-        F.col("source").alias("node"), "target", (damping * F.col("weight") / F.col("total")).alias("share")
-    )
-    # A loop that carries nothing keeps a node in the result when no edge leads to it.
-    shares = materialize(shares.union(nodes.select("node", "node", F.lit(0.0))))
-
-    received = shares.where(F.col("share") == 0).select("node", F.col("share").alias("received"))
-    num_nodes, travelled = max(received.count(), 1), 0.0
-    for _ in range(iterations):
-        score = F.col("received") + (1 - travelled) / num_nodes
-        flow = Observation()
-        received = checkpoint(
-            received.join(shares, "node")
-            .groupBy(F.col("target").alias("node"))
-            .agg(F.sum(score * F.col("share")).alias("received"))
-            .observe(flow, F.sum("received").alias("total"))
-        )
-        travelled = flow.get["total"] or 0.0
-    return received.select("node", (F.col("received") + (1 - travelled) / num_nodes).alias("score"))
-
-
-def _both_ways(links: DataFrame) -> DataFrame:
-    reverse = F.struct(F.col("other").alias("node"), F.col("node").alias("other"))
-    proper = links.where(F.col("node") != F.col("other"))
-    return proper.select(F.inline(F.array(F.struct("node", "other"), reverse))).distinct()
+    total = F.col("total")
+    weighted = edges.where(F.col("weight") > 0).withColumnRenamed("source", "node").join(nodes, "node")
+    along_edges = weighted.select("node", "target", F.lit(False), damping * F.col("weight") / total)
+    rest = F.when(total > 0, 1 - damping).otherwise(1.0)
+    to_pool = nodes.select("node", F.lit(""), F.lit(True), rest * even_share)
+    from_nodes = along_edges.union(to_pool).toDF("node", "target", "to_pool", "share")
+    from_pool = from_nodes.groupBy("target", "to_pool").agg(F.sum("share").alias("share"))
+    from_pool = from_pool.withColumns({"node": F.lit(""), "copy": salt(edges, "target") + 1})
+    return from_nodes.withColumn("copy", F.lit(0)).unionByName(from_pool)
+
+
+def _neighbourhoods(links: DataFrame) -> DataFrame:
+    """Each link between different nodes both ways, and a link from each of its ends to itself."""
+    ends = F.array("node", "other")
+    proper = links.where(F.col("node") != F.col("other")).select(ends.alias("ends"), F.explode(ends).alias("node"))
+    return materialize(proper.select("node", F.explode("ends").alias("other")).distinct())
+
+
+def _least_nearby(links: DataFrame, seed: int) -> DataFrame:
+    """For each ``node``, as its ``component``, the node with the least hash within a few links."""
+    nearest = links.withColumn("least", F.struct(F.xxhash64(F.lit(seed), "node"), F.col("node").alias("name")))
+    # A hub's links are salted. They run both ways, so what a node receives tells it which salts it has.
+    salted_links = links.withColumn("salt", salt(links, "other"))
+    received = [F.min("least").alias("least"), F.collect_set(salt(links, "node")).alias("salts")]
+    for hop in range(_JOINS_PER_PLAN):
+        if hop:
+            nearest = nearest.withColumn("salt", F.explode("salts")).join(salted_links, ["node", "salt"])
+        nearest = nearest.groupBy(F.col("other").alias("node")).agg(*received)
+    return materialize(nearest.select("node", F.col("least.name").alias("component")))

@@ -28,7 +28,7 @@ def ticket_windows(incidents: DataFrame, host_days: DataFrame, width_ms: int) ->
     )
     first = clock.floor_to(F.greatest(opened, day), width_ms)
     last = F.least(closed, day + DAY_MS) - 1
-    return (
+    return materialize(
         tickets.join(host_days.select("host", "day_ms").distinct(), "host")
         .where((opened < day + DAY_MS) & (closed > day))
         .withColumn("window_ms", F.explode(F.sequence(first, last, F.lit(width_ms))))
@@ -46,14 +46,15 @@ def level_distribution_per_incident(
     work grows with lines plus tickets, and a task's share with the milliseconds in an hour.
     """
     host_days = lines.select("host", clock.day_start().alias("day_ms"))
-    pieces = materialize(ticket_windows(incidents, host_days, HOUR_MS))
+    pieces = ticket_windows(incidents, host_days, HOUR_MS)
     hour, series = ["host", "window_ms"], ["host", "window_ms", "level"]
     moments = materialize(
         on_host_calendar(parse_entries(lines))
         .withColumn("window_ms", clock.floor_to("ts_ms", HOUR_MS))
-        .join(pieces, hour, "left_semi")
         .groupBy(*series, "ts_ms")
         .agg(row_count().alias("n_lines"), F.count_if(patterns.is_hit(pattern)).alias("n_hits"))
+        # Spark moves this below the aggregate if the tickets are small enough to broadcast.
+        .join(pieces, hour, "left_semi")
     )
 
     ends = F.array(

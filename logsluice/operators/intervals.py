@@ -14,7 +14,8 @@ from logsluice.functions.rows import row_count
 from logsluice.operators.filters import filter_error_hits, filter_pattern, filter_time_range
 from logsluice.operators.levels import count_each_level
 from logsluice.operators.parsing import assign_intervals
-from logsluice.settings import HOUR_MS, LEVELS, Settings
+from logsluice.operators.skew import with_group_aggregates
+from logsluice.settings import LEVELS, Settings
 from logsluice.sources.workspace import materialize
 
 
@@ -92,8 +93,7 @@ def instances_by_interval(entries: DataFrame, settings: Settings) -> DataFrame:
 def error_intervals_from_first_entry(entries: DataFrame, settings: Settings) -> DataFrame:
     """ERROR hits per file and slice, with slices counted from each file's own first entry.
 
-    One scan yields both the hits per millisecond and what is needed to find the first entry. That
-    anchor is then joined per hour of the file, so a huge file is spread over tasks.
+    One scan yields both the hits per millisecond and what is needed to find the first entry.
     """
     hit_ms = F.when(patterns.is_error_hit(settings.pattern), F.col("tod_ms")).alias("hit_ms")
     moments = materialize(
@@ -102,13 +102,10 @@ def error_intervals_from_first_entry(entries: DataFrame, settings: Settings) ->
             F.min("byte_offset").alias("first_offset"),
             F.min_by("tod_ms", "byte_offset").alias("first_ms"),
         )
-    ).withColumn("hour", F.floor(F.col("hit_ms") / HOUR_MS))
-    anchors = (
-        moments.groupBy("file_id")
-        .agg(F.min_by("first_ms", "first_offset").alias("anchor"), F.collect_set("hour").alias("hours"))
-        .select("file_id", "anchor", F.explode("hours").alias("hour"))
     )
-    hits = moments.withColumnRenamed("hit_ms", "tod_ms").join(anchors, ["file_id", "hour"])
+    anchor = F.min_by("first_ms", "first_offset").alias("anchor")
+    anchored = with_group_aggregates(moments, "file_id", ["hit_ms"], anchor)
+    hits = anchored.where(F.isnotnull("hit_ms")).withColumnRenamed("hit_ms", "tod_ms")
     bucket = clock.aligned_bucket(F.col("anchor"), settings.interval_ms)
     start = F.col("anchor") + bucket * settings.interval_ms
     return hits.groupBy("file_id", bucket.alias("bucket"), start.alias("start_ms")).agg(F.sum("n").alias("n"))

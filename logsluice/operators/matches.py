@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logsluice.functions import clock, patterns, tokens
 from logsluice.functions.rows import computed_once, row_count
 from logsluice.operators.filters import filter_pattern
 from logsluice.operators.ordering import top_lines
+from logsluice.operators.skew import with_facts_of_largest_groups
 from logsluice.settings import DEFAULT_PATTERN, Settings
-from logsluice.sources.tables import POSITION, literal_table
-from logsluice.sources.workspace import materialize
+from logsluice.sources.tables import POSITION
+
+_LENGTHS = ("match_len", "payload_len")
 
 
 def with_instances(logs: DataFrame, pattern: str = DEFAULT_PATTERN) -> DataFrame:
@@ -33,14 +36,8 @@ def payload_counts(entries: DataFrame, pattern: str = DEFAULT_PATTERN) -> DataFr
 
 def longest_match_message(entries: DataFrame, pattern: str = DEFAULT_PATTERN) -> DataFrame:
     """Per level, the length of the longest instance and of the longest payload that holds such a one."""
-    by_length = (
-        with_instances(entries, pattern)
-        .groupBy("level", tokens.utf16_length("instance").alias("match_len"))
-        .agg(F.max(tokens.utf16_length("payload")).alias("payload_len"))
-    )
-    return by_length.groupBy("level").agg(
-        F.max("match_len").alias("match_len"), F.max_by("payload_len", "match_len").alias("payload_len")
-    )
+    best = _length_pairs(entries, pattern).groupBy("level").agg(F.max(F.struct(*_LENGTHS)).alias("best"))
+    return best.select("level", "best.*")
 
 
 def longest_messages_per_level(
@@ -51,27 +48,21 @@ def longest_messages_per_level(
     A first pass finds each level's ``count`` best pairs of lengths, of which there are few. At least
     ``count`` lines reach the last of them, so only lines that do are shuffled and ranked.
     """
-    payload_len = tokens.utf16_length("payload")
-    match_len = F.array_max(F.transform(patterns.instances(pattern), tokens.utf16_length))
-    order = [F.desc("match_len"), F.desc("payload_len")]
-    lengths = F.struct("match_len", "payload_len")
+    order, lengths = list(map(F.desc, _LENGTHS)), F.struct(*_LENGTHS)
+    is_among_best = F.row_number().over(Window.partitionBy("level").orderBy(*order)) <= count
     bars = (
-        filter_pattern(entries, pattern)
-        .select("level", match_len.alias("match_len"), payload_len.alias("payload_len"))
-        .distinct()
-        .withColumn("rank", F.row_number().over(Window.partitionBy("level").orderBy(*order)))
-        .where(F.col("rank") <= count)
+        _length_pairs(entries, pattern)
+        .withColumn("best", F.when(is_among_best, lengths))
         .groupBy("level")
-        .agg(F.min(lengths).alias("bar"), F.min("payload_len").alias("shortest"))
+        .agg(F.sum("count").alias("n"), F.min("best").alias("bar"), F.min("best.payload_len").alias("shortest"))
     )
     candidates = (
-        entries.join(materialize(bars), "level")
-        .where(F.octet_length("payload") >= F.col("shortest"))
-        .select("level", *POSITION, "line", "bar", computed_once(match_len=match_len, payload_len=payload_len))
-        .where(lengths >= F.col("bar"))
+        with_facts_of_largest_groups(entries, bars, "level", size="n")
+        .where(F.octet_length("payload") >= F.zeroifnull("shortest"))
+        .select("level", *POSITION, "line", "bar", computed_once(**_lengths(pattern)))
+        .where(F.isnotnull("match_len") & (F.isnull("bar") | (lengths >= F.col("bar"))))
     )
-    best = top_lines(candidates, "level", order, count)
-    return best.select("level", "place", *POSITION, "match_len", "payload_len", "line")
+    return top_lines(candidates, "level", order, count).select("level", "place", *POSITION, *_LENGTHS, "line")
 
 
 def multi_pattern_scan(entries: DataFrame, regexes: Mapping[int, str], settings: Settings) -> DataFrame:
@@ -92,10 +83,17 @@ def multi_pattern_scan(entries: DataFrame, regexes: Mapping[int, str], settings:
             F.max(tokens.utf16_length("payload")).alias("max_len"),
         )
     )
-    ids = literal_table(
-        entries.sparkSession,
-        [(pattern_id, slots[regex]) for pattern_id, regex in regexes.items()],
-        "pattern_id BIGINT, slot INT",
-    )
-    named = counts.join(F.broadcast(ids), "slot")
-    return named.select("pattern_id", "level", "n_hits", "n_in_range", "max_len")
+    ids = [[number for number, its_regex in regexes.items() if its_regex == regex] for regex in slots]
+    ids_of_slot = F.from_json(F.lit(json.dumps(ids)), "ARRAY<ARRAY<BIGINT>>")[F.col("slot")]
+    return counts.select(F.explode(ids_of_slot).alias("pattern_id"), "level", "n_hits", "n_in_range", "max_len")
+
+
+def _lengths(pattern: str) -> dict[str, Column]:
+    """The length of the payload's longest instance and that of the payload."""
+    longest = F.array_max(F.transform(patterns.instances(pattern), tokens.utf16_length))
+    return dict(zip(_LENGTHS, (longest, tokens.utf16_length("payload"))))
+
+
+def _length_pairs(entries: DataFrame, pattern: str) -> DataFrame:
+    """The ``count`` of each level's hits with each pair of those lengths."""
+    return filter_pattern(entries, pattern).withColumns(_lengths(pattern)).groupBy("level", *_LENGTHS).count()

@@ -9,6 +9,7 @@ from logsluice.jobs.requests import run_requests
 from logsluice.operators import intervals, matches
 from logsluice.plans.inputs import load_entries, load_entries_near_range, load_errors, load_lines
 from logsluice.settings import STANDARD
+from logsluice.sources.filesystem import Folder
 from logsluice.sources.report_files import read_report, read_report_layout, write_report
 from logsluice.sources.tables import load_table
 from logsluice.sources.text_logs import write_logs
@@ -72,9 +73,11 @@ def write_report_sharded(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _report_from_text_files(spark: SparkSession, data_dir: str, mode: modes.Mode) -> DataFrame:
-    folder = new_folder(spark, f"mode-{mode.number}")
-    write_logs(load_lines(spark, data_dir), f"{folder}/logs")
-    return report.run_report(spark, f"{folder}/logs", f"{folder}/report", mode.number, STANDARD).report
+    """Run the entry point on the table's lines as text files, which are kept only while it runs."""
+    folder = Folder(spark, new_folder(spark, f"mode-{mode.number}"))
+    with folder.staging() as staging:
+        write_logs(load_lines(spark, data_dir), staging / "logs")
+        return report.run_report(spark, staging / "logs", folder / "report", mode.number, STANDARD).report
 
 
 def _written(rows: DataFrame, order: str) -> DataFrame:

@@ -15,8 +15,8 @@ class Folder:
     """A folder that need not exist yet. Names given to its methods are relative to it."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._spark = spark
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+        self.spark = spark
+        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         location = self._hadoop_path(str(path))
         self._fs = location.getFileSystem(spark._jsc.hadoopConfiguration())
         self.path = self._fs.makeQualified(location).toString().rstrip("/")
@@ -25,7 +25,7 @@ class Folder:
         return f"{self.path}/{name}"
 
     def subfolder(self, name: str) -> Folder:
-        return Folder(self._spark, self / name)
+        return Folder(self.spark, self / name)
 
     def exists(self, name: str = "") -> bool:
         return self._fs.exists(self._at(name))
@@ -76,11 +76,25 @@ class Folder:
     @contextmanager
     def staging(self) -> Iterator[Folder]:
         """A new hidden subfolder in which to prepare output. It is removed on exit."""
-        name = f"_staging-{uuid4().hex}"
+        draft = OwnFolder(self, "_staging")
         try:
-            yield self.subfolder(name)
+            yield draft
         finally:
-            self._fs.delete(self._at(name), True)
+            draft.remove()
 
     def _at(self, name: str):
         return self._hadoop_path(self / name)
+
+
+class OwnFolder(Folder):
+    """A subfolder under a name made up on the spot. Only such a folder can be removed."""
+
+    def __init__(self, parent: Folder, prefix: str) -> None:
+        self.name = f"{prefix}-{uuid4().hex}"
+        super().__init__(parent.spark, parent / self.name)
+
+    def remove(self) -> None:
+        self._fs.delete(self._at(""), True)
+
+    def remove_when_spark_ends(self) -> None:
+        self._fs.deleteOnExit(self._at(""))

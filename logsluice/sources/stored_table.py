@@ -2,22 +2,22 @@
 
 Every attempt at a step writes a folder of its own, and readers see only folders with a success
 marker. A stop thus leaves the table as it was before the step or after it, and offering a finished
-step again does nothing. No folder is renamed, overwritten or removed, which also suits object
-stores. A table takes one writer at a time.
+step again does nothing. No folder is renamed or overwritten, which also suits object stores.
+A table takes one writer at a time.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from logsluice.sources.filesystem import Folder
+from logsluice.sources.filesystem import Folder, OwnFolder
 from logsluice.sources.tables import empty_table
 
+_COMMITTER_SETS_MARKER = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 _NOTE = "_note"
 # Folder names sort by step, and a step's changes sort before a snapshot that includes them.
 _CHANGES = "changes"
@@ -42,14 +42,14 @@ class _SteppedTable:
     def _finished(self) -> list[str]:
         return self._folder.finished("[0-9]*")
 
-    def _write(self, step: int, kind: str, rows: DataFrame, note: str | None = None) -> None:
-        name = f"{step:012d}-{kind}-{uuid4().hex}"
+    def _write(self, step: int, kind: str, rows: DataFrame, note: str | None = None) -> OwnFolder:
+        attempt = OwnFolder(self._folder, f"{step:012d}-{kind}")
         if note is not None:
-            self._folder.write_text(f"{name}/{_NOTE}", note)
+            attempt.write_text(_NOTE, note)
         # The marker is set here, so that a step commits the same way whichever committer the cluster uses.
-        writer = rows.write.mode("append").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
-        writer.parquet(self._folder / name)
-        self._folder.mark_finished(name)
+        rows.write.mode("append").option(_COMMITTER_SETS_MARKER, False).parquet(attempt.path)
+        attempt.mark_finished()
+        return attempt
 
     def _scan(self, names: Sequence[str], schema: str) -> DataFrame:
         if not names:
@@ -73,14 +73,25 @@ class KeyedTable(_SteppedTable):
 
     An upsert writes only the changed rows, and reading lays them over the last snapshot. After
     ``max_change_sets`` upserts a new snapshot is written, which bounds the work of reading.
+
+    A snapshot supersedes all folders before it. Of those that this object wrote, it keeps the last
+    ``retained_folders`` for readers that are still at work. Folders of earlier runs are left alone.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, key: Sequence[str], max_change_sets: int = 16
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        key: Sequence[str],
+        max_change_sets: int = 16,
+        retained_folders: int = 100,
     ) -> None:
         super().__init__(spark, path, schema)
         self._key = list(key)
         self._max_change_sets = max_change_sets
+        self._retained_folders = retained_folders
+        self._written: list[OwnFolder] = []
 
     def read(self) -> DataFrame:
         """The current rows."""
@@ -103,7 +114,7 @@ class KeyedTable(_SteppedTable):
     def replace(self, step: int, rows: DataFrame, note: str | None = None) -> None:
         """Make ``rows`` the whole table."""
         if not self.has_step(step):
-            self._write(step, _SNAPSHOT, rows, note)
+            self._write_snapshot(step, rows, note)
 
     def upsert(
         self, step: int, rows: DataFrame, *, removed: Column | None = None, note: str | None = None
@@ -115,12 +126,12 @@ class KeyedTable(_SteppedTable):
         columns = StructType.fromDDL(self._schema).names
         current = self._current()
         if not current:
-            self._write(step, _SNAPSHOT, rows.where(~removed).select(*columns), note)
+            self._write_snapshot(step, rows.where(~removed).select(*columns), note)
             return
         changes = rows.select(*columns, F.lit(step).cast("long").alias("_step"), removed.alias("_removed"))
-        self._write(step, _CHANGES, changes, note)
+        self._written.append(self._write(step, _CHANGES, changes, note))
         if len(current) >= self._max_change_sets:
-            self._write(step, _SNAPSHOT, self.read(), note)
+            self._write_snapshot(step, self.read(), note)
 
     def combined_with(self, increments: DataFrame, *aggregates: Column) -> DataFrame:
         """The new rows for the keys in ``increments``: ``aggregates`` over the stored and the new row."""
@@ -129,9 +140,10 @@ class KeyedTable(_SteppedTable):
         stored = self.read().join(increments.select(*self._key), self._key, "left_semi")
         return stored.unionByName(increments).groupBy(*self._key).agg(*aggregates)
 
-    def superseded_folders(self) -> list[str]:
-        """The folders that no reader of the current table needs, for a retention job to clear."""
-        return [self._folder / name for name in self._finished()[: -len(self._current()) or None]]
+    def _write_snapshot(self, step: int, rows: DataFrame, note: str | None) -> None:
+        self._written.append(self._write(step, _SNAPSHOT, rows, note))
+        while len(self._written) > self._retained_folders + 1:
+            self._written.pop(0).remove()
 
     def _current(self) -> list[str]:
         """The last snapshot and the change sets after it."""

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
+import json
+from collections.abc import Iterable, Iterator, Mapping
 from itertools import islice
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 SCHEMAS = {
@@ -78,13 +78,10 @@ def check_schema(rows: DataFrame, name: str) -> DataFrame:
     return rows.select(*declared.names)
 
 
-def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
-    """A few rows of parameters as a table. Passing them through Arrow starts no Python workers."""
-    struct = StructType.fromDDL(schema)
-    records = [dict(zip(struct.names, row)) for row in rows]
-    if not records:
-        return empty_table(spark, schema)
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+def literal_table(spark: SparkSession, rows: Iterable[Mapping[str, object]], schema: str) -> DataFrame:
+    """A few rows of parameters as a table. They travel in the plan, so no Python worker is started."""
+    parsed = F.from_json(F.lit(json.dumps(list(rows))), f"ARRAY<STRUCT<{schema}>>", {"mode": "FAILFAST"})
+    return spark.range(1, numPartitions=1).select(F.inline(parsed))
 
 
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:

@@ -2,7 +2,12 @@
 
 from __future__ import annotations
 
+import bz2
+import io
 import re
+from collections.abc import Callable, Iterator
+from urllib.parse import quote
+from uuid import uuid4
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,51 +15,32 @@ from pyspark.sql import functions as F
 from logsluice.sources.filesystem import Folder
 from logsluice.sources.text_logs import read_logs
 
+# Names that mean nothing special to any file system, and that select no other codec than these two.
+_HARMLESS_NAME = r"^[A-Za-z0-9][\w .()-]{0,200}[.](log|txt|gz|bz2)\z"
+
 
 def unpack_uploads(uploads: DataFrame, path: str) -> None:
     """Write each upload, byte for byte, to ``<path>/<group>/upload-<upload_id>/<file_name>``.
 
     Executors write the files. Uploads without content are left out, as are hidden names, which no
-    reader would open. Characters that file systems treat specially are percent-encoded. The groups
+    reader would open. Names are users' input, so an unusual one is replaced by a plain one. The groups
     keep folders small and let Spark list them in parallel. An existing folder is refused.
     """
     spark = uploads.sparkSession
     folder = Folder(spark, path)
     if folder.exists():
         raise FileExistsError(folder.path)
-    root_uri = _arrow_uri(folder.path)
     listing_threshold = int(spark.conf.get("spark.sql.sources.parallelPartitionDiscovery.threshold"))
     num_groups = max(listing_threshold + 1, 2 * spark.sparkContext.defaultParallelism)
 
-    def write_files(batches):
-        import bz2
-        import io
-        from urllib.parse import quote
-        from uuid import uuid4
-
-        from pyarrow import fs
-
-        store, root = fs.FileSystem.from_uri(root_uri)
-        for batch in batches:
-            for group, upload_id, name, content in zip(*batch.columns):
-                name = quote(name.as_py(), safe=" ()")
-                if name.endswith(".bz2"):
-                    # Spark's bzip2 reader hunts for blocks and takes a damaged archive for a short one.
-                    with bz2.open(io.BytesIO(content.as_py())) as archive:
-                        archive.seek(0, io.SEEK_END)
-                parent = f"{root}/{group}/upload-{upload_id}"
-                store.create_dir(parent)
-                # Writing under a hidden name first means that a lost task leaves no half file in view.
-                draft = f"{parent}/.{uuid4().hex}"
-                with store.open_output_stream(draft, compression=None) as stream:
-                    stream.write(content.as_buffer())
-                store.move(draft, f"{parent}/{name}")
-            yield batch.select(["upload_id"])
-
-    files = uploads.where((F.octet_length("file_bytes") > 0) & F.col("file_name").rlike("^[^_.]")).select(
-        F.pmod(F.hash("upload_id"), F.lit(num_groups)).alias("group"), "upload_id", "file_name", "file_bytes"
+    name = F.col("file_name")
+    plain_name = F.concat(F.lit("upload.log"), F.regexp_extract(name, r"[.](gz|bz2)\z", 0))
+    files = uploads.where((F.octet_length("file_bytes") > 0) & ~name.rlike("^[_.]")).select(
+        F.format_string("%d/upload-%d", F.pmod(F.hash("upload_id"), F.lit(num_groups)), "upload_id").alias("parent"),
+        F.when(name.rlike(_HARMLESS_NAME), name).otherwise(plain_name).alias("name"),
+        "file_bytes",
     )
-    files.mapInArrow(write_files, "upload_id BIGINT").write.format("noop").mode("append").save()
+    files.mapInArrow(_file_writer(folder.path), "parent STRING").write.format("noop").mode("append").save()
     folder.mark_finished()
 
 
@@ -66,6 +52,26 @@ def read_uploads(uploads: DataFrame, path: str) -> DataFrame:
     return read_logs(uploads.sparkSession, path).select(upload_id.alias("upload_id"), "line")
 
 
-def _arrow_uri(hadoop_uri: str) -> str:
-    """Arrow knows S3 under one scheme and wants spaces escaped."""
-    return re.sub("^s3[an]:", "s3:", hadoop_uri).replace("%", "%25").replace(" ", "%20")
+def _file_writer(hadoop_uri: str) -> Callable[[Iterator], Iterator]:
+    """The task that writes files. It is self-contained, so executors need not have this package."""
+    uri = re.sub("^s3[an]:", "s3:", quote(hadoop_uri, safe=":/@"))
+
+    def write_files(batches: Iterator) -> Iterator:
+        from pyarrow import fs
+
+        store, root = fs.FileSystem.from_uri(uri)
+        for batch in batches:
+            for parent, name, content in zip(*batch.columns):
+                if str(name).endswith(".bz2"):
+                    # Spark's bzip2 reader hunts for blocks and takes a damaged archive for a short one.
+                    with bz2.open(io.BytesIO(content.as_py())) as archive:
+                        archive.seek(0, io.SEEK_END)
+                store.create_dir(f"{root}/{parent}")
+                # Writing under a hidden name first means that a lost task leaves no half file in view.
+                draft = f"{root}/{parent}/.{uuid4().hex}"
+                with store.open_output_stream(draft, compression=None) as stream:
+                    stream.write(content.as_buffer())
+                store.move(draft, f"{root}/{parent}/{name}")
+            yield batch.select(["parent"])
+
+    return write_files

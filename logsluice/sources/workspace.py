@@ -11,6 +11,8 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from logsluice.sources.filesystem import Folder, OwnFolder
+
 
 def shared_root(spark: SparkSession) -> str:
     """The shared folder. Only a local session may go without one; it gets a temporary folder."""
@@ -31,14 +33,16 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once, for several readers, into a Parquet table.
+    """Compute ``rows`` once, for several readers, into a Parquet table that lasts as long as the application.
 
     The result has a measured size. A join therefore broadcasts it exactly when it is under
     ``spark.sql.autoBroadcastJoinThreshold``, and shuffles it otherwise.
     """
-    path = new_folder(rows.sparkSession, "table")
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    spark = rows.sparkSession
+    table = OwnFolder(Folder(spark, f"{shared_root(spark)}/logsluice"), "table")
+    rows.write.parquet(table.path)
+    table.remove_when_spark_ends()
+    return spark.read.schema(rows.schema).parquet(table.path)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:

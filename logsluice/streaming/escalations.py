@@ -67,4 +67,4 @@ class WarningEscalations(StreamJob):
         days = [day for (day,) in day_numbers.select(F.date_from_unix_date("day")).collect()]
         touched = batch.select("host", "instance", cells_in_reach(reach).alias("cell")).distinct()
         stored = self._events.read(days).withColumn("cell", F.floor(time / reach))
-        return stored.join(touched, ["host", "instance", "cell"], "left_semi")
+        return stored.join(materialize(touched), ["host", "instance", "cell"], "left_semi")

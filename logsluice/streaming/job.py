@@ -5,6 +5,7 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -81,19 +82,18 @@ class AggregateJob(StreamJob):
     schema: str
     key: tuple[str, ...]
 
-    @property
+    @cached_property
     def table(self) -> KeyedTable:
         return KeyedTable(self.spark, f"{self.folder}/table", self.schema, self.key)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        table = self.table
-        if table.has_step(batch_id):
+        if self.table.has_step(batch_id):
             # Spark saves a batch's state only as its rows are read, so a repeated batch is read too.
             batch.write.format("noop").mode("append").save()
         elif self.output_mode == "complete":
-            table.replace(batch_id, batch)
+            self.table.replace(batch_id, batch)
         else:
-            table.upsert(batch_id, batch)
+            self.table.upsert(batch_id, batch)
 
     def result(self) -> DataFrame:
         return self.table.read()

@@ -153,6 +153,9 @@ def _uploads():
         ("mark only.log", b"\xef\xbb\xbf"),
         ("line end only.log", b"\n"),
         ("12:00 [a]*{b}?=%20#ü.log", b"odd name\n"),
+        ("plain.deflate", b"not compressed\n"),
+        ("a:b" * 200 + ".gz", gzip.compress(b"long name")),
+        ("", b"no name\n"),
         ("_hidden=1.log", b"hidden\n"),
         (".hidden.log", b"hidden\n"),
         ("..", b"hidden\n"),

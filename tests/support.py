@@ -12,7 +12,7 @@ import pytest
 from logsluice.operators.parsing import parse_entries
 from logsluice.plans.sql import statement
 from logsluice.settings import DEFAULT_PATTERN
-from logsluice.sources.tables import SCHEMAS, literal_table, table_path
+from logsluice.sources.tables import SCHEMAS, empty_table, table_path
 
 HIT = "ae1bf2cg3A5fB6g"
 DAY = date(2025, 3, 9)
@@ -53,8 +53,18 @@ def log_file(texts, file_id=1, host="alpha", log_date=DAY, collected_at=NOON):
     return lines
 
 
+def as_arrow(rows, schema):
+    columns = [column.split() for column in schema.split(", ")]
+    arrow_schema = pa.schema([(name, _ARROW_TYPES[kind]) for name, kind in columns])
+    return pa.Table.from_pylist([dict(zip(arrow_schema.names, row)) for row in rows], arrow_schema)
+
+
+def table_of(spark, rows, schema):
+    return spark.createDataFrame(as_arrow(rows, schema), schema) if rows else empty_table(spark, schema)
+
+
 def frame(spark, rows, table="log_lines"):
-    return literal_table(spark, rows, SCHEMAS[table])
+    return table_of(spark, rows, SCHEMAS[table])
 
 
 def entries_of(spark, lines):
@@ -62,9 +72,7 @@ def entries_of(spark, lines):
 
 
 def write_parquet(path, rows, table="log_lines"):
-    columns = [column.split() for column in SCHEMAS[table].split(", ")]
-    schema = pa.schema([(name, _ARROW_TYPES[kind]) for name, kind in columns])
-    pq.write_table(pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema), path)
+    pq.write_table(as_arrow(rows, SCHEMAS[table]), path)
 
 
 def write_tables(folder, tables):

@@ -12,17 +12,16 @@ from pyspark.errors import PySparkException
 from logsluice.operators.ordering import sort_report
 from logsluice.plans import lines, reports
 from logsluice.sources.report_files import read_report, read_report_layout, write_report
-from logsluice.sources.tables import literal_table
 from logsluice.sources.text_logs import read_logs, write_logs
 from logsluice.sources.uploads import read_uploads
-from tests.support import NOON, assert_rows, file_lines, frame, matches, plain_entries, read_table, snapshot
+from tests.support import NOON, assert_rows, file_lines, frame, matches, plain_entries, read_table, snapshot, table_of
 
 SCHEMA = "key STRING, n BIGINT"
 HARD_KEYS = ["", " ", " a ", ",", "\t", '"', '""', 'a"b', "\\", '\\"', '",\\', "#", "\x00", "\ufeffa", "\u2028", "null"]
 
 
 def plain_lines(name, content):
-    if name[0] in "_." or not content:
+    if name.startswith(("_", ".")) or not content:
         return []
     for suffix, codec in ((".gz", gzip), (".bz2", bz2)):
         content = codec.decompress(content) if name.endswith(suffix) else content
@@ -65,7 +64,7 @@ def test_input_may_be_a_file_a_folder_or_a_glob(spark, tmp_path):
 
 def test_text_logs_read_back_unchanged(spark, tmp_path):
     texts = [(text,) for text in ["\ufefffirst", *HARD_KEYS]]
-    write_logs(literal_table(spark, texts, "line STRING"), str(tmp_path / "logs"))
+    write_logs(table_of(spark, texts, "line STRING"), str(tmp_path / "logs"))
     assert_rows(read_logs(spark, str(tmp_path / "logs")).select("line"), texts)
 
 
@@ -73,7 +72,7 @@ def test_text_logs_read_back_unchanged(spark, tmp_path):
 @pytest.mark.parametrize("num_files", [1, 40])
 def test_any_key_reads_back_unchanged(spark, tmp_path, separator, num_files):
     rows, path = [(key, 2**40) for key in HARD_KEYS], str(tmp_path / "report")
-    write_report(literal_table(spark, rows, SCHEMA), path, separator, num_files=num_files)
+    write_report(table_of(spark, rows, SCHEMA), path, separator, num_files=num_files)
     assert_rows(read_report(spark, path, SCHEMA, separator), rows)
 
 
@@ -81,13 +80,13 @@ def test_an_existing_folder_is_refused_and_left_alone(spark, tmp_path):
     (tmp_path / "precious.txt").write_text("keep")
     before = snapshot(tmp_path)
     with pytest.raises(FileExistsError):
-        write_report(literal_table(spark, [("a", 1)], SCHEMA), str(tmp_path))
+        write_report(table_of(spark, [("a", 1)], SCHEMA), str(tmp_path))
     assert snapshot(tmp_path) == before
 
 
 def test_places_are_those_in_the_files_also_when_a_file_is_split(spark, tmp_path, configure):
     folder = tmp_path / "report"
-    write_report(literal_table(spark, [(f"key{n}", n) for n in range(2000)], SCHEMA), str(folder), num_files=4)
+    write_report(table_of(spark, [(f"key{n}", n) for n in range(2000)], SCHEMA), str(folder), num_files=4)
     configure("spark.sql.files.maxPartitionBytes", "1500")
     files = file_lines(folder)
     expected = [
@@ -115,7 +114,7 @@ def test_a_sharded_report_is_whole_even_and_sorted(spark, request, data):
 
 
 def test_keys_sort_by_their_utf8_bytes(spark):
-    report = literal_table(spark, [(key, 1) for key in ["\U0001f600", "b", "\ufffd", "aa", "Z"]], SCHEMA)
+    report = table_of(spark, [(key, 1) for key in ["\U0001f600", "b", "\ufffd", "aa", "Z"]], SCHEMA)
     assert [row.key for row in sort_report(report, "key").collect()] == ["Z", "aa", "b", "\ufffd", "\U0001f600"]
     by_length = sort_report(report, "key", "length_key").collect()
     assert [row.key for row in by_length] == ["Z", "b", "aa", "\ufffd", "\U0001f600"]

@@ -9,7 +9,7 @@ import pytest
 
 from logsluice import STANDARD
 from logsluice.jobs.watchlist import scan_watchlist
-from logsluice.operators import file_order, intervals, levels, templates, trends
+from logsluice.operators import estimates, file_order, intervals, levels, skew, templates, trends
 from logsluice.operators import matches as match_reports
 from logsluice.plans import errors, summaries
 from logsluice.plans.inputs import load_entries, load_lines
@@ -140,3 +140,12 @@ def test_clipping_goes_on_as_long_as_needed_and_spares_exactly_three_deviations(
     expected = [(host, *plain_baseline(counts)) for host, counts in hourly_errors.items()]
     assert [row[2] for row in expected] == [24, 10, 1]
     assert_rows(trends.clipped_error_baseline(entries_of(spark, lines)), expected)
+
+
+def test_levels_beyond_the_largest_are_ranked_and_sampled_in_full(spark, awkward_dir, monkeypatch):
+    entries = load_entries(spark, awkward_dir)
+    sample = estimates.sample_lines_per_level(entries, size=5).collect()
+    monkeypatch.setattr(skew, "_MAX_BROADCAST_GROUPS", 1)
+    assert_rows(estimates.sample_lines_per_level(entries, size=5), sample)
+    longest = match_reports.longest_messages_per_level(entries)
+    assert_rows(longest, stated_result("longest_messages_per_level", awkward_dir)[1])

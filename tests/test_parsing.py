@@ -9,9 +9,8 @@ from pyspark.sql import functions as F
 from logsluice import DEFAULT_PATTERN, STANDARD, SettingError, Settings
 from logsluice.functions import clock, patterns
 from logsluice.operators import filters, parsing
-from logsluice.sources.tables import literal_table
 from tests import golden
-from tests.support import HIT, assert_rows, entry, fields, frame, log_file
+from tests.support import HIT, assert_rows, entry, fields, frame, log_file, table_of
 
 # Deliberately damaged lines, made up for these tests, and why each is rejected.
 DAMAGED = {
@@ -69,7 +68,7 @@ def test_unrolling_keeps_the_matches(spark, pattern):
     texts = [("".join(chance.choices(pieces, k=chance.randrange(40))),) for _ in range(2000)]
     plain, fast = (F.regexp_extract_all("text", F.lit(form), 0) for form in (pattern, patterns.unrolled(pattern)))
     assert patterns.unrolled(pattern) != pattern
-    assert literal_table(spark, texts, "text STRING").where(plain != fast).isEmpty()
+    assert table_of(spark, texts, "text STRING").where(plain != fast).isEmpty()
 
 
 @pytest.mark.parametrize("pattern", ["(a|){2,3}", r"(a)\1{2,}", "(ab){2,3}?", "x(ab){2,}", "(a+){2,}", "(ab){0,2}"])

@@ -5,6 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from logsluice.operators import skew
 from logsluice.operators.blocks import drop_copies, file_blocks
 from logsluice.plans.catalog import named_queries
 
@@ -61,3 +62,11 @@ def test_neither_a_huge_file_nor_a_flood_of_copies_fills_one_task(spark, many_ta
     assert file_blocks(lines, ["line"]).agg(F.max(F.size("rows"))).first()[0] < 400
     per_task = [row[1] for row in drop_copies(lines).groupBy(F.spark_partition_id()).count().collect()]
     assert sum(per_task) == 60_001 and max(per_task) < 15_000
+
+
+def test_a_hot_group_gets_its_aggregates_in_several_tasks(spark, many_tasks, monkeypatch):
+    monkeypatch.setattr(skew, "salt_count", lambda _: 64)
+    rows = spark.range(9_000).withColumn("key", F.greatest(F.col("id") - 7_999, F.lit(0)))
+    joined = skew.with_group_aggregates(rows, "key", ["id"], F.count("id").alias("size"))
+    assert dict(joined.groupBy("size").count().collect()) == {8_000: 8_000, 1: 1_000}
+    assert max(row[1] for row in joined.groupBy(F.spark_partition_id()).count().collect()) < 3_000

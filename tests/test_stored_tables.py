@@ -14,7 +14,7 @@ from logsluice.operators.levels import level_distribution
 from logsluice.plans.inputs import load_entries, load_lines
 from logsluice.sources.filesystem import Folder
 from logsluice.sources.stored_table import KeyedTable
-from logsluice.sources.tables import SchemaError, literal_table
+from logsluice.sources.tables import SchemaError
 from logsluice.sources.workspace import new_folder
 from tests import golden
 from tests.support import (
@@ -30,6 +30,7 @@ from tests.support import (
     snapshot,
     stated_result,
     stop_at,
+    table_of,
 )
 
 SCHEMA = "key STRING, n BIGINT"
@@ -40,14 +41,20 @@ def test_a_keyed_table_follows_a_dictionary_through_snapshots(spark, tmp_path):
     steps = [{"a": 1, "b": 1, "z": -1}, {"b": 2, "c": 2}, {"a": -1, "b": 3}, {"d": 4}, {"a": 5, "c": -1}, {}]
     for step, changes in enumerate(steps):
         assert table.next_step() == step
-        table.upsert(step, literal_table(spark, changes.items(), SCHEMA), removed=F.col("n") < 0, note=f"#{step}")
-        table.upsert(step, literal_table(spark, [("offered again", 0)], SCHEMA))
+        table.upsert(step, table_of(spark, changes.items(), SCHEMA), removed=F.col("n") < 0, note=f"#{step}")
+        table.upsert(step, table_of(spark, [("offered again", 0)], SCHEMA))
         expected = {key: n for key, n in (expected | changes).items() if n >= 0}
         assert_rows(table.read(), expected.items())
         assert table.note() == f"#{step}"
-    superseded = table.superseded_folders()
-    assert len(superseded) == 4
-    assert not any(folder.split("/")[-1] in file for folder in superseded for file in table.read().inputFiles())
+    assert len({file.split("/")[-2] for file in table.read().inputFiles()}) == 3
+
+
+def test_a_keyed_table_clears_only_old_folders_that_it_wrote_itself(spark, tmp_path):
+    earlier_run, this_run = (KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], retained_folders=1) for _ in range(2))
+    for step, table in enumerate([earlier_run, *[this_run] * 4]):
+        table.replace(step, table_of(spark, [("a", step)], SCHEMA))
+    assert sorted(int(folder.name.split("-")[0]) for folder in tmp_path.iterdir()) == [0, 3, 4]
+    assert_rows(this_run.read(), [("a", 4)])
 
 
 def test_working_folders_lie_in_the_shared_folder(spark):
