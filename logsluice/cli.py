@@ -1,15 +1,47 @@
-"""The command line: one numbered report over log files, or a named query over a data folder."""
+"""The command line: numbered reports, the jobs that maintain stored results, and the named queries."""
 
 from __future__ import annotations
 
-import argparse
 import sys
-from collections.abc import Sequence
+from argparse import ArgumentDefaultsHelpFormatter, ArgumentParser, Namespace
+from collections.abc import Callable, Sequence
+from dataclasses import asdict
 
+from pyspark.sql import DataFrame
+
+from logsluice.jobs.backfill import backfill_daily_reports
+from logsluice.jobs.ingest import LogWarehouse
+from logsluice.jobs.repair import RawLog
 from logsluice.jobs.report import run_report
+from logsluice.jobs.totals import LevelTotals
 from logsluice.plans.catalog import named_queries
 from logsluice.session import build_session
 from logsluice.settings import SettingError, Settings
+from logsluice.sources.tables import SchemaError, check_schema
+from logsluice.streaming import alerts, bursts, closed_intervals, escalations, ingest, registry, reports
+from logsluice.streaming.job import read_arrivals
+
+STREAM_JOBS = {
+    "level-distribution": reports.LevelDistribution,
+    "error-intervals": reports.ErrorIntervals,
+    "level-token-counts": reports.LevelTokenCounts,
+    "max-payload-length": reports.MaxPayloadLength,
+    "closed-intervals": closed_intervals.ClosedErrorIntervals,
+    "ingest": ingest.Ingest,
+    "alerts": alerts.ErrorAlerts,
+    "bursts": bursts.ErrorBursts,
+    "escalations": escalations.WarningEscalations,
+    "registry": registry.InstanceRegistry,
+}
+
+_SETTING_HELP = {
+    "pattern": "Java regular expression to look for in a line's last word",
+    "interval_minutes": "width of the intervals",
+    "start": "start of the time range and of the intervals",
+    "end": "end of the time range",
+    "num_files": "most files per report",
+}
+_LINES_HELP = "a Parquet table of raw lines"
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -17,7 +49,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     arguments = _parser().parse_args(argv)
     try:
         arguments.run(arguments)
-    except SettingError as error:
+    except (SettingError, SchemaError) as error:
         print(f"refused: {error}", file=sys.stderr)
         return 2
     except FileExistsError as error:
@@ -26,14 +58,46 @@ def main(argv: Sequence[str] | None = None) -> int:
     return 0
 
 
-def _report(arguments: argparse.Namespace) -> None:
-    settings = Settings(
-        arguments.pattern, arguments.interval_minutes, arguments.start, arguments.end, arguments.num_files
-    )
+def _report(arguments: Namespace) -> None:
+    """write one numbered report over log files"""
+    settings = _settings(arguments)
     run_report(build_session(), arguments.input, arguments.output, arguments.mode, settings, strict=arguments.strict)
 
 
-def _query(arguments: argparse.Namespace) -> None:
+def _backfill(arguments: Namespace) -> None:
+    """write the daily reports that are still missing"""
+    run = backfill_daily_reports(_table(arguments.lines), arguments.folder, _settings(arguments))
+    print(f"wrote {len(run.written)} reports")
+
+
+def _ingest(arguments: Namespace) -> None:
+    """load new lines into the typed log table"""
+    LogWarehouse(build_session(), arguments.folder).ingest(_table(arguments.lines))
+
+
+def _totals(arguments: Namespace) -> None:
+    """merge new collection days into the stored level totals"""
+    merged = LevelTotals(build_session(), arguments.folder, _settings(arguments)).merge(_table(arguments.lines))
+    print(f"merged {len(merged)} days")
+
+
+def _repair(arguments: Namespace) -> None:
+    """merge second reads into the stored raw log, creating it from the lines if need be"""
+    raw_log = RawLog(build_session(), arguments.folder)
+    raw_log.create(_table(arguments.lines))
+    raw_log.merge(_table(arguments.refetched, "refetched_lines"))
+
+
+def _stream(arguments: Namespace) -> None:
+    """start or resume a streaming job"""
+    spark = build_session()
+    job = STREAM_JOBS[arguments.job](spark, arguments.folder, _settings(arguments))
+    job.start(read_arrivals(spark, arguments.inbox), arguments.every).awaitTermination()
+    job.result().show(truncate=60)
+
+
+def _query(arguments: Namespace) -> None:
+    """run a named query"""
     result = named_queries()[arguments.name](build_session(), arguments.data_dir)
     if arguments.output:
         result.write.parquet(arguments.output)
@@ -41,37 +105,53 @@ def _query(arguments: argparse.Namespace) -> None:
         result.show(truncate=60)
 
 
-def _list(_: argparse.Namespace) -> None:
+def _list(_: Namespace) -> None:
+    """list the named queries"""
     for name, query in named_queries().items():
         print(f"{name:34}{query.__doc__}")
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="logsluice", description="Analytics over application logs.")
+def _table(path: str, name: str = "log_lines") -> DataFrame:
+    return check_schema(build_session().read.parquet(path), name)
+
+
+def _settings(arguments: Namespace) -> Settings:
+    return Settings(**{name: getattr(arguments, name) for name in _SETTING_HELP})
+
+
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="logsluice", description="Analytics over application logs.")
     commands = parser.add_subparsers(required=True)
-    defaults = Settings()
-
-    report = commands.add_parser(
-        "report", help="write one numbered report", formatter_class=argparse.ArgumentDefaultsHelpFormatter
-    )
-    report.add_argument("input", help="a log file, a folder or a glob")
-    report.add_argument("output", help="a folder that does not exist yet")
-    report.add_argument(
-        "mode", type=int, help="1 hits per level, 2 errors per interval, 3 level words, 4 longest payloads"
-    )
-    report.add_argument("--pattern", default=defaults.pattern, help="Java regular expression to look for")
-    report.add_argument("--interval-minutes", type=int, default=defaults.interval_minutes, help="for mode 2")
-    report.add_argument("--start", default=defaults.start, help="start of the time range and the intervals")
-    report.add_argument("--end", default=defaults.end, help="end of the time range")
-    report.add_argument("--num-files", type=int, default=defaults.num_files, help="most files to write")
+
+    def command(name: str, run: Callable[[Namespace], None], *, settings: bool = False, **paths: str) -> ArgumentParser:
+        added = commands.add_parser(name, help=run.__doc__, formatter_class=ArgumentDefaultsHelpFormatter)
+        added.set_defaults(run=run)
+        for path, meaning in paths.items():
+            added.add_argument(path, help=meaning)
+        for setting, default in asdict(Settings()).items() if settings else ():
+            flag = f"--{setting.replace('_', '-')}"
+            added.add_argument(flag, type=type(default), default=default, help=_SETTING_HELP[setting])
+        return added
+
+    report = command("report", _report, settings=True, input="a log file, folder or glob", output="a new folder")
+    report.add_argument("mode", type=int, help="1 hits per level, 2 errors per interval, 3 level words, 4 lengths")
     report.add_argument("--strict", action="store_true", help="fail on a malformed line")
-    report.set_defaults(run=_report)
 
-    query = commands.add_parser("query", help="run a named query")
+    command("backfill", _backfill, settings=True, lines=_LINES_HELP, folder="where the reports are kept")
+    command("ingest", _ingest, lines=_LINES_HELP, folder="where the log table and its quarantine are kept")
+    command("totals", _totals, settings=True, lines=_LINES_HELP, folder="where the totals are kept")
+    command("repair", _repair, lines=_LINES_HELP, refetched="a Parquet table of second reads", folder="the raw log")
+
+    stream = command("stream", _stream, settings=True)
+    stream.add_argument("job", choices=STREAM_JOBS)
+    stream.add_argument("inbox", help="the folder in which Parquet files of raw lines arrive")
+    stream.add_argument("folder", help="where the job keeps its tables and checkpoint")
+    stream.add_argument("--every", help="keep running at this interval, such as '1 minute', instead of stopping")
+
+    query = command("query", _query)
     query.add_argument("name", choices=named_queries(), metavar="name", help="see the list command")
     query.add_argument("data_dir", help="the folder that holds the tables")
     query.add_argument("--output", help="write the result to this new Parquet folder instead of showing some")
-    query.set_defaults(run=_query)
 
-    commands.add_parser("list", help="list the named queries").set_defaults(run=_list)
+    command("list", _list)
     return parser

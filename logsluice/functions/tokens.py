@@ -89,9 +89,12 @@ def entry_fields() -> dict[str, Column]:
 
 @cache
 def message() -> Column:
-    """The text after the first `` - ``, or null if the line has no such mark."""
+    """The text after the first `` - ``, or null if the line has no such mark.
+
+    The mark's last space is included, so that every word has a space before it.
+    """
     mark = F.instr("line", MESSAGE_MARK)
-    return F.when(mark > 0, F.substr("line", mark + len(MESSAGE_MARK)))
+    return F.when(mark > 0, F.substr("line", mark + (len(MESSAGE_MARK) - 1)))
 
 
 @cache

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from logsluice.functions.rows import row_count
 from logsluice.jobs.modes import MAX_PAYLOAD_LENGTH, MODES
-from logsluice.sources.report_files import write_report_folders
+from logsluice.sinks.report_files import write_report_folders
 from logsluice.sources.workspace import materialize
 
 

@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame
 from logsluice.jobs.modes import MODES, checked_mode
 from logsluice.jobs.shared_scan import ReportOrder, write_reports
 from logsluice.settings import Settings
+from logsluice.sinks.report_files import read_report_folders
 from logsluice.sources.filesystem import Folder
-from logsluice.sources.report_files import read_report_folders
 
 logger = logging.getLogger(__name__)
 

@@ -9,8 +9,8 @@ from logsluice.functions.rows import row_count
 from logsluice.functions.tokens import entry_fields
 from logsluice.operators.blocks import drop_copies
 from logsluice.operators.parsing import validate_logs
+from logsluice.sinks.line_store import Extent, LineStore
 from logsluice.sources.filesystem import Folder
-from logsluice.sources.line_store import Extent, LineStore
 from logsluice.sources.tables import SCHEMAS, check_schema
 
 

@@ -11,7 +11,7 @@ from logsluice.functions import patterns, tokens
 from logsluice.operators import intervals, levels
 from logsluice.operators.ordering import KeyOrder
 from logsluice.settings import SettingError, Settings
-from logsluice.sources.report_files import ReportFolder
+from logsluice.sinks.report_files import ReportFolder
 
 
 @dataclass(frozen=True)

@@ -12,8 +12,8 @@ from logsluice.jobs.modes import checked_mode
 from logsluice.operators.ordering import sort_keys
 from logsluice.operators.parsing import require, with_entry_fields
 from logsluice.settings import Settings
+from logsluice.sinks.report_files import read_report, write_report
 from logsluice.sources.filesystem import Folder
-from logsluice.sources.report_files import read_report, write_report
 from logsluice.sources.text_logs import read_logs
 
 logger = logging.getLogger(__name__)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from logsluice.jobs.modes import checked_mode
 from logsluice.jobs.shared_scan import ReportOrder, write_reports
 from logsluice.settings import SettingError, Settings
-from logsluice.sources.report_files import read_report_folders
+from logsluice.sinks.report_files import read_report_folders
 from logsluice.sources.tables import rows_in_groups
 
 logger = logging.getLogger(__name__)

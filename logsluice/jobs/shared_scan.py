@@ -13,7 +13,7 @@ from logsluice.functions import clock, patterns, tokens
 from logsluice.functions.rows import computed_once
 from logsluice.jobs import modes
 from logsluice.settings import LEVELS, Settings
-from logsluice.sources.report_files import ReportFolder, write_report_folders
+from logsluice.sinks.report_files import ReportFolder, write_report_folders
 from logsluice.sources.tables import literal_table
 from logsluice.sources.workspace import materialize
 

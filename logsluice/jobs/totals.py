@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from logsluice.operators.levels import level_totals
 from logsluice.operators.parsing import parse_entries
 from logsluice.settings import Settings
-from logsluice.sources.stored_table import KeyedTable
+from logsluice.sinks.stored_table import KeyedTable
 from logsluice.sources.workspace import materialize
 
 _KEY = ("host", "level")

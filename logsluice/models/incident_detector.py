@@ -10,11 +10,11 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from logsluice.functions import clock, patterns
+from logsluice.functions import patterns
 from logsluice.functions.rows import row_count
-from logsluice.operators.incidents import ticket_windows
+from logsluice.operators.incidents import with_ticket_flag
 from logsluice.operators.trends import host_windows
-from logsluice.settings import DAY_MS, DEFAULT_PATTERN, MINUTE_MS
+from logsluice.settings import DEFAULT_PATTERN, MINUTE_MS
 from logsluice.sources.filesystem import Folder
 from logsluice.sources.workspace import materialize
 
@@ -50,11 +50,7 @@ def window_features(entries: DataFrame, pattern: str = DEFAULT_PATTERN) -> DataF
 
 def label_windows(windows: DataFrame, incidents: DataFrame) -> DataFrame:
     """Add ``in_incident``: whether a ticket of the window's host overlaps it."""
-    windows = materialize(windows)
-    host_days = windows.select("host", clock.floor_to("window_ms", DAY_MS).alias("day_ms"))
-    ticketed = ticket_windows(incidents, host_days, WINDOW_MINUTES * MINUTE_MS)
-    ticketed = ticketed.select("host", "window_ms", F.lit(True).alias("in_incident")).distinct()
-    return materialize(windows.join(ticketed, ["host", "window_ms"], "left").fillna({"in_incident": False}))
+    return materialize(with_ticket_flag(windows, incidents, WINDOW_MINUTES))
 
 
 @dataclass(frozen=True)

@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 
 from logsluice.functions import tokens
 from logsluice.functions.rows import row_count
+from logsluice.operators.blocks import drop_copies
 from logsluice.settings import LEVELS
 from logsluice.sources.tables import POSITION
 from logsluice.sources.workspace import materialize
 
-# Whole words of letters. Numbers, ids and markers say nothing about the level and never repeat.
-_WORD = r"(?<![^ ])\p{L}++(?![^ ,:=])"
+# Tokens with anything but letters in them. Numbers, ids and markers say nothing about the level.
+_NON_WORDS = r"(?: ++\p{L}*+[^ ]++)++"
 _NUM_FEATURES = 2**15
 _FALLBACK_LEVEL = "INFO"
 
@@ -26,13 +27,8 @@ def fit_level_classifier(entries: DataFrame) -> PipelineModel:
     Messages with the same words are merged into one weighted example, so the fit itself sees
     thousands of rows where the logs have billions. Without examples the model always answers INFO.
     """
-    examples = materialize(
-        _with_words(entries.where(F.col("level").isin(*LEVELS)))
-        .select(*POSITION, "level", "words")
-        .distinct()
-        .groupBy("level", "words")
-        .agg(row_count().alias("weight"))
-    )
+    labelled = _with_wording(entries.where(F.col("level").isin(*LEVELS))).select(*POSITION, "level", "wording")
+    examples = materialize(drop_copies(labelled).groupBy("level", "wording").agg(row_count().alias("weight")))
     seen = sorted(examples.agg(F.collect_set("level")).first()[0])
     if not seen:
         constant = f"SELECT *, '{_FALLBACK_LEVEL}' AS predicted_level FROM __THIS__"
@@ -43,14 +39,18 @@ def fit_level_classifier(entries: DataFrame) -> PipelineModel:
         IndexToString(inputCol="prediction", outputCol="predicted_level", labels=seen),
     ]
     label = F.array_position(F.lit(seen), F.col("level")) - 1
-    return Pipeline(stages=stages).fit(examples.withColumn("label", label))
+    return Pipeline(stages=stages).fit(_with_words(examples).withColumn("label", label))
 
 
 def predict_levels(entries: DataFrame, model: PipelineModel) -> DataFrame:
     """Add ``predicted_level`` to the entries that have a message, whatever level they carry."""
-    return model.transform(_with_words(entries)).select(*entries.columns, "predicted_level")
+    return model.transform(_with_words(_with_wording(entries))).select(*entries.columns, "predicted_level")
 
 
-def _with_words(entries: DataFrame) -> DataFrame:
+def _with_wording(entries: DataFrame) -> DataFrame:
     with_message = entries.where(F.contains("line", F.lit(tokens.MESSAGE_MARK)))
-    return with_message.withColumn("words", F.regexp_extract_all(tokens.message(), F.lit(_WORD), 0))
+    return with_message.withColumn("wording", F.regexp_replace(tokens.message(), _NON_WORDS, ""))
+
+
+def _with_words(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("words", F.array_remove(F.split("wording", " "), ""))

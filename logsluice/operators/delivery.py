@@ -1,15 +1,15 @@
-"""How long lines take to be collected."""
+"""How lines are delivered: how late, and how often."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from logsluice.functions import clock
+from logsluice.functions import clock, patterns
 from logsluice.functions.rows import row_count
 from logsluice.operators.blocks import drop_copies
 from logsluice.operators.parsing import on_host_calendar
-from logsluice.settings import MINUTE_MS
+from logsluice.settings import DEFAULT_PATTERN, MINUTE_MS
 from logsluice.sources.tables import POSITION
 from logsluice.sources.workspace import materialize
 
@@ -59,3 +59,19 @@ def late_lines_report(entries: DataFrame, late_after_minutes: int = 5) -> DataFr
         .agg(F.min(lag).alias("median_lag_ms"))
         .select("host", "n_lines", "n_early", "n_late", "median_lag_ms", "max_lag_ms")
     )
+
+
+def redelivery_report(entries: DataFrame, pattern: str = DEFAULT_PATTERN) -> DataFrame:
+    """Per host and level: the lines and hits that were logged, and the extra copies that were delivered.
+
+    The numbered reports count every delivery, so they overstate a level by its extra copies.
+    """
+    extra = F.col("count") - 1
+    deliveries = entries.groupBy(*POSITION, "host", "level", patterns.is_hit(pattern).alias("hit")).count()
+    return deliveries.groupBy("host", "level").agg(
+        row_count().alias("n_lines"),
+        F.sum(extra).alias("n_extra_lines"),
+        F.count_if("hit").alias("n_hits"),
+        F.sum(F.when(F.col("hit"), extra).otherwise(0)).alias("n_extra_hits"),
+        F.max("count").alias("max_deliveries"),
+    )

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from logsluice.functions import clock, patterns
 from logsluice.functions.rows import row_count
 from logsluice.operators.parsing import on_host_calendar, parse_entries
-from logsluice.settings import DAY_MS, DEFAULT_PATTERN, HOUR_MS
+from logsluice.operators.trends import error_streaks
+from logsluice.settings import DAY_MS, DEFAULT_PATTERN, HOUR_MS, MINUTE_MS
 from logsluice.sources.workspace import materialize
 
 
@@ -75,3 +76,42 @@ def level_distribution_per_incident(
         .agg(*(F.sum(name).alias(name) for name in counts))
         .where(F.col("n_lines") > 0)
     )
+
+
+def with_ticket_flag(windows: DataFrame, incidents: DataFrame, window_minutes: int) -> DataFrame:
+    """Add ``in_incident`` to rows of ``host`` and ``window_ms``: whether a ticket overlaps the window."""
+    windows = materialize(windows)
+    host_days = windows.select("host", clock.floor_to("window_ms", DAY_MS).alias("day_ms"))
+    ticketed = ticket_windows(incidents, host_days, clock.window_width_ms(window_minutes))
+    ticketed = ticketed.select("host", "window_ms", F.lit(True).alias("in_incident")).distinct()
+    return windows.join(ticketed, ["host", "window_ms"], "left").fillna({"in_incident": False})
+
+
+def unticketed_error_streaks(
+    entries: DataFrame,
+    incidents: DataFrame,
+    pattern: str = DEFAULT_PATTERN,
+    window_minutes: int = 5,
+    grace_minutes: int = 30,
+) -> DataFrame:
+    """The ``error_streaks`` during which no ticket was open, nor opened within ``grace_minutes`` after.
+
+    Tickets are typed by hand, so hosts are compared without regard to case, and a ticket with no sound
+    closing time counts for the moment at which it was opened.
+    """
+    opened = F.col("opened_at")
+    lenient = incidents.select(
+        "incident_id",
+        F.lower("host").alias("host"),
+        (opened - F.make_dt_interval(mins=F.lit(grace_minutes))).alias("opened_at"),
+        F.greatest("closed_at", opened + F.expr("INTERVAL 1 MICROSECOND")).alias("closed_at"),
+    )
+    first, end = clock.as_millis("streak_start"), clock.as_millis("streak_end")
+    windows = error_streaks(entries, pattern, window_minutes).select(
+        F.struct("*").alias("streak"),
+        F.lower("host").alias("host"),
+        F.explode(F.sequence(first, end - 1, F.lit(window_minutes * MINUTE_MS))).alias("window_ms"),
+    )
+    flagged = with_ticket_flag(windows, lenient, window_minutes)
+    streaks = flagged.groupBy("streak").agg(F.bool_or("in_incident").alias("ticketed"))
+    return streaks.where(~F.col("ticketed")).select("streak.*")

@@ -18,9 +18,7 @@ _VARIABLE_RUN = "(?: ++[A-Za-z]*+[^ ]++)++"
 
 def message_templates(entries: DataFrame, pattern: str = DEFAULT_PATTERN) -> DataFrame:
     """Lines and hits per level and ``template``: the message with each run of non-words as ``<*>``."""
-    mark = F.instr("line", tokens.MESSAGE_MARK)
-    from_last_space_of_mark = F.substr("line", mark + len(tokens.MESSAGE_MARK) - 1)
-    masked = F.regexp_replace(from_last_space_of_mark, _VARIABLE_RUN, f" {WILDCARD}")
+    masked = F.regexp_replace(tokens.message(), _VARIABLE_RUN, f" {WILDCARD}")
     # Spacing is evened out after counting, when each form of a message is left only once.
     return (
         entries.where(F.contains(F.rtrim("line"), F.lit(tokens.MESSAGE_MARK)))

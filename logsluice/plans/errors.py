@@ -58,3 +58,8 @@ def error_instance_families(spark: SparkSession, data_dir: str) -> DataFrame:
 def error_origin_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hosts scored as likely sources of errors that spread."""
     return faults.error_origin_rank(load_errors(spark, data_dir))
+
+
+def unticketed_error_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The runs of ERROR hits for which nobody filed a ticket."""
+    return incidents.unticketed_error_streaks(load_errors(spark, data_dir), load_table(spark, data_dir, "incidents"))

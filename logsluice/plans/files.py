@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from logsluice.operators import file_order, lateness
+from logsluice.operators import delivery, file_order
 from logsluice.plans.inputs import load_entries, load_lines
 from logsluice.settings import STANDARD
 from logsluice.sources.tables import load_table
@@ -37,4 +37,9 @@ def collection_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_lines_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late each host's lines are collected."""
-    return lateness.late_lines_report(load_entries(spark, data_dir))
+    return delivery.late_lines_report(load_entries(spark, data_dir))
+
+
+def redelivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much repeated deliveries inflate each host's counts of lines and hits."""
+    return delivery.redelivery_report(load_entries(spark, data_dir))

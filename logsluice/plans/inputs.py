@@ -1,4 +1,4 @@
-"""The ``log_lines`` table of a data folder, in the forms that queries start from."""
+"""The log lines of a data folder, in the forms that queries start from."""
 
 from __future__ import annotations
 
@@ -10,6 +10,8 @@ from logsluice.operators.filters import prefilter_time_range
 from logsluice.operators.parsing import parse_entries
 from logsluice.settings import STANDARD
 from logsluice.sources.tables import load_table
+from logsluice.sources.uploads import read_uploads
+from logsluice.sources.workspace import new_folder
 
 
 def load_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,3 +32,8 @@ def load_entries_near_range(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The well-formed lines of level ERROR, parsed."""
     return load_entries(spark, data_dir, ["ERROR"])
+
+
+def load_uploaded_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines of ``log_uploads``, unpacked into a folder tree and scanned from there."""
+    return read_uploads(load_table(spark, data_dir, "log_uploads"), new_folder(spark, "uploads"))

@@ -15,6 +15,7 @@ from logsluice.models import (
     template_miner,
     unusual_intervals,
 )
+from logsluice.operators.blocks import drop_copies
 from logsluice.operators.trends import window_start
 from logsluice.plans.inputs import load_entries
 from logsluice.settings import LEVELS
@@ -29,7 +30,7 @@ def predict_level_from_message(
     entries, is_past = load_entries(spark, data_dir, LEVELS), F.col("log_date") < cut_off
     model = level_classifier.fit_level_classifier(entries.where(is_past))
     model.save(new_folder(spark, "level-classifier"))
-    later = entries.where(~is_past).select(*POSITION, "level", "line").distinct()
+    later = drop_copies(entries.where(~is_past).select(*POSITION, "level", "line"))
     return level_classifier.predict_levels(later, model).drop("line")
 
 

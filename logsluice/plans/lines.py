@@ -5,16 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from logsluice.operators import filters, parsing
-from logsluice.plans.inputs import load_lines
+from logsluice.plans.inputs import load_lines, load_uploaded_lines
 from logsluice.settings import STANDARD
-from logsluice.sources.tables import POSITION, load_table
-from logsluice.sources.uploads import read_uploads
-from logsluice.sources.workspace import new_folder
+from logsluice.sources.tables import POSITION
 
 
 def read_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of all uploaded log files, plain or compressed, scanned from a folder tree."""
-    return read_uploads(load_table(spark, data_dir, "log_uploads"), new_folder(spark, "uploads"))
+    return load_uploaded_lines(spark, data_dir)
 
 
 def parse_logs(spark: SparkSession, data_dir: str) -> DataFrame:

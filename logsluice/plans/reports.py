@@ -9,8 +9,8 @@ from logsluice.jobs.requests import run_requests
 from logsluice.operators import intervals, matches
 from logsluice.plans.inputs import load_entries, load_entries_near_range, load_errors, load_lines
 from logsluice.settings import STANDARD
+from logsluice.sinks.report_files import read_report, read_report_layout, write_report
 from logsluice.sources.filesystem import Folder
-from logsluice.sources.report_files import read_report, read_report_layout, write_report
 from logsluice.sources.tables import load_table
 from logsluice.sources.text_logs import write_logs
 from logsluice.sources.workspace import new_folder

@@ -8,6 +8,7 @@ from logsluice.jobs import timeline
 from logsluice.jobs.ingest import LogWarehouse
 from logsluice.jobs.repair import RawLog
 from logsluice.jobs.totals import LevelTotals
+from logsluice.operators.file_order import collection_gaps
 from logsluice.plans.inputs import load_entries, load_lines
 from logsluice.settings import STANDARD
 from logsluice.sources.tables import POSITION, load_table, table_path
@@ -31,12 +32,21 @@ def upsert_level_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upsert_refetched_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored raw log after merging in the second reads of lost or damaged lines."""
-    raw_log = RawLog(spark, new_folder(spark, "raw-log"))
-    raw_log.create(load_lines(spark, data_dir))
-    raw_log.merge(load_table(spark, data_dir, "refetched_lines"))
-    return raw_log.read().select(*POSITION, "line", "read_at", "outcome")
+    return _repaired_log(spark, data_dir).select(*POSITION, "line", "read_at", "outcome")
+
+
+def gaps_after_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stretches of each file that are still missing once the second reads are merged in."""
+    return collection_gaps(_repaired_log(spark, data_dir), load_table(spark, data_dir, "log_files"))
 
 
 def export_merged_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write one time-ordered log per day from all hosts, and give each line's place in it."""
     return timeline.export_merged_timeline(load_entries(spark, data_dir), new_folder(spark, "timeline"))
+
+
+def _repaired_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    raw_log = RawLog(spark, new_folder(spark, "raw-log"))
+    raw_log.create(load_lines(spark, data_dir))
+    raw_log.merge(load_table(spark, data_dir, "refetched_lines"))
+    return raw_log.read()

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from logsluice.jobs.watchlist import scan_watchlist
 from logsluice.operators import intervals, levels, matches, ordering, templates
-from logsluice.plans.inputs import load_entries, load_entries_near_range, load_errors, load_lines
+from logsluice.operators.parsing import parse_entries
+from logsluice.plans.inputs import load_entries, load_entries_near_range, load_errors, load_lines, load_uploaded_lines
 from logsluice.settings import STANDARD
 from logsluice.sources.tables import load_table
 
@@ -22,6 +23,11 @@ def level_rollup_by_app_and_host(spark: SparkSession, data_dir: str) -> DataFram
     return levels.level_rollup_by_app_and_host(load_entries(spark, data_dir), files)
 
 
+def upload_level_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines, hits, hits in the time range and the longest hit payload per level of each uploaded file."""
+    return levels.level_totals(parse_entries(load_uploaded_lines(spark, data_dir)), STANDARD, by=["upload_id"])
+
+
 def thread_level_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages and hits per thread and level, also for thread names with spaces."""
     return levels.thread_level_counts(load_lines(spark, data_dir))

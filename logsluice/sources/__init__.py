@@ -1 +1 @@
-"""Reading and writing: input tables, text logs, report folders and stored tables."""
+"""Where data lies: the input tables, log files, uploads and the shared working folder."""

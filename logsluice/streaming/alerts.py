@@ -9,7 +9,7 @@ from logsluice.functions import clock, patterns
 from logsluice.functions.rows import row_count
 from logsluice.operators.parsing import on_host_calendar, parse_entries
 from logsluice.settings import SettingError, Settings
-from logsluice.sources.stored_table import KeyedTable
+from logsluice.sinks.stored_table import KeyedTable
 from logsluice.sources.tables import POSITION
 from logsluice.sources.workspace import materialize
 from logsluice.streaming.ingest import first_deliveries

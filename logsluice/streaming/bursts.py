@@ -9,7 +9,7 @@ from logsluice.functions import clock
 from logsluice.functions.rows import row_count
 from logsluice.operators.parsing import on_host_calendar, parse_entries
 from logsluice.settings import MINUTE_MS, Settings
-from logsluice.sources.stored_table import KeyedTable
+from logsluice.sinks.stored_table import KeyedTable
 from logsluice.streaming.job import StreamJob
 
 _KEY = ("host", "first_ts")

@@ -9,7 +9,7 @@ from logsluice.functions import clock, patterns, tokens
 from logsluice.operators.parsing import with_entry_fields
 from logsluice.operators.trends import window_start
 from logsluice.settings import MINUTE_MS, Settings
-from logsluice.sources.stored_table import AppendTable, KeyedTable
+from logsluice.sinks.stored_table import AppendTable, KeyedTable
 from logsluice.sources.tables import POSITION
 from logsluice.sources.workspace import materialize
 from logsluice.streaming.job import StreamJob

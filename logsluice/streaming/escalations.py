@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from logsluice.operators.nearest import escalation_events, warning_escalations
 from logsluice.operators.parsing import parse_entries
 from logsluice.settings import DAY_MS, MINUTE_MS, Settings
-from logsluice.sources.line_store import LineStore
-from logsluice.sources.stored_table import KeyedTable
+from logsluice.sinks.line_store import LineStore
+from logsluice.sinks.stored_table import KeyedTable
 from logsluice.sources.tables import POSITION
 from logsluice.sources.workspace import materialize
 from logsluice.streaming.job import StreamJob

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from logsluice.jobs.ingest import LogWarehouse
 from logsluice.settings import Settings
-from logsluice.sources.line_store import LineStore
+from logsluice.sinks.line_store import LineStore
 from logsluice.streaming.job import StreamJob
 
 

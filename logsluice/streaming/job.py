@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from logsluice.settings import Settings
-from logsluice.sources.stored_table import KeyedTable
+from logsluice.sinks.stored_table import KeyedTable
 from logsluice.sources.tables import SCHEMAS
 
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"

@@ -9,7 +9,7 @@ from logsluice.functions import clock, patterns
 from logsluice.operators.filters import filter_pattern
 from logsluice.operators.parsing import on_host_calendar, parse_entries
 from logsluice.settings import Settings
-from logsluice.sources.stored_table import KeyedTable
+from logsluice.sinks.stored_table import KeyedTable
 from logsluice.sources.tables import POSITION
 from logsluice.streaming.ingest import first_deliveries
 from logsluice.streaming.job import StreamJob

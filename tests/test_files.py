@@ -2,6 +2,7 @@
 
 import bz2
 import gzip
+import random
 import re
 from collections import Counter, defaultdict
 
@@ -9,12 +10,25 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
+from logsluice import STANDARD
 from logsluice.operators.ordering import sort_report
-from logsluice.plans import lines, reports
-from logsluice.sources.report_files import read_report, read_report_layout, write_report
+from logsluice.plans import lines, reports, summaries
+from logsluice.sinks.report_files import read_report, read_report_layout, write_report
 from logsluice.sources.text_logs import read_logs, write_logs
 from logsluice.sources.uploads import read_uploads
-from tests.support import NOON, assert_rows, file_lines, frame, matches, plain_entries, read_table, snapshot, table_of
+from tests.support import (
+    NOON,
+    assert_rows,
+    fields,
+    file_lines,
+    frame,
+    matches,
+    plain_entries,
+    read_table,
+    snapshot,
+    table_of,
+    utf16_length,
+)
 
 SCHEMA = "key STRING, n BIGINT"
 HARD_KEYS = ["", " ", " a ", ",", "\t", '"', '""', 'a"b', "\\", '\\"', '",\\', "#", "\x00", "\ufeffa", "\u2028", "null"]
@@ -40,6 +54,28 @@ def test_uploads_are_read_as_a_plain_decoder_reads_them(spark, request, data):
     assert_rows(lines.read_logs(spark, data_dir), expected)
 
 
+def test_each_upload_gets_its_own_totals(spark, fleet_dir):
+    groups = defaultdict(list)
+    for upload in read_table(fleet_dir, "log_uploads"):
+        for found in map(fields, plain_lines(upload.file_name, upload.file_bytes)):
+            if found.is_entry:
+                groups[upload.upload_id, found.level].append(found)
+    expected = []
+    for key, entries in groups.items():
+        hits = [found for found in entries if matches(found.payload)]
+        n_in_range = sum(STANDARD.start_ms < found.tod_ms < STANDARD.end_ms for found in hits)
+        longest = max((utf16_length(found.payload) for found in hits), default=None)
+        expected.append((*key, len(entries), len(hits), n_in_range, longest))
+    assert_rows(summaries.upload_level_totals(spark, fleet_dir), expected)
+
+
+def test_bytes_that_are_no_utf8_are_replaced_as_a_plain_decoder_does(spark, tmp_path):
+    # Random damage, made up for this test from bytes that start, continue or break a sequence.
+    content = bytes(random.Random(0).choices(b"a \n\x80\x8f\x90\x9f\xa0\xbf\xc0\xc3\xe0\xe2\xed\xf0\xf4\xff", k=20_000))
+    (tmp_path / "a.log").write_bytes(content)
+    assert_rows(read_logs(spark, str(tmp_path)).select("line"), [(text,) for text in plain_lines("a.log", content)])
+
+
 @pytest.mark.parametrize(("name", "codec"), [("a.log.gz", gzip), ("a.log.bz2", bz2)])
 def test_a_corrupt_archive_fails_the_job(spark, tmp_path, name, codec):
     # An archive that is cut in half for this test.

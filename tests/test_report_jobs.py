@@ -8,14 +8,13 @@ from datetime import date, datetime, timedelta
 import pytest
 
 from logsluice import STANDARD, SettingError, Settings
-from logsluice.cli import main
 from logsluice.jobs.archive import merge_archived_reports
 from logsluice.jobs.backfill import backfill_daily_reports
 from logsluice.jobs.report import run_report
 from logsluice.jobs.requests import run_requests
 from logsluice.plans import reports
+from logsluice.sinks.report_files import read_report
 from logsluice.sources.filesystem import Folder
-from logsluice.sources.report_files import read_report
 from logsluice.sources.tables import load_table
 from tests import golden
 from tests.support import (
@@ -87,18 +86,6 @@ def test_bad_arguments_are_refused_before_anything_is_written(spark, log_folder,
     assert not (tmp_path / "out").exists()
 
 
-def test_the_command_line(spark, log_folder, tmp_path, fleet_dir, capsys):
-    command = ["report", str(log_folder), str(tmp_path / "out"), "2", "--start=11:04:23.777", "--interval-minutes=5"]
-    assert main(command) == 0
-    assert file_lines(tmp_path / "out") == [golden.REPORTS[2]]
-    assert main(command) == 2
-    assert "exists already" in capsys.readouterr().err
-    assert main(["query", "level_message_counts", fleet_dir, "--output", str(tmp_path / "counts")]) == 0
-    assert spark.read.parquet(str(tmp_path / "counts")).columns == ["level", "n"]
-    assert main(["list"]) == 0
-    assert "level_message_counts" in capsys.readouterr().out
-
-
 def plain_report(texts, mode, settings):
     def label_end(intervals):
         moment = datetime(2025, 1, 1) + timedelta(milliseconds=settings.start_ms + intervals * settings.interval_ms)

@@ -12,8 +12,8 @@ from logsluice.jobs.timeline import export_merged_timeline
 from logsluice.jobs.totals import LevelTotals
 from logsluice.operators.levels import level_distribution
 from logsluice.plans.inputs import load_entries, load_lines
+from logsluice.sinks.stored_table import KeyedTable
 from logsluice.sources.filesystem import Folder
-from logsluice.sources.stored_table import KeyedTable
 from logsluice.sources.tables import SchemaError
 from logsluice.sources.workspace import new_folder
 from tests import golden
