@@ -7,6 +7,7 @@ from argparse import ArgumentDefaultsHelpFormatter, ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import asdict
 
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 
 from logsluice.jobs.backfill import backfill_daily_reports
@@ -41,11 +42,12 @@ _SETTING_HELP = {
     "end": "end of the time range",
     "num_files": "most files per report",
 }
+_INPUT_PROBLEMS = ("PATH_NOT_FOUND", "USER_RAISED_EXCEPTION")
 _LINES_HELP = "a Parquet table of raw lines"
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run a command and return its exit status: 0, or 2 if it was refused."""
+    """Run a command and return its exit status: 0, 1 if its input is missing or bad, 2 if it was refused."""
     arguments = _parser().parse_args(argv)
     try:
         arguments.run(arguments)
@@ -55,13 +57,19 @@ def main(argv: Sequence[str] | None = None) -> int:
     except FileExistsError as error:
         print(f"refused: {error} exists already", file=sys.stderr)
         return 2
+    except PySparkException as error:
+        if error.getCondition() not in _INPUT_PROBLEMS:
+            raise
+        print(f"failed: {error}", file=sys.stderr)
+        return 1
     return 0
 
 
 def _report(arguments: Namespace) -> None:
     """write one numbered report over log files"""
-    settings = _settings(arguments)
-    run_report(build_session(), arguments.input, arguments.output, arguments.mode, settings, strict=arguments.strict)
+    # Log files come from no streaming sink, and looking for one's metadata under a glob logs a stack trace.
+    spark = build_session(config={"spark.sql.streaming.fileStreamSink.ignoreMetadata": "true"})
+    run_report(spark, arguments.input, arguments.output, arguments.mode, _settings(arguments), strict=arguments.strict)
 
 
 def _backfill(arguments: Namespace) -> None:

@@ -21,8 +21,11 @@ def export_merged_timeline(entries: DataFrame, path: str) -> DataFrame:
     """
     order = ["log_date", "tod_ms", *POSITION]
     once = drop_copies(entries.where(F.isnotnull("log_date")).select(*order, "line"))
-    num_files = min(int(entries.sparkSession.conf.get("spark.sql.shuffle.partitions")), _MAX_FILES)
-    merged = pin_order(once.repartitionByRange(num_files, *order).sortWithinPartitions(*order))
+    if int(entries.sparkSession.conf.get("spark.sql.shuffle.partitions")) <= _MAX_FILES:
+        ranges = once.repartitionByRange(*order)
+    else:
+        ranges = once.repartitionByRange(_MAX_FILES, *order)
+    merged = pin_order(ranges.sortWithinPartitions(*order))
     # The writer sorts by day in any case; naming the full order keeps that sort from disturbing it.
     text = merged.sortWithinPartitions("log_date", "_row").select("log_date", "line")
     text.write.partitionBy("log_date").option("maxRecordsPerFile", 0).text(path)

@@ -2,19 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import date
-from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logsluice.operators.blocks import drop_copies
-from logsluice.sources.filesystem import Folder
-from logsluice.sources.tables import POSITION, empty_table
-
-_UNDATED = "__HIVE_DEFAULT_PARTITION__"
+from logsluice.sinks.day_table import DayTable
+from logsluice.sources.tables import POSITION
 
 
 @dataclass(frozen=True)
@@ -34,58 +30,26 @@ class Extent:
         return cls(list(days), F.col("collected_at").between(first, last))
 
 
-class LineStore:
-    """Lines under ``log_date=<day>/load=<id>``, readable as plain Parquet. It takes one writer at a time.
+class LineStore(DayTable):
+    """The table itself remembers what was delivered, so a stream that feeds it keeps no state per line.
 
-    The table itself remembers what was delivered, so a stream that feeds it keeps no state per line.
     Copies of a line agree in ``log_date`` and ``collected_at``. A load therefore opens only the days
-    that it touches, and in them only the row groups from its own span of collection times.
+    that it touches, and in them only the row groups from its own span of collection times. Repeating
+    a load that was cut short adds just the rest.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str) -> None:
-        self._spark = spark
-        self._folder = Folder(spark, path)
-        self._schema = schema
-
-    def read(self, days: Iterable[date | None] | None = None) -> DataFrame:
-        """The stored lines of some days, listing no other folders, or of all days."""
-        folders = self._day_folders()
-        if days is not None:
-            folders = sorted({f"log_date={day or _UNDATED}" for day in days}.intersection(folders))
-        if not folders:
-            return empty_table(self._spark, self._schema)
-        reader = self._spark.read.schema(f"{self._schema}, load STRING").option("basePath", self._folder.path)
-        return reader.parquet(*(self._folder / name for name in folders)).drop("load")
-
-    def is_empty(self) -> bool:
-        return not self._day_folders()
-
-    def read_within(self, extent: Extent) -> DataFrame:
-        """The stored lines that could be copies of lines with this extent."""
-        return self.read(extent.days).where(extent.in_span)
-
     def without_stored(self, rows: DataFrame, extent: Extent) -> DataFrame:
         """The rows, which lie within ``extent``, whose position is not in the table."""
-        return rows.join(self.read_within(extent).select(*POSITION), list(POSITION), "left_anti")
+        return rows.join(self._read_within(extent).select(*POSITION), list(POSITION), "left_anti")
 
     def insert_missing(self, rows: DataFrame) -> DataFrame:
         """Store the rows whose position is new; return the part of the table in which ``rows`` now lie."""
-        extent = None if self.is_empty() else Extent.of(rows)
-        fresh = self.without_stored(drop_copies(rows), extent) if extent else drop_copies(rows)
-        with self._folder.staging() as staging:
-            fresh.write.partitionBy("log_date").parquet(staging.path)
-            self.adopt(staging)
-        return self.read_within(extent) if extent else self.read()
-
-    def adopt(self, staged: Folder) -> None:
-        """Move in new lines that were written elsewhere, partitioned by ``log_date``.
-
-        Only whole files become visible, so repeating a load that was cut short adds just the rest.
-        Appending in place would instead also commit the task output that a crashed load left behind.
-        """
-        load = f"load=n{uuid4().hex}"
-        for day in staged.glob("log_date=*"):
-            self._folder.adopt(staged / day, f"{day}/{load}")
-
-    def _day_folders(self) -> list[str]:
-        return self._folder.glob("log_date=*")
+        if self.is_empty():
+            self.append(drop_copies(rows))
+            return self.read()
+        extent = Extent.of(rows)
+        self.append(self.without_stored(drop_copies(rows), extent))
+        return self._read_within(extent)
+
+    def _read_within(self, extent: Extent) -> DataFrame:
+        return self.read(extent.days).where(extent.in_span)

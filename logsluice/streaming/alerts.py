@@ -8,22 +8,23 @@ from pyspark.sql import functions as F
 from logsluice.functions import clock, patterns
 from logsluice.functions.rows import row_count
 from logsluice.operators.parsing import on_host_calendar, parse_entries
-from logsluice.settings import SettingError, Settings
+from logsluice.settings import MINUTE_MS, SettingError, Settings
+from logsluice.sinks.day_table import DayTable
 from logsluice.sinks.stored_table import KeyedTable
 from logsluice.sources.tables import POSITION
 from logsluice.sources.workspace import materialize
 from logsluice.streaming.ingest import first_deliveries
 from logsluice.streaming.job import StreamJob
 
-_KEY = ("host", "window_start")
+_COUNT_SCHEMA = "log_date DATE, host STRING, ts_ms BIGINT, n_error_hits BIGINT, n_lines BIGINT, batch_id BIGINT"
 _SCHEMA = "host STRING, window_start TIMESTAMP_NTZ, n_error_hits BIGINT, n_lines BIGINT"
 
 
 class ErrorAlerts(StreamJob):
     """One alert per host and sliding window with at least ``min_hits`` ERROR hits.
 
-    Late lines raise or update alerts for past windows, and copies of a line count once. The counts of
-    all windows are stored too, as any of them may still reach the threshold.
+    Late lines raise or update alerts for past windows, and copies of a line count once. Each batch
+    stores its counts per host and slide, and adds up only the windows that it has touched.
     """
 
     def __init__(
@@ -40,10 +41,10 @@ class ErrorAlerts(StreamJob):
         self._slide_ms = clock.window_width_ms(slide_minutes)
         if window_minutes % slide_minutes:
             raise SettingError("window_minutes must be a multiple of slide_minutes")
-        self._durations = (f"{window_minutes} minutes", f"{slide_minutes} minutes")
+        self._window_minutes = window_minutes
         self._min_hits = min_hits
-        self._windows = KeyedTable(spark, f"{folder}/windows", _SCHEMA, _KEY)
-        self._alerts = KeyedTable(spark, f"{folder}/alerts", _SCHEMA, _KEY)
+        self._counts = DayTable(spark, f"{folder}/counts", _COUNT_SCHEMA)
+        self._alerts = KeyedTable(spark, f"{folder}/alerts", _SCHEMA, ["host", "window_start"])
 
     def prepare(self, lines: DataFrame) -> DataFrame:
         return on_host_calendar(parse_entries(lines)).select(
@@ -51,26 +52,35 @@ class ErrorAlerts(StreamJob):
             "log_date",
             "collected_at",
             "host",
-            clock.floor_to("ts_ms", self._slide_ms).alias("step_ms"),
+            clock.floor_to("ts_ms", self._slide_ms).alias("ts_ms"),
             patterns.is_error_hit(self.settings.pattern).alias("is_error_hit"),
         )
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        # The window counts are written last: until then a repeat finds them as the first attempt did.
-        if self._windows.has_step(batch_id):
+        if self._alerts.has_step(batch_id):
             return
-        sums = [F.sum(name).alias(name) for name in ("n_error_hits", "n_lines")]
-        increments = (
+        arrived = materialize(
             first_deliveries(batch, batch_id, f"{self.folder}/delivered")
-            .groupBy("host", "step_ms")
+            .groupBy("log_date", "host", "ts_ms")
             .agg(F.count_if("is_error_hit").alias("n_error_hits"), row_count().alias("n_lines"))
-            .withColumn("window", F.window(clock.as_timestamp("step_ms"), *self._durations))
-            .groupBy("host", F.col("window.start").alias("window_start"))
-            .agg(*sums)
+            .withColumn("batch_id", F.lit(batch_id).cast("long"))
         )
-        changed = materialize(self._windows.combined_with(increments, *sums))
-        self._alerts.upsert(batch_id, changed.where(F.col("n_error_hits") >= self._min_hits))
-        self._windows.upsert(batch_id, changed)
+        counts = arrived
+        if not self._counts.is_empty():
+            stored = self._counts.read_near(arrived, ["host"], self._window_minutes * MINUTE_MS)
+            # A batch that was repeated after a stop has stored the same rows twice.
+            counts = arrived.unionByName(stored).distinct()
+        self._counts.append(arrived)
+
+        window = F.window(
+            clock.as_timestamp("ts_ms"), f"{self._window_minutes} minutes", f"{self._slide_ms} milliseconds"
+        )
+        changed = (
+            counts.groupBy("host", window)
+            .agg(*(F.sum(name).alias(name) for name in ("n_error_hits", "n_lines")), F.max("batch_id").alias("last"))
+            .where((F.col("n_error_hits") >= self._min_hits) & (F.col("last") == batch_id))
+        )
+        self._alerts.upsert(batch_id, changed.withColumn("window_start", F.col("window.start")))
 
     def result(self) -> DataFrame:
         return self._alerts.read()

@@ -7,16 +7,15 @@ from pyspark.sql import functions as F
 
 from logsluice.operators.nearest import escalation_events, warning_escalations
 from logsluice.operators.parsing import parse_entries
-from logsluice.settings import DAY_MS, MINUTE_MS, Settings
-from logsluice.sinks.line_store import LineStore
+from logsluice.settings import MINUTE_MS, Settings
+from logsluice.sinks.day_table import DayTable
 from logsluice.sinks.stored_table import KeyedTable
 from logsluice.sources.tables import POSITION
 from logsluice.sources.workspace import materialize
 from logsluice.streaming.job import StreamJob
 
 _EVENT_SCHEMA = (
-    "file_id BIGINT, byte_offset BIGINT, log_date DATE, collected_at TIMESTAMP_NTZ, "
-    "host STRING, instance STRING, level STRING, ts_ms BIGINT"
+    "file_id BIGINT, byte_offset BIGINT, log_date DATE, host STRING, instance STRING, level STRING, ts_ms BIGINT"
 )
 _SCHEMA = "file_id BIGINT, byte_offset BIGINT, instance STRING, delay_ms BIGINT"
 
@@ -34,37 +33,25 @@ class WarningEscalations(StreamJob):
     ) -> None:
         super().__init__(spark, folder, settings)
         self._within_minutes = within_minutes
-        self._events = LineStore(spark, f"{folder}/events", _EVENT_SCHEMA)
+        self._events = DayTable(spark, f"{folder}/events", _EVENT_SCHEMA)
         self._escalations = KeyedTable(spark, f"{folder}/escalations", _SCHEMA, (*POSITION, "instance"))
 
     def prepare(self, lines: DataFrame) -> DataFrame:
         events = escalation_events(parse_entries(lines, ["WARN", "ERROR"]), self.settings.pattern)
-        return events.select(*POSITION, "log_date", "collected_at", "host", "instance", "level", "ts_ms")
+        return events.select(*POSITION, "log_date", "host", "instance", "level", "ts_ms")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         if self._escalations.has_step(batch_id):
             return
-        if batch_id == 0:
-            events = self._events.insert_missing(batch)
-        else:
-            batch = materialize(batch)
-            self._events.insert_missing(batch)
-            events = self._events_near(batch)
+        arrived = materialize(batch.distinct())
+        events = arrived
+        if not self._events.is_empty():
+            stored = self._events.read_near(arrived, ["host", "instance"], self._within_minutes * MINUTE_MS)
+            events = arrived.unionByName(stored)
+        self._events.append(arrived)
         found = warning_escalations(events, self._within_minutes)
         shortest = self._escalations.combined_with(found, F.min("delay_ms").alias("delay_ms"))
         self._escalations.upsert(batch_id, shortest)
 
     def result(self) -> DataFrame:
         return self._escalations.read()
-
-    def _events_near(self, batch: DataFrame) -> DataFrame:
-        time, reach = F.col("ts_ms"), self._within_minutes * MINUTE_MS
-
-        def cells_in_reach(width: int):
-            return F.explode(F.sequence(F.floor((time - reach) / width), F.floor((time + reach) / width)))
-
-        day_numbers = batch.select(cells_in_reach(DAY_MS).alias("day")).distinct()
-        days = [day for (day,) in day_numbers.select(F.date_from_unix_date("day")).collect()]
-        touched = batch.select("host", "instance", cells_in_reach(reach).alias("cell")).distinct()
-        stored = self._events.read(days).withColumn("cell", F.floor(time / reach))
-        return stored.join(materialize(touched), ["host", "instance", "cell"], "left_semi")

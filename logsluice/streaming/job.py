@@ -10,7 +10,8 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from logsluice.settings import Settings
+from logsluice.functions.patterns import pattern_error
+from logsluice.settings import SettingError, Settings
 from logsluice.sinks.stored_table import KeyedTable
 from logsluice.sources.tables import SCHEMAS
 
@@ -35,6 +36,8 @@ class StreamJob(ABC):
     output_mode = "append"
 
     def __init__(self, spark: SparkSession, folder: str, settings: Settings = Settings()) -> None:
+        if problem := pattern_error(spark, settings.pattern):
+            raise SettingError(problem)
         self.spark = spark
         self.folder = folder
         self.settings = settings
@@ -74,8 +77,8 @@ class StreamJob(ABC):
 class AggregateJob(StreamJob):
     """A job whose result is a streaming aggregate, of which it upserts the changed rows.
 
-    There is no watermark, as lines count however late they come. The state is one row per row of
-    the result, and tasks pre-aggregate their lines before they reach it.
+    Lines count however late they come, so by default no watermark applies. The state is one row per
+    row of the result, and tasks pre-aggregate their lines before they reach it.
     """
 
     output_mode = "update"

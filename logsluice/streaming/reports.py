@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logsluice.functions import clock
@@ -10,6 +10,7 @@ from logsluice.functions.rows import row_count
 from logsluice.operators import levels
 from logsluice.operators.filters import filter_error_hits
 from logsluice.operators.parsing import on_calendar, parse_entries, parse_logs
+from logsluice.settings import Settings
 from logsluice.streaming.job import AggregateJob
 
 
@@ -25,21 +26,31 @@ class LevelDistribution(AggregateJob):
 
 
 class ErrorIntervals(AggregateJob):
-    """ERROR hits per dated interval, in step with the start time. Late lines correct past intervals."""
+    """ERROR hits per dated interval, in step with the start time. Late lines correct past intervals.
+
+    The state grows by one row per interval. ``final_after``, such as ``'30 days'``, bounds it: an
+    interval that lies so far behind the newest hit keeps its stored count and takes no more lines.
+    """
 
     schema = "window_start TIMESTAMP_NTZ, window_end TIMESTAMP_NTZ, n BIGINT"
     key = ("window_start",)
 
+    def __init__(
+        self, spark: SparkSession, folder: str, settings: Settings = Settings(), *, final_after: str | None = None
+    ) -> None:
+        super().__init__(spark, folder, settings)
+        self._final_after = final_after
+
     def prepare(self, lines: DataFrame) -> DataFrame:
-        start, width = self.settings.start_ms, self.settings.interval_ms
         hits = on_calendar(filter_error_hits(parse_entries(lines, ["ERROR"]), self.settings.pattern))
-        window = clock.floor_to(F.col("ts_ms") - start, width) + start
-        counts = hits.groupBy(window.alias("window_ms")).agg(row_count().alias("n"))
-        return counts.select(
-            clock.as_timestamp("window_ms").alias("window_start"),
-            clock.as_timestamp(F.col("window_ms") + width).alias("window_end"),
-            "n",
-        )
+        # A watermark needs an instant, so the wall clock is taken as UTC here and turned back below.
+        hits = hits.select(F.timestamp_millis("ts_ms").alias("logged_at"))
+        if self._final_after:
+            hits = hits.withWatermark("logged_at", self._final_after)
+        width, offset = self.settings.interval_ms, self.settings.start_ms % self.settings.interval_ms
+        window = F.window("logged_at", f"{width} milliseconds", startTime=f"{offset} milliseconds")
+        ends = (clock.as_timestamp(F.unix_millis(f"window.{end}")).alias(f"window_{end}") for end in ("start", "end"))
+        return hits.groupBy(window).agg(row_count().alias("n")).select(*ends, "n")
 
 
 class LevelTokenCounts(AggregateJob):

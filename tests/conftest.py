@@ -13,6 +13,7 @@ def spark():
     config = {
         "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "8",
+        "spark.sql.codegen.cache.maxEntries": "5000",
         # The test logs span this zone's change to summer time, which no result may notice.
         "spark.sql.session.timeZone": "America/New_York",
     }

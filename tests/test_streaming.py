@@ -1,11 +1,12 @@
 """Streaming jobs over several batches, with restarts and crashes, against their SQL statements."""
 
 from datetime import timedelta
+from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from logsluice import STANDARD
+from logsluice import STANDARD, SettingError, Settings
 from logsluice.sources.filesystem import Folder
 from logsluice.streaming import reports
 from logsluice.streaming.alerts import ErrorAlerts
@@ -24,7 +25,7 @@ JOBS = {
     "stream_level_token_counts": (reports.LevelTokenCounts, "mark_finished", 1),
     "stream_max_payload_length": (reports.MaxPayloadLength, "mark_finished", 1),
     "stream_ingest_logs": (Ingest, "adopt", 8),
-    "stream_error_alerts": (ErrorAlerts, "mark_finished", 2),
+    "stream_error_alerts": (ErrorAlerts, "mark_finished", 1),
     "stream_error_bursts": (ErrorBursts, "mark_finished", 1),
     "stream_warning_escalations": (WarningEscalations, "mark_finished", 1),
     "stream_instance_registry": (InstanceRegistry, "mark_finished", 1),
@@ -110,6 +111,27 @@ def test_a_running_job_keeps_its_table_current(spark, tmp_path):
         query.stop()
 
 
+def test_an_invalid_pattern_is_refused_before_the_stream_starts(spark, tmp_path):
+    with pytest.raises(SettingError):
+        ErrorAlerts(spark, str(tmp_path), Settings(pattern="[a"))
+
+
+def test_intervals_can_be_made_final_to_bound_the_state(spark, tmp_path):
+    inbox = Inbox(spark, tmp_path, partial(reports.ErrorIntervals, final_after="2 hours"))
+    inbox.deliver([line_at(0), line_at(200), line_at(300)])
+    corrected = inbox.deliver([line_at(1), line_at(201)])
+    assert [row.n for row in corrected.orderBy("window_start").collect()] == [1, 2, 1]
+
+
+def test_an_alert_adds_up_batches_across_midnight_and_ignores_copies(spark, tmp_path):
+    inbox = Inbox(spark, tmp_path, ErrorAlerts)
+    early = [line_at(minute) for minute in (710, 711, 712, 713)]
+    assert_rows(inbox.deliver(early), [])
+    assert_rows(inbox.deliver(early), [])
+    assert_rows(inbox.deliver([line_at(724)]), [("alpha", after_noon(710), 5, 5)])
+    assert_rows(inbox.deliver([line_at(716, "INFO"), line_at(725)]), [("alpha", after_noon(710), 5, 6)])
+
+
 def test_late_lines_join_bursts_and_move_their_start(spark, tmp_path):
     inbox = Inbox(spark, tmp_path, ErrorBursts)
 
