@@ -31,16 +31,16 @@ def cluster_hosts_by_level_mix(
     """Each host's level mix and its k-means ``cluster``.
 
     All clusters are used if enough hosts differ, and no host is nearer to another cluster's mean than
-    to its own by more than twice ``tolerance``.
+    to its own by more than twice ``tolerance``. With no more different mixes than clusters, each is one.
     """
     mix = materialize(level_mix(entries))
-    if mix.isEmpty():
-        return mix.withColumn("cluster", F.lit(0))
-    vectors = mix.select(array_to_vector(F.array(*_SHARES)).alias("features"))
-    model = KMeans(k=num_clusters, tol=tolerance, maxIter=100, seed=seed).fit(vectors)
-    centres = sorted(tuple(map(float, centre)) for centre in model.clusterCenters())
-    centres = settle_centres(mix, centres, num_clusters, tolerance)
-    return mix.withColumn("cluster", _nearest(centres)["cluster"])
+    centres = sorted(map(tuple, mix.select(*_SHARES).distinct().take(num_clusters + 1)))
+    if len(centres) > num_clusters:
+        vectors = mix.select(array_to_vector(F.array(*_SHARES)).alias("features"))
+        model = KMeans(k=num_clusters, tol=tolerance, maxIter=100, seed=seed).fit(vectors)
+        found = sorted(tuple(map(float, centre)) for centre in model.clusterCenters())
+        centres = settle_centres(mix, found, num_clusters, tolerance)
+    return mix.withColumn("cluster", _nearest(centres)["cluster"] if centres else F.lit(0))
 
 
 def settle_centres(mix: DataFrame, centres: list[Centre], num_clusters: int, tolerance: float) -> list[Centre]:

@@ -9,11 +9,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from logsluice.functions.rows import computed_once
 
+BLOCK = ["file_id", "block"]
 BLOCK_BYTES = 256 * 1024
 
 
@@ -22,11 +23,24 @@ def file_blocks(lines: DataFrame, fields: Sequence[Column | str], block_bytes: i
     # A key that cannot be null gets no filters from later joins, so all readers can share one shuffle.
     block = F.zeroifnull(F.floor(F.col("byte_offset") / block_bytes)).alias("block")
     rows = lines.select("file_id", block, computed_once(row=F.struct("byte_offset", *fields)))
-    return rows.groupBy("file_id", "block").agg(F.sort_array(F.collect_set("row")).alias("rows"))
+    return rows.groupBy(*BLOCK).agg(F.sort_array(F.collect_set("row")).alias("rows"))
+
+
+def along_file() -> WindowSpec:
+    """A file's blocks in order, for rows that sum up one block each."""
+    return Window.partitionBy("file_id").orderBy("block")
+
+
+def earlier_blocks() -> WindowSpec:
+    """As ``along_file``, over just the blocks before the current one."""
+    return along_file().rowsBetween(Window.unboundedPreceding, -1)
 
 
 def drop_copies(lines: DataFrame) -> DataFrame:
-    """Each position once. Unlike ``distinct``, this keeps neighbouring lines of a file together and in
-    order, so that they compress well and later aggregates by file or host combine well."""
+    """Each position once.
+
+    Unlike ``distinct``, this keeps neighbouring lines of a file together and in order, so that they
+    compress well and later aggregates by file or host combine well.
+    """
     others = [name for name in lines.columns if name not in ("file_id", "byte_offset")]
     return file_blocks(lines, others).select("file_id", F.inline("rows")).select(*lines.columns)

@@ -8,21 +8,14 @@ settle what crosses a boundary. Copies of a line count once throughout.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from logsluice.functions import patterns, tokens
-from logsluice.functions.rows import computed_once, row_count
-from logsluice.operators.blocks import BLOCK_BYTES, file_blocks
+from logsluice.operators.blocks import BLOCK, BLOCK_BYTES, along_file, earlier_blocks, file_blocks
 from logsluice.settings import DEFAULT_PATTERN, Settings
-from logsluice.sources.tables import POSITION
 from logsluice.sources.workspace import materialize
 
-_BLOCK = ["file_id", "block"]
-_EXCEPTION_LINE = r"^(?:Caused by: )?([A-Za-z0-9_.$]+(?:Exception|Error))(?::|\z)"
-
 
 def log_time_bounds(entries: DataFrame, settings: Settings, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """Per file: its entries, the times of the first and last, and how often time steps back.
@@ -34,14 +27,14 @@ def log_time_bounds(entries: DataFrame, settings: Settings, block_bytes: int = B
         file_blocks(entries, ["tod_ms"], block_bytes)
         .withColumn("times", F.col("rows.tod_ms"))
         .select(
-            *_BLOCK,
+            *BLOCK,
             F.size(times).alias("n"),
             times[0].alias("first"),
             F.element_at(times, -1).alias("last"),
             F.size(F.filter(times, lambda time, index: time < F.get(times, index - 1))).alias("steps_within"),
         )
     )
-    step_between = F.col("first") < F.lag("last").over(_along_file())
+    step_between = F.col("first") < F.lag("last").over(along_file())
     first, last = F.min_by("first", "block"), F.max_by("last", "block")
     return (
         summaries.withColumn("step_between", step_between)
@@ -64,23 +57,25 @@ def collection_gaps(lines: DataFrame, files: DataFrame, block_bytes: int = BLOCK
     # An empty range at the end of each file turns a missing tail into a gap like any other.
     file_ends = sizes.select("file_id", "size_bytes", "size_bytes")
     ranges = file_blocks(covered.union(file_ends), ["end"], block_bytes).select(
-        *_BLOCK, F.size("rows").alias("n"), F.posexplode("rows").alias("index", "row")
+        *BLOCK, F.size("rows").alias("n"), F.posexplode("rows").alias("index", "row")
     )
 
     start, end, reach = F.col("row.byte_offset"), F.col("row.end"), F.col("reach")
-    earlier_in_block = Window.partitionBy(*_BLOCK).orderBy("index").rowsBetween(Window.unboundedPreceding, -1)
+    earlier_in_block = Window.partitionBy(*BLOCK).orderBy("index").rowsBetween(Window.unboundedPreceding, -1)
+    # ``reach`` is how far the earlier lines of the block cover. Only a block's first and last line, and
+    # lines that start beyond the reach, can border on a gap or tell later blocks anything.
     breaks = materialize(
         ranges.withColumn("reach", F.max(end).over(earlier_in_block))
         .where(reach.isNull() | (start > reach) | (F.col("index") == F.col("n") - 1))
-        .select(*_BLOCK, start.alias("start"), reach, F.greatest(reach, end).alias("new_reach"))
+        .select(*BLOCK, start.alias("start"), reach, F.greatest(reach, end).alias("new_reach"))
     )
     carried = (
-        breaks.groupBy(*_BLOCK)
+        breaks.groupBy(*BLOCK)
         .agg(F.max("new_reach").alias("block_reach"))
-        .select(*_BLOCK, F.max("block_reach").over(_earlier_blocks()).alias("carried_reach"))
+        .select(*BLOCK, F.max("block_reach").over(earlier_blocks()).alias("carried_reach"))
         .join(sizes, "file_id")
     )
-    gaps = breaks.join(carried, _BLOCK).select(
+    gaps = breaks.join(carried, BLOCK).select(
         "file_id",
         F.greatest(reach, "carried_reach", F.lit(0)).alias("gap_start"),
         F.least("start", "size_bytes").alias("gap_end"),
@@ -100,20 +95,20 @@ def error_context_lines(
     flags, size = F.col("rows.is_target"), F.size("rows")
 
     # A target outside the block is described by its index relative to the block's first line.
-    base = F.sum("n").over(_along_file()) - F.col("n")
+    base = F.sum("n").over(along_file()) - F.col("n")
     later_blocks = Window.partitionBy("file_id").orderBy(F.desc("block"))
     later_blocks = later_blocks.rowsBetween(Window.unboundedPreceding, -1)
     outside = (
         blocks.select(
-            *_BLOCK,
+            *BLOCK,
             size.alias("n"),
             (F.nullifzero(F.array_position(flags, True)) - 1).alias("first"),
             (size - F.nullifzero(F.array_position(F.reverse(flags), True))).alias("last"),
         )
         .withColumn("base", base)
         .select(
-            *_BLOCK,
-            (F.max(F.col("base") + F.col("last")).over(_earlier_blocks()) - F.col("base")).alias("before"),
+            *BLOCK,
+            (F.max(F.col("base") + F.col("last")).over(earlier_blocks()) - F.col("base")).alias("before"),
             (F.min(F.col("base") + F.col("first")).over(later_blocks) - F.col("base")).alias("after"),
         )
     )
@@ -126,111 +121,8 @@ def error_context_lines(
     inside = (F.when(zipped[f"step{step}"], abs(step)) for step in steps)
     distance = F.least(*inside, index - F.col("before"), F.col("after") - index)
     return (
-        blocks.join(outside, _BLOCK)
+        blocks.join(outside, BLOCK)
         .select("file_id", "before", "after", F.posexplode(F.arrays_zip("rows", *shifted)).alias("index", "zipped"))
         .where(distance <= radius)
         .select("file_id", "zipped.rows.byte_offset", "zipped.rows.line", distance.cast("int").alias("distance"))
     )
-
-
-def assemble_multiline_entries(lines: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
-    """Join each entry's first line and the lines that continue it into ``entry_text``.
-
-    Lines before a file's first entry form one entry with a null level.
-    """
-
-    def describe(piece: Column) -> list[Column]:
-        return [F.size(piece).cast("long").alias("n_lines"), F.array_join(piece["line"], "\n").alias("text")]
-
-    in_order = F.sort_array(F.collect_list(F.struct("piece_offset", "text")))["text"]
-    present = lines.where(F.isnotnull("line")).withColumn("level", _head_level())
-    entries = _entries(
-        file_blocks(present, ["level", "line"], block_bytes),
-        describe,
-        combine=[F.sum("n_lines").alias("n_lines"), F.array_join(in_order, "\n").alias("text")],
-    )
-    return entries.withColumnRenamed("text", "entry_text")
-
-
-def exception_root_causes(lines: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
-    """Count ERROR entries and their files by the first and the last exception in their stack trace."""
-
-    def describe(piece: Column) -> list[Column]:
-        # Only first lines and exception lines are left, so a piece's names have no holes between them.
-        thrown = F.coalesce(piece[0]["name"], F.get(piece, 1)["name"])
-        return [thrown.alias("thrown"), F.element_at(piece, -1)["name"].alias("root_cause")]
-
-    relevant = lines.select(*POSITION, "line", computed_once(level=_head_level()))
-    relevant = relevant.where(F.isnotnull("level") | F.col("line").rlike(_EXCEPTION_LINE))
-    name = F.when(F.isnull("level"), F.regexp_extract("line", _EXCEPTION_LINE, 1))
-    naming_offset = F.when(F.isnotnull("thrown"), F.col("piece_offset"))
-    entries = _entries(
-        file_blocks(relevant, ["level", name.alias("name")], block_bytes),
-        describe,
-        combine=[
-            F.min_by("thrown", naming_offset).alias("thrown"),
-            F.max_by("root_cause", naming_offset).alias("root_cause"),
-        ],
-        min_lines=2,
-    )
-    return (
-        entries.where((F.col("level") == "ERROR") & F.isnotnull("thrown"))
-        .groupBy("thrown", "root_cause")
-        .agg(row_count().alias("n_entries"), F.count_distinct("file_id").alias("n_files"))
-    )
-
-
-def _entries(
-    blocks: DataFrame, describe: Callable[[Column], list[Column]], combine: list[Column], min_lines: int = 1
-) -> DataFrame:
-    """One row per entry, with ``file_id``, ``byte_offset``, ``level`` and the described columns.
-
-    Each block is cut before every row that has a level, and ``describe`` sums up such a piece. Most
-    pieces are whole entries and move no further. Only a block's last piece, and a first one without a
-    level, can be part of a longer entry; those are brought together and merged by ``combine``.
-    Whole pieces of fewer than ``min_lines`` rows may be skipped.
-    """
-    rows, size, cuts = F.col("rows"), F.size("rows"), F.col("cuts")
-    starts = F.filter(F.sequence(F.lit(0), size - 1), lambda at: (at == 0) | rows[at]["level"].isNotNull())
-    cut_blocks = blocks.withColumn("cuts", starts)
-    spans = F.transform(
-        cuts, lambda at, index: F.struct(at.alias("at"), F.coalesce(F.get(cuts, index + 1), size).alias("to"))
-    )
-
-    def is_whole(span: Column) -> Column:
-        return (span["to"] < size) & rows[span["at"]]["level"].isNotNull()
-
-    def summary(span: Column) -> Column:
-        first, piece = rows[span["at"]], F.slice(rows, span["at"] + 1, span["to"] - span["at"])
-        return F.struct(first["byte_offset"].alias("piece_offset"), first["level"].alias("level"), *describe(piece))
-
-    def pieces(wanted: Callable[[Column], Column]) -> DataFrame:
-        return cut_blocks.select("file_id", F.inline(F.transform(F.filter(spans, wanted), summary)))
-
-    whole = pieces(lambda span: (span["to"] - span["at"] >= min_lines) & is_whole(span))
-    so_far = Window.partitionBy("file_id").orderBy("piece_offset").rowsBetween(Window.unboundedPreceding, 0)
-    head_offset = F.max(F.when(F.isnotnull("level"), F.col("piece_offset"))).over(so_far)
-    joined = (
-        pieces(lambda span: ~is_whole(span))
-        .withColumns(
-            {
-                "byte_offset": F.coalesce(head_offset, F.min("piece_offset").over(so_far)),
-                "level": F.last("level", ignorenulls=True).over(so_far),
-            }
-        )
-        .groupBy("file_id", "byte_offset", "level")
-        .agg(*combine)
-    )
-    return joined.unionByName(whole.withColumnRenamed("piece_offset", "byte_offset"))
-
-
-def _head_level() -> Column:
-    return F.when(tokens.is_entry(), tokens.entry_level())
-
-
-def _along_file():
-    return Window.partitionBy("file_id").orderBy("block")
-
-
-def _earlier_blocks():
-    return _along_file().rowsBetween(Window.unboundedPreceding, -1)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from logsluice.operators import delivery, file_order
+from logsluice.operators import delivery, file_order, multiline
 from logsluice.plans.inputs import load_entries, load_lines
 from logsluice.settings import STANDARD
 from logsluice.sources.tables import load_table
@@ -17,12 +17,12 @@ def log_time_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def assemble_multiline_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole log entries, with stack traces and other continuation lines attached."""
-    return file_order.assemble_multiline_entries(load_lines(spark, data_dir))
+    return multiline.assemble_multiline_entries(load_lines(spark, data_dir))
 
 
 def exception_root_causes(spark: SparkSession, data_dir: str) -> DataFrame:
     """ERROR entries counted by the exception thrown and its root cause."""
-    return file_order.exception_root_causes(load_lines(spark, data_dir))
+    return multiline.exception_root_causes(load_lines(spark, data_dir))
 
 
 def error_context_lines(spark: SparkSession, data_dir: str) -> DataFrame:

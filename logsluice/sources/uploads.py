@@ -40,6 +40,9 @@ def unpack_uploads(uploads: DataFrame, path: str) -> None:
         F.when(name.rlike(_HARMLESS_NAME), name).otherwise(plain_name).alias("name"),
         "file_bytes",
     )
+    if len(uploads.inputFiles()) < spark.sparkContext.defaultParallelism:
+        # Creating a file takes far longer than reading its row, so few input files must not mean few tasks.
+        files = files.repartition("parent")
     files.mapInArrow(_file_writer(folder.path), "parent STRING").write.format("noop").mode("append").save()
     folder.mark_finished()
 

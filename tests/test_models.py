@@ -27,6 +27,12 @@ def messages(spark, *pairs):
     return entries_of(spark, log_file([entry("12:00:00.000", level, text) for level, text in pairs]))
 
 
+def hosts_logging(spark, levels):
+    """One host for each level, with one line of it."""
+    files = (log_file([entry("12:00:00.000", level)], n, f"host{n}") for n, level in enumerate(levels))
+    return entries_of(spark, sum(files, []))
+
+
 def plain_windows(data_dir):
     """The level counts of each host and five-minute window."""
     windows = defaultdict(Counter)
@@ -134,10 +140,14 @@ def test_every_host_is_in_its_nearest_cluster(spark, data_dir):
     assert (distances[np.arange(len(rows)), clusters] <= distances.min(axis=1) + 0.01).all()
 
 
+@pytest.mark.parametrize(("levels", "clusters"), [(["INFO"], [0]), (["INFO", "INFO", "WARN"], [1, 1, 0])])
+def test_few_different_hosts_each_get_a_cluster(spark, levels, clusters):
+    result = host_clusters.cluster_hosts_by_level_mix(hosts_logging(spark, levels))
+    assert [row.cluster for row in result.orderBy("host").collect()] == clusters
+
+
 def test_empty_clusters_are_refilled_as_far_as_hosts_differ(spark):
-    levels = ["INFO", "INFO", "WARN", "ERROR"]
-    lines = [line for n, level in enumerate(levels) for line in log_file([entry("12:00:00.000", level)], n, f"h{n}")]
-    mix = host_clusters.level_mix(entries_of(spark, lines))
+    mix = host_clusters.level_mix(hosts_logging(spark, ["INFO", "INFO", "WARN", "ERROR"]))
     centres = host_clusters.settle_centres(mix, [(0.0,) * 4, (9.0,) * 4], num_clusters=4, tolerance=0.004)
     assert sorted(centres) == [(0, 0, 0, 1), (0, 0, 1, 0), (0, 1, 0, 0)]
 

@@ -9,7 +9,7 @@ import pytest
 
 from logsluice import STANDARD
 from logsluice.jobs.watchlist import scan_watchlist
-from logsluice.operators import estimates, file_order, intervals, levels, skew, templates, trends
+from logsluice.operators import estimates, file_order, intervals, levels, multiline, skew, templates, trends
 from logsluice.operators import matches as match_reports
 from logsluice.plans import errors, summaries
 from logsluice.plans.inputs import load_entries, load_lines
@@ -80,8 +80,8 @@ def test_results_do_not_depend_on_where_files_are_cut(spark, awkward_dir, block_
         "log_time_bounds": file_order.log_time_bounds(load_entries(spark, awkward_dir), STANDARD, block_bytes),
         "collection_gaps": file_order.collection_gaps(lines, files, block_bytes),
         "error_context_lines": file_order.error_context_lines(lines, block_bytes=block_bytes),
-        "assemble_multiline_entries": file_order.assemble_multiline_entries(lines, block_bytes),
-        "exception_root_causes": file_order.exception_root_causes(lines, block_bytes),
+        "assemble_multiline_entries": multiline.assemble_multiline_entries(lines, block_bytes),
+        "exception_root_causes": multiline.exception_root_causes(lines, block_bytes),
     }
     for name, result in results.items():
         assert_rows(result, stated_result(name, awkward_dir)[1])
