@@ -12,45 +12,59 @@ from logsluice.functions.rows import row_count
 from logsluice.settings import HOUR_MS, LEVELS
 from logsluice.sources.workspace import materialize
 
+# A difference counts only once its square exceeds this many times its variance.
+_CAUTION = 3
+
 
 def forecast_hourly_levels(
     entries: DataFrame, first_day: date, num_days: int = 2, history_days: int = 12
 ) -> DataFrame:
     """Forecast each level word's lines per hour for ``num_days`` from ``first_day``, beside the actual.
 
-    Only the ``history_days`` before ``first_day`` are learned from. The forecast is the typical volume
-    of such a day, weekday or weekend, times the share of a day that the level and hour typically have.
-    Both are medians, so an outage in the history is not forecast to happen again.
+    Only the ``history_days`` before ``first_day`` are learned from. The forecast is the usual count of
+    the level and hour, times a factor for weekdays or weekends.
     """
     cells = materialize(_hourly_counts(entries, first_day - timedelta(history_days), history_days + num_days))
-    history = (
-        cells.where(F.col("log_date") < first_day)
-        .withColumn("volume", F.sum("n").over(Window.partitionBy("log_date")))
-        .where(F.col("volume") > 0)
-    )
-    is_weekend = F.weekday("log_date") >= 5
-
-    def typical_volume(days: Column) -> Column:
-        return F.percentile_approx(F.when(days, F.col("volume")), 0.5)
-
-    model = history.groupBy("level", "hour").agg(
-        F.median(F.col("n") / F.col("volume")).alias("share"),
-        typical_volume(is_weekend).alias("weekend"),
-        typical_volume(~is_weekend).alias("weekday"),
-    )
-    volume = F.when(is_weekend, F.coalesce("weekend", "weekday")).otherwise(F.coalesce("weekday", "weekend"))
+    cells = cells.withColumn("is_weekend", F.weekday("log_date") >= 5)
+    factor = F.when(F.col("is_weekend"), F.col("weekend_factor")).otherwise(F.col("weekday_factor"))
     return (
         cells.where(F.col("log_date") >= first_day)
-        .join(F.broadcast(model), ["level", "hour"], "left")
+        .join(F.broadcast(_fit(cells.where(F.col("log_date") < first_day))), ["level", "hour"], "left")
         .select(
             "level",
             clock.as_timestamp(clock.day_start() + F.col("hour") * HOUR_MS).alias("hour_start"),
             F.col("n").alias("n_actual"),
-            F.zeroifnull(volume * F.col("share")).alias("n_forecast"),
+            F.zeroifnull(F.col("usual") * factor).alias("n_forecast"),
         )
     )
 
 
+def _fit(history: DataFrame) -> DataFrame:
+    """The 96 rows of the model: per level and hour, the ``usual`` count and the two factors.
+
+    Each hour's worst day is cut down to its second worst, so that one outage is not forecast to
+    happen again. A short history has few weekends, so a factor departs from 1 only as far as the
+    difference in daily volume stands out from the noise between days of one kind.
+    """
+    worst_first = Window.partitionBy("level", "hour").orderBy(F.desc("n"))
+    second_worst = F.nth_value("n", 2).over(worst_first.rowsBetween(Window.unboundedPreceding, 1))
+    capped = history.withColumn("n", F.least("n", second_worst))
+    days = capped.withColumn("volume", F.sum("n").over(Window.partitionBy("log_date")))
+
+    weekend, weekday = (F.when(F.col("is_weekend") == flag, F.col("volume")) for flag in (True, False))
+    squared_noise = sum(F.zeroifnull(F.var_pop(volume) * F.count(volume)) for volume in (weekend, weekday))
+    variance = F.try_divide(squared_noise, row_count() - 2)
+
+    def factor(volume: Column) -> Column:
+        effect = F.avg(volume) - F.avg("volume")
+        trust = F.greatest(1 - F.try_divide(_CAUTION * variance, F.count(volume) * effect * effect), F.lit(0.0))
+        return 1 + F.zeroifnull(F.try_divide(trust * effect, F.avg("volume")))
+
+    return days.groupBy("level", "hour").agg(
+        F.avg("n").alias("usual"), factor(weekend).alias("weekend_factor"), factor(weekday).alias("weekday_factor")
+    )
+
+
 def _hourly_counts(entries: DataFrame, first_day: date, num_days: int) -> DataFrame:
     """The lines ``n`` of each day, level word and hour, silent ones included: 96 rows a day."""
     cell = ["log_date", "level", "hour"]

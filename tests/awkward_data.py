@@ -57,7 +57,7 @@ def build_tables(seed=1):
         "refetched_lines": [_second_read(chance, line) for line in chance.choices(lines[:80], k=250)],
         "incidents": [_ticket(chance, number) for number in range(120)],
         "report_archive": [_archived_run(chance, number) for number in range(80)],
-        "log_uploads": _uploads(),
+        "log_uploads": _uploads("\r\n".join(line.line or "" for line in lines[:300])),
         "report_requests": _requests(),
         "search_patterns": _patterns(),
     }
@@ -139,8 +139,9 @@ def _archived_run(chance, number):
     return (number, chance.choice(HOSTS[2:]), chance.choice(DAYS[:2]), chance.randint(1, 5), finished, texts)
 
 
-def _uploads():
+def _uploads(log_text):
     contents = [
+        ("entries.log.gz", gzip.compress(log_text.encode())),
         ("unix.log", b"one\n\n two \none\n"),
         ("unix.log", b"one\n\n two \none\n"),
         ("windows (1).txt", b"\xef\xbb\xbfone\r\ntwo\r\n\r\n"),

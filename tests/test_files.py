@@ -54,9 +54,10 @@ def test_uploads_are_read_as_a_plain_decoder_reads_them(spark, request, data):
     assert_rows(lines.read_logs(spark, data_dir), expected)
 
 
-def test_each_upload_gets_its_own_totals(spark, fleet_dir):
-    groups = defaultdict(list)
-    for upload in read_table(fleet_dir, "log_uploads"):
+@pytest.mark.parametrize("data", ["fleet_dir", "awkward_dir"])
+def test_each_upload_gets_its_own_totals(spark, request, data):
+    data_dir, groups = request.getfixturevalue(data), defaultdict(list)
+    for upload in read_table(data_dir, "log_uploads"):
         for found in map(fields, plain_lines(upload.file_name, upload.file_bytes)):
             if found.is_entry:
                 groups[upload.upload_id, found.level].append(found)
@@ -66,7 +67,7 @@ def test_each_upload_gets_its_own_totals(spark, fleet_dir):
         n_in_range = sum(STANDARD.start_ms < found.tod_ms < STANDARD.end_ms for found in hits)
         longest = max((utf16_length(found.payload) for found in hits), default=None)
         expected.append((*key, len(entries), len(hits), n_in_range, longest))
-    assert_rows(summaries.upload_level_totals(spark, fleet_dir), expected)
+    assert_rows(summaries.upload_level_totals(spark, data_dir), expected)
 
 
 def test_bytes_that_are_no_utf8_are_replaced_as_a_plain_decoder_does(spark, tmp_path):

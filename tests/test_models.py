@@ -13,7 +13,7 @@ from logsluice.models import forecast, host_clusters, incident_detector, level_c
 from logsluice.plans import learned
 from logsluice.plans.inputs import load_entries
 from logsluice.settings import LEVELS
-from tests.support import assert_rows, entries_of, entry, log_file, plain_entries, read_table
+from tests.support import NOON, assert_rows, entries_of, entry, frame, log_file, plain_entries, read_table
 
 FIVE_MINUTES = timedelta(minutes=5)
 
@@ -93,6 +93,20 @@ def test_incidents_are_ranked_better_than_by_error_count(spark, fleet_dir):
     assert roc_area(labels, [row.score for row in rows]) > roc_area(labels, error_counts)
 
 
+def test_the_detector_learns_a_sign_of_trouble_other_than_errors(spark):
+    lines, tickets = [], [(0, None, NOON, NOON + FIVE_MINUTES, None), (1, "host3", NOON, None, None)]
+    for number in range(2, 42):
+        troubled = number % 2 == 0
+        texts = [entry("12:01:00.000", "WARN" if troubled else "INFO")] * (3 + number % 5) + [entry("12:02:00.000")]
+        lines += log_file([*texts, None], number, f"host{number}")
+        tickets += [(number, f"host{number}", NOON, NOON + FIVE_MINUTES, "high")] * troubled
+    features = incident_detector.window_features(entries_of(spark, lines))
+    windows = incident_detector.label_windows(features, frame(spark, tickets, "incidents"))
+    held_out = F.col("host").startswith("host3")
+    rows = incident_detector.IncidentDetector.fit(windows.where(~held_out)).score(windows.where(held_out)).collect()
+    assert roc_area([row.in_incident for row in rows], [row.score for row in rows]) == 1
+
+
 def test_later_lines_do_not_change_a_windows_features(spark):
     lines = log_file([entry("11:50:00.000"), entry("12:04:59.999"), entry("12:05:00.000")])
     before, after = (incident_detector.window_features(entries_of(spark, part)) for part in (lines[:2], lines))
@@ -117,6 +131,25 @@ def test_the_forecast_beats_the_hourly_mean(spark, fleet_dir):
     assert error < 0.8 * mean_error
 
 
+def test_the_forecast_follows_the_week_and_ignores_a_past_outage(spark):
+    lines = []
+    for number in range(3, 15):
+        day = date(2025, 3, number)
+        volume = 2 if day.weekday() >= 5 else 10
+        texts = [entry("09:00:00.000", "INFO")] * 3 * volume + [entry("23:59:59.999", "WARN")] * volume
+        outage = [entry("04:00:00.000")] * 500 if number == 8 else []
+        lines += log_file([*texts, *outage, None, entry("09:00:00.000", "TRACE")], number, None, day)
+    lines += log_file([entry("09:00:00.000")], 99, log_date=None)
+    result = forecast.forecast_hourly_levels(entries_of(spark, lines), date(2025, 3, 16), history_days=13)
+    expected = [
+        ("INFO", datetime(2025, 3, 16, 9), 0, 6.0),
+        ("WARN", datetime(2025, 3, 16, 23), 0, 2.0),
+        ("INFO", datetime(2025, 3, 17, 9), 0, 30.0),
+        ("WARN", datetime(2025, 3, 17, 23), 0, 10.0),
+    ]
+    assert_rows(result.where(F.col("n_forecast") > 0), expected)
+
+
 def test_the_forecast_does_not_see_the_days_it_forecasts(spark, fleet_dir):
     entries, cut_off = load_entries(spark, fleet_dir), date(2025, 3, 15)
     blind = forecast.forecast_hourly_levels(entries.where(F.col("log_date") < cut_off), cut_off)
