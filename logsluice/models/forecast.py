@@ -44,21 +44,23 @@ def _fit(history: DataFrame) -> DataFrame:
 
     Each hour's worst day is cut down to its second worst, so that one outage is not forecast to
     happen again. A short history has few weekends, so a factor departs from 1 only as far as the
-    difference in daily volume stands out from the noise between days of one kind.
+    difference in daily volume stands out from the noise between days of one kind. A day without
+    any lines is no evidence of such a difference.
     """
     worst_first = Window.partitionBy("level", "hour").orderBy(F.desc("n"))
     second_worst = F.nth_value("n", 2).over(worst_first.rowsBetween(Window.unboundedPreceding, 1))
     capped = history.withColumn("n", F.least("n", second_worst))
     days = capped.withColumn("volume", F.sum("n").over(Window.partitionBy("log_date")))
 
-    weekend, weekday = (F.when(F.col("is_weekend") == flag, F.col("volume")) for flag in (True, False))
+    logged = F.nullifzero("volume")
+    weekend, weekday = (F.when(F.col("is_weekend") == flag, logged) for flag in (True, False))
     squared_noise = sum(F.zeroifnull(F.var_pop(volume) * F.count(volume)) for volume in (weekend, weekday))
-    variance = F.try_divide(squared_noise, row_count() - 2)
+    variance = F.try_divide(squared_noise, F.count(logged) - 2)
 
     def factor(volume: Column) -> Column:
-        effect = F.avg(volume) - F.avg("volume")
+        effect = F.avg(volume) - F.avg(logged)
         trust = F.greatest(1 - F.try_divide(_CAUTION * variance, F.count(volume) * effect * effect), F.lit(0.0))
-        return 1 + F.zeroifnull(F.try_divide(trust * effect, F.avg("volume")))
+        return 1 + F.zeroifnull(trust * (F.try_divide(F.avg(volume), F.avg("volume")) - 1))
 
     return days.groupBy("level", "hour").agg(
         F.avg("n").alias("usual"), factor(weekend).alias("weekend_factor"), factor(weekday).alias("weekday_factor")
