@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import sys
 from argparse import ArgumentDefaultsHelpFormatter, ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
@@ -49,6 +50,8 @@ _LINES_HELP = "a Parquet table of raw lines"
 def main(argv: Sequence[str] | None = None) -> int:
     """Run a command and return its exit status: 0, 1 if its input is missing or bad, 2 if it was refused."""
     arguments = _parser().parse_args(argv)
+    logging.basicConfig(format="%(levelname)s %(message)s")
+    logging.getLogger("logsluice").setLevel(logging.INFO)
     try:
         arguments.run(arguments)
     except (SettingError, SchemaError) as error:

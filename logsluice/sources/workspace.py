@@ -5,6 +5,7 @@ Intermediate results go there and not to executor disks, so that losing an execu
 
 from __future__ import annotations
 
+import logging
 import re
 import tempfile
 from uuid import uuid4
@@ -13,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from logsluice.sources.filesystem import Folder, OwnFolder
 
+logger = logging.getLogger(__name__)
+
 
 def shared_root(spark: SparkSession) -> str:
     """The shared folder. Only a local session may go without one; it gets a temporary folder."""
@@ -28,8 +31,10 @@ def shared_root(spark: SparkSession) -> str:
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
-    """A path in the shared folder that nothing has used yet."""
-    return f"{shared_root(spark)}/logsluice/{purpose}-{uuid4().hex}"
+    """A path in the shared folder that nothing has used yet. It is logged, so that users can find it."""
+    path = f"{shared_root(spark)}/logsluice/{purpose}-{uuid4().hex}"
+    logger.info("writing %s to %s", purpose, path)
+    return path
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -20,7 +20,8 @@ _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 def read_arrivals(spark: SparkSession, path: str, max_bytes_per_batch: int | None = None) -> DataFrame:
     """Stream the Parquet files of raw lines that arrive in a folder or match a glob, oldest first."""
-    reader = spark.readStream.schema(SCHEMAS["log_lines"])
+    # By default Spark would skip a file that is moved in with a time stamp over a week behind the newest.
+    reader = spark.readStream.schema(SCHEMAS["log_lines"]).option("maxFileAge", "36500d")
     if max_bytes_per_batch is not None:
         reader = reader.option("maxBytesPerTrigger", max_bytes_per_batch)
     return reader.parquet(path)

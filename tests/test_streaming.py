@@ -1,5 +1,6 @@
 """Streaming jobs over several batches, with restarts and crashes, against their SQL statements."""
 
+import os
 from datetime import timedelta
 from functools import partial
 
@@ -111,6 +112,14 @@ def test_a_running_job_keeps_its_table_current(spark, tmp_path):
         query.stop()
 
 
+def test_a_file_with_an_old_time_stamp_still_counts(spark, tmp_path):
+    inbox = Inbox(spark, tmp_path, reports.LevelDistribution)
+    inbox.deliver([line_at(0)])
+    inbox.put([line_at(1)])
+    os.utime(tmp_path / "inbox" / "1.parquet", (NOON.timestamp(),) * 2)
+    assert_rows(inbox.deliver([line_at(2)]), [("ERROR", 3)])
+
+
 def test_an_invalid_pattern_is_refused_before_the_stream_starts(spark, tmp_path):
     with pytest.raises(SettingError):
         ErrorAlerts(spark, str(tmp_path), Settings(pattern="[a"))
