@@ -20,7 +20,7 @@ from logsluice.settings import DEFAULT_PATTERN, LEVELS, Settings
 from logsluice.sources.tables import POSITION
 from logsluice.sources.workspace import materialize
 
-# 2^14 registers take about 8 KB and give a standard error of 0.8%.
+# 2^14 registers take 16 KB and give a standard error of 0.8%.
 _SKETCH_LOG_SIZE = 14
 _MERGE_FAN_IN = 256
 _PERCENTILES = (50, 90, 99)

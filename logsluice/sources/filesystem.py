@@ -8,13 +8,19 @@ from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+from logsluice.settings import SettingError
+
 SUCCESS_MARKER = "_SUCCESS"
 
+_GLOB_CHARACTERS = "*?[]{}\\"
+
 
 class Folder:
     """A folder that need not exist yet. Names given to its methods are relative to it."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
+        if set(_GLOB_CHARACTERS).intersection(str(path)):
+            raise SettingError(f"Spark would read {path} back as a glob; use a path without any of {_GLOB_CHARACTERS}")
         self.spark = spark
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         location = self._hadoop_path(str(path))

@@ -8,6 +8,9 @@ from __future__ import annotations
 import logging
 import re
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +19,8 @@ from logsluice.sources.filesystem import Folder, OwnFolder
 
 logger = logging.getLogger(__name__)
 
+_scoped_tables: ContextVar[list[OwnFolder] | None] = ContextVar("scoped_tables", default=None)
+
 
 def shared_root(spark: SparkSession) -> str:
     """The shared folder. Only a local session may go without one; it gets a temporary folder."""
@@ -38,18 +43,35 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once, for several readers, into a Parquet table that lasts as long as the application.
+    """Compute ``rows`` once, for several readers, into a Parquet table.
 
     The result has a measured size. A join therefore broadcasts it exactly when it is under
-    ``spark.sql.autoBroadcastJoinThreshold``, and shuffles it otherwise.
+    ``spark.sql.autoBroadcastJoinThreshold``, and shuffles it otherwise. The table lasts until the end
+    of the enclosing ``scratch_scope`` or, without one, of the application.
     """
     spark = rows.sparkSession
     table = OwnFolder(Folder(spark, f"{shared_root(spark)}/logsluice"), "table")
     rows.write.parquet(table.path)
-    table.remove_when_spark_ends()
+    if (scoped := _scoped_tables.get()) is not None:
+        scoped.append(table)
+    else:
+        table.remove_when_spark_ends()
     return spark.read.schema(rows.schema).parquet(table.path)
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove, on exit, the tables that were materialized inside. Nothing may read them afterwards."""
+    tables: list[OwnFolder] = []
+    token = _scoped_tables.set(tables)
+    try:
+        yield
+    finally:
+        _scoped_tables.reset(token)
+        for table in tables:
+            table.remove()
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """As ``materialize``, but keeping the partitions and the order within them."""
     shared_root(rows.sparkSession)

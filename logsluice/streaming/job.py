@@ -14,6 +14,7 @@ from logsluice.functions.patterns import pattern_error
 from logsluice.settings import SettingError, Settings
 from logsluice.sinks.stored_table import KeyedTable
 from logsluice.sources.tables import SCHEMAS
+from logsluice.sources.workspace import scratch_scope
 
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
@@ -60,7 +61,7 @@ class StreamJob(ABC):
         writer = (
             self.prepare(lines)
             .writeStream.outputMode(self.output_mode)
-            .foreachBatch(self.store)
+            .foreachBatch(self._store_and_tidy_up)
             .option("checkpointLocation", f"{self.folder}/_checkpoint")
         )
         return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
@@ -74,6 +75,10 @@ class StreamJob(ABC):
             query.stop()
         return self.result()
 
+    def _store_and_tidy_up(self, batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope():
+            self.store(batch, batch_id)
+
 
 class AggregateJob(StreamJob):
     """A job whose result is a streaming aggregate, of which it upserts the changed rows.

@@ -5,7 +5,7 @@ from datetime import timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from logsluice import STANDARD
+from logsluice import STANDARD, SettingError
 from logsluice.jobs.ingest import LogWarehouse
 from logsluice.jobs.repair import RawLog
 from logsluice.jobs.timeline import export_merged_timeline
@@ -73,6 +73,11 @@ def test_reports_read_the_ingested_table_and_bad_lines_are_kept_apart(spark, tmp
     assert_rows(rejected, [(None, "blank"), ("cut off ", "too_few_tokens")])
 
 
+def test_a_path_that_would_be_read_back_as_a_glob_is_refused(spark, tmp_path):
+    with pytest.raises(SettingError, match="glob"):
+        LogWarehouse(spark, str(tmp_path / "logs[1]"))
+
+
 def test_ingest_checks_the_schema_first(spark, tmp_path):
     wrong = frame(spark, log_file(golden.LOG)).drop("host").withColumn("file_id", F.lit("one"))
     with pytest.raises(SchemaError, match="file_id should be bigint but is string; host .* is missing"):

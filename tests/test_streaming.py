@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from logsluice import STANDARD, SettingError, Settings
+from logsluice.sources import workspace
 from logsluice.sources.filesystem import Folder
 from logsluice.streaming import reports
 from logsluice.streaming.alerts import ErrorAlerts
@@ -120,6 +121,13 @@ def test_a_file_with_an_old_time_stamp_still_counts(spark, tmp_path):
     assert_rows(inbox.deliver([line_at(2)]), [("ERROR", 3)])
 
 
+def test_a_batch_leaves_no_intermediate_tables_behind(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(workspace, "shared_root", lambda _: str(tmp_path / "shared"))
+    result = Inbox(spark, tmp_path, WarningEscalations).deliver([line_at(1, "WARN"), line_at(2)])
+    assert_rows(result, [(1, 100, HIT, 60_000)])
+    assert not list((tmp_path / "shared" / "logsluice").iterdir())
+
+
 def test_an_invalid_pattern_is_refused_before_the_stream_starts(spark, tmp_path):
     with pytest.raises(SettingError):
         ErrorAlerts(spark, str(tmp_path), Settings(pattern="[a"))
