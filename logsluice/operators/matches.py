@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from logsluice.functions import clock, patterns, tokens
@@ -36,8 +36,14 @@ def payload_counts(entries: DataFrame, pattern: str = DEFAULT_PATTERN) -> DataFr
 
 def longest_match_message(entries: DataFrame, pattern: str = DEFAULT_PATTERN) -> DataFrame:
     """Per level, the length of the longest instance and of the longest payload that holds such a one."""
-    best = _length_pairs(entries, pattern).groupBy("level").agg(F.max(F.struct(*_LENGTHS)).alias("best"))
-    return best.select("level", "best.*")
+    measured = computed_once(held=patterns.instances(pattern), payload_len=tokens.utf16_length("payload"))
+    by_length = (
+        entries.select("level", measured)
+        .withColumn("instance", F.explode("held"))
+        .groupBy("level", tokens.utf16_length("instance").alias("match_len"))
+        .agg(F.max("payload_len").alias("payload_len"))
+    )
+    return by_length.groupBy("level").agg(F.max(F.struct(*_LENGTHS)).alias("best")).select("level", "best.*")
 
 
 def longest_messages_per_level(
@@ -48,10 +54,17 @@ def longest_messages_per_level(
     A first pass finds each level's ``count`` best pairs of lengths, of which there are few. At least
     ``count`` lines reach the last of them, so only lines that do are shuffled and ranked.
     """
+    measures = {
+        "match_len": F.array_max(F.transform(patterns.instances(pattern), tokens.utf16_length)),
+        "payload_len": tokens.utf16_length("payload"),
+    }
     order, lengths = list(map(F.desc, _LENGTHS)), F.struct(*_LENGTHS)
     is_among_best = F.row_number().over(Window.partitionBy("level").orderBy(*order)) <= count
     bars = (
-        _length_pairs(entries, pattern)
+        filter_pattern(entries, pattern)
+        .withColumns(measures)
+        .groupBy("level", *_LENGTHS)
+        .count()
         .withColumn("best", F.when(is_among_best, lengths))
         .groupBy("level")
         .agg(F.sum("count").alias("n"), F.min("best").alias("bar"), F.min("best.payload_len").alias("shortest"))
@@ -59,7 +72,7 @@ def longest_messages_per_level(
     candidates = (
         with_facts_of_largest_groups(entries, bars, "level", size="n")
         .where(F.octet_length("payload") >= F.zeroifnull("shortest"))
-        .select("level", *POSITION, "line", "bar", computed_once(**_lengths(pattern)))
+        .select("level", *POSITION, "line", "bar", computed_once(**measures))
         .where(F.isnotnull("match_len") & (F.isnull("bar") | (lengths >= F.col("bar"))))
     )
     return top_lines(candidates, "level", order, count).select("level", "place", *POSITION, *_LENGTHS, "line")
@@ -86,14 +99,3 @@ def multi_pattern_scan(entries: DataFrame, regexes: Mapping[int, str], settings:
     ids = [[number for number, its_regex in regexes.items() if its_regex == regex] for regex in slots]
     ids_of_slot = F.from_json(F.lit(json.dumps(ids)), "ARRAY<ARRAY<BIGINT>>")[F.col("slot")]
     return counts.select(F.explode(ids_of_slot).alias("pattern_id"), "level", "n_hits", "n_in_range", "max_len")
-
-
-def _lengths(pattern: str) -> dict[str, Column]:
-    """The length of the payload's longest instance and that of the payload."""
-    longest = F.array_max(F.transform(patterns.instances(pattern), tokens.utf16_length))
-    return dict(zip(_LENGTHS, (longest, tokens.utf16_length("payload"))))
-
-
-def _length_pairs(entries: DataFrame, pattern: str) -> DataFrame:
-    """The ``count`` of each level's hits with each pair of those lengths."""
-    return filter_pattern(entries, pattern).withColumns(_lengths(pattern)).groupBy("level", *_LENGTHS).count()
