@@ -34,13 +34,16 @@ class BlockMaxIndex:
 
     def nearest(self, terms: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """The rows and cosines of the ``k`` nearest vectors that share a term, best first; ties to the smaller row."""
+        rows, cosines = np.zeros(0, np.int64), np.zeros(0)
+        if not len(terms):
+            return rows, cosines
         counts = self._term_bounds[terms + 1] - self._term_bounds[terms]
         segments, factors = ranges(self._term_bounds[terms], counts), np.repeat(weights, counts)
         blocks = self._blocks[segments]
         promise = np.bincount(blocks, factors * self._maxima[segments], self._n_blocks)
         waiting = np.argsort(-promise)[: np.count_nonzero(promise)]
 
-        rows, cosines, n_at_once = np.zeros(0, np.int64), np.zeros(0), 8
+        n_at_once = 8
         while len(waiting):
             opened, waiting = waiting[:n_at_once], waiting[n_at_once:]
             turn = np.full(self._n_blocks, -1)

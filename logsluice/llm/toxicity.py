@@ -10,6 +10,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logsluice.functions.rows import row_count
-from logsluice.llm.arrays import owners_of
+from logsluice.llm.arrays import bounds_of, owners_of
 from logsluice.llm.blockmax import BlockMaxIndex
 from logsluice.llm.setsketch import shingle_sets
 from logsluice.llm.tables import bounded_sample
@@ -27,8 +28,19 @@ from logsluice.sources.workspace import materialize
 
 logger = logging.getLogger(__name__)
 
+_VECTORS = "doc_id BIGINT, n_terms BIGINT, cues ARRAY<BIGINT>, counts ARRAY<BIGINT>"
+_SCORES = (
+    "doc_id BIGINT, score DOUBLE, cues ARRAY<STRING>, "
+    "neighbours ARRAY<STRUCT<doc_id BIGINT, toxic INT, cosine DOUBLE>>"
+)
+
 _STEM_LETTERS = 4
 _SIGNATURES = 3
+# So many uses in one example count towards making a cue, and its odds must be so many times higher in toxic ones.
+_COUNTED_USES = 3
+_MIN_ODDS_RATIO = 3
+# What an ordinary word weighs against the cues: the IDF of one that is in every fiftieth text.
+_ORDINARY_IDF = 5.0
 _SHOWN = 3
 
 
@@ -36,7 +48,7 @@ _SHOWN = 3
 class ToxicitySettings:
     """``max_examples``, ``max_cues`` and ``max_postings`` bound the model, which every task gets a copy of.
 
-    ``min_evidence`` is the G-test statistic that makes a cue; 15 is passed by chance once in 10,000 times.
+    ``min_evidence`` is the G-test statistic that makes a cue; 15 is passed by chance about once in 10,000 times.
     """
 
     neighbours: int = 15
@@ -52,20 +64,20 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, settings: ToxicitySetting
     ``labels`` marks some documents by ``doc_id`` as ``toxic`` 1 or 0; other values are ignored, and of two labels
     1 wins. The evidence for a score is the text's three heaviest ``cues`` and its three nearest ``neighbours``,
     of which ties go to the smaller id. A score depends on the text alone, so repeated rows get the same.
-    A text without cues, such as a null or empty one, gets the rate of toxic examples among such texts.
-    With labels of one kind only, that is every score; without any it is 0.
+    All texts without cues, such as null and empty ones, get one score, which is low unless many toxic examples
+    lack cues too. With labels of one kind only, that is every score; without any it is 0.
     """
     docs = docs.select("doc_id", "text")
     examples = _choose_examples(docs, labels, settings.max_examples)
-    cues = _choose_cues(docs.join(examples, "doc_id"), examples, settings)
+    cues = _choose_cues(docs, examples, settings)
 
     def count_cues(batch: pa.RecordBatch) -> dict:
         words = terms(batch["text"])
         rows, codes, counts = words.expand(_with_stems(words.vocabulary).only(cues)).counts()
-        bounds = np.searchsorted(rows, np.arange(len(batch) + 1))
-        return {"doc_id": batch["doc_id"], "cues": as_lists(bounds, codes), "counts": as_lists(bounds, counts)}
+        lists = (as_lists(bounds_of(rows, len(batch)), values) for values in (codes, counts))
+        return dict(zip(("cues", "counts"), lists), doc_id=batch["doc_id"], n_terms=np.diff(words.bounds()))
 
-    vectors = materialize(map_texts(docs, count_cues, "doc_id BIGINT, cues ARRAY<BIGINT>, counts ARRAY<BIGINT>"))
+    vectors = materialize(map_texts(docs, count_cues, _VECTORS))
     n_docs = np.zeros(len(cues))
     for cue, count in vectors.select(F.explode("cues").alias("cue")).groupBy("cue").count().collect():
         n_docs[cue] = count
@@ -75,9 +87,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, settings: ToxicitySetting
     n_known, n_postings = known.agg(row_count(), F.zeroifnull(F.sum(F.size("cues")))).first()
     if n_postings > settings.max_postings:
         known = bounded_sample(known, n_known * settings.max_postings // n_postings)
-    voter = _Voter(known.toArrow(), cues.to_pylist(), idf, settings.neighbours)
-    schema = "doc_id BIGINT, score DOUBLE, cues ARRAY<STRING>, neighbours ARRAY<STRUCT<doc_id BIGINT, toxic INT, cosine DOUBLE>>"
-    return map_rows(vectors, voter.judge, schema)
+    return map_rows(vectors, _Voter(known.toArrow(), cues.to_pylist(), idf, settings.neighbours).judge, _SCORES)
 
 
 def _choose_examples(docs: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
@@ -86,8 +96,8 @@ def _choose_examples(docs: DataFrame, labels: DataFrame, limit: int) -> DataFram
     Otherwise every word of a much-copied toxic text would pass for a cue.
     """
     judged = labels.select("doc_id", F.col("toxic").cast("int").alias("toxic")).where(F.col("toxic").isin(0, 1))
-    judged = judged.join(docs.select("doc_id"), "doc_id", "left_semi").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    sample = materialize(bounded_sample(judged, limit))
+    judged = judged.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    sample = materialize(bounded_sample(judged.join(docs.select("doc_id"), "doc_id", "left_semi"), limit))
 
     def sign(batch: pa.RecordBatch) -> dict:
         minima = shingle_sets(batch["text"], 5).minima(_SIGNATURES).view(np.int64)
@@ -100,31 +110,33 @@ def _choose_examples(docs: DataFrame, labels: DataFrame, limit: int) -> DataFram
     return F.broadcast(materialize(originals.drop("count")))
 
 
-def _choose_cues(texts: DataFrame, examples: DataFrame, settings: ToxicitySettings) -> pa.Array:
-    """The terms and stems that a G-test finds in more toxic examples than chance explains."""
+def _choose_cues(docs: DataFrame, examples: DataFrame, settings: ToxicitySettings) -> pa.Array:
+    """The terms and stems that toxic examples use far more, and by a G-test more than chance explains."""
     n_all, n_toxic = examples.agg(row_count(), F.zeroifnull(F.sum("toxic"))).first()
     if not 0 < n_toxic < n_all:
-        logger.warning("%d of %d examples are toxic, which leaves nothing to learn; all scores are equal", n_toxic, n_all)
+        logger.warning("%d of %d examples are toxic, so there is nothing to learn; scores are all equal", n_toxic, n_all)
         return pa.array([], pa.string())
 
     def count(batch: pa.RecordBatch) -> dict:
         words = terms(batch["text"])
         words = words.expand(_with_stems(words.vocabulary))
-        rows, codes, _ = words.counts()
-        toxic_codes = codes[batch["toxic"].to_numpy()[rows] == 1]
-        in_all, in_toxic = (np.bincount(found, minlength=len(words.vocabulary)) for found in (codes, toxic_codes))
-        return {"cue": words.vocabulary, "in_all": in_all, "in_toxic": in_toxic}
+        rows, codes, counts = words.counts()
+        cells = 2 * codes + batch["toxic"].to_numpy()[rows]
+        uses = np.bincount(cells, np.minimum(counts, _COUNTED_USES), 2 * len(words.vocabulary)).astype(np.int64)
+        return {"cue": words.vocabulary, "clean": uses[0::2], "toxic": uses[1::2]}
 
-    def surprise(toxic: Column, total: Column) -> Column:
-        cells = ((toxic, n_toxic / n_all), (total - toxic, 1 - n_toxic / n_all))
-        return sum(F.when(seen > 0, 2 * seen * F.log(seen / (total * rate))).otherwise(0) for seen, rate in cells)
+    def surprise(toxic: Column, clean: Column) -> Column:
+        cells = ((toxic, n_toxic / n_all), (clean, 1 - n_toxic / n_all))
+        return sum(F.when(n > 0, 2 * n * F.log(n / ((toxic + clean) * rate))).otherwise(0) for n, rate in cells)
 
-    counted = map_texts(texts.select("text", "toxic"), count, "cue STRING, in_all BIGINT, in_toxic BIGINT")
-    in_all, in_toxic = F.sum("in_all"), F.sum("in_toxic")
-    evidence = surprise(in_toxic, in_all) + surprise(n_toxic - in_toxic, F.greatest(n_all - in_all, F.lit(1)))
-    tested = counted.groupBy("cue").agg(F.when(in_toxic * n_all > in_all * n_toxic, evidence).alias("evidence"))
-    chosen = tested.where(F.col("evidence") >= settings.min_evidence).orderBy(F.desc("evidence"), "cue")
-    return pa.array([row.cue for row in chosen.take(settings.max_cues)], pa.string())
+    counted = map_texts(docs.join(examples, "doc_id"), count, "cue STRING, clean BIGINT, toxic BIGINT")
+    toxic, clean = F.sum("toxic"), F.sum("clean")
+    toxic_without = F.greatest(_COUNTED_USES * n_toxic - toxic, F.lit(0))
+    clean_without = F.greatest(_COUNTED_USES * (n_all - n_toxic) - clean, F.lit(0))
+    stands_out = toxic * clean_without > _MIN_ODDS_RATIO * clean * toxic_without
+    evidence = F.when(stands_out, surprise(toxic, clean) + surprise(toxic_without, clean_without)).alias("evidence")
+    chosen = counted.groupBy("cue").agg(evidence).where(F.col("evidence") >= settings.min_evidence)
+    return pa.array([row.cue for row in chosen.orderBy(F.desc("evidence"), "cue").take(settings.max_cues)], pa.string())
 
 
 def _with_stems(vocabulary: pa.Array) -> Words:
@@ -135,57 +147,64 @@ def _with_stems(vocabulary: pa.Array) -> Words:
     return Words(both.dictionary, codes, np.repeat(np.arange(len(vocabulary)), 2), len(vocabulary))
 
 
+class _Vector(NamedTuple):
+    """A text's unit TF-IDF vector over the cues, and the percentage of the text's whole weight that they carry."""
+
+    cues: np.ndarray
+    weights: np.ndarray
+    salience: float
+
+
 class _Voter:
     """The indexed examples. Neighbours vote with their squared cosine, and Platt scaling turns votes into a chance.
 
-    The scaling is fitted on the votes that each example gets from the others.
+    Votes count in proportion to the salience of the cues, so one stray cue in a long text says little. The
+    scaling is fitted on the votes that each example gets from the others.
     """
 
     def __init__(self, examples: pa.Table, cues: list[str], idf: np.ndarray, k: int) -> None:
         self._ids, first = np.unique(examples["doc_id"].to_numpy(), return_index=True)
-        examples = examples.take(first)
+        columns = examples.take(first).columns
+        examples = pa.record_batch([column.combine_chunks() for column in columns], examples.schema)
         self._labels, self._cues, self._idf, self._k = examples["toxic"].to_numpy(), cues, idf, k
-        lists = [examples[name].combine_chunks() for name in ("cues", "counts")]
-        self._index = BlockMaxIndex(*self._weigh(*lists), len(cues))
+        rows, codes, weights, norms = self._weigh(examples)
+        self._index = BlockMaxIndex(rows, codes, weights / norms[rows], len(cues))
 
         votes = np.zeros((len(examples), 3))
-        for row, (codes, weights) in enumerate(self._vectors(*lists)):
-            rows, cosines = self._nearest(codes, weights, k + 1)
-            votes[row] = self._votes(rows[rows != row][:k], cosines[rows != row][:k])
+        for row, vector in enumerate(self._vectors(examples)):
+            rows, cosines = self._index.nearest(vector.cues, vector.weights, k + 1)
+            votes[row] = self._votes(vector, rows[rows != row][:k], cosines[rows != row][:k])
         is_mixed = 0 < self._labels.sum() < len(self._labels)
         self._scaling = _platt_scaling(votes, self._labels) if is_mixed else None
 
     def judge(self, batch: pa.RecordBatch) -> list[tuple]:
         judged = []
-        for doc_id, (codes, weights) in zip(batch["doc_id"].to_pylist(), self._vectors(batch["cues"], batch["counts"])):
-            rows, cosines = self._nearest(codes, weights, self._k)
-            cues = [self._cues[code] for code in codes[np.argsort(-weights, kind="stable")[:_SHOWN]]]
+        for doc_id, vector in zip(batch["doc_id"].to_pylist(), self._vectors(batch)):
+            rows, cosines = self._index.nearest(vector.cues, vector.weights, self._k)
+            cues = [self._cues[code] for code in vector.cues[np.argsort(-vector.weights, kind="stable")[:_SHOWN]]]
             shown = [(self._ids[row], self._labels[row], cosine) for row, cosine in zip(rows[:_SHOWN], cosines)]
-            judged.append((doc_id, self._score(rows, cosines), cues, shown))
+            judged.append((doc_id, self._chance(self._votes(vector, rows, cosines)), cues, shown))
         return judged
 
-    def _weigh(self, cues: pa.ListArray, counts: pa.ListArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The row, cue and weight of each entry of the unit TF-IDF vectors."""
-        rows, codes = owners_of(cues.value_lengths().to_numpy()), cues.flatten().to_numpy()
-        weights = (1 + np.log(counts.flatten().to_numpy())) * self._idf[codes]
-        return rows, codes, weights / np.sqrt(np.bincount(rows, weights**2))[rows]
-
-    def _vectors(self, cues: pa.ListArray, counts: pa.ListArray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        rows, codes, weights = self._weigh(cues, counts)
-        bounds = np.searchsorted(rows, np.arange(len(cues) + 1))
-        return ((codes[start:end], weights[start:end]) for start, end in zip(bounds, bounds[1:]))
+    def _weigh(self, batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """The row, cue and TF-IDF weight of each entry of the vectors, and the norm of each row."""
+        rows, codes = owners_of(batch["cues"].value_lengths().to_numpy()), batch["cues"].flatten().to_numpy()
+        weights = batch["counts"].flatten().to_numpy() * self._idf[codes]
+        return rows, codes, weights, np.sqrt(np.bincount(rows, weights**2, len(batch)))
 
-    def _nearest(self, codes: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        return self._index.nearest(codes, weights, k) if len(codes) else (codes, weights)
+    def _vectors(self, batch: pa.RecordBatch) -> Iterator[_Vector]:
+        rows, codes, weights, norms = self._weigh(batch)
+        saliences = 100 * norms**2 / (norms**2 + _ORDINARY_IDF**2 * np.maximum(batch["n_terms"].to_numpy(), 1))
+        bounds, weights = bounds_of(rows, len(batch)), weights / norms[rows]
+        for start, end, salience in zip(bounds, bounds[1:], saliences):
+            yield _Vector(codes[start:end], weights[start:end], salience)
 
-    def _votes(self, rows: np.ndarray, cosines: np.ndarray) -> tuple[float, float, float]:
+    def _votes(self, vector: _Vector, rows: np.ndarray, cosines: np.ndarray) -> tuple[float, float, float]:
         """A constant, the vote for clean and the vote for toxic."""
-        return 1.0, *np.log1p(np.bincount(self._labels[rows], cosines**2, 2))
+        return 1.0, *np.log1p(vector.salience * np.bincount(self._labels[rows], cosines**2, 2))
 
-    def _score(self, rows: np.ndarray, cosines: np.ndarray) -> float:
-        if self._scaling is None:
-            return float(self._labels.any())
-        return _logistic(self._scaling @ self._votes(rows, cosines))
+    def _chance(self, votes: tuple[float, float, float]) -> float:
+        return float(self._labels.any()) if self._scaling is None else _logistic(self._scaling @ votes)
 
 
 def _logistic(odds: np.ndarray) -> np.ndarray:
