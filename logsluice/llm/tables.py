@@ -7,7 +7,7 @@ from collections.abc import Callable
 from contextvars import copy_context
 from typing import ParamSpec
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from logsluice.sources.tables import table_path
@@ -41,10 +41,10 @@ def side_table(rows: DataFrame) -> DataFrame:
     compressed files can hide a lot. Beyond ``spark.logsluice.maxBroadcastBytes`` the join is shuffled,
     and as this side is then a plain scan, adaptive execution can split the hot keys of the other.
     """
-    table = materialize(rows)
-    size = table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    measured = Observation()
+    table = materialize(rows.observe(measured, F.sum(F.octet_length(F.to_json(F.struct(*rows.columns)))).alias("size")))
     limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT_OPTION, str(_BROADCAST_LIMIT)))
-    return F.broadcast(table) if size <= limit else table
+    return F.broadcast(table) if (measured.get["size"] or 0) <= limit else table
 
 
 def bounded_sample(rows: DataFrame, size: int) -> DataFrame:
