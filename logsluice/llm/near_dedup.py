@@ -192,7 +192,9 @@ def _prefix_pairs(docs: DataFrame, members: DataFrame, similarity: Similarity) -
 
     order = Window.partitionBy("doc_id").orderBy(F.desc("n"), "shingle")
     placed = shingles.join(side_table(shared), "shingle").select(
-        *shingles.columns, F.rank().over(order).cast("long").alias("place"), F.lead("shingle").over(order).alias("rarer")
+        *shingles.columns,
+        F.dense_rank().over(order).cast("long").alias("place"),
+        F.nullif(F.lead("shingle").over(order), F.col("shingle")).alias("rarer"),
     )
     place, size, other_place, other_size = map(F.col, ("place", "size", "other_place", "other_size"))
     larger = materialize(placed.where(similarity.holds(place, size, place)))
@@ -204,6 +206,6 @@ def _prefix_pairs(docs: DataFrame, members: DataFrame, similarity: Similarity) -
     cohorts = side_table(smaller.groupBy(*cohort).agg(F.max("other_place").alias("other_place")))
     could_link = (other_size <= size) & similarity.holds(F.least(place, other_place), size, other_size)
     met = larger.join(cohorts, "shingle").where(could_link & (F.col("component_id") != F.col("other_component")))
-    share_a_rarer = F.coalesce((F.col("rarer") == F.col("other_rarer")) & (F.col("rarer") != F.col("shingle")), F.lit(False))
+    share_a_rarer = F.coalesce(F.col("rarer") == F.col("other_rarer"), F.lit(False))
     pairs = met.drop("other_place").join(smaller, cohort).where(could_link & ~share_a_rarer)
     return pairs.select("doc_id", "other_id")
