@@ -64,18 +64,14 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     docs = docs.select("doc_id", "text")
     sketched = materialize(_sketch(docs, similarity))
     filled = sketched.where(F.col("size") > 0)
-    originals = materialize(filled.groupBy("digest").agg(F.min("doc_id").alias("doc_id")))
-    distinct = filled.join(originals, "doc_id", "left_semi")
+    first = [F.min("doc_id").alias("doc_id"), F.any_value("buckets").alias("buckets")]
+    originals = materialize(filled.groupBy("digest").agg(*first))
 
-    spokes = materialize(_spokes(distinct))
+    spokes = _spokes(originals)
     links = _confirm(spokes.select("doc_id", "other_id"), docs, filled, similarity)
-    groups = _groups(links)
-    unsettled = _unsettled(spokes, groups)
-    bridges = _confirm(_prefix_pairs(docs, unsettled, similarity), docs, filled, similarity)
-    if not bridges.isEmpty():
-        groups = _groups(groups.union(bridges))
+    bridges = _confirm(_prefix_pairs(docs, _unsettled(spokes, links), similarity), docs, filled, similarity)
 
-    by_digest = materialize(_with_component(originals, groups).drop("doc_id"))
+    by_digest = materialize(_with_component(originals, _groups(links.union(bridges))).drop("doc_id", "buckets"))
     linked = filled.join(by_digest, "digest").select("doc_id", "size", "component_id")
     alone = sketched.where(F.col("size") == 0).select("doc_id", "size", "doc_id")
     return linked.union(alone).withColumnRenamed("size", "n_shingles").distinct()
@@ -104,7 +100,7 @@ def _sketch(docs: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _spokes(sketched: DataFrame) -> DataFrame:
-    """Each ``doc_id`` in a shared ``bucket`` but its hub, with that as ``other_id``.
+    """Each ``doc_id`` in a shared ``bucket`` but its hub, with that as ``other_id`` and its ``company``.
 
     The hub is the member with the most company over all its buckets. In a group of edited copies that is
     the text nearest to their original, to which most of them link.
@@ -113,8 +109,9 @@ def _spokes(sketched: DataFrame) -> DataFrame:
     shared = side_table(members.groupBy("bucket").count().where(F.col("count") > 1))
     company = F.sum("count").over(Window.partitionBy("doc_id")).alias("company")
     members = materialize(members.join(shared, "bucket").select("bucket", "doc_id", company))
-    hubs = side_table(members.groupBy("bucket").agg(F.max(F.struct("company", "doc_id"))["doc_id"].alias("other_id")))
-    return members.join(hubs, "bucket").where(F.col("doc_id") != F.col("other_id")).drop("company")
+    hub = F.max(F.struct("company", F.col("doc_id").alias("other_id"))).alias("hub")
+    hubs = side_table(members.groupBy("bucket").agg(hub).select("bucket", "hub.*"))
+    return members.drop("company").join(hubs, "bucket").where(F.col("doc_id") != F.col("other_id"))
 
 
 def _confirm(pairs: DataFrame, docs: DataFrame, sketched: DataFrame, similarity: Similarity) -> DataFrame:
@@ -163,9 +160,14 @@ def _with_component(rows: DataFrame, groups: DataFrame) -> DataFrame:
     return rows.join(groups, "doc_id", "left").withColumn("component_id", F.coalesce("component_id", "doc_id"))
 
 
-def _unsettled(spokes: DataFrame, groups: DataFrame) -> DataFrame:
-    """The documents that share a bucket with one from another group, with which they were not compared."""
-    members = materialize(_with_component(spokes.drop("other_id"), groups))
+def _unsettled(spokes: DataFrame, links: DataFrame) -> DataFrame:
+    """The documents that share a bucket with one from another group, with which they were not compared.
+
+    For now a document's group, its ``component_id``, is just the most central hub that it is linked with.
+    """
+    linked = spokes.join(links, ["doc_id", "other_id"], "left_semi").groupBy("doc_id")
+    groups = linked.agg(F.max(F.struct("company", "other_id"))["other_id"].alias("component_id"))
+    members = materialize(_with_component(spokes.select("bucket", "doc_id"), groups))
     is_divided = (F.min("component_id") != F.max("component_id")).alias("is_divided")
     divided = side_table(members.groupBy("bucket").agg(is_divided).where("is_divided").select("bucket"))
     return members.join(divided, "bucket").select("doc_id", "component_id").distinct()
