@@ -20,6 +20,25 @@ TOXIC_FROM = 0.3
 # Mean weights of 3, 1 and 2: a source that fades, one that comes in late, and a steady one.
 SOURCE_SCHEDULES = [[4, 3, 2], [0.5, 0.5, 2.5], [2]]
 
+# What ``nearest_embeddings`` returns, stated in plain DuckDB SQL with no thought for scale.
+NEAREST_EMBEDDINGS_SQL = """
+WITH vectors AS (
+  SELECT vec_id, [CAST(floor(256 * CAST(x AS DOUBLE)) AS BIGINT) FOR x IN embedding] AS weights
+  FROM embeddings
+  WHERE len(embedding) = len([x FOR x IN embedding IF isfinite(x)])
+),
+scores AS (
+  SELECT queries.vec_id AS query_id, vectors.vec_id,
+         coalesce(list_sum([pair[1] * pair[2] FOR pair IN list_zip(queries.weights, vectors.weights)]), 0) AS score
+  FROM vectors AS queries JOIN vectors ON queries.vec_id <> vectors.vec_id
+  WHERE queries.vec_id % 50 = 0
+)
+SELECT query_id, CAST(row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id) AS INT) AS rank,
+       vec_id, CAST(score AS BIGINT) AS score
+FROM scores
+QUALIFY rank <= 5
+"""
+
 
 def standard_curriculum(docs: DataFrame) -> Curriculum:
     """One and a half times the corpus, with no source read more than twice."""

@@ -59,7 +59,7 @@ def scan_secrets(
     The forest learns from at most ``max_findings`` of the ``findings``: candidates with a boolean ``is_secret``.
     The dictionary is the ``dictionary_size`` words that most files use. The result shows only a value's first
     characters. Null and empty texts have no candidates, a null path or context counts as empty, findings without
-    a value or label are ignored, and a repeated row gives its candidates again.
+    a value or label are ignored, and a repeated row gives its candidates again. Without findings, all are kept.
     """
     common = document_frequencies(files).where(F.col("term").rlike(f"^[a-z]{{{_WORD_LENGTHS[0]},{_WORD_LENGTHS[-1]}}}$"))
     describe = _Describer(row.term for row in common.orderBy(F.desc("n_docs"), "term").take(dictionary_size))
@@ -78,7 +78,8 @@ def scan_secrets(
     forest = RandomForestClassifier(numTrees=40, maxDepth=10, featureSubsetStrategy="onethird", maxMemoryInMB=32, seed=0)
     schema = "doc_id BIGINT, path STRING, start INT, end INT, preview STRING, features ARRAY<DOUBLE>"
     candidates = map_texts(files.select("doc_id", "path", "text"), describe_candidates, schema)
-    return Classifier(forest, examples).with_score(candidates).withColumn("is_secret", F.col("score") >= min_score)
+    scored = Classifier(forest, examples, default=1.0).with_score(candidates)
+    return scored.withColumn("is_secret", F.col("score") >= min_score)
 
 
 def _candidates(batch: pa.RecordBatch) -> Iterator[tuple]:

@@ -19,14 +19,14 @@ logger = logging.getLogger(__name__)
 class Classifier:
     """A Spark ML classifier, fitted on a bounded table of ``features`` (an array) and a boolean ``label``.
 
-    With labels of one kind only, every score is that label; without any it is 0.
+    With labels of one kind only, every score is that label; without any it is ``default``.
     """
 
-    def __init__(self, estimator: ProbabilisticClassifier, examples: DataFrame) -> None:
+    def __init__(self, estimator: ProbabilisticClassifier, examples: DataFrame, default: float) -> None:
         # The trees' random choices follow the order of the rows, which must therefore not depend on the cluster.
         examples = examples.select("features", F.col("label").cast("double")).repartition(1)
         examples = materialize(examples.sortWithinPartitions(F.xxhash64("features"), "label"))
-        self._rate = examples.agg(F.zeroifnull(F.avg("label"))).first()[0]
+        self._rate = examples.agg(F.coalesce(F.avg("label"), F.lit(default))).first()[0]
         self.model = None
         if 0 < self._rate < 1:
             self.model = estimator.fit(examples.withColumn("features", array_to_vector("features")))

@@ -36,7 +36,7 @@ def filter_urls(
     a score of ``min_score``, learned from at most ``max_examples`` rows of ``labelled`` (``url``, ``blocked``).
 
     A URL that is null or lacks ``://`` has an empty host and path and is scored like any other. Rules and labels
-    with a null are ignored, and repeated rows get the same verdict.
+    with a null are ignored, and repeated rows get the same verdict. Without labels, only rules block.
     """
     urls = _with_parts(pages.select("page_id", "url"))
     labels = labelled.select("url", F.col("blocked").cast("boolean").alias("label")).dropna()
@@ -45,7 +45,7 @@ def filter_urls(
 
     # An example must not see the labels of its own host, or the trees would learn nothing about unknown hosts.
     trees = GBTClassifier(maxIter=20, maxDepth=4, stepSize=0.3, seed=0)
-    classifier = Classifier(trees, _with_features(examples, statistics, left_out=_fold()))
+    classifier = Classifier(trees, _with_features(examples, statistics, left_out=_fold()), default=0.0)
     scored = classifier.with_score(_with_features(urls, statistics, left_out=F.lit(_N_FOLDS)))
 
     judged = scored.join(side_table(_deciding_rules(urls, rules)), ["host", "path"], "left")
