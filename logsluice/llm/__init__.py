@@ -1,4 +1,8 @@
-"""Preparing a text corpus for language-model training: scans, filters, deduplication, search and mixing."""
+"""Preparing a text corpus for language-model training: scans, filters, deduplication, search and mixing.
+
+Every operator reads whole texts, however long, and a ``doc_id`` identifies one text. Each states what it does
+with nulls, empty texts and tables, ties and repeated rows.
+"""
 
 import sys
 

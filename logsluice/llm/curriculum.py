@@ -8,7 +8,7 @@ moment at which it is due.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from logsluice.functions.rows import row_count
@@ -29,7 +29,8 @@ def schedules_in_turn(docs: DataFrame, schedules: list[list[float]]) -> DataFram
     """Deal ``schedules`` out to the values of ``source`` again and again, in code point order with null last."""
     sources = number_rows(pin_order(docs.select("source").distinct().orderBy(F.asc_nulls_last("source"))), "turn")
     choices = F.array(*(F.lit([float(weight) for weight in schedule]) for schedule in schedules))
-    return sources.select("source", F.get(choices, ((F.col("turn") - 1) % len(schedules)).cast("int")).alias("schedule"))
+    choice = ((F.col("turn") - 1) % len(schedules)).cast("int")
+    return sources.select("source", F.get(choices, choice).alias("schedule"))
 
 
 class Curriculum:
@@ -38,7 +39,8 @@ class Curriculum:
     The mix has ``volume`` times as many tokens as the corpus. No source is read more than ``max_epochs`` times;
     what it cannot supply goes to the others by weight. A source without a schedule, or with one of zeros, gives
     nothing, and null is a source like any other. Null and blank texts are never drawn. Rows that repeat a
-    document under its own id count once. The same ``seed`` gives the same mix, however the input is partitioned.
+    document under its own id count once, and an empty table gives an empty mix. The same ``seed`` gives the
+    same mix however the input is partitioned, and equal positions go by ``doc_id``. Other columns are ignored.
     """
 
     def __init__(
@@ -73,7 +75,8 @@ class Curriculum:
         n_tokens = F.least("size", F.round("target").cast("long") - F.col("before"))
         middle = (F.col("before") + n_tokens / 2) / F.round("target")
         position = _moment_of(middle, F.col("schedule"), F.col("demand")).alias("position")
-        return drawn.where(n_tokens > 0).select("doc_id", "source", "epoch", "size", n_tokens.alias("n_tokens"), position)
+        drawn = drawn.where(n_tokens > 0)
+        return drawn.select("doc_id", "source", "epoch", "size", n_tokens.alias("n_tokens"), position)
 
     def usage(self) -> DataFrame:
         """For each document: its ``size``, its source's size and ``target``, the tokens ``taken`` and ``positions``."""
@@ -100,8 +103,9 @@ class Curriculum:
 def _targets(sizes: DataFrame, schedules: DataFrame, volume: float, max_epochs: int) -> DataFrame:
     """Each source with its ``schedule``, the running integral of that as ``demand``, and its ``target`` tokens."""
     given = F.col("schedule")
+    is_unsound = F.exists(given, lambda weight: weight.isNull() | (weight < 0) | (weight >= float("inf")))
     schedule = (
-        F.when(F.exists(given, lambda w: w.isNull() | ~w.between(0, 1e300)), F.raise_error("a weight must be 0 or more"))
+        F.when(is_unsound, F.raise_error("a weight must be finite and 0 or more"))
         .when(F.array_size(given) > 1, given)
         .otherwise(F.array_repeat(F.zeroifnull(F.get(given, 0)), 2))
     )
@@ -112,7 +116,8 @@ def _targets(sizes: DataFrame, schedules: DataFrame, volume: float, max_epochs:
     )
     schedules = schedules.groupBy("source").agg(F.max(given.cast("ARRAY<DOUBLE>")).alias("schedule"))
     sources = sizes.groupBy("source").agg(F.sum("size").alias("source_size"), row_count().alias("n_docs"))
-    sources = materialize(_join_on_source(sources, schedules).withColumn("schedule", schedule).withColumn("demand", demand))
+    sources = _join_on_source(sources, schedules).withColumn("schedule", schedule)
+    sources = materialize(sources.withColumn("demand", demand))
 
     # The tokens per unit of weight rise each time that more sources turn out to be exhausted.
     weight, supply = F.element_at("demand", -1) / (F.size(given) - 1), max_epochs * F.col("source_size")
@@ -136,7 +141,7 @@ def _moment_of(share: Column, schedule: Column, demand: Column) -> Column:
     return (knot + 2 * rest / (weight + weight_then)) / (F.size(schedule) - 1)
 
 
-def _size_before(order) -> Column:
+def _size_before(order: WindowSpec) -> Column:
     return F.sum("size").over(order.rowsBetween(Window.unboundedPreceding, 0)) - F.col("size")
 
 

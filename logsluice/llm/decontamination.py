@@ -23,7 +23,9 @@ from logsluice.llm.words import map_texts, terms, window_hashes
 from logsluice.settings import SettingError
 from logsluice.sources.workspace import materialize
 
-_FILTER_SHIFT = np.uint64(64 - 22)
+# A table over the top bits of a hash rules out nearly all positions before any search.
+_FILTER_BITS = 22
+_FILTER_SHIFT = np.uint64(64 - _FILTER_BITS)
 
 
 def find_leaks(
@@ -34,7 +36,7 @@ def find_leaks(
     The budget is ``error_percent`` of the item's ``n_terms``, rounded down; an edit inserts, deletes or replaces
     a term. ``edits`` is the distance of the closest stretch, and ``end_term`` the number of the text's terms up
     to the end of the first such. Items of fewer than ``min_terms`` terms prove nothing and match nothing, as do
-    null and empty texts. Repeated rows count once.
+    null and empty texts. Repeated rows count once, empty tables give no rows, and other columns are ignored.
 
     The texts are never shuffled. The items travel to them in blocks of about ``block_bytes``, one scan for each.
     """
@@ -113,14 +115,15 @@ class _PieceIndex:
 
     def _hits(self, codes: np.ndarray, rows: np.ndarray) -> Iterator[tuple[int, int, int]]:
         """For each occurrence of a piece: the text, the item, and where an unedited copy would start."""
-        may_occur = np.zeros(1 << 64 - int(_FILTER_SHIFT), bool)
+        may_occur = np.zeros(1 << _FILTER_BITS, bool)
         may_occur[self.hashes >> _FILTER_SHIFT] = True
         for width in self.widths:
             hashes = _piece_hashes(codes, width)
             places = np.flatnonzero(may_occur[hashes >> _FILTER_SHIFT])
             first, last = (np.searchsorted(self.hashes, hashes[places], side) for side in ("left", "right"))
             pieces, places = ranges(first, last - first), np.repeat(places, last - first)
-            yield from zip(rows[places].tolist(), self.owners[pieces].tolist(), (places - self.offsets[pieces]).tolist())
+            starts = places - self.offsets[pieces]
+            yield from zip(rows[places].tolist(), self.owners[pieces].tolist(), starts.tolist())
 
     def _closest(self, item: int, text: np.ndarray, starts: list[int]) -> tuple[int, int]:
         """``closest_stretch`` around sorted ``starts``. Overlapping windows are joined, so no term is read twice."""

@@ -35,9 +35,10 @@ def scan_licenses(files: DataFrame, templates: Sequence[Template] = TEMPLATES, m
     ``cosine`` is that of the deciding passage, and ``own_licenses`` lists all that the file itself states. A licence
     file that matches no template is ``NOASSERTION`` and hides those above it. Of several in one folder, a recognised
     one wins, then the first by name. Where nothing applies, the licence is null. A null or empty text states
-    nothing, a null path inherits nothing, and repeated rows get the same answer.
+    nothing, a null path inherits nothing, and repeated rows get the same answer. Other columns are ignored.
     """
-    files = files.select("doc_id", "path", "text", F.col("path").rlike(_LICENSE_FILE).eqNullSafe(True).alias("is_license_file"))
+    is_license_file = F.col("path").rlike(_LICENSE_FILE).eqNullSafe(True).alias("is_license_file")
+    files = files.select("doc_id", "path", "text", is_license_file)
     stated = F.coalesce("license", F.when(F.col("is_license_file"), UNKNOWN))
     own = F.when(stated.isNotNull(), F.struct(stated.alias("license"), F.col("path").alias("license_path"), "cosine"))
     folder = F.array_remove(F.split(F.regexp_replace("path", r"(?<![^/])[^/]*+\z", ""), "/"), "")

@@ -28,7 +28,7 @@ def repeated_runs(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
     Returns ``doc_id``, ``first_line`` and ``last_line`` (from 0), ``n_chars`` and the ``source_doc_id`` of an
     earlier occurrence. A run needs ``min_chars`` characters, so a closing brace or a short heading counts
     only as part of a longer repeat. Runs may overlap. Null and blank texts have none, and rows that repeat
-    a document under its own id count once.
+    a document under its own id count once. An empty table gives no rows, and other columns are ignored.
     """
     layout = "doc_id BIGINT, digests ARRAY<BINARY>, line_numbers ARRAY<INT>, chars_before ARRAY<BIGINT>"
     outlines = materialize(map_texts(docs.select("doc_id", "text"), _outlines, layout))
@@ -71,7 +71,8 @@ def delete_runs(docs: DataFrame, runs: DataFrame) -> DataFrame:
     # Passing the lines in as an argument splits the text once instead of once per line.
     shortened = F.transform(F.array(F.split("text", "\n")), rest_of)[0]
     text = F.when(cuts.line_numbers.isNull() | F.col("text").isNull(), F.col("text")).otherwise(shortened)
-    return docs.join(cuts, docs.doc_id == cuts.doc_id, "left").withColumn("text", text).drop(cuts.doc_id, cuts.line_numbers)
+    joined = docs.join(cuts, docs.doc_id == cuts.doc_id, "left")
+    return joined.withColumn("text", text).drop(cuts.doc_id, cuts.line_numbers)
 
 
 def _outlines(batch: pa.RecordBatch) -> list[tuple]:

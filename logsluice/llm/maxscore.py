@@ -40,7 +40,8 @@ def top_k(
     """For each query its ``k`` best vectors, or all if there are fewer: ``query_id``, ``rank``, ``id``, ``score``.
 
     Ties go to the smaller id. A vector that shares no term with the query, such as an empty one, scores 0.
-    Rows with a null take no part, repeated rows count once, and scores beyond 64 bits raise an error.
+    Rows with a null take no part, repeated rows count once, and scores beyond 64 bits raise an error. Empty
+    tables give no rows, and other columns are ignored.
 
     Vectors are cut into shards and queries into blocks of about ``part_postings`` weights. A task indexes one
     shard and answers one block, and the shards' best are then merged.

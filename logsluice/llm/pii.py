@@ -8,6 +8,7 @@ says nothing about it, 1 if every document with the term has the entity beside i
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
@@ -44,7 +45,7 @@ def _is_card(value: Column) -> Column:
         weighted = digit.cast("int") * (1 + place % 2)
         return F.when(weighted > 9, weighted - 9).otherwise(weighted)
 
-    checksum = F.aggregate(F.transform(F.split(F.reverse(_digits(value)), ""), luhn_value), F.lit(0), lambda a, b: a + b)
+    checksum = F.aggregate(F.transform(F.split(F.reverse(_digits(value)), ""), luhn_value), F.lit(0), operator.add)
     return F.when(F.length(_digits(value)).between(14, 19), checksum % 10 == 0).otherwise(False)
 
 
@@ -83,7 +84,8 @@ def sensitive_spans(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
 
     Offsets count code points from 0, and the end is excluded. Spans of different kinds may overlap. Besides the
     entities there are spans of the kind ``term``: all occurrences, in a text that holds an entity, of the terms
-    that disclose it. Null and empty texts have no spans, and repeated rows give theirs once.
+    that disclose it. Null and empty texts have no spans, and repeated rows give theirs once. An empty table gives
+    no rows, and other columns are ignored.
     """
     docs = docs.select("doc_id", "text")
     mentions = materialize(find_mentions(docs, policy))
@@ -115,7 +117,8 @@ def find_mentions(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
         for kind in policy.kinds
     )
     matched = docs.select("doc_id", "text", F.inline(F.array(*searches))).where(F.size("matches") > 0)
-    found = _locate(matched, F.col("matches"), by_kind(lambda kind: F.split("text", kind.pattern)), policy.context_chars)
+    gaps = by_kind(lambda kind: F.split("text", kind.pattern))
+    found = _locate(matched, F.col("matches"), gaps, policy.context_chars)
     entity = F.concat_ws(":", "kind", F.regexp_replace(F.lower("value"), r"[\x20()-]", ""))
     return found.where(by_kind(lambda kind: kind.is_valid(F.col("value")))).withColumn("entity", entity).drop("value")
 
@@ -152,11 +155,11 @@ def revealing_terms(docs: DataFrame, mentions: DataFrame, policy: Policy = Polic
 
 def redact(docs: DataFrame, spans: DataFrame) -> DataFrame:
     """Every row of ``docs``, with ``spans`` replaced in its ``text``. Spans that overlap become the first of them."""
-    earlier = Window.partitionBy("doc_id").orderBy("start", F.desc("end"), "kind").rowsBetween(Window.unboundedPreceding, -1)
-    edit = F.struct("start", F.zeroifnull(F.max("end").over(earlier)).alias("resume"), "replacement").alias("edit")
-    by_doc = spans.select("doc_id", "end", edit).where(F.col("edit.start") >= F.col("edit.resume"))
-    ends = spans.groupBy("doc_id").agg(F.max("end").alias("end"))
-    edits = side_table(by_doc.groupBy("doc_id").agg(F.sort_array(F.collect_list("edit")).alias("edits")).join(ends, "doc_id"))
+    in_order = Window.partitionBy("doc_id").orderBy("start", F.desc("end"), "kind")
+    resume = F.zeroifnull(F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1)))
+    edit = F.when(F.col("start") >= F.col("resume"), F.struct("start", "resume", "replacement"))
+    by_doc = spans.withColumn("resume", resume).groupBy("doc_id")
+    edits = side_table(by_doc.agg(F.sort_array(F.collect_list(edit)).alias("edits"), F.max("end").alias("end")))
 
     def rewrite(characters: Column) -> Column:
         def between(start: Column, end: Column) -> Column:
@@ -191,7 +194,5 @@ def _locate(rows: DataFrame, matches: Column, gaps: Column, context_chars: int)
     in_text = Window.partitionBy("doc_id", "kind").orderBy("pos")
     end = F.sum(F.col("skipped") + F.length("value")).over(in_text).cast("int")
     context = F.concat_ws(" ", "tail", F.lead("head").over(in_text))
-    spans = pieces.select(
-        "doc_id", "kind", (end - F.length("value")).alias("start"), end.alias("end"), "value", context.alias("context"), "n_rows"
-    )
-    return spans.where(F.col("value").isNotNull())
+    spans = pieces.withColumns({"start": end - F.length("value"), "end": end, "context": context})
+    return spans.where(F.isnotnull("value")).select("doc_id", "kind", "start", "end", "value", "context", "n_rows")

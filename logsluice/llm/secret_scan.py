@@ -34,7 +34,7 @@ _PATTERNS = (
 )
 
 _CLASSES = (string.ascii_lowercase, string.ascii_uppercase, string.digits)
-_WORD_LENGTHS = range(3, 17)
+_SHORTEST_WORD, _LONGEST_WORD = 3, 16
 
 
 def find_candidates(files: DataFrame) -> DataFrame:
@@ -60,8 +60,9 @@ def scan_secrets(
     The dictionary is the ``dictionary_size`` words that most files use. The result shows only a value's first
     characters. Null and empty texts have no candidates, a null path or context counts as empty, findings without
     a value or label are ignored, and a repeated row gives its candidates again. Without findings, all are kept.
+    An empty table gives no rows, and other columns are ignored.
     """
-    common = document_frequencies(files).where(F.col("term").rlike(f"^[a-z]{{{_WORD_LENGTHS[0]},{_WORD_LENGTHS[-1]}}}$"))
+    common = document_frequencies(files).where(F.col("term").rlike(f"^[a-z]{{{_SHORTEST_WORD},{_LONGEST_WORD}}}$"))
     describe = _Describer(row.term for row in common.orderBy(F.desc("n_docs"), "term").take(dictionary_size))
 
     def describe_findings(batch: pa.RecordBatch) -> list[tuple]:
@@ -69,13 +70,16 @@ def scan_secrets(
 
     def describe_candidates(batch: pa.RecordBatch) -> list[tuple]:
         return [
-            (doc_id, path, start, end, value[: min(4, len(value) // 4)] + "…", describe(path or "", before, value, after))
+            (doc_id, path, start, end, _preview(value), describe(path or "", before, value, after))
             for doc_id, start, end, path, before, value, after in _candidates(batch)
         ]
 
     labelled = findings.select(*_FINDING, F.col("is_secret").cast("boolean")).fillna("").dropna().where("value != ''")
-    examples = map_rows(bounded_sample(labelled, max_findings), describe_findings, "features ARRAY<DOUBLE>, label BOOLEAN")
-    forest = RandomForestClassifier(numTrees=40, maxDepth=10, featureSubsetStrategy="onethird", maxMemoryInMB=32, seed=0)
+    labelled = bounded_sample(labelled, max_findings)
+    examples = map_rows(labelled, describe_findings, "features ARRAY<DOUBLE>, label BOOLEAN")
+    forest = RandomForestClassifier(
+        numTrees=40, maxDepth=10, featureSubsetStrategy="onethird", maxMemoryInMB=32, seed=0
+    )
     schema = "doc_id BIGINT, path STRING, start INT, end INT, preview STRING, features ARRAY<DOUBLE>"
     candidates = map_texts(files.select("doc_id", "path", "text"), describe_candidates, schema)
     scored = Classifier(forest, examples, default=1.0).with_score(candidates)
@@ -134,14 +138,18 @@ class _Describer:
     def _coverage(self, value: str) -> float:
         """The share of the characters that lie in a dictionary word."""
         lowered, covered, reach = value.lower(), 0, 0
-        for run in re.finditer("[a-z]{3,}", lowered):
+        for run in re.finditer("[a-z]+", lowered):
             for start in range(*run.span()):
-                ends = range(min(start + _WORD_LENGTHS[-1], run.end()), max(start + _WORD_LENGTHS[0] - 1, reach), -1)
+                ends = range(min(start + _LONGEST_WORD, run.end()), max(start + _SHORTEST_WORD - 1, reach), -1)
                 if end := next((end for end in ends if lowered[start:end] in self._dictionary), None):
                     covered, reach = covered + end - max(start, reach), end
         return covered / len(lowered)
 
 
+def _preview(value: str) -> str:
+    return value[: min(4, len(value) // 4)] + "…"
+
+
 def _words(text: str) -> list[str]:
     return [word.lower() for word in re.findall("[A-Z]?[a-z]+|[A-Z]+(?![a-z])", text)]
 

@@ -65,7 +65,8 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, settings: ToxicitySetting
     1 wins. The evidence for a score is the text's three heaviest ``cues`` and its three nearest ``neighbours``,
     of which ties go to the smaller id. A score depends on the text alone, so repeated rows get the same.
     All texts without cues, such as null and empty ones, get one score, which is low unless many toxic examples
-    lack cues too. With labels of one kind only, that is every score; without any it is 0.
+    lack cues too. With labels of one kind only, that is every score; without any it is 0. An empty table
+    gives no rows, and other columns are ignored.
     """
     docs = docs.select("doc_id", "text")
     examples = _choose_examples(docs, labels, settings.max_examples)
@@ -114,7 +115,7 @@ def _choose_cues(docs: DataFrame, examples: DataFrame, settings: ToxicitySetting
     """The terms and stems that toxic examples use far more, and by a G-test more than chance explains."""
     n_all, n_toxic = examples.agg(row_count(), F.zeroifnull(F.sum("toxic"))).first()
     if not 0 < n_toxic < n_all:
-        logger.warning("%d of %d examples are toxic, so there is nothing to learn; scores are all equal", n_toxic, n_all)
+        logger.warning("%d of %d examples are toxic, so there is nothing to learn", n_toxic, n_all)
         return pa.array([], pa.string())
 
     def count(batch: pa.RecordBatch) -> dict:

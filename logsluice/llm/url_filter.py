@@ -37,6 +37,7 @@ def filter_urls(
 
     A URL that is null or lacks ``://`` has an empty host and path and is scored like any other. Rules and labels
     with a null are ignored, and repeated rows get the same verdict. Without labels, only rules block.
+    An empty table gives no rows, and other columns are ignored.
     """
     urls = _with_parts(pages.select("page_id", "url"))
     labels = labelled.select("url", F.col("blocked").cast("boolean").alias("label")).dropna()
@@ -124,7 +125,8 @@ def _with_features(urls: DataFrame, statistics: DataFrame, left_out: Column) ->
 
 def _deciding_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
     """The ``rule`` and ``verdict`` of each ``host`` and ``path`` that some rule fits."""
-    rules = side_table(rules.select(_ascii_lower("host").alias("domain"), F.col("path").alias("prefix"), "verdict").dropna())
+    rules = rules.select(_ascii_lower("host").alias("domain"), F.col("path").alias("prefix"), "verdict")
+    rules = side_table(rules.dropna())
     most_labels = rules.agg(F.max(F.size(F.split("domain", r"\.")))).first()[0] or 1
     domains = F.array_distinct(F.array(*(F.substring_index("host", ".", -n) for n in range(1, most_labels + 1))))
     fitting = urls.select("host", "path", F.explode(domains).alias("domain")).join(rules, "domain")
