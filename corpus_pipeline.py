@@ -1,10 +1,13 @@
 """From raw documents to a training order: drop toxic texts, repeats, near copies and benchmark leaks, then mix.
 
 Each stage takes the session, the documents that the stage before kept, and the data folder.
+As a script, it takes a data folder and a new folder for the result.
 """
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,13 +17,14 @@ from logsluice.llm.near_dedup import drop_near_duplicates
 from logsluice.llm.queries import TOXIC_FROM, standard_curriculum, training_labels
 from logsluice.llm.tables import load_corpus_table, side_table
 from logsluice.llm.toxicity import score_toxicity
+from logsluice.session import build_session
 from logsluice.sources.workspace import materialize
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that score as toxic. Null and empty texts stay, as does everything without toxic labels."""
+    """Drop the texts that score as toxic. None goes without a cue as evidence, so null and empty texts stay."""
     scored = score_toxicity(docs, training_labels(spark, sf_dir))
     rejected = scored.where((F.col("score") >= TOXIC_FROM) & (F.size("cues") > 0)).select("doc_id")
     return docs.select(*COLUMNS).join(side_table(rejected), "doc_id", "left_anti")
@@ -59,12 +63,22 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents. Each result is written to the shared folder and read from there.
+    """Apply the stages to the folder's documents. The result is sorted, so its files are in training order.
 
+    What a stage keeps is written as Parquet to the shared folder and read from there by the next.
     Columns other than those of the documents table are dropped, whatever their names. Rows that repeat a
     document share its fate and count once in the mix. An empty table gives an empty result.
     """
     docs = load_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
+    *filters, (_, mix) = STAGES
+    for _, stage in filters:
         docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    return mix(spark, docs, sf_dir)
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description="Clean a corpus and put it in training order.")
+    parser.add_argument("data_dir", help="the folder that holds documents, labels and benchmark")
+    parser.add_argument("output", help="a new folder for the Parquet files")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.data_dir).write.parquet(arguments.output)
