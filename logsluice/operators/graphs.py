@@ -47,9 +47,10 @@ def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) ->
     spark, edges = edges.sparkSession, materialize(edges)
     nodes = materialize(edges.groupBy(F.col("source").alias("node")).agg(F.sum("weight").alias("total")))
     even_share = 1 / max(nodes.count(), 1)
-    flows = materialize(_flows(edges, nodes, damping, even_share))
+    num_salts = salt_count(edges)
+    flows = materialize(_flows(edges, nodes, damping, even_share, num_salts))
 
-    copies = F.expr(f"explode(if(is_pool, sequence(1, {salt_count(edges)}), array(0)))")
+    copies = F.expr(f"explode(if(is_pool, sequence(1, {num_salts}), array(0)))")
     arriving = F.sum(F.col("amount") * F.col("share")).alias("amount")
     amounts = spark.range(1, numPartitions=1).select(F.lit(""), F.lit(True), F.lit(even_share))
     for done in range(1, iterations + 1):
@@ -64,7 +65,7 @@ def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) ->
     return scores.select("node", (F.zeroifnull("amount") + even_part).alias("score"))
 
 
-def _flows(edges: DataFrame, nodes: DataFrame, damping: float, even_share: float) -> DataFrame:
+def _flows(edges: DataFrame, nodes: DataFrame, damping: float, even_share: float, num_salts: int) -> DataFrame:
     """The ``share`` of its amount that a node, or the pool, sends to each ``target`` or ``to_pool``.
 
     The pool stands for an equal amount at every node, so it sends what they all send together. Its
@@ -77,7 +78,7 @@ def _flows(edges: DataFrame, nodes: DataFrame, damping: float, even_share: float
     to_pool = nodes.select("node", F.lit(""), F.lit(True), rest * even_share)
     from_nodes = along_edges.union(to_pool).toDF("node", "target", "to_pool", "share")
     from_pool = from_nodes.groupBy("target", "to_pool").agg(F.sum("share").alias("share"))
-    from_pool = from_pool.withColumns({"node": F.lit(""), "copy": salt(edges, "target") + 1})
+    from_pool = from_pool.withColumns({"node": F.lit(""), "copy": salt(num_salts, "target") + 1})
     return from_nodes.withColumn("copy", F.lit(0)).unionByName(from_pool)
 
 
@@ -92,8 +93,9 @@ def _least_nearby(links: DataFrame, seed: int) -> DataFrame:
     """For each ``node``, as its ``component``, the node with the least hash within a few links."""
     nearest = links.withColumn("least", F.struct(F.xxhash64(F.lit(seed), "node"), F.col("node").alias("name")))
     # A hub's links are salted. They run both ways, so what a node receives tells it which salts it has.
-    salted_links = links.withColumn("salt", salt(links, "other"))
-    received = [F.min("least").alias("least"), F.collect_set(salt(links, "node")).alias("salts")]
+    num_salts = salt_count(links)
+    salted_links = links.withColumn("salt", salt(num_salts, "other"))
+    received = [F.min("least").alias("least"), F.collect_set(salt(num_salts, "node")).alias("salts")]
     for hop in range(_JOINS_PER_PLAN):
         if hop:
             nearest = nearest.withColumn("salt", F.explode("salts")).join(salted_links, ["node", "salt"])

@@ -16,13 +16,13 @@ _MAX_BROADCAST_GROUPS = 1_000
 
 
 def salt_count(rows: DataFrame) -> int:
-    """Over how many tasks to spread a hot group."""
-    return min(rows.sparkSession.sparkContext.defaultParallelism, _MAX_SALTS)
+    """Over how many tasks to spread a hot group. It can change, so an operation must ask only once."""
+    return min(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), _MAX_SALTS)
 
 
-def salt(rows: DataFrame, *columns: str) -> Column:
-    """A number below ``salt_count`` that follows from ``columns``, so that a retried task picks the same."""
-    return F.pmod(F.xxhash64(*columns), F.lit(salt_count(rows))).cast("int")
+def salt(count: int, *columns: str) -> Column:
+    """A number below ``count`` that follows from ``columns``, so that a retried task picks the same."""
+    return F.pmod(F.xxhash64(*columns), F.lit(count)).cast("int")
 
 
 def with_group_aggregates(rows: DataFrame, key: str, spread_by: Sequence[str], *aggregates: Column) -> DataFrame:
@@ -31,7 +31,7 @@ def with_group_aggregates(rows: DataFrame, key: str, spread_by: Sequence[str], *
     Rows are salted by ``spread_by``, and a group's aggregates are copied to just the salts it has.
     ``rows`` is read twice.
     """
-    salted = rows.withColumn("_salt", salt(rows, *spread_by))
+    salted = rows.withColumn("_salt", salt(salt_count(rows), *spread_by))
     groups = salted.groupBy(key).agg(*aggregates, F.collect_set("_salt").alias("_salt"))
     return salted.join(groups.withColumn("_salt", F.explode("_salt")), [key, "_salt"]).drop("_salt")
 
@@ -44,3 +44,16 @@ def with_facts_of_largest_groups(rows: DataFrame, facts: DataFrame, key: str, si
     """
     largest = facts.orderBy(F.desc(size), key).limit(_MAX_BROADCAST_GROUPS)
     return rows.join(F.broadcast(largest), key, "left")
+
+
+def with_facts(rows: DataFrame, facts: DataFrame, key: str, size: str, spread_by: Sequence[str]) -> DataFrame:
+    """Left join all ``facts``, a materialized table with a row per value of the string ``key`` and its ``size``.
+
+    Rows of the largest groups get theirs from a bounded broadcast. In the join that serves the others, they go
+    under keys made from ``spread_by`` and so do not pile up in one task.
+    """
+    fact = F.struct(*facts.drop(key).columns)
+    served = with_facts_of_largest_groups(rows, facts.select(key, fact.alias("_hot")), key, f"_hot.{size}")
+    scattered = F.when(F.isnull("_hot"), F.col(key)).otherwise(F.xxhash64(*spread_by).cast("string"))
+    joined = served.withColumn("_key", scattered).join(facts.select(key, fact).toDF("_key", "_cold"), "_key", "left")
+    return joined.withColumn("_fact", F.coalesce("_hot", "_cold")).select(*rows.columns, "_fact.*")

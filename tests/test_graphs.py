@@ -1,9 +1,11 @@
 """Instance families and origin ranks."""
 
 from collections import Counter, defaultdict
+from itertools import count
 
 import pytest
 
+from logsluice.operators import graphs
 from logsluice.operators.faults import error_instance_families
 from logsluice.plans import errors
 from tests.support import assert_rows, entries_of, entry, instance, log_file, matches, plain_entries
@@ -53,3 +55,9 @@ def plain_origin_rank(data_dir):
 def test_origin_ranks_equal_a_plain_iteration(spark, request, data):
     data_dir = request.getfixturevalue(data)
     assert_rows(errors.error_origin_rank(spark, data_dir), plain_origin_rank(data_dir))
+
+
+def test_origin_ranks_hold_when_the_cluster_shrinks_midway(spark, awkward_dir, monkeypatch):
+    shrinking = count(16, -5)
+    monkeypatch.setattr(graphs, "salt_count", lambda _: max(next(shrinking), 1))
+    assert_rows(errors.error_origin_rank(spark, awkward_dir), plain_origin_rank(awkward_dir))
