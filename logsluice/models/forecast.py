@@ -16,15 +16,13 @@ from logsluice.sources.workspace import materialize
 _CAUTION = 3
 
 
-def forecast_hourly_levels(
-    entries: DataFrame, first_day: date, num_days: int = 2, history_days: int = 12
-) -> DataFrame:
+def forecast_hourly_levels(entries: DataFrame, first_day: date, num_days: int = 2) -> DataFrame:
     """Forecast each level word's lines per hour for ``num_days`` from ``first_day``, beside the actual.
 
-    Only the ``history_days`` before ``first_day`` are learned from. The forecast is the usual count of
-    the level and hour, times a factor for weekdays or weekends.
+    It learns from all earlier days that have logs. The forecast is the usual count of the level and
+    hour, times a factor for weekdays or weekends.
     """
-    cells = materialize(_hourly_counts(entries, first_day - timedelta(history_days), history_days + num_days))
+    cells = materialize(_hourly_counts(entries, first_day, first_day + timedelta(num_days - 1)))
     cells = cells.withColumn("is_weekend", F.weekday("log_date") >= 5)
     factor = F.when(F.col("is_weekend"), F.col("weekend_factor")).otherwise(F.col("weekday_factor"))
     return (
@@ -44,15 +42,14 @@ def _fit(history: DataFrame) -> DataFrame:
 
     Each hour's worst day is cut down to its second worst, so that one outage is not forecast to
     happen again. A short history has few weekends, so a factor departs from 1 only as far as the
-    difference in daily volume stands out from the noise between days of one kind. A day without
-    any lines is no evidence of such a difference.
+    difference in daily volume stands out from the noise between days of one kind.
     """
     worst_first = Window.partitionBy("level", "hour").orderBy(F.desc("n"))
     second_worst = F.nth_value("n", 2).over(worst_first.rowsBetween(Window.unboundedPreceding, 1))
     capped = history.withColumn("n", F.least("n", second_worst))
     days = capped.withColumn("volume", F.sum("n").over(Window.partitionBy("log_date")))
 
-    logged = F.nullifzero("volume")
+    logged = F.col("volume")
     weekend, weekday = (F.when(F.col("is_weekend") == flag, logged) for flag in (True, False))
     squared_noise = sum(F.zeroifnull(F.var_pop(volume) * F.count(volume)) for volume in (weekend, weekday))
     variance = F.try_divide(squared_noise, F.count(logged) - 2)
@@ -60,26 +57,24 @@ def _fit(history: DataFrame) -> DataFrame:
     def factor(volume: Column) -> Column:
         effect = F.avg(volume) - F.avg(logged)
         trust = F.greatest(1 - F.try_divide(_CAUTION * variance, F.count(volume) * effect * effect), F.lit(0.0))
-        return 1 + F.zeroifnull(trust * (F.try_divide(F.avg(volume), F.avg("volume")) - 1))
+        return 1 + F.zeroifnull(trust * (F.try_divide(F.avg(volume), F.avg(logged)) - 1))
 
     return days.groupBy("level", "hour").agg(
         F.avg("n").alias("usual"), factor(weekend).alias("weekend_factor"), factor(weekday).alias("weekday_factor")
     )
 
 
-def _hourly_counts(entries: DataFrame, first_day: date, num_days: int) -> DataFrame:
-    """The lines ``n`` of each day, level word and hour, silent ones included: 96 rows a day."""
+def _hourly_counts(entries: DataFrame, first_day: date, last_day: date) -> DataFrame:
+    """The lines ``n`` per level word and hour, 96 rows a day, of these days and of the earlier ones with logs."""
     cell = ["log_date", "level", "hour"]
-    in_period = F.col("log_date").between(first_day, first_day + timedelta(num_days - 1))
-    counts = (
-        entries.where(in_period & F.col("level").isin(*LEVELS))
+    counts = materialize(
+        entries.where((F.col("log_date") <= last_day) & F.col("level").isin(*LEVELS))
         .withColumn("hour", F.floor(F.col("tod_ms") / HOUR_MS))
         .groupBy(*cell)
         .agg(row_count().alias("n"))
     )
-    all_cells = entries.sparkSession.range(num_days * 24, numPartitions=1).select(
-        F.date_add(F.lit(first_day), (F.col("id") / 24).cast("int")).alias("log_date"),
-        F.explode(F.lit(list(LEVELS))).alias("level"),
-        (F.col("id") % 24).alias("hour"),
-    )
-    return all_cells.join(F.broadcast(counts), cell, "left").fillna({"n": 0})
+    wanted = entries.sparkSession.range(1).select(F.explode(F.sequence(F.lit(first_day), F.lit(last_day))))
+    days = counts.select("log_date").union(wanted).distinct()
+    all_cells = days.withColumn("level", F.explode(F.lit(list(LEVELS))))
+    all_cells = all_cells.withColumn("hour", F.explode(F.expr("sequence(0L, 23L)")))
+    return all_cells.join(counts, cell, "left").fillna({"n": 0})

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import logging
 from dataclasses import asdict, dataclass
 
 from pyspark.ml.classification import LogisticRegression
@@ -18,6 +19,8 @@ from logsluice.settings import DEFAULT_PATTERN, MINUTE_MS
 from logsluice.sources.filesystem import Folder
 from logsluice.sources.workspace import materialize
 
+logger = logging.getLogger(__name__)
+
 WINDOW_MINUTES = 5
 
 _MODEL_FILE = "model.json"
@@ -65,6 +68,7 @@ class IncidentDetector:
         """Learn from labelled windows. Unless both kinds occur, the model just ranks by ERROR count."""
         label = F.col("in_incident").cast("double").alias("label")
         if len(examples.agg(F.collect_set(label)).first()[0]) < 2:
+            logger.warning("the examples are all inside or all outside incidents; the model just ranks by ERROR count")
             return cls(0.0, {"now_errors": 1.0})
         vectors = examples.select(label, array_to_vector(F.array(*_FEATURES)).alias("features"))
         model = LogisticRegression(regParam=0.05, maxIter=30, tol=1e-4).fit(vectors)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import HashingTF, IndexToString, SQLTransformer
@@ -15,6 +17,8 @@ from logsluice.settings import LEVELS
 from logsluice.sources.tables import POSITION
 from logsluice.sources.workspace import materialize
 
+logger = logging.getLogger(__name__)
+
 # Tokens with anything but letters in them. Numbers, ids and markers say nothing about the level.
 _NON_WORDS = r"(?: ++\p{L}*+[^ ]++)++"
 _NUM_FEATURES = 2**15
@@ -31,6 +35,7 @@ def fit_level_classifier(entries: DataFrame) -> PipelineModel:
     examples = materialize(drop_copies(labelled).groupBy("level", "wording").agg(row_count().alias("weight")))
     seen = sorted(examples.agg(F.collect_set("level")).first()[0])
     if not seen:
+        logger.warning("there are no messages to learn from; the model always answers %s", _FALLBACK_LEVEL)
         constant = f"SELECT *, '{_FALLBACK_LEVEL}' AS predicted_level FROM __THIS__"
         return PipelineModel([SQLTransformer(statement=constant)])
     stages = [

@@ -1,22 +1,24 @@
 """Discovering message templates with no rules about what a variable looks like.
 
-A word belongs to the fixed text of messages if it is frequent and if other words do not keep taking
+A word belongs to the fixed text of messages if it recurs and if other words do not keep taking
 its place in otherwise equal messages. The first test removes ids and markers. The second removes
 variables with few values, such as small numbers and store names, which are just as frequent as fixed
-words. What is learned is the list of fixed words; any message, also a later one, gets its template
-by masking all others.
+words. What is learned is a table of fixed words; any message, also a later one, gets its template
+by masking all others. Neither test looks at how much else was logged, so a rare form keeps its words.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logsluice.functions import tokens
-from logsluice.functions.rows import computed_once, row_count
+from logsluice.functions.rows import row_count
 from logsluice.operators.blocks import drop_copies
+from logsluice.operators.skew import with_facts, with_group_aggregates
 from logsluice.operators.templates import WILDCARD
 from logsluice.sources.tables import POSITION
 from logsluice.sources.workspace import materialize
@@ -26,9 +28,9 @@ _WILDCARD_RUN = r"(?<![^ ])<\*>(?: <\*>(?![^ ]))++"
 
 @dataclass(frozen=True)
 class TemplateModel:
-    """What was learned: the fixed words as 64-bit hashes, and a table of every ``template`` they gave."""
+    """What was learned: each fixed ``word`` and each ``template`` that they gave, with its ``count`` of messages."""
 
-    fixed_words: frozenset[int]
+    fixed_words: DataFrame
     templates: DataFrame
 
 
@@ -38,34 +40,25 @@ def message_words(entries: DataFrame) -> DataFrame:
     return materialize(once).select(*POSITION, F.array_remove(F.split("message", " "), "").alias("words"))
 
 
-def fit_template_model(
-    messages: DataFrame, min_share: float = 2e-5, min_count: int = 3, min_variants: int = 3
-) -> TemplateModel:
+def fit_template_model(messages: DataFrame, min_count: int = 3, min_variants: int = 3) -> TemplateModel:
     """Learn the fixed words from the rows of ``message_words``.
 
     Args:
-        min_share: The least share of all words that a fixed word has. At most ``1 / min_share`` words
-            can reach it, which bounds the size of the model and of every group formed here.
-        min_count: The least number of messages that a fixed word is in; it matters for small logs.
+        min_count: The least number of messages that a fixed word is in.
         min_variants: How many different words must fill one place for it to count as variable.
     """
-    counts = materialize(
-        messages.select(F.explode(F.array_distinct("words")).alias("word"))
-        .groupBy(F.xxhash64("word").alias("word"))
-        .count()
-    )
-    total = counts.agg(F.sum("count")).first()[0] or 0
-    fixed = _word_set(counts.where(F.col("count") >= max(min_count, min_share * total)))
+    counts = messages.select(F.explode(F.array_distinct("words")).alias("word")).groupBy("word").count()
+    fixed = materialize(counts.where((F.col("count") >= min_count) & (F.col("word") != WILDCARD)))
 
     # Masking one variable makes more messages alike, which can expose the next.
-    shapes = messages.withColumn("n", F.lit(1))
+    shapes, key = messages.withColumn("n", F.lit(1)), [*POSITION, "n"]
     while True:
-        templates = materialize(shapes.groupBy(_masked(fixed)).agg(F.sum("n").alias("n")))
-        shapes = templates.select(F.split("template", " ").alias("words"), "n")
-        variables = _word_set(_interchangeable_words(shapes, min_variants)) & fixed
-        if not variables:
-            return TemplateModel(fixed, templates.select("template"))
-        fixed -= variables
+        templates = materialize(_masked(shapes, key, fixed).groupBy("template").agg(F.sum("n").alias("count")))
+        shapes = templates.select(F.md5("template"), "count", F.split("template", " ")).toDF("shape", "n", "words")
+        variables = materialize(_interchangeable_words(shapes, min_variants))
+        if variables.isEmpty():
+            return TemplateModel(fixed, templates)
+        fixed, key = materialize(fixed.join(variables, "word", "left_anti")), ["shape", "n"]
 
 
 def assign_templates(messages: DataFrame, model: TemplateModel) -> DataFrame:
@@ -73,19 +66,23 @@ def assign_templates(messages: DataFrame, model: TemplateModel) -> DataFrame:
 
     A final ``<*>`` may stand for nothing, so a message has one template with or without an optional tail.
     """
-    tail = f" {WILDCARD}"
-    open_ended = model.templates.where(F.col("template").endswith(tail)).toDF("with_tail")
-    masked = messages.select(*POSITION, computed_once(template=_masked(model.fixed_words)))
-    matched = masked.join(open_ended, F.concat("template", F.lit(tail)) == F.col("with_tail"), "left")
-    template = F.coalesce("with_tail", "template")
+    own, tail = F.col("template"), f" {WILDCARD}"
+    without_tail = F.when(own.endswith(tail), F.left(own, F.length(own) - len(tail)))
+    spellings = model.templates.withColumn("spelling", F.explode(F.array_compact(F.array(own, without_tail))))
+    longest = spellings.groupBy("spelling").agg(F.max(own), F.sum("count")).toDF("template", "longest", "count")
+    masked = _masked(messages, POSITION, model.fixed_words)
+    matched = with_facts(masked, materialize(longest), "template", "count", POSITION)
+    template = F.coalesce("longest", "template")
     return matched.select(*POSITION, F.xxhash64(template).alias("template_id"), template.alias("template"))
 
 
-def _masked(fixed_words: frozenset[int]) -> Column:
-    """The column ``words`` as a ``template``, in which each run of other words is one ``<*>``."""
-    known = ", ".join(f"{word}L" for word in sorted(fixed_words)) or "NULL"
-    words = F.expr(f"transform(words, word -> if(xxhash64(word) IN ({known}), word, '{WILDCARD}'))")
-    return F.regexp_replace(F.array_join(words, " "), _WILDCARD_RUN, WILDCARD).alias("template")
+def _masked(messages: DataFrame, key: Sequence[str], fixed_words: DataFrame) -> DataFrame:
+    """Each ``key`` with its ``words`` as a ``template``, in which each run of other than fixed words is one ``<*>``."""
+    words = messages.select(*key, F.posexplode_outer("words").alias("place", "word"))
+    shown = F.when(F.isnotnull("count") | F.isnull("word"), F.col("word")).otherwise(WILDCARD).alias("shown")
+    in_order = F.sort_array(F.collect_list(F.struct("place", shown)))["shown"]
+    template = F.regexp_replace(F.array_join(in_order, " "), _WILDCARD_RUN, WILDCARD).alias("template")
+    return with_facts(words, fixed_words, "word", "count", key).groupBy(*key).agg(template)
 
 
 def _interchangeable_words(shapes: DataFrame, min_variants: int) -> DataFrame:
@@ -99,16 +96,12 @@ def _interchangeable_words(shapes: DataFrame, min_variants: int) -> DataFrame:
     whole = F.aggregate(placed, F.lit(0).cast("long"), lambda so_far, one: so_far.bitwiseXOR(one))
     with_context = shapes.where(F.size(F.array_remove("words", WILDCARD)) > 1).withColumn("whole", whole)
     fillers = with_context.select("whole", n, F.posexplode("words").alias("place", "word"))
+    fillers = fillers.select(F.xxhash64("place", F.col("whole").bitwiseXOR(F.xxhash64("place", word))), word, n)
 
-    same_place = Window.partitionBy("place", F.col("whole").bitwiseXOR(F.xxhash64("place", word)))
-    is_open = (row_count().over(same_place) >= min_variants) | F.bool_or(word == WILDCARD).over(same_place)
+    is_open = ((row_count() >= min_variants) | F.bool_or(word == WILDCARD)).alias("is_open")
     return (
-        fillers.withColumn("replaced", is_open & (n * 2 <= F.sum(n).over(same_place)))
-        .groupBy(F.xxhash64(word).alias("word"))
-        .agg((F.sum(F.when(F.col("replaced"), n)) * 3 > F.sum(n)).alias("is_variable"))
-        .where("is_variable")
+        with_group_aggregates(fillers.toDF("place", "word", "n"), "place", ["word"], is_open, F.sum(n).alias("uses"))
+        .groupBy(word)
+        .agg((F.sum(F.when(F.col("is_open") & (n * 2 <= F.col("uses")), n)) * 3 > F.sum(n)).alias("is_variable"))
+        .where(F.col("is_variable") & (word != WILDCARD))
     )
-
-
-def _word_set(words: DataFrame) -> frozenset[int]:
-    return frozenset(row.word for row in words.select("word").collect())

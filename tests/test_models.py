@@ -140,7 +140,7 @@ def test_the_forecast_follows_the_week_and_ignores_a_past_outage(spark):
         outage = [entry("04:00:00.000")] * 500 if number == 8 else []
         lines += log_file([*texts, *outage, None, entry("09:00:00.000", "TRACE")], number, None, day)
     lines += log_file([entry("09:00:00.000")], 99, log_date=None)
-    result = forecast.forecast_hourly_levels(entries_of(spark, lines), date(2025, 3, 16), history_days=13)
+    result = forecast.forecast_hourly_levels(entries_of(spark, lines), date(2025, 3, 16))
     expected = [
         ("INFO", datetime(2025, 3, 16, 9), 0, 6.0),
         ("WARN", datetime(2025, 3, 16, 23), 0, 2.0),
@@ -150,6 +150,17 @@ def test_the_forecast_follows_the_week_and_ignores_a_past_outage(spark):
     assert_rows(result.where(F.col("n_forecast") > 0), expected)
 
 
+def test_the_forecast_learns_from_all_earlier_days_with_logs(spark):
+    mondays = [date(2025, 3, 10) - timedelta(weeks=weeks) for weeks in range(20)]
+    lines = [
+        line
+        for number, day in enumerate(mondays)
+        for line in log_file([entry("09:00:00.000")] * (2 if number < 10 else 6), number, None, day)
+    ]
+    result = forecast.forecast_hourly_levels(entries_of(spark, lines), date(2025, 3, 17), num_days=1)
+    assert_rows(result.where(F.col("n_forecast") > 0), [("ERROR", datetime(2025, 3, 17, 9), 0, 4.0)])
+
+
 def test_the_forecast_does_not_see_the_days_it_forecasts(spark, fleet_dir):
     entries, cut_off = load_entries(spark, fleet_dir), date(2025, 3, 15)
     blind = forecast.forecast_hourly_levels(entries.where(F.col("log_date") < cut_off), cut_off)
@@ -213,6 +224,22 @@ def test_templates_are_recovered_even_where_variables_look_like_words(spark):
     assert [row.template for row in assigned.orderBy("byte_offset").collect()] == expected
 
 
+def test_a_rare_form_keeps_its_template_among_any_number_of_other_lines(spark, many_tasks):
+    rare = F.format_string("certificate for peer%d expires soon", "id")
+    common = F.format_string(" ".join(f"word{n}" for n in range(50)) + " r%d", "id")
+    words = F.split(F.when(F.col("id") < 12, rare).otherwise(common), " ")
+    logged = spark.range(15_000).select(F.lit(1), "id", words).toDF("file_id", "byte_offset", "words")
+    assigned = template_miner.assign_templates(logged, template_miner.fit_template_model(logged))
+    assert_rows(assigned.where("byte_offset < 12").select("template"), [("certificate for <*> expires soon",)] * 12)
+
+
+def test_a_model_with_nothing_to_learn_from_says_so(spark, caplog):
+    no_entries = entries_of(spark, [])
+    level_classifier.fit_level_classifier(no_entries)
+    incident_detector.IncidentDetector.fit(no_entries.withColumn("in_incident", F.lit(False)))
+    assert "always answers INFO" in caplog.text and "just ranks by ERROR count" in caplog.text
+
+
 def test_every_entry_gets_one_template_that_fits_it(spark, data_dir):
     texts = {(row.file_id, row.byte_offset): row.line for row, _ in plain_entries(data_dir)}
     rows = learned.learn_message_templates(spark, data_dir).collect()
