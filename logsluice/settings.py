@@ -6,6 +6,7 @@ import logging
 import re
 from collections.abc import Mapping
 from dataclasses import dataclass, fields
+from decimal import Decimal
 
 logger = logging.getLogger(__name__)
 
@@ -23,7 +24,10 @@ LEVELS = ("DEBUG", "INFO", "WARN", "ERROR")
 # A time of day: HH:mm:ss.SSS in ASCII digits, below 24:00.
 TIME_REGEX = "(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9][.][0-9]{3}"
 
-_WHOLE_NUMBER = re.compile(r"\s*[+-]?[0-9]{1,12}\s*")
+_WHOLE_NUMBER = re.compile(r"\s*[+-]?[0-9]+\s*")
+
+# Longer than any two dates lie apart, and far from overflowing a BIGINT.
+_LONGEST_INTERVAL_MS = 10_000_000 * DAY_MS
 
 
 class SettingError(ValueError):
@@ -66,9 +70,11 @@ class Settings:
 
     @property
     def interval_ms(self) -> int:
+        """The width. An absurdly large one is shortened by whole days, which changes no interval of the day."""
         if self.interval_minutes < 1:
             raise SettingError(f"interval_minutes must be at least 1, not {self.interval_minutes}")
-        return self.interval_minutes * MINUTE_MS
+        width = self.interval_minutes * MINUTE_MS
+        return min(width, _LONGEST_INTERVAL_MS + width % DAY_MS)
 
     @classmethod
     def from_text(cls, typed: Mapping[str, str | None], origin: str = "settings") -> Settings:
@@ -82,7 +88,7 @@ class Settings:
         for name, text in typed.items():
             value = text
             if text is not None and isinstance(defaults[name], int):
-                value = int(text) if _WHOLE_NUMBER.fullmatch(text) else None
+                value = int(Decimal(text)) if _WHOLE_NUMBER.fullmatch(text) else None
             if value is None or (name == "num_files" and value < 1):
                 given = "not set" if text is None else repr(text)
                 fallbacks.append(f"{name} is {given}, using {defaults[name]}")

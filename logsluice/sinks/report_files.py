@@ -47,7 +47,7 @@ def write_report(
     folder = Folder(report.sparkSession, path)
     if folder.exists():
         raise FileExistsError(folder.path)
-    key = report.columns[0]
+    key, num_files = report.columns[0], min(num_files, _MAX_WRITE_TASKS)
     # Spark may fold a plain repartition by key into the aggregate before it, and then merge its partitions.
     files = report.repartitionById(num_files, F.pmod(F.hash(key), F.lit(num_files)))
     files = files.sortWithinPartitions(*(order or [key]))
@@ -129,7 +129,8 @@ def _reader(spark: SparkSession, schema: StructType | str, separator: str):
 def _arranged_in_files(rows: DataFrame, folders: Mapping[int, ReportFolder]) -> DataFrame:
     """The rows of these reports, each report spread over its own number of tasks and sorted in them."""
     layouts = ", ".join(
-        f"{slot}, named_struct('num_files', {folder.num_files}L, 'shortest_first', {folder.shortest_first})"
+        f"{slot}, named_struct('num_files', {min(folder.num_files, _MAX_WRITE_TASKS)}, "
+        f"'shortest_first', {folder.shortest_first})"
         for slot, folder in folders.items()
     )
     layout = F.expr(f"try_element_at(map({layouts}), slot)")
@@ -146,8 +147,9 @@ def _arranged_in_files(rows: DataFrame, folders: Mapping[int, ReportFolder]) ->
 
 
 def _publish(staging: Folder, root: Folder, slot: int, folder: ReportFolder) -> None:
-    """Move a report into place. One without rows has no draft and becomes an empty finished folder."""
+    """Move a report into place. One without rows has no draft yet and gets an empty file."""
     draft = f"slot={slot}"
-    if staging.exists(draft):
-        root.adopt(staging / draft, folder.name)
+    if not staging.exists(draft):
+        staging.write_text(f"{draft}/part-00000.csv", "")
+    root.adopt(staging / draft, folder.name)
     root.mark_finished(folder.name)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from contextlib import contextmanager
 from uuid import uuid4
@@ -15,6 +16,11 @@ SUCCESS_MARKER = "_SUCCESS"
 _GLOB_CHARACTERS = "*?[]{}\\"
 
 
+def arrow_uri(hadoop_uri: str) -> str:
+    """A percent-encoded URI as Arrow's file systems know it."""
+    return re.sub("^s3[an]:", "s3:", hadoop_uri)
+
+
 class Folder:
     """A folder that need not exist yet. Names given to its methods are relative to it."""
 
@@ -40,6 +46,10 @@ class Folder:
         """Whether any of the part files that Spark wrote here has content."""
         return any(part.getLen() for part in self._fs.globStatus(self._at("part-*")))
 
+    def size(self, name: str) -> int:
+        """The bytes of all files below a subfolder."""
+        return self._fs.getContentSummary(self._at(name)).getLength()
+
     def glob(self, pattern: str) -> list[str]:
         """The names that match a glob, sorted."""
         matches = self._fs.globStatus(self._at(pattern)) or []

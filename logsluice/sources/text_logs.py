@@ -2,13 +2,22 @@
 
 from __future__ import annotations
 
+import bz2
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logsluice.functions.rows import computed_once, row_in_partition
+from logsluice.sources.filesystem import arrow_uri
 
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
+_CHUNK_BYTES = 1 << 20
+_ARCHIVES_PER_TASK = 16
+
 
 def read_logs(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """Scan a file, a folder tree or a glob into ``file_path`` and ``line``, one row per line.
@@ -16,8 +25,10 @@ def read_logs(spark: SparkSession, path: str | list[str]) -> DataFrame:
     Files are decompressed by their extension, and names that start with ``_`` or ``.`` are skipped.
     LF, CRLF and CR end a line. A leading byte order mark is dropped, and bytes that are not UTF-8
     become U+FFFD. Plain and bzip2 files are split over tasks; a gzip file is read by one task.
+    A damaged archive is an error.
     """
     files = spark.read.options(recursiveFileLookup=True, ignoreCorruptFiles=False).text(path)
+    _verify_bzip2(spark, [uri for uri in files.inputFiles() if uri.lower().endswith(".bz2")])
     return files.select(F.col("_metadata.file_path"), F.make_valid_utf8("value").alias("line"))
 
 
@@ -31,3 +42,37 @@ def write_logs(lines: DataFrame, path: str) -> None:
     opens_with_mark = (row_in_partition() == 0) & line.startswith(BYTE_ORDER_MARK)
     text = F.when(opens_with_mark, F.concat(F.lit(BYTE_ORDER_MARK), line)).otherwise(line)
     lines.select(computed_once(line=line)).select(text).write.option("maxRecordsPerFile", 0).text(path)
+
+
+def _verify_bzip2(spark: SparkSession, uris: list[str]) -> None:
+    """Have the executors decompress each archive from end to end, a chunk at a time.
+
+    Spark's own reader hunts for blocks, and so takes a damaged archive for a short one. The task is
+    self-contained, so executors need not have this package.
+    """
+
+    def read_through(stream: pa.NativeFile) -> None:
+        member = None
+        while data := stream.read(_CHUNK_BYTES):
+            while data or (member and not member.needs_input):
+                member = member or bz2.BZ2Decompressor()
+                member.decompress(data, _CHUNK_BYTES)
+                data, member = (member.unused_data, None) if member.eof else (b"", member)
+        if member:
+            raise EOFError("the data end before the end-of-stream marker")
+
+    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for uri in batch["uri"].to_pylist():
+                store, name = fs.FileSystem.from_uri(uri)
+                with store.open_input_stream(name, compression=None) as stream:
+                    try:
+                        read_through(stream)
+                    except (EOFError, OSError) as error:
+                        raise OSError(f"cannot read the archive {uri}: {error!r}") from error
+            yield batch
+
+    if uris:
+        num_tasks = max(len(uris) // _ARCHIVES_PER_TASK, min(len(uris), spark.sparkContext.defaultParallelism))
+        archives = spark.createDataFrame(pa.table({"uri": list(map(arrow_uri, uris))})).repartition(num_tasks)
+        archives.mapInArrow(verify, "uri STRING").write.format("noop").mode("append").save()

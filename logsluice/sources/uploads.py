@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-import bz2
-import io
-import re
 from collections.abc import Callable, Iterator
 from urllib.parse import quote
 from uuid import uuid4
@@ -12,7 +9,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logsluice.sources.filesystem import Folder
+from logsluice.sources.filesystem import Folder, arrow_uri
 from logsluice.sources.text_logs import read_logs
 
 # Names that mean nothing special to any file system, and that select no other codec than these two.
@@ -57,7 +54,7 @@ def read_uploads(uploads: DataFrame, path: str) -> DataFrame:
 
 def _file_writer(hadoop_uri: str) -> Callable[[Iterator], Iterator]:
     """The task that writes files. It is self-contained, so executors need not have this package."""
-    uri = re.sub("^s3[an]:", "s3:", quote(hadoop_uri, safe=":/@"))
+    uri = arrow_uri(quote(hadoop_uri, safe=":/@"))
 
     def write_files(batches: Iterator) -> Iterator:
         from pyarrow import fs
@@ -65,10 +62,6 @@ def _file_writer(hadoop_uri: str) -> Callable[[Iterator], Iterator]:
         store, root = fs.FileSystem.from_uri(uri)
         for batch in batches:
             for parent, name, content in zip(*batch.columns):
-                if str(name).endswith(".bz2"):
-                    # Spark's bzip2 reader hunts for blocks and takes a damaged archive for a short one.
-                    with bz2.open(io.BytesIO(content.as_py())) as archive:
-                        archive.seek(0, io.SEEK_END)
                 store.create_dir(f"{root}/{parent}")
                 # Writing under a hidden name first means that a lost task leaves no half file in view.
                 draft = f"{root}/{parent}/.{uuid4().hex}"

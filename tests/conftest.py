@@ -46,6 +46,8 @@ def many_tasks(configure):
 @pytest.fixture(scope="session")
 def fleet_dir():
     """Two weeks of a fleet's logs."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("set TEST_DATA_DIR to the folder that holds the data folder sf0.01", returncode=2)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 

@@ -11,6 +11,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
 from logsluice import STANDARD
+from logsluice.jobs.report import run_report
 from logsluice.operators.ordering import sort_report
 from logsluice.plans import lines, reports, summaries
 from logsluice.sinks.report_files import read_report, read_report_layout, write_report
@@ -86,6 +87,28 @@ def test_a_corrupt_archive_fails_the_job(spark, tmp_path, name, codec):
         read_uploads(uploads, str(tmp_path / "my uploads")).collect()
 
 
+# Ways to damage a bzip2 archive, made up for this test.
+BZIP2_DAMAGE = {
+    "block header": lambda whole: whole[:5] + b"\0\0" + whole[7:],
+    "cut to eight bytes": lambda whole: whole[:8],
+    "no archive": lambda _: b"12:00:00.000 [main] INFO - plain text\n",
+    "header of the second stream": lambda whole: whole + b"XX" + whole[2:],
+}
+
+
+@pytest.mark.parametrize("damage", BZIP2_DAMAGE)
+def test_a_damaged_bzip2_file_gives_no_report(spark, tmp_path, damage):
+    (tmp_path / "a.log.bz2").write_bytes(BZIP2_DAMAGE[damage](bz2.compress(b"12:00:00.000 [main] INFO - x\n" * 1000)))
+    with pytest.raises(PySparkException, match="cannot read the archive .*a.log.bz2"):
+        run_report(spark, str(tmp_path / "a.log.bz2"), str(tmp_path / "report"), 3)
+    assert not (tmp_path / "report").exists()
+
+
+def test_a_bzip2_file_of_several_streams_is_read_whole(spark, tmp_path):
+    (tmp_path / "100% sound.bz2").write_bytes(bz2.compress(b"first\n" * 400_000) + bz2.compress(b"second\n"))
+    assert_rows(read_logs(spark, str(tmp_path)).groupBy("line").count(), [("first", 400_000), ("second", 1)])
+
+
 def test_input_may_be_a_file_a_folder_or_a_glob(spark, tmp_path):
     (tmp_path / "deep").mkdir()
     for name in ("a.log", "b.txt", "_c.log", ".d.log", "deep/e.log"):

@@ -86,6 +86,22 @@ def test_bad_arguments_are_refused_before_anything_is_written(spark, log_folder,
     assert not (tmp_path / "out").exists()
 
 
+def test_an_interval_of_any_length_is_taken_at_its_word(spark, tmp_path):
+    typed = ["1000000000000", "-1000000000000", "1" + "0" * 30]
+    requests = [(number, None, 2, None, minutes, None, None, typed[2]) for number, minutes in enumerate(typed)]
+    run = run_requests(
+        frame(spark, log_file([entry("12:00:00.000")])), frame(spark, requests, "report_requests"), str(tmp_path)
+    )
+    # Every power of ten from 10^5 on is 640 minutes more than some whole number of days.
+    assert_rows(run.reports, [(0, 2, "00:00 - 10:40", 1), (2, 2, "00:00 - 10:40", 1)])
+    assert "must be at least 1" in run.refused[1]
+
+
+def test_a_report_without_rows_still_has_a_file(spark, tmp_path):
+    run_requests(frame(spark, []), frame(spark, [(1, None, 3, *[None] * 5)], "report_requests"), str(tmp_path))
+    assert file_lines(tmp_path / "request_id=1" / "report_mode=3") == [[]]
+
+
 def plain_report(texts, mode, settings):
     def label_end(intervals):
         moment = datetime(2025, 1, 1) + timedelta(milliseconds=settings.start_ms + intervals * settings.interval_ms)
