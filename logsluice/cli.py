@@ -7,6 +7,7 @@ import sys
 from argparse import ArgumentDefaultsHelpFormatter, ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import asdict
+from datetime import date
 
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
@@ -15,6 +16,8 @@ from logsluice.jobs.backfill import backfill_daily_reports
 from logsluice.jobs.ingest import LogWarehouse
 from logsluice.jobs.repair import RawLog
 from logsluice.jobs.report import run_report
+from logsluice.jobs.restatement import DailyReports
+from logsluice.jobs.retention import TieredLog
 from logsluice.jobs.totals import LevelTotals
 from logsluice.plans.catalog import named_queries
 from logsluice.session import build_session
@@ -45,6 +48,7 @@ _SETTING_HELP = {
 }
 _INPUT_PROBLEMS = ("PATH_NOT_FOUND", "USER_RAISED_EXCEPTION")
 _LINES_HELP = "a Parquet table of raw lines"
+_READS_HELP = "a Parquet table of second reads"
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -87,9 +91,9 @@ def _ingest(arguments: Namespace) -> None:
 
 
 def _totals(arguments: Namespace) -> None:
-    """merge new collection days into the stored level totals"""
-    merged = LevelTotals(build_session(), arguments.folder, _settings(arguments)).merge(_table(arguments.lines))
-    print(f"merged {len(merged)} days")
+    """merge new and grown collection days into the stored level totals"""
+    totals = LevelTotals(build_session(), arguments.folder, _settings(arguments))
+    print(f"merged {len(totals.merge(_table(arguments.lines), arguments.complete_before))} days")
 
 
 def _repair(arguments: Namespace) -> None:
@@ -99,6 +103,21 @@ def _repair(arguments: Namespace) -> None:
     raw_log.merge(_table(arguments.refetched, "refetched_lines"))
 
 
+def _restate(arguments: Namespace) -> None:
+    """merge second reads and correct the daily reports, publishing them from the lines first if need be"""
+    daily = DailyReports(build_session(), arguments.folder, _settings(arguments))
+    daily.publish(_table(arguments.lines))
+    daily.restate(_table(arguments.refetched, "refetched_lines"))
+    print(f"{daily.corrections.read().count()} corrections on record")
+
+
+def _expire(arguments: Namespace) -> None:
+    """store new lines and replace old days by their summaries"""
+    log = TieredLog(build_session(), arguments.folder, arguments.pattern)
+    log.store(_table(arguments.lines))
+    print(f"expired {len(log.expire(arguments.run_date, arguments.keep_days))} days")
+
+
 def _stream(arguments: Namespace) -> None:
     """start or resume a streaming job"""
     spark = build_session()
@@ -150,8 +169,18 @@ def _parser() -> ArgumentParser:
 
     command("backfill", _backfill, settings=True, lines=_LINES_HELP, folder="where the reports are kept")
     command("ingest", _ingest, lines=_LINES_HELP, folder="where the log table and its quarantine are kept")
-    command("totals", _totals, settings=True, lines=_LINES_HELP, folder="where the totals are kept")
-    command("repair", _repair, lines=_LINES_HELP, refetched="a Parquet table of second reads", folder="the raw log")
+    command("repair", _repair, lines=_LINES_HELP, refetched=_READS_HELP, folder="the raw log")
+    command("restate", _restate, settings=True, lines=_LINES_HELP, refetched=_READS_HELP, folder="log and reports")
+
+    totals = command("totals", _totals, settings=True, lines=_LINES_HELP, folder="where the totals are kept")
+    totals.add_argument(
+        "--complete-before", type=date.fromisoformat, default=date.min, help="never read days before this one again"
+    )
+
+    expire = command("expire", _expire, lines=_LINES_HELP, folder="where the lines and summaries are kept")
+    expire.add_argument("--pattern", default=Settings().pattern, help=_SETTING_HELP["pattern"])
+    expire.add_argument("--run-date", type=date.fromisoformat, default=date.today(), help="the day to count back from")
+    expire.add_argument("--keep-days", type=int, default=100, help="how long raw lines are kept")
 
     stream = command("stream", _stream, settings=True)
     stream.add_argument("job", choices=STREAM_JOBS)

@@ -9,6 +9,7 @@ from logsluice.functions.rows import row_count
 from logsluice.functions.tokens import entry_fields
 from logsluice.operators.blocks import drop_copies
 from logsluice.operators.parsing import validate_logs
+from logsluice.sinks.day_table import gathered_by_day
 from logsluice.sinks.line_store import Extent, LineStore
 from logsluice.sources.filesystem import Folder
 from logsluice.sources.tables import SCHEMAS, check_schema
@@ -30,20 +31,22 @@ class LogWarehouse:
     def ingest(self, lines: DataFrame) -> None:
         """Add the lines that are not stored yet. Raises ``SchemaError`` before writing anything.
 
-        One job fills both tables. Lines are parsed after the shuffle that drops their copies, so that
-        their text is shuffled only once.
+        One job fills both tables. Lines are parsed only after the shuffles that drop their copies and gather
+        their days. Afterwards the small files of those days are merged, if many have piled up.
         """
         lines = check_schema(lines, "log_lines")
         fresh = drop_copies(lines)
         if not (self.logs.is_empty() and self.quarantine.is_empty()):
             extent = Extent.of(lines)
             fresh = self.quarantine.without_stored(self.logs.without_stored(fresh, extent), extent)
-        judged = validate_logs(fresh).withColumn("sound", F.isnull("reject_reason"))
+        judged = validate_logs(gathered_by_day(fresh)).withColumn("sound", F.isnull("reject_reason"))
         typed = judged.withColumns({name: F.when(F.col("sound"), field) for name, field in entry_fields().items()})
         with self._root.staging() as staging:
             typed.write.partitionBy("sound", "log_date").parquet(staging.path)
             self.logs.adopt(staging.subfolder("sound=true"))
             self.quarantine.adopt(staging.subfolder("sound=false"))
+        self.logs.compact()
+        self.quarantine.compact()
 
     def ledger(self) -> DataFrame:
         """Account for every line: lines, files and time span per ``log_date`` and ``outcome``."""

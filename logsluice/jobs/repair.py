@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logsluice.operators.blocks import drop_copies
 from logsluice.sinks.stored_table import KeyedTable
 from logsluice.sources.tables import POSITION
+from logsluice.sources.workspace import materialize
 
 _SCHEMA = (
     "file_id BIGINT, byte_offset BIGINT, host STRING, log_date DATE, "
@@ -16,41 +20,70 @@ _SCHEMA = (
 
 
 class RawLog:
-    """The best known text of every position, with when it was read.
+    """The best known text of every position, with when it was read, partitioned by ``log_date``.
 
     ``outcome`` is ``kept`` for a line as it was collected, ``updated`` where a second read replaced
-    it, and ``inserted`` where only second reads found it.
+    it, and ``inserted`` where only second reads found it. A second read may lack its date, so a small
+    index says in which days each file has lines. A merge opens only those days.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._table = KeyedTable(spark, path, _SCHEMA, POSITION)
+        self._table = KeyedTable(spark, f"{path}/lines", _SCHEMA, POSITION, partition=F.col("log_date"))
+        self._file_days = KeyedTable(spark, f"{path}/file_days", "file_id BIGINT, day STRING", ["file_id", "day"])
+
+    def read(self, days: Iterable[date | None] | None = None) -> DataFrame:
+        return self._table.read(days)
 
-    def read(self) -> DataFrame:
-        return self._table.read()
+    def revision(self) -> int:
+        """How many merges have changed the log."""
+        return self._table.next_step() - 1
+
+    def revised_days(self) -> list[date]:
+        """The days in which the last of those merges inserted a line or changed a text."""
+        return [date.fromisoformat(day) for day in (self._table.note() or "").split()]
 
     def create(self, lines: DataFrame) -> None:
         """Store the collected lines, each once. Does nothing if the table exists already."""
-        collected = lines.select(*POSITION, "host", "log_date", "line", F.col("collected_at").alias("read_at"))
-        self._table.replace(0, drop_copies(collected).withColumn("outcome", F.lit("kept")))
+        if not self._table.next_step():
+            collected = lines.select(*POSITION, "host", "log_date", "line", F.col("collected_at").alias("read_at"))
+            self._index(collected)
+            self._table.replace(0, drop_copies(collected).withColumn("outcome", F.lit("kept")))
 
     def merge(self, refetched: DataFrame) -> None:
         """Let the latest read of each position win, writing only the rows that change, in one step.
 
         Reads without text are ignored. On a tie a collected line stays, and among second reads the
-        greatest text wins, so neither their order nor their split into merges matters.
+        greatest text wins, so neither their order nor their split into merges matters. A stored line
+        keeps its date, and a new one takes the earliest that its reads give.
         """
-        read = F.struct(F.col("fetched_at").alias("read_at"), "line", "host", "log_date")
-        best = refetched.where(F.isnotnull("line")).groupBy(*POSITION).agg(F.max(read).alias("new"))
-        # The text of collected lines decides nothing, so it stays out of the join.
-        refetched_text = F.when(F.col("outcome") != "kept", F.col("line")).alias("line")
-        stored = self.read().select(*POSITION, F.struct("read_at", "outcome", refetched_text).alias("old"))
+        read = F.max(F.struct(F.col("fetched_at").alias("read_at"), "line", "host")).alias("new")
+        by_position = refetched.where(F.isnotnull("line")).groupBy(*POSITION)
+        best = materialize(by_position.agg(read, F.min("log_date").alias("first_date")))
+        days = self._file_days.read().join(best, "file_id", "left_semi").agg(F.collect_set("day")).first()[0]
+        # The text of collected lines decides nothing, so only its hash goes into the join.
+        texts = (F.when(F.col("outcome") != "kept", F.col("line")).alias("line"), F.md5("line").alias("digest"))
+        version = F.struct("read_at", "outcome", "log_date", *texts)
+        stored = self._table.read(days).select(*POSITION, version.alias("old"))
 
         new, old = F.col("new"), F.col("old")
         wins_tie = (new["read_at"] == old["read_at"]) & (new["line"] > old["line"])
-        outcome = F.when(old["outcome"] != "inserted", "updated").otherwise("inserted")
-        changes = (
+        changes = materialize(
             best.join(stored, list(POSITION), "left")
             .where(old.isNull() | (new["read_at"] > old["read_at"]) | wins_tie)
-            .select(*POSITION, "new.*", outcome.alias("outcome"))
+            .select(
+                *POSITION,
+                "new.*",
+                F.when(old.isNull(), F.col("first_date")).otherwise(old["log_date"]).alias("log_date"),
+                F.when(old["outcome"] != "inserted", "updated").otherwise("inserted").alias("outcome"),
+                (~F.md5(new["line"]).eqNullSafe(old["digest"])).alias("has_new_text"),
+            )
         )
-        self._table.upsert(self._table.next_step(), changes)
+        if not changes.isEmpty():
+            revised = changes.where("has_new_text").agg(F.collect_set("log_date")).first()[0]
+            self._index(changes)
+            self._table.upsert(self._table.next_step(), changes, note=" ".join(map(str, sorted(revised))))
+
+    def _index(self, rows: DataFrame) -> None:
+        """Note the days of these rows before they are stored; should that then fail, the entries do no harm."""
+        day = F.coalesce(F.col("log_date").cast("string"), F.lit(str(None))).alias("day")
+        self._file_days.upsert(self._file_days.next_step(), rows.select("file_id", day).distinct())

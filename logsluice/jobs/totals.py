@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,54 +14,76 @@ from logsluice.settings import Settings
 from logsluice.sinks.stored_table import KeyedTable
 from logsluice.sources.workspace import materialize
 
-_KEY = ("host", "level")
-_SCHEMA = "host STRING, level STRING, n_lines BIGINT, n_in_range BIGINT, max_len BIGINT"
+_KEY = ["batch", "host", "level"]
+_COUNTS = ("n_lines", "n_in_range")
+_SCHEMA = "batch STRING, host STRING, level STRING, n_lines BIGINT, n_in_range BIGINT, max_len BIGINT"
+_ALL_BATCHES = "all"
 
 
 class LevelTotals:
     """A stored table of lines, hits in the time range and longest hit payload per host and level.
 
     A batch is all lines collected on one calendar day, so a late line belongs to the day on which it
-    came. The list of applied batches is stored in the same step as the totals; the two never disagree.
+    came. Each batch's own figures are stored in the same step as the totals; the two never disagree.
     """
 
     def __init__(self, spark: SparkSession, path: str, settings: Settings) -> None:
-        self._table = KeyedTable(spark, path, _SCHEMA, _KEY)
+        self._table = KeyedTable(spark, path, _SCHEMA, _KEY, partition=F.col("batch"))
         self._settings = settings
 
     def read(self) -> DataFrame:
-        return self._table.read()
+        return self._table.read([_ALL_BATCHES]).drop("batch")
 
     def applied_batches(self) -> list[date]:
         """The collection days that are in the totals, in order."""
-        return [date.fromisoformat(day) for day in (self._table.note() or "").split()]
+        return sorted(self._completeness())
 
-    def merge(self, lines: DataFrame) -> list[date]:
-        """Add the batches in ``lines`` that are not applied yet, and return their days.
+    def merge(self, lines: DataFrame, complete_before: date = date.min, days_per_step: int = 10) -> list[date]:
+        """Add the batches in ``lines`` that are new or have grown, from one scan, and return their days.
 
-        Offer a day only when all its lines are there: more lines for an applied day are ignored.
+        A day may be offered while it is still filling, each time with all its lines so far; only the growth is
+        added. Days before ``complete_before`` are declared complete, and later merges skip them unread.
         """
-        applied = self.applied_batches()
-        for first, last in _runs_of_days(applied):
+        complete = self._completeness()
+        for first, last in _runs_of_days(sorted(day for day in complete if complete[day])):
             lines = lines.where(_before(first) | ~_before(last + timedelta(days=1)))
         entries = parse_entries(lines.where(F.isnotnull("host")))
         entries = entries.withColumn("batch", F.col("collected_at").cast("date"))
-        per_batch = materialize(level_totals(entries, self._settings, by=["batch", "host"]))
-        new = sorted(per_batch.agg(F.collect_set("batch")).first()[0])
-        if new:
-            added_up = [
-                F.sum("n_lines").alias("n_lines"),
-                F.sum("n_in_range").alias("n_in_range"),
-                F.max("max_len").alias("max_len"),
-            ]
-            changed = self._table.combined_with(per_batch.groupBy(*_KEY).agg(*added_up), *added_up)
-            note = "\n".join(map(str, sorted(applied + new)))
-            self._table.upsert(self._table.next_step(), changed, note=note)
-        return new
+        offered = materialize(level_totals(entries, self._settings, by=["batch", "host"]).drop("n_hits"))
+
+        days, grown = _days_in(offered), []
+        for first in range(0, len(days), days_per_step):
+            grown += self._apply(offered, {day: day < complete_before for day in days[first : first + days_per_step]})
+        return grown
+
+    def _apply(self, offered: DataFrame, days: dict[date, bool]) -> list[date]:
+        """Bring the figures of some days, and the totals, up to date in one step."""
+        known = self._completeness()
+        new = offered.where(F.col("batch").isin(*days)).withColumn("batch", F.col("batch").cast("string"))
+        old = self._table.read(days).select(*_KEY, F.struct(*_COUNTS).alias("old"))
+        changed = materialize(new.join(old, _KEY, "left").where(F.col("n_lines") > F.zeroifnull("old.n_lines")))
+        grown = _days_in(changed)
+        if grown or known | days != known:
+            growth = changed.withColumns({name: F.col(name) - F.zeroifnull(f"old.{name}") for name in _COUNTS})
+            growth = growth.withColumn("batch", F.lit(_ALL_BATCHES)).drop("old")
+            totals = self._table.read([_ALL_BATCHES]).join(growth, _KEY, "left_semi").unionByName(growth)
+            added_up = [*(F.sum(name).alias(name) for name in _COUNTS), F.max("max_len").alias("max_len")]
+            rows = totals.groupBy(*_KEY).agg(*added_up).unionByName(changed.drop("old"))
+            note = json.dumps({str(day): is_complete for day, is_complete in (known | days).items()})
+            self._table.upsert(self._table.next_step(), rows, note=note)
+        return grown
+
+    def _completeness(self) -> dict[date, bool]:
+        """For each applied day, whether it was declared complete."""
+        return {date.fromisoformat(day): flag for day, flag in json.loads(self._table.note() or "{}").items()}
+
+
+def _days_in(rows: DataFrame) -> list[date]:
+    return sorted(rows.agg(F.collect_set(F.col("batch").cast("date"))).first()[0])
 
 
 def _before(day: date) -> Column:
-    """A bound on the plain timestamp, which Parquet can use to skip applied days unread."""
+    """A bound on the plain timestamp, which Parquet can use to skip complete days unread."""
     return F.col("collected_at") < F.lit(day).cast("timestamp_ntz")
 
 

@@ -8,12 +8,13 @@ settle what crosses a boundary. Copies of a line count once throughout.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logsluice.functions import patterns, tokens
 from logsluice.operators.blocks import BLOCK, BLOCK_BYTES, along_file, earlier_blocks, file_blocks
 from logsluice.settings import DEFAULT_PATTERN, Settings
+from logsluice.sources.tables import POSITION
 from logsluice.sources.workspace import materialize
 
 
@@ -51,9 +52,34 @@ def log_time_bounds(entries: DataFrame, settings: Settings, block_bytes: int = B
 
 def collection_gaps(lines: DataFrame, files: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """The byte ranges of each listed file that no collected line covers; ``gap_end`` is excluded."""
+    return _uncovered(lines.where(F.isnotnull("line")).select(*POSITION, _line_end()), files, block_bytes)
+
+
+def gaps_after_repair(
+    lines: DataFrame, refetched: DataFrame, files: DataFrame, block_bytes: int = BLOCK_BYTES
+) -> DataFrame:
+    """As ``collection_gaps``, with each position's latest read, as the stored raw log would choose it.
+
+    Collected lines are cut down to where they end before anything is shuffled. Only second reads keep their
+    text, which settles ties among them.
+    """
+
+    def versions(rows: DataFrame, read_at: str, is_collected: bool) -> DataFrame:
+        text = F.when(F.lit(not is_collected), F.col("line")).alias("text")
+        rank = (F.col(read_at).alias("read_at"), F.lit(is_collected).alias("is_collected"), text)
+        return rows.select(*POSITION, F.struct(*rank, _line_end()).alias("version"))
+
+    reads = versions(lines, "collected_at", True).union(versions(refetched.dropna(subset="line"), "fetched_at", False))
+    latest = reads.groupBy(*POSITION).agg(F.max("version")["end"].alias("end"))
+    return _uncovered(latest.where(F.isnotnull("end")), files, block_bytes)
+
+
+def _line_end() -> Column:
+    return (F.col("byte_offset") + F.octet_length("line") + 1).alias("end")
+
+
+def _uncovered(covered: DataFrame, files: DataFrame, block_bytes: int) -> DataFrame:
     sizes = files.where(F.col("size_bytes") > 0).select("file_id", "size_bytes")
-    line_end = F.col("byte_offset") + F.octet_length("line") + 1
-    covered = lines.where(F.isnotnull("line")).select("file_id", "byte_offset", line_end.alias("end"))
     # An empty range at the end of each file turns a missing tail into a gap like any other.
     file_ends = sizes.select("file_id", "size_bytes", "size_bytes")
     ranges = file_blocks(covered.union(file_ends), ["end"], block_bytes).select(

@@ -13,24 +13,24 @@ from logsluice.settings import DAY_MS, DEFAULT_PATTERN, HOUR_MS, MINUTE_MS
 from logsluice.sources.workspace import materialize
 
 
-def ticket_windows(incidents: DataFrame, host_days: DataFrame, width_ms: int) -> DataFrame:
+def ticket_windows(incidents: DataFrame, days: DataFrame, width_ms: int, key: str = "host") -> DataFrame:
     """One row per ticket and calendar window that it overlaps, starting at ``window_ms``.
 
     ``opened_ms`` and ``closed_ms`` are the ticket's ends, rounded outward to milliseconds. Tickets
-    without a host or an end, and reversed ones, overlap nothing. Only the days that ``host_days``
-    lists as ``host`` and ``day_ms`` are cut up, so a ticket that was left open for years stays cheap.
+    without a ``key`` or an end, and reversed ones, overlap nothing. Only the ``days`` that are
+    listed by ``key`` and ``day_ms`` are cut up, so a ticket that was left open for years stays cheap.
     """
     opened, closed, day = F.col("opened_ms"), F.col("closed_ms"), F.col("day_ms")
     tickets = incidents.where(F.col("closed_at") > F.col("opened_at")).select(
         "incident_id",
-        "host",
+        key,
         clock.as_millis("opened_at").alias("opened_ms"),
         clock.as_millis("closed_at", upward=True).alias("closed_ms"),
     )
     first = clock.floor_to(F.greatest(opened, day), width_ms)
     last = F.least(closed, day + DAY_MS) - 1
     return materialize(
-        tickets.join(host_days.select("host", "day_ms").distinct(), "host")
+        tickets.join(days.select(key, "day_ms").distinct(), key)
         .where((opened < day + DAY_MS) & (closed > day))
         .withColumn("window_ms", F.explode(F.sequence(first, last, F.lit(width_ms))))
         .drop("day_ms")
@@ -93,18 +93,21 @@ def unticketed_error_streaks(
     pattern: str = DEFAULT_PATTERN,
     window_minutes: int = 5,
     grace_minutes: int = 30,
+    unclosed_hours: int = 24,
 ) -> DataFrame:
     """The ``error_streaks`` during which no ticket was open, nor opened within ``grace_minutes`` after.
 
-    Tickets are typed by hand, so hosts are compared without regard to case, and a ticket with no sound
-    closing time counts for the moment at which it was opened.
+    Tickets are typed by hand, so hosts are compared without regard to case. One that was never closed
+    counts as open for ``unclosed_hours``, so that a forgotten ticket does not hide every later outage. One that
+    was closed before it opened counts for the moment at which it was opened.
     """
     opened = F.col("opened_at")
+    closed = F.coalesce("closed_at", opened + F.make_dt_interval(hours=F.lit(unclosed_hours)))
     lenient = incidents.select(
         "incident_id",
         F.lower("host").alias("host"),
         (opened - F.make_dt_interval(mins=F.lit(grace_minutes))).alias("opened_at"),
-        F.greatest("closed_at", opened + F.expr("INTERVAL 1 MICROSECOND")).alias("closed_at"),
+        F.greatest(closed, opened + F.expr("INTERVAL 1 MICROSECOND")).alias("closed_at"),
     )
     first, end = clock.as_millis("streak_start"), clock.as_millis("streak_end")
     windows = error_streaks(entries, pattern, window_minutes).select(

@@ -5,7 +5,7 @@ Lines before a file's first head form one entry with a null level. Copies of a l
 
 Each block of a file is cut into pieces before every head. Nearly all pieces are whole entries and move
 no further. Only a block's *edge* pieces, its last and a first one without a head, can be part of a
-longer entry, and only those are brought together along the file.
+longer entry, and only their positions and levels are brought together along the file.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from logsluice.functions import tokens
 from logsluice.functions.rows import computed_once, row_count
-from logsluice.operators.blocks import BLOCK_BYTES, file_blocks
+from logsluice.operators.blocks import BLOCK, BLOCK_BYTES, file_blocks
 from logsluice.sources.tables import POSITION
 
 _EXCEPTION_LINE = r"^(?:Caused by: )?([A-Za-z0-9_.$]+(?:Exception|Error))(?::|\z)"
@@ -23,15 +23,22 @@ _EXCEPTION_LINE = r"^(?:Caused by: )?([A-Za-z0-9_.$]+(?:Exception|Error))(?::|\z
 
 def assemble_multiline_entries(lines: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """One row per entry, with its position, ``level``, ``n_lines`` and its lines as ``entry_text``."""
-    blocks = file_blocks(_with_head_level(lines), ["level", "line"], block_bytes)
+    # The join below would add this filter to one side only, which could then not share the blocks' shuffle.
+    blocks = file_blocks(_with_head_level(lines.where(F.isnotnull("file_id"))), ["level", "line"], block_bytes)
     summary = [F.size("piece").cast("long").alias("n_lines"), F.array_join("piece.line", "\n").alias("entry_text")]
     in_order = F.sort_array(F.collect_list(F.struct("piece_offset", "entry_text")))["entry_text"]
-    stitched = _stitch(
-        _pieces(blocks, summary, edges=True),
-        F.sum("n_lines").alias("n_lines"),
-        F.array_join(in_order, "\n").alias("entry_text"),
+    entry = F.struct("byte_offset", "level")
+    outline = _with_entry(_pieces(blocks, [], edges=True).withColumn("has_head", F.isnotnull("level")))
+    continued = outline.where(~F.col("has_head")).select(*BLOCK, entry.alias("continued"))
+    stitched = (
+        _pieces(blocks, summary, edges=True)
+        .join(continued, BLOCK, "left")
+        .withColumn("entry", F.when(F.isnull("level"), F.col("continued")).otherwise(entry))
+        .withColumnRenamed("byte_offset", "piece_offset")
+        .groupBy("file_id", "entry.byte_offset", "entry.level")
+        .agg(F.sum("n_lines").alias("n_lines"), F.array_join(in_order, "\n").alias("entry_text"))
     )
-    return stitched.unionByName(_pieces(blocks, summary, edges=False))
+    return stitched.unionByName(_pieces(blocks, summary, edges=False).drop("block"))
 
 
 def exception_root_causes(lines: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
@@ -46,13 +53,12 @@ def exception_root_causes(lines: DataFrame, block_bytes: int = BLOCK_BYTES) -> D
         F.element_at("piece", -1)["name"].alias("root_cause"),
     ]
     offset_if_named = F.when(F.isnotnull("thrown"), F.col("piece_offset"))
-    stitched = _stitch(
-        _pieces(blocks, summary, edges=True),
+    stitched = _with_entry(_pieces(blocks, summary, edges=True)).groupBy(*POSITION, "level").agg(
         F.min_by("thrown", offset_if_named).alias("thrown"),
         F.max_by("root_cause", offset_if_named).alias("root_cause"),
     )
     return (
-        stitched.unionByName(_pieces(blocks, summary, edges=False, min_rows=2))
+        stitched.unionByName(_pieces(blocks, summary, edges=False, min_rows=2).drop("block"))
         .where((F.col("level") == "ERROR") & F.isnotnull("thrown"))
         .groupBy("thrown", "root_cause")
         .agg(row_count().alias("n_entries"), F.count_distinct("file_id").alias("n_files"))
@@ -84,18 +90,17 @@ def _pieces(blocks: DataFrame, summary: list[Column], *, edges: bool, min_rows:
     first_row = F.get("piece", 0)
     return (
         blocks.withColumn("cuts", F.filter(F.sequence(F.lit(0), size - 1), lambda index: (index == 0) | is_head(index)))
-        .select("file_id", F.explode(pieces).alias("piece"))
-        .select("file_id", first_row["byte_offset"].alias("byte_offset"), first_row["level"].alias("level"), *summary)
+        .select(*BLOCK, F.explode(pieces).alias("piece"))
+        .select(*BLOCK, first_row["byte_offset"].alias("byte_offset"), first_row["level"].alias("level"), *summary)
     )
 
 
-def _stitch(edge_pieces: DataFrame, *aggregates: Column) -> DataFrame:
-    """Group edge pieces by the entry that they belong to. ``aggregates`` may order them by ``piece_offset``."""
+def _with_entry(edge_pieces: DataFrame) -> DataFrame:
+    """Give edge pieces the position and level of their entry. Their own offset becomes ``piece_offset``."""
     so_far = Window.partitionBy("file_id").orderBy("piece_offset").rowsBetween(Window.unboundedPreceding, 0)
     last_head = F.max(F.when(F.isnotnull("level"), F.col("piece_offset"))).over(so_far)
     entry = {
         "byte_offset": F.coalesce(last_head, F.min("piece_offset").over(so_far)),
         "level": F.last("level", ignorenulls=True).over(so_far),
     }
-    pieces = edge_pieces.withColumnRenamed("byte_offset", "piece_offset")
-    return pieces.withColumns(entry).groupBy(*POSITION, "level").agg(*aggregates)
+    return edge_pieces.withColumnRenamed("byte_offset", "piece_offset").withColumns(entry)

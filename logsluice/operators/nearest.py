@@ -80,8 +80,8 @@ def escalation_events(entries: DataFrame, pattern: str = DEFAULT_PATTERN) -> Dat
 def warning_escalations(events: DataFrame, within_minutes: int = 10) -> DataFrame:
     """The warnings that an error with the same host and instance follows soon, with the ``delay_ms``."""
     keys = ["host", "instance"]
-    events = events.select(*keys, "ts_ms", "level", *POSITION)
+    events = events.select(*keys, "log_date", "ts_ms", "level", *POSITION)
     is_error = F.col("level") == "ERROR"
     paired = latest_before(events, keys, -F.col("ts_ms"), is_error, within_minutes * MINUTE_MS)
     escalated = paired.where(F.isnotnull("gap_ms"))
-    return escalated.select(*POSITION, "instance", F.col("gap_ms").alias("delay_ms"))
+    return escalated.select(*POSITION, "log_date", "instance", F.col("gap_ms").alias("delay_ms"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from logsluice.operators import faults, incidents, nearest, trends
+from logsluice.operators import backtest, diagnosis, faults, incidents, nearest, trends
 from logsluice.plans.inputs import load_entries, load_errors, load_lines
 from logsluice.sources.tables import load_table
 
@@ -63,3 +63,14 @@ def error_origin_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 def unticketed_error_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The runs of ERROR hits for which nobody filed a ticket."""
     return incidents.unticketed_error_streaks(load_errors(spark, data_dir), load_table(spark, data_dir, "incidents"))
+
+
+def backtest_error_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every possible alert threshold: false alarms, tickets caught and the time it took to catch them."""
+    return backtest.backtest_error_alerts(load_errors(spark, data_dir), load_table(spark, data_dir, "incidents"))
+
+
+def diagnose_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each ticket, the instance that best sets it apart, and how many other hosts logged that meanwhile."""
+    entries = load_entries(spark, data_dir, ["WARN", "ERROR"])
+    return diagnosis.diagnose_incidents(entries, load_table(spark, data_dir, "incidents"))

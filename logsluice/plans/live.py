@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from logsluice.plans.inputs import load_lines
 from logsluice.settings import STANDARD
 from logsluice.sources.tables import POSITION, table_path
 from logsluice.sources.workspace import new_folder
@@ -15,6 +17,7 @@ from logsluice.streaming.escalations import WarningEscalations
 from logsluice.streaming.ingest import Ingest
 from logsluice.streaming.job import read_arrivals
 from logsluice.streaming.registry import InstanceRegistry
+from logsluice.streaming.replay import replay_in_collection_order
 
 # A batch gives every core a few tasks, so that a stop during a long backlog loses only minutes.
 _BATCH_BYTES_PER_CORE = 512 * 1024**2
@@ -53,8 +56,8 @@ def stream_ingest_logs(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_closed_error_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """ERROR hits per window as published ten minutes after its end, and those that came too late."""
     job = ClosedErrorIntervals(spark, new_folder(spark, "closed-intervals"), STANDARD)
-    # A stored table's files need not follow the order of collection, but within one batch no order matters.
-    job.catch_up(read_arrivals(spark, _table_glob(data_dir)))
+    # Lines that cannot be hits would only close windows sooner, which changes nothing when all come in order.
+    replay_in_collection_order(job, load_lines(spark, data_dir).where(F.col("line").contains(" ERROR")))
     job.close_all()
     return job.result()
 

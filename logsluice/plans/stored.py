@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from logsluice.jobs import timeline
 from logsluice.jobs.ingest import LogWarehouse
 from logsluice.jobs.repair import RawLog
+from logsluice.jobs.restatement import DailyReports
+from logsluice.jobs.retention import TieredLog
 from logsluice.jobs.totals import LevelTotals
-from logsluice.operators.file_order import collection_gaps
+from logsluice.operators import file_order
 from logsluice.plans.inputs import load_entries, load_lines
 from logsluice.settings import STANDARD
 from logsluice.sources.tables import POSITION, load_table, table_path
@@ -32,21 +36,36 @@ def upsert_level_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upsert_refetched_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored raw log after merging in the second reads of lost or damaged lines."""
-    return _repaired_log(spark, data_dir).select(*POSITION, "line", "read_at", "outcome")
+    raw_log = RawLog(spark, new_folder(spark, "raw-log"))
+    raw_log.create(load_lines(spark, data_dir))
+    raw_log.merge(load_table(spark, data_dir, "refetched_lines"))
+    return raw_log.read().select(*POSITION, "line", "read_at", "outcome")
 
 
 def gaps_after_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stretches of each file that are still missing once the second reads are merged in."""
-    return collection_gaps(_repaired_log(spark, data_dir), load_table(spark, data_dir, "log_files"))
+    tables = (load_table(spark, data_dir, name) for name in ("log_lines", "refetched_lines", "log_files"))
+    return file_order.gaps_after_repair(*tables)
+
+
+def restate_daily_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every figure of the daily reports before and after the second reads are merged into the log."""
+    reports = DailyReports(spark, new_folder(spark, "restated-reports"), STANDARD)
+    reports.publish(load_lines(spark, data_dir))
+    reports.restate(load_table(spark, data_dir, "refetched_lines"))
+    return reports.compared_with(revision=0)
+
+
+def expire_old_logs(
+    spark: SparkSession, data_dir: str, run_date: date = date(2025, 6, 18), keep_days: int = 100
+) -> DataFrame:
+    """Lines, hits and longest payloads per day, host and level, once old days are replaced by summaries."""
+    log = TieredLog(spark, new_folder(spark, "tiered-log"))
+    log.store(load_lines(spark, data_dir))
+    log.expire(run_date, keep_days)
+    return log.level_counts()
 
 
 def export_merged_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write one time-ordered log per day from all hosts, and give each line's place in it."""
     return timeline.export_merged_timeline(load_entries(spark, data_dir), new_folder(spark, "timeline"))
-
-
-def _repaired_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    raw_log = RawLog(spark, new_folder(spark, "raw-log"))
-    raw_log.create(load_lines(spark, data_dir))
-    raw_log.merge(load_table(spark, data_dir, "refetched_lines"))
-    return raw_log.read()

@@ -1,42 +1,65 @@
-"""A Parquet table partitioned by day that only grows, and of which a reader opens only some days."""
+"""A Parquet table partitioned by day, which grows load by load and of which a reader opens only some days."""
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterable, Sequence
 from datetime import date
-from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logsluice.settings import DAY_MS
-from logsluice.sources.filesystem import Folder
+from logsluice.sources.filesystem import Folder, OwnFolder
 from logsluice.sources.tables import empty_table
 from logsluice.sources.workspace import materialize
 
+logger = logging.getLogger(__name__)
+
+SUPERSEDED = "_superseded"
+
 _UNDATED = "__HIVE_DEFAULT_PARTITION__"
+_REPLACES = "_replaces"
+
+
+def gathered_by_day(rows: DataFrame) -> DataFrame:
+    """Bring each day's rows together for writing, so that the files number the days plus the tasks, not their product.
+
+    Adaptive execution splits a day that is too large for one task.
+    """
+    return rows.hint("rebalance", "log_date")
 
 
 class DayTable:
-    """Rows under ``log_date=<day>/load=<id>``, readable as plain Parquet. It takes one writer at a time."""
+    """Rows under ``log_date=<day>/load=<id>``, readable as plain Parquet. It takes one writer at a time.
+
+    A load that is no longer needed is deleted if this object wrote it. One from an earlier run is moved
+    to the subfolder ``_superseded`` instead, which is the owner's to empty.
+    """
 
     def __init__(self, spark: SparkSession, path: str, schema: str) -> None:
         self._spark = spark
         self._folder = Folder(spark, path)
         self._schema = schema
+        self._own_loads: dict[str, OwnFolder] = {}
+        self._grown_days: set[str] = set()
 
     def is_empty(self) -> bool:
         return not self._day_folders()
 
+    def days(self) -> list[date | None]:
+        names = (name.partition("=")[2] for name in self._day_folders())
+        return [None if name == _UNDATED else date.fromisoformat(name) for name in names]
+
     def read(self, days: Iterable[date | None] | None = None) -> DataFrame:
         """The rows of some days, listing no other folders, or of all days."""
         folders = self._day_folders()
         if days is not None:
-            folders = sorted({f"log_date={day or _UNDATED}" for day in days}.intersection(folders))
+            folders = sorted(set(map(_day_folder, days)).intersection(folders))
         if not folders:
             return empty_table(self._spark, self._schema)
-        reader = self._spark.read.schema(f"{self._schema}, load STRING").option("basePath", self._folder.path)
-        return reader.parquet(*(self._folder / name for name in folders)).drop("load")
+        replaced = [name.rpartition("=")[2] for name in self._replaced_loads(folders)]
+        return self._scan(folders).where(~F.col("load").isin(replaced)).drop("load")
 
     def read_near(self, rows: DataFrame, keys: Sequence[str], reach_ms: int) -> DataFrame:
         """The stored rows whose ``ts_ms`` is within ``reach_ms`` of that of a given row with equal ``keys``.
@@ -56,7 +79,7 @@ class DayTable:
 
     def append(self, rows: DataFrame) -> None:
         with self._folder.staging() as staging:
-            rows.write.partitionBy("log_date").parquet(staging.path)
+            gathered_by_day(rows).write.partitionBy("log_date").parquet(staging.path)
             self.adopt(staging)
 
     def adopt(self, staged: Folder) -> None:
@@ -65,9 +88,63 @@ class DayTable:
         A stop may leave only some of the files visible, but never part of one. Appending in place
         would instead also commit the task output that a crashed writer had left behind.
         """
-        load = f"load=n{uuid4().hex}"
         for day in staged.glob("log_date=*"):
-            self._folder.adopt(staged / day, f"{day}/{load}")
+            self._add_load(day, staged / day)
+            self._grown_days.add(day)
+
+    def compact(self, max_small_loads: int = 8, small_bytes: int = 128 * 1024**2) -> None:
+        """Merge the small loads of each day that has grown and has too many. Earlier reads of it become stale.
+
+        The merged load arrives in one move together with the names of those that it replaces, which ``read``
+        skips from then on. So a stop at any point neither loses nor doubles a row.
+        """
+        while self._grown_days:
+            day = self._grown_days.pop()
+            self._retire(self._replaced_loads([day]))
+            loads = self._folder.glob(f"{day}/load=*")
+            if len(loads) <= max_small_loads:
+                continue
+            small = [load for load in loads if self._folder.size(load) < small_bytes]
+            if len(small) > max_small_loads:
+                with self._folder.staging() as staging:
+                    self._scan(small).drop("log_date", "load").hint("rebalance").write.parquet(staging / day)
+                    staging.write_text(f"{day}/{_REPLACES}", "\n".join(small))
+                    self._add_load(day, staging / day)
+                self._retire(small)
+
+    def drop(self, days: Iterable[date | None]) -> None:
+        """Take all rows of these days out of the table."""
+        for day in map(_day_folder, days):
+            self._retire(self._replaced_loads([day]))
+            self._retire(self._folder.glob(f"{day}/load=*"))
+
+    def _add_load(self, day: str, source: str) -> None:
+        load = OwnFolder(self._folder, f"{day}/load=n")
+        self._folder.adopt(source, load.name)
+        self._own_loads[load.name] = load
+
+    def _retire(self, loads: Iterable[str]) -> None:
+        for load in loads:
+            if load in self._own_loads:
+                self._own_loads.pop(load).remove()
+            else:
+                self._folder.adopt(self._folder / load, f"{SUPERSEDED}/{load}")
+                logger.warning("%s is no longer needed and can be removed", self._folder / f"{SUPERSEDED}/{load}")
+
+    def _replaced_loads(self, day_folders: Sequence[str]) -> list[str]:
+        """The loads of these days that a stopped compaction has left behind."""
+        loads = f"{{{','.join(day_folders)}}}/load=*"
+        lists = self._folder.glob(f"{loads}/{_REPLACES}")
+        replaced = {load for name in lists for load in self._folder.read_text(name).split()}
+        return sorted(replaced.intersection(self._folder.glob(loads))) if replaced else []
+
+    def _scan(self, names: Sequence[str]) -> DataFrame:
+        reader = self._spark.read.schema(f"{self._schema}, load STRING").option("basePath", self._folder.path)
+        return reader.parquet(*(self._folder / name for name in names))
 
     def _day_folders(self) -> list[str]:
         return self._folder.glob("log_date=*")
+
+
+def _day_folder(day: date | None) -> str:
+    return f"log_date={day or _UNDATED}"

@@ -8,9 +8,10 @@ A table takes one writer at a time.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import json
+from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -18,10 +19,7 @@ from logsluice.sources.filesystem import Folder, OwnFolder
 from logsluice.sources.tables import empty_table
 
 _COMMITTER_SETS_MARKER = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
-_NOTE = "_note"
-# Folder names sort by step, and a step's changes sort before a snapshot that includes them.
-_CHANGES = "changes"
-_SNAPSHOT = "snapshot"
+_MANIFEST = "_manifest.json"
 
 
 class _SteppedTable:
@@ -42,14 +40,8 @@ class _SteppedTable:
     def _finished(self) -> list[str]:
         return self._folder.finished("[0-9]*")
 
-    def _write(self, step: int, kind: str, rows: DataFrame, note: str | None = None) -> OwnFolder:
-        attempt = OwnFolder(self._folder, f"{step:012d}-{kind}")
-        if note is not None:
-            attempt.write_text(_NOTE, note)
-        # The marker is set here, so that a step commits the same way whichever committer the cluster uses.
-        rows.write.mode("append").option(_COMMITTER_SETS_MARKER, False).parquet(attempt.path)
-        attempt.mark_finished()
-        return attempt
+    def _attempt(self, step: int) -> OwnFolder:
+        return OwnFolder(self._folder, f"{step:012d}")
 
     def _scan(self, names: Sequence[str], schema: str) -> DataFrame:
         if not names:
@@ -65,17 +57,24 @@ class AppendTable(_SteppedTable):
 
     def append(self, step: int, rows: DataFrame) -> None:
         if not self.has_step(step):
-            self._write(step, _CHANGES, rows)
+            attempt = self._attempt(step)
+            _unmarked_writer(rows).parquet(attempt.path)
+            attempt.mark_finished()
 
 
 class KeyedTable(_SteppedTable):
-    """A table with one row per non-null key.
-
-    An upsert writes only the changed rows, and reading lays them over the last snapshot. After
-    ``max_change_sets`` upserts a new snapshot is written, which bounds the work of reading.
-
-    A snapshot supersedes all folders before it. Of those that this object wrote, it keeps the last
-    ``retained_folders`` for readers that are still at work. Folders of earlier runs are left alone.
+    """A table with one row per non-null key, in partitions that are read and compacted separately.
+
+    A partition is a stack of layers. An upsert puts the changed rows on top of the partitions that they
+    belong to, and the step's manifest names the layers of all. Once more than ``max_layers`` have piled up,
+    the upper ones are merged, down to a layer that far outweighs them; a row is thus rewritten only a
+    logarithmic number of times.
+
+    Args:
+        partition: A date or an integer that never changes for a key. Without it there is one partition.
+        combine: Aggregates for the other columns. With them, an upsert adds to a key's row instead of
+            replacing it, so that a writer need not read the table at all.
+        retained_steps: How many earlier states of the table stay whole, for readers that are still at work.
     """
 
     def __init__(
@@ -84,69 +83,119 @@ class KeyedTable(_SteppedTable):
         path: str,
         schema: str,
         key: Sequence[str],
-        max_change_sets: int = 16,
-        retained_folders: int = 100,
+        *,
+        partition: Column | None = None,
+        combine: Sequence[Column] = (),
+        max_layers: int = 16,
+        retained_steps: int = 100,
     ) -> None:
         super().__init__(spark, path, schema)
+        self._columns = StructType.fromDDL(schema).names
         self._key = list(key)
-        self._max_change_sets = max_change_sets
-        self._retained_folders = retained_folders
-        self._written: list[OwnFolder] = []
-
-    def read(self) -> DataFrame:
-        """The current rows."""
-        current = self._current()
-        snapshot = self._scan(current[:1], self._schema)
-        if len(current) < 2:
-            return snapshot
-        changes = self._scan(current[1:], f"{self._schema}, _step BIGINT, _removed BOOLEAN")
-        unchanged = snapshot.join(changes.select(*self._key), self._key, "left_anti")
-        if len(current) > 2:
-            age = F.row_number().over(Window.partitionBy(*self._key).orderBy(F.desc("_step")))
-            changes = changes.withColumn("_age", age).where(F.col("_age") == 1)
-        return changes.where(~F.col("_removed")).select(*snapshot.columns).unionByName(unchanged)
+        self._partition = partition
+        self._combine = combine
+        self._max_layers = max_layers
+        self._retained_steps = retained_steps
+        self._written: dict[str, OwnFolder] = {}
+
+    def read(self, partitions: Iterable[object] | None = None) -> DataFrame:
+        """The current rows of some partitions, opening no files of the others, or of all."""
+        stacks = self._manifest()["layers"]
+        if partitions is not None:
+            stacks = {name: stacks[name] for name in stacks.keys() & map(str, partitions)}
+        return self._flatten(stacks.values()).where(~F.col("_removed")).select(*self._columns)
 
     def note(self) -> str | None:
         """The text that was stored together with the last step."""
-        names = [f"{name}/{_NOTE}" for name in self._current()[-1:]]
-        return self._folder.read_text(names[0]) if names and self._folder.exists(names[0]) else None
+        return self._manifest()["note"]
 
     def replace(self, step: int, rows: DataFrame, note: str | None = None) -> None:
         """Make ``rows`` the whole table."""
         if not self.has_step(step):
-            self._write_snapshot(step, rows, note)
+            self._commit(step, rows.withColumn("_removed", F.lit(False)), {}, note)
 
     def upsert(
         self, step: int, rows: DataFrame, *, removed: Column | None = None, note: str | None = None
     ) -> None:
         """Insert or replace rows by key. Rows for which ``removed`` holds take their key out instead."""
-        if self.has_step(step):
-            return
-        removed = F.lit(False) if removed is None else removed
-        columns = StructType.fromDDL(self._schema).names
-        current = self._current()
-        if not current:
-            self._write_snapshot(step, rows.where(~removed).select(*columns), note)
-            return
-        changes = rows.select(*columns, F.lit(step).cast("long").alias("_step"), removed.alias("_removed"))
-        self._written.append(self._write(step, _CHANGES, changes, note))
-        if len(current) >= self._max_change_sets:
-            self._write_snapshot(step, self.read(), note)
-
-    def combined_with(self, increments: DataFrame, *aggregates: Column) -> DataFrame:
-        """The new rows for the keys in ``increments``: ``aggregates`` over the stored and the new row."""
-        if not self._current():
-            return increments
-        stored = self.read().join(increments.select(*self._key), self._key, "left_semi")
-        return stored.unionByName(increments).groupBy(*self._key).agg(*aggregates)
-
-    def _write_snapshot(self, step: int, rows: DataFrame, note: str | None) -> None:
-        self._written.append(self._write(step, _SNAPSHOT, rows, note))
-        while len(self._written) > self._retained_folders + 1:
-            self._written.pop(0).remove()
-
-    def _current(self) -> list[str]:
-        """The last snapshot and the change sets after it."""
-        names = self._finished()
-        snapshots = [index for index, name in enumerate(names) if f"-{_SNAPSHOT}-" in name]
-        return names[snapshots[-1] :] if snapshots else []
+        if not self.has_step(step):
+            rows = rows.withColumn("_removed", F.lit(False) if removed is None else removed)
+            self._commit(step, rows, self._manifest()["layers"], note)
+
+    def superseded(self) -> list[str]:
+        """The paths of the table's folders that no retained state needs, whichever run wrote them.
+
+        This object removes those that it wrote itself. The others are safe for their owner to remove.
+        """
+        oldest = self._finished()[: -self._retained_steps or None][-1:]
+        if not oldest:
+            return []
+        needed = {layer.partition("/")[0] for stack in self._manifest(*oldest)["layers"].values() for layer in stack}
+        return [self._folder / name for name in self._folder.glob("[0-9]*") if [name] < oldest and name not in needed]
+
+    def _commit(self, step: int, rows: DataFrame, stacks: dict[str, list[str]], note: str | None) -> None:
+        attempt = self._attempt(step)
+        for name, layer in self._write_layers(attempt, "changes", step, rows).items():
+            stacks.setdefault(name, []).append(layer)
+
+        tops = {name: self._top_to_merge(stack) for name, stack in stacks.items() if len(stack) > self._max_layers}
+        if tops:
+            # A removal has to be remembered only while there is a layer below it.
+            wholly_merged = self._partition_name().isin([name for name, top in tops.items() if top == stacks[name]])
+            merged = self._flatten(tops.values()).where(~(F.col("_removed") & wholly_merged))
+            for name, top in tops.items():
+                del stacks[name][-len(top) :]
+            for name, layer in self._write_layers(attempt, "merged", step, merged).items():
+                stacks[name].append(layer)
+
+        layers = {name: stack for name, stack in stacks.items() if stack}
+        attempt.write_text(_MANIFEST, json.dumps({"note": note, "layers": layers}))
+        attempt.mark_finished()
+        self._written[attempt.path] = attempt
+        if len(self._written) > self._retained_steps:
+            for path in self._written.keys() & self.superseded():
+                self._written.pop(path).remove()
+
+    def _write_layers(self, attempt: OwnFolder, kind: str, step: int, rows: DataFrame) -> Mapping[str, str]:
+        """Write a layer for each partition that ``rows`` touch, and return the layers by partition."""
+        part = self._partition_name().alias("part")
+        rows = rows.select(*self._columns, F.lit(step).cast("long").alias("_step"), "_removed", part)
+        if self._partition is not None:
+            rows = rows.hint("rebalance", "part")
+        _unmarked_writer(rows).partitionBy("part").parquet(attempt / kind)
+        return {name.partition("=")[2]: f"{attempt.name}/{name}" for name in attempt.glob(f"{kind}/part=*")}
+
+    def _top_to_merge(self, stack: list[str]) -> list[str]:
+        sizes, count = [self._folder.size(layer) for layer in stack], 2
+        while count < len(stack) and sizes[-count - 1] <= 2 * sum(sizes[-count:]):
+            count += 1
+        return stack[-count:]
+
+    def _flatten(self, stacks: Iterable[list[str]]) -> DataFrame:
+        """One row per key. Of the bottom layers, which are the bulk, only rows with a later version are regrouped."""
+        stacks, schema = list(stacks), f"{self._schema}, _step BIGINT, _removed BOOLEAN"
+        bottom = self._scan([stack[0] for stack in stacks], schema)
+        if all(len(stack) == 1 for stack in stacks):
+            return bottom
+        above = self._scan([layer for stack in stacks for layer in stack[1:]], schema)
+        keys = above.select(*self._key)
+        if self._combine:
+            versions = above.unionByName(bottom.join(keys, self._key, "left_semi"))
+            changed = versions.groupBy(*self._key, "_removed").agg(*self._combine)
+        else:
+            age = F.row_number().over(Window.partitionBy(*self._key).orderBy(F.desc("_step")))
+            changed = above.withColumn("_age", age).where(F.col("_age") == 1).drop("_age", "_step")
+        return changed.unionByName(bottom.join(keys, self._key, "left_anti").drop("_step"))
+
+    def _partition_name(self) -> Column:
+        partition = F.lit(None) if self._partition is None else self._partition
+        return F.coalesce(partition.cast("string"), F.lit(str(None)))
+
+    def _manifest(self, step_folder: str | None = None) -> dict:
+        names = [step_folder] if step_folder else self._finished()[-1:]
+        return json.loads(self._folder.read_text(f"{names[0]}/{_MANIFEST}")) if names else {"note": None, "layers": {}}
+
+
+def _unmarked_writer(rows: DataFrame) -> DataFrameWriter:
+    """The tables set the marker themselves, so that a step commits alike whichever committer the cluster uses."""
+    return rows.write.option(_COMMITTER_SETS_MARKER, False)

@@ -13,7 +13,7 @@ from logsluice.sinks.day_table import DayTable
 from logsluice.sinks.stored_table import KeyedTable
 from logsluice.sources.tables import POSITION
 from logsluice.sources.workspace import materialize
-from logsluice.streaming.ingest import first_deliveries
+from logsluice.streaming.ingest import Deliveries
 from logsluice.streaming.job import StreamJob
 
 _COUNT_SCHEMA = "log_date DATE, host STRING, ts_ms BIGINT, n_error_hits BIGINT, n_lines BIGINT, batch_id BIGINT"
@@ -44,7 +44,9 @@ class ErrorAlerts(StreamJob):
         self._window_minutes = window_minutes
         self._min_hits = min_hits
         self._counts = DayTable(spark, f"{folder}/counts", _COUNT_SCHEMA)
-        self._alerts = KeyedTable(spark, f"{folder}/alerts", _SCHEMA, ["host", "window_start"])
+        self._deliveries = Deliveries(spark, f"{folder}/delivered", "host STRING, ts_ms BIGINT, is_error_hit BOOLEAN")
+        day = F.col("window_start").cast("date")
+        self._alerts = KeyedTable(spark, f"{folder}/alerts", _SCHEMA, ["host", "window_start"], partition=day)
 
     def prepare(self, lines: DataFrame) -> DataFrame:
         return on_host_calendar(parse_entries(lines)).select(
@@ -60,7 +62,7 @@ class ErrorAlerts(StreamJob):
         if self._alerts.has_step(batch_id):
             return
         arrived = materialize(
-            first_deliveries(batch, batch_id, f"{self.folder}/delivered")
+            self._deliveries.first_in(batch, batch_id)
             .groupBy("log_date", "host", "ts_ms")
             .agg(F.count_if("is_error_hit").alias("n_error_hits"), row_count().alias("n_lines"))
             .withColumn("batch_id", F.lit(batch_id).cast("long"))
@@ -81,6 +83,7 @@ class ErrorAlerts(StreamJob):
             .where((F.col("n_error_hits") >= self._min_hits) & (F.col("last") == batch_id))
         )
         self._alerts.upsert(batch_id, changed.withColumn("window_start", F.col("window.start")))
+        self._counts.compact()
 
     def result(self) -> DataFrame:
         return self._alerts.read()

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from logsluice.functions import clock
@@ -10,10 +10,11 @@ from logsluice.functions.rows import row_count
 from logsluice.operators.parsing import on_host_calendar, parse_entries
 from logsluice.settings import MINUTE_MS, Settings
 from logsluice.sinks.stored_table import KeyedTable
+from logsluice.sources.workspace import materialize
 from logsluice.streaming.job import StreamJob
 
 _KEY = ("host", "first_ts")
-_SCHEMA = "host STRING, first_ts TIMESTAMP_NTZ, last_ts TIMESTAMP_NTZ, n_errors BIGINT"
+_SCHEMA = "host STRING, log_date DATE, first_ts TIMESTAMP_NTZ, last_ts TIMESTAMP_NTZ, n_errors BIGINT"
 
 
 class ErrorBursts(StreamJob):
@@ -21,6 +22,7 @@ class ErrorBursts(StreamJob):
 
     A late line may extend a stored burst or join two. Spark's session windows could allow that only by
     emitting every burst in every batch, so new errors are merged with the stored bursts near them.
+    Bursts are stored cut at midnight, so that a batch reads only its own days, and joined up in ``result``.
     """
 
     def __init__(
@@ -28,17 +30,19 @@ class ErrorBursts(StreamJob):
     ) -> None:
         super().__init__(spark, folder, settings)
         self._gap_minutes = gap_minutes
-        self._bursts = KeyedTable(spark, f"{folder}/bursts", _SCHEMA, _KEY)
+        self._gap = F.make_dt_interval(mins=F.lit(gap_minutes))
+        self._bursts = KeyedTable(spark, f"{folder}/bursts", _SCHEMA, _KEY, partition=F.col("log_date"))
 
     def prepare(self, lines: DataFrame) -> DataFrame:
-        return on_host_calendar(parse_entries(lines, ["ERROR"])).select("host", "ts_ms")
+        return on_host_calendar(parse_entries(lines, ["ERROR"])).select("host", "log_date", "ts_ms")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        gap = F.make_dt_interval(mins=F.lit(self._gap_minutes))
-        first, last = F.col("first_ts"), F.col("last_ts")
+        if self._bursts.has_step(batch_id):
+            return
+        first, last, host_day = F.col("first_ts"), F.col("last_ts"), ["host", "log_date"]
         # Errors in a cell as long as the gap are always in one burst, so a host needs one row per cell.
-        cells = (
-            batch.groupBy("host", clock.floor_to("ts_ms", self._gap_minutes * MINUTE_MS).alias("cell"))
+        cells = materialize(
+            batch.groupBy(*host_day, clock.floor_to("ts_ms", self._gap_minutes * MINUTE_MS).alias("cell"))
             .agg(
                 clock.as_timestamp(F.min("ts_ms")).alias("first_ts"),
                 clock.as_timestamp(F.max("ts_ms")).alias("last_ts"),
@@ -46,23 +50,28 @@ class ErrorBursts(StreamJob):
             )
             .drop("cell")
         )
-        reach = cells.groupBy("host").agg((F.min(first) - gap).alias("since"), (F.max(last) + gap).alias("until"))
-        nearby = self._bursts.read().join(reach, "host").where((last >= F.col("since")) & (first <= F.col("until")))
-        parts = cells.withColumn("stored", F.lit(False)).unionByName(
-            nearby.select(*cells.columns, F.lit(True).alias("stored"))
-        )
+        stored = self._bursts.read(cells.agg(F.collect_set("log_date")).first()[0])
+        since, until = (F.min(first) - self._gap).alias("since"), (F.max(last) + self._gap).alias("until")
+        nearby = stored.join(cells.groupBy(*host_day).agg(since, until), host_day)
+        nearby = nearby.where((last >= F.col("since")) & (first <= F.col("until"))).select(*cells.columns)
+        parts = cells.withColumn("stored", F.lit(False)).unionByName(nearby.withColumn("stored", F.lit(True)))
 
-        in_order = Window.partitionBy("host").orderBy(first, "stored")
-        quiet_since = F.max(last).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-        burst = Window.partitionBy("host", "burst_start")
+        burst = Window.partitionBy(*host_day, "burst_start")
         # The part that opens a burst comes to stand for all of it, and other stored parts are taken out.
         merged = (
-            parts.withColumn("opens", F.coalesce(first > quiet_since + gap, F.lit(True)))
-            .withColumn("burst_start", F.max(F.when(F.col("opens"), first)).over(in_order))
+            self._with_burst_start(parts, Window.partitionBy(*host_day).orderBy(first, "stored"))
             .withColumns({"last_ts": F.max(last).over(burst), "n_errors": F.sum("n_errors").over(burst)})
             .where(F.col("opens") | (F.col("stored") & (first != F.col("burst_start"))))
         )
         self._bursts.upsert(batch_id, merged, removed=~F.col("opens"))
 
     def result(self) -> DataFrame:
-        return self._bursts.read()
+        parts = self._with_burst_start(self._bursts.read(), Window.partitionBy("host").orderBy("first_ts"))
+        bursts = parts.groupBy("host", F.col("burst_start").alias("first_ts"))
+        return bursts.agg(F.max("last_ts").alias("last_ts"), F.sum("n_errors").alias("n_errors"))
+
+    def _with_burst_start(self, parts: DataFrame, in_order: WindowSpec) -> DataFrame:
+        """Add whether each part ``opens`` a burst, and the ``burst_start`` of the one that it belongs to."""
+        quiet_since = F.max("last_ts").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+        parts = parts.withColumn("opens", F.coalesce(F.col("first_ts") > quiet_since + self._gap, F.lit(True)))
+        return parts.withColumn("burst_start", F.max(F.when(F.col("opens"), F.col("first_ts"))).over(in_order))

@@ -17,7 +17,7 @@ from logsluice.streaming.job import StreamJob
 _EVENT_SCHEMA = (
     "file_id BIGINT, byte_offset BIGINT, log_date DATE, host STRING, instance STRING, level STRING, ts_ms BIGINT"
 )
-_SCHEMA = "file_id BIGINT, byte_offset BIGINT, instance STRING, delay_ms BIGINT"
+_SCHEMA = "file_id BIGINT, byte_offset BIGINT, log_date DATE, instance STRING, delay_ms BIGINT"
 
 
 class WarningEscalations(StreamJob):
@@ -34,7 +34,14 @@ class WarningEscalations(StreamJob):
         super().__init__(spark, folder, settings)
         self._within_minutes = within_minutes
         self._events = DayTable(spark, f"{folder}/events", _EVENT_SCHEMA)
-        self._escalations = KeyedTable(spark, f"{folder}/escalations", _SCHEMA, (*POSITION, "instance"))
+        self._escalations = KeyedTable(
+            spark,
+            f"{folder}/escalations",
+            _SCHEMA,
+            (*POSITION, "log_date", "instance"),
+            partition=F.col("log_date"),
+            combine=[F.min("delay_ms").alias("delay_ms")],
+        )
 
     def prepare(self, lines: DataFrame) -> DataFrame:
         events = escalation_events(parse_entries(lines, ["WARN", "ERROR"]), self.settings.pattern)
@@ -49,9 +56,8 @@ class WarningEscalations(StreamJob):
             stored = self._events.read_near(arrived, ["host", "instance"], self._within_minutes * MINUTE_MS)
             events = arrived.unionByName(stored)
         self._events.append(arrived)
-        found = warning_escalations(events, self._within_minutes)
-        shortest = self._escalations.combined_with(found, F.min("delay_ms").alias("delay_ms"))
-        self._escalations.upsert(batch_id, shortest)
+        self._escalations.upsert(batch_id, warning_escalations(events, self._within_minutes))
+        self._events.compact()
 
     def result(self) -> DataFrame:
-        return self._escalations.read()
+        return self._escalations.read().drop("log_date")

@@ -25,15 +25,20 @@ class Ingest(StreamJob):
         return self.warehouse.logs.read()
 
 
-def first_deliveries(batch: DataFrame, batch_id: int, path: str) -> DataFrame:
-    """The lines of a batch that no earlier batch delivered, each once; the same again on a repeat.
+class Deliveries:
+    """Remembers which batch first delivered each line.
 
-    A copy may come at any later time, so no watermark could ever expire the state of
-    ``dropDuplicates``. The delivered lines are kept in a table at ``path`` instead, of which a batch
-    reads only the part around its own collection times. ``batch`` needs ``log_date`` and
-    ``collected_at`` besides the position.
+    A copy may come at any later time, so no watermark could ever expire the state of ``dropDuplicates``.
+    The delivered lines are kept in a table at ``path`` instead, of which a batch reads only the part around
+    its own collection times. ``columns`` declares what a batch has besides position, day and collection time.
     """
-    tagged = batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
-    schema = ", ".join(f"{name} {kind}" for name, kind in tagged.dtypes)
-    stored = LineStore(batch.sparkSession, path, schema).insert_missing(tagged)
-    return stored.where(F.col("batch_id") == batch_id).select(*batch.columns)
+
+    def __init__(self, spark: SparkSession, path: str, columns: str) -> None:
+        own = "file_id BIGINT, byte_offset BIGINT, log_date DATE, collected_at TIMESTAMP_NTZ, batch_id BIGINT"
+        self._lines = LineStore(spark, path, f"{own}, {columns}")
+
+    def first_in(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """The lines of a batch that no earlier batch delivered, each once; the same again on a repeat."""
+        self._lines.compact()
+        stored = self._lines.insert_missing(batch.withColumn("batch_id", F.lit(batch_id).cast("long")))
+        return stored.where(F.col("batch_id") == batch_id).select(*batch.columns)

@@ -16,6 +16,9 @@ from logsluice.sinks.stored_table import KeyedTable
 from logsluice.sources.tables import SCHEMAS
 from logsluice.sources.workspace import scratch_scope
 
+STATE_PARTITIONS_OPTION = "spark.logsluice.statePartitions"
+
+_STATE_PARTITIONS = 8
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
@@ -84,7 +87,8 @@ class AggregateJob(StreamJob):
     """A job whose result is a streaming aggregate, of which it upserts the changed rows.
 
     Lines count however late they come, so by default no watermark applies. The state is one row per
-    row of the result, and tasks pre-aggregate their lines before they reach it.
+    row of the result, and tasks pre-aggregate their lines before they reach it. It lies in
+    ``spark.logsluice.statePartitions`` partitions, 8 by default, which the first start fixes for good.
     """
 
     output_mode = "update"
@@ -108,15 +112,15 @@ class AggregateJob(StreamJob):
         return self.table.read()
 
     def start(self, lines: DataFrame, every: str | None = None) -> StreamingQuery:
-        with _one_state_partition_per_core(self.spark):
+        with _state_partitions(self.spark):
             return super().start(lines, every)
 
 
 @contextmanager
-def _one_state_partition_per_core(spark: SparkSession) -> Iterator[None]:
+def _state_partitions(spark: SparkSession) -> Iterator[None]:
     """Every state partition writes files in every batch, and a query fixes their number as it starts."""
     configured = spark.conf.get(_SHUFFLE_PARTITIONS)
-    spark.conf.set(_SHUFFLE_PARTITIONS, min(int(configured), spark.sparkContext.defaultParallelism))
+    spark.conf.set(_SHUFFLE_PARTITIONS, spark.conf.get(STATE_PARTITIONS_OPTION, str(_STATE_PARTITIONS)))
     try:
         yield
     finally:

@@ -11,21 +11,34 @@ from logsluice.operators.parsing import on_host_calendar, parse_entries
 from logsluice.settings import Settings
 from logsluice.sinks.stored_table import KeyedTable
 from logsluice.sources.tables import POSITION
-from logsluice.streaming.ingest import first_deliveries
+from logsluice.streaming.ingest import Deliveries
 from logsluice.streaming.job import StreamJob
 
 _SCHEMA = "instance STRING, n BIGINT, first_ts TIMESTAMP_NTZ, last_ts TIMESTAMP_NTZ, first_host STRING"
+_HIT_COLUMNS = "host STRING, ts_ms BIGINT, instances ARRAY<STRING>"
+_NUM_PARTITIONS = 16
 
 
 class InstanceRegistry(StreamJob):
     """Per instance in ERROR lines: how often, when first and last, and on which host first.
 
-    Copies of a line count once, and the order of arrival does not matter.
+    Copies of a line count once, and the order of arrival does not matter. A batch stores only its own
+    summary per instance and never reads the registry; summaries are added up on reading and in compaction.
     """
 
     def __init__(self, spark: SparkSession, folder: str, settings: Settings = Settings()) -> None:
         super().__init__(spark, folder, settings)
-        self._registry = KeyedTable(spark, f"{folder}/registry", _SCHEMA, ["instance"])
+        self._deliveries = Deliveries(spark, f"{folder}/delivered", _HIT_COLUMNS)
+        self._summary = [
+            F.sum("n").alias("n"),
+            F.min("first_ts").alias("first_ts"),
+            F.max("last_ts").alias("last_ts"),
+            F.min(F.struct("first_ts", "first_host"))["first_host"].alias("first_host"),
+        ]
+        bucket = F.pmod(F.xxhash64("instance"), F.lit(_NUM_PARTITIONS))
+        self._registry = KeyedTable(
+            spark, f"{folder}/registry", _SCHEMA, ["instance"], partition=bucket, combine=self._summary
+        )
 
     def prepare(self, lines: DataFrame) -> DataFrame:
         hits = on_host_calendar(filter_pattern(parse_entries(lines, ["ERROR"]), self.settings.pattern))
@@ -36,21 +49,14 @@ class InstanceRegistry(StreamJob):
         if self._registry.has_step(batch_id):
             return
         time = clock.as_timestamp("ts_ms")
-        sightings = first_deliveries(batch, batch_id, f"{self.folder}/delivered").select(
+        sightings = self._deliveries.first_in(batch, batch_id).select(
             F.explode("instances").alias("instance"),
             F.lit(1).alias("n"),
             time.alias("first_ts"),
             time.alias("last_ts"),
             F.col("host").alias("first_host"),
         )
-        summary = [
-            F.sum("n").alias("n"),
-            F.min("first_ts").alias("first_ts"),
-            F.max("last_ts").alias("last_ts"),
-            F.min(F.struct("first_ts", "first_host"))["first_host"].alias("first_host"),
-        ]
-        increments = sightings.groupBy("instance").agg(*summary)
-        self._registry.upsert(batch_id, self._registry.combined_with(increments, *summary))
+        self._registry.upsert(batch_id, sightings.groupBy("instance").agg(*self._summary))
 
     def result(self) -> DataFrame:
         return self._registry.read()

@@ -37,6 +37,15 @@ def test_jobs_pick_up_where_they_left_off(spark, tmp_path, capsys):
     assert run("ingest", reads, tmp_path / "ingest") == 2
 
 
+def test_reports_are_restated_and_old_days_expired(spark, tmp_path, capsys):
+    lines, reads = tmp_path / "lines.parquet", tmp_path / "reads.parquet"
+    write_parquet(lines, log_file(golden.LOG))
+    write_parquet(reads, [(2, 0, "alpha", DAY, NOON, "one more ERROR")], "refetched_lines")
+    assert run("restate", lines, reads, tmp_path / "daily") == 0
+    assert run("expire", lines, tmp_path / "tiers", "--run-date=2025-03-11", "--keep-days=1") == 0
+    assert capsys.readouterr().out == "1 corrections on record\nexpired 1 days\n"
+
+
 def test_named_queries_are_listed_and_run(spark, fleet_dir, tmp_path, capsys):
     assert run("list") == 0
     assert "level_message_counts" in capsys.readouterr().out

@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from logsluice.operators import skew
+from logsluice.operators import file_order, skew
 from logsluice.operators.blocks import drop_copies, file_blocks
 from logsluice.plans.catalog import named_queries
 
@@ -30,7 +30,7 @@ SHUFFLES = {
     "error_streaks": 2,
     "clipped_error_baseline": 2,
     "log_time_bounds": 2,
-    "assemble_multiline_entries": 2,
+    "assemble_multiline_entries": 4,
     "error_context_lines": 3,
     "exception_root_causes": 4,
 }
@@ -56,6 +56,41 @@ def test_unused_columns_and_the_time_range_stay_in_the_scan(spark, awkward_dir,
     assert "GreaterThan(line,11:04:23.777), LessThan(line,15:48:08.258)" in plan
 
 
+def shuffled_columns(result, capsys):
+    """For each shuffle of the executed plan, the names of its input columns and its partitioning."""
+    result.collect()
+    result.explain("formatted")
+    plan = re.sub(r"#\d+L?", "", capsys.readouterr().out)
+    shuffles = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]\nArguments: (.*)", plan)
+    return [(set(columns.split(", ")), partitioning) for columns, partitioning in shuffles]
+
+
+def test_no_text_travels_along_a_file(spark, awkward_dir, many_tasks, capsys):
+    shuffles = shuffled_columns(QUERIES["assemble_multiline_entries"](spark, awkward_dir), capsys)
+    by_file = [
+        columns for columns, partitioning in shuffles if re.match(r"hashpartitioning\(file_id, \d", partitioning)
+    ]
+    carried = {name for columns in by_file for name in columns if not name.startswith("_w")}
+    assert carried == {"file_id", "block", "piece_offset", "level", "has_head"}
+
+
+def test_gaps_after_repair_stores_and_shuffles_no_collected_text(spark, awkward_dir, many_tasks, capsys, monkeypatch):
+    stored = []
+    monkeypatch.setattr(file_order, "materialize", lambda rows: stored.extend(rows.dtypes) or rows)
+    result = QUERIES["gaps_after_repair"](spark, awkward_dir)
+    assert {kind for _, kind in stored} == {"bigint"} and all(awkward_dir in path for path in result.inputFiles())
+    assert not any("line" in columns for columns, _ in shuffled_columns(result, capsys))
+    assert "is_collected, true, text, null" in executed_plan(result, capsys)
+
+
+def test_a_hot_key_gets_its_facts_in_several_tasks(spark, many_tasks):
+    rows = spark.range(20_000).withColumn("key", F.greatest(F.col("id") - 16_999, F.lit(0)).cast("string"))
+    facts = rows.where("id < 19500").groupBy("key").count()
+    joined = skew.with_facts(rows, facts, "key", "count", ["id"]).toDF("id", "key", "size")
+    assert dict(joined.groupBy("size").count().collect()) == {17_000: 17_000, 1: 2_500, None: 500}
+    assert max(row[1] for row in joined.groupBy(F.spark_partition_id()).agg(F.count("size")).collect()) < 4_000
+
+
 def test_neither_a_huge_file_nor_a_flood_of_copies_fills_one_task(spark, many_tasks):
     offset = F.when(F.col("id") % 3 > 0, F.col("id") * 1000).otherwise(0)
     lines = spark.range(90_000).select(F.lit(1).alias("file_id"), offset.alias("byte_offset"), F.lit("x").alias("line"))

@@ -1,6 +1,6 @@
 """Jobs that maintain stored tables: repeats, other orders and stops must not change the outcome."""
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,6 +12,7 @@ from logsluice.jobs.timeline import export_merged_timeline
 from logsluice.jobs.totals import LevelTotals
 from logsluice.operators.levels import level_distribution
 from logsluice.plans.inputs import load_entries, load_lines
+from logsluice.sinks.day_table import DayTable
 from logsluice.sinks.stored_table import KeyedTable
 from logsluice.sources.filesystem import Folder
 from logsluice.sources.tables import SchemaError
@@ -37,7 +38,7 @@ SCHEMA = "key STRING, n BIGINT"
 
 
 def test_a_keyed_table_follows_a_dictionary_through_snapshots(spark, tmp_path):
-    table, expected = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], max_change_sets=3), {}
+    table, expected = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], max_layers=3), {}
     steps = [{"a": 1, "b": 1, "z": -1}, {"b": 2, "c": 2}, {"a": -1, "b": 3}, {"d": 4}, {"a": 5, "c": -1}, {}]
     for step, changes in enumerate(steps):
         assert table.next_step() == step
@@ -46,15 +47,37 @@ def test_a_keyed_table_follows_a_dictionary_through_snapshots(spark, tmp_path):
         expected = {key: n for key, n in (expected | changes).items() if n >= 0}
         assert_rows(table.read(), expected.items())
         assert table.note() == f"#{step}"
-    assert len({file.split("/")[-2] for file in table.read().inputFiles()}) == 3
+    assert len({file.split("/")[-4] for file in table.read().inputFiles()}) == 2
+
+
+def test_a_change_to_one_partition_rewrites_neither_the_others_nor_its_own_bulk(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], partition=F.length("key"), max_layers=2)
+    table.replace(0, spark.range(100_000).select(F.col("id").cast("string").alias("key"), F.col("id").alias("n")))
+    before = set(table.read().inputFiles())
+    for step, change in enumerate([("10001", -1), ("10002", 0), ("10003", 0)], 1):
+        table.upsert(step, table_of(spark, [change], SCHEMA), removed=F.col("n") < 0)
+    after = set(table.read().inputFiles())
+    assert before < after and all("/merged/part=5/" in path for path in after - before)
+    assert_rows(
+        table.read([5]).where("key < '10005'"), [("10000", 10000), ("10002", 0), ("10003", 0), ("10004", 10004)]
+    )
+    assert all("/part=2/" in path for path in table.read([2, 9]).inputFiles())
+
+
+def test_rows_of_a_combining_table_add_up_across_steps_and_compactions(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], combine=[F.sum("n").alias("n")], max_layers=2)
+    for step in range(4):
+        table.upsert(step, table_of(spark, [("a", 1), (f"only {step}", step)], SCHEMA))
+    assert_rows(table.read(), [("a", 4), *((f"only {step}", step) for step in range(4))])
 
 
 def test_a_keyed_table_clears_only_old_folders_that_it_wrote_itself(spark, tmp_path):
-    earlier_run, this_run = (KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], retained_folders=1) for _ in range(2))
+    earlier_run, this_run = (KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], retained_steps=1) for _ in range(2))
     for step, table in enumerate([earlier_run, *[this_run] * 4]):
         table.replace(step, table_of(spark, [("a", step)], SCHEMA))
     assert sorted(int(folder.name.split("-")[0]) for folder in tmp_path.iterdir()) == [0, 3, 4]
     assert_rows(this_run.read(), [("a", 4)])
+    assert this_run.superseded() == [f"file:{min(tmp_path.iterdir())}"]
 
 
 def test_working_folders_lie_in_the_shared_folder(spark):
@@ -97,6 +120,44 @@ def test_ingest_completes_a_stopped_load_and_then_changes_nothing(spark, awkward
     assert snapshot(tmp_path) == before
 
 
+def test_ingest_writes_about_a_file_per_day_yet_splits_a_large_day(spark, fleet_dir, many_tasks, configure, tmp_path):
+    configure("spark.sql.shuffle.partitions", "16")
+    LogWarehouse(spark, str(tmp_path / "small")).ingest(load_lines(spark, fleet_dir))
+    assert len(list(tmp_path.glob("small/**/*.parquet"))) == len(list(tmp_path.glob("small/*/log_date=*")))
+
+    configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "32k")
+    LogWarehouse(spark, str(tmp_path / "large")).ingest(load_lines(spark, fleet_dir))
+    assert 1 < len(list(tmp_path.glob("large/logs/log_date=2025-03-10/*/*.parquet"))) < 16
+
+
+@pytest.mark.parametrize("method", ["_add_load", "_retire"])
+def test_a_stopped_compaction_neither_loses_nor_doubles_a_row(spark, tmp_path, monkeypatch, method):
+    schema = "n BIGINT, log_date DATE"
+    first_run, second_run = (DayTable(spark, str(tmp_path), schema) for _ in range(2))
+    for n in range(3):
+        first_run.append(table_of(spark, [(n, DAY)], schema))
+    stop_at(monkeypatch, DayTable, method, call=1 if method == "_add_load" else 2)
+    with pytest.raises(Stopped):
+        first_run.compact(max_small_loads=2)
+    assert_rows(second_run.read(), [(n, DAY) for n in range(3)])
+
+    second_run.append(table_of(spark, [(3, DAY)], schema))
+    second_run.compact(max_small_loads=1)
+    assert_rows(spark.read.parquet(str(tmp_path)).drop("load"), [(n, DAY) for n in range(4)])
+    assert len(second_run.read().inputFiles()) == 1
+    assert len(list(tmp_path.glob("_superseded/*/load=*"))) == (3 if method == "_add_load" else 4)
+
+
+def test_a_day_that_was_merged_in_part_is_completed_later(spark, fleet_dir, tmp_path):
+    totals, lines = LevelTotals(spark, str(tmp_path), STANDARD), load_lines(spark, fleet_dir)
+    until_noon = lines.where("collected_at < TIMESTAMP_NTZ '2025-03-10 12:00:00'")
+    totals.merge(until_noon, complete_before=date(2025, 3, 10))
+    # Complete days are not read again, so even more lines for them would change nothing.
+    assert totals.merge(lines.union(until_noon.where("day(collected_at) < 10")))[0] == date(2025, 3, 10)
+    assert totals.merge(until_noon) == []
+    assert_rows(totals.read(), stated_result("upsert_level_totals", fleet_dir)[1])
+
+
 def test_totals_do_not_depend_on_order_repeats_or_stops(spark, awkward_dir, awkward_tables, tmp_path, monkeypatch):
     rows = awkward_tables["log_lines"]
     days = sorted({row.collected_at.date() for row in rows})
@@ -126,7 +187,18 @@ def test_repairs_do_not_depend_on_how_they_are_split_or_repeated(spark, awkward_
     for part in (reads[1::2], reads[::2], reads):
         raw_log.merge(frame(spark, part, "refetched_lines"))
     assert_rows(raw_log.read().drop("host", "log_date"), stated_result("upsert_refetched_lines", awkward_dir)[1])
-    assert spark.read.parquet(str(max(tmp_path.iterdir()))).isEmpty()
+    assert raw_log.revision() == 2
+
+
+def test_a_repair_opens_and_writes_only_the_day_of_its_file(spark, tmp_path):
+    raw_log, next_day = RawLog(spark, str(tmp_path)), DAY + timedelta(days=1)
+    raw_log.create(frame(spark, log_file(["cut"]) + log_file(["whole"], file_id=2, log_date=next_day)))
+    for path in tmp_path.glob(f"lines/*/*/part={next_day}/*.parquet"):
+        # Damage made up for this test, so that opening the other day would fail.
+        path.write_bytes(b"no parquet")
+    raw_log.merge(frame(spark, [(1, 0, "alpha", None, NOON + timedelta(hours=1), "cut no more")], "refetched_lines"))
+    assert_rows(raw_log.read([DAY]).select("log_date", "line"), [(DAY, "cut no more")])
+    assert [path.name for path in tmp_path.glob("lines/*1-*/*/part=*")] == [f"part={DAY}"]
 
 
 def test_a_stopped_repair_leaves_the_old_table(spark, tmp_path, monkeypatch):

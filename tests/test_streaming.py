@@ -8,6 +8,8 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from logsluice import STANDARD, SettingError, Settings
+from logsluice.plans import live
+from logsluice.plans.inputs import load_lines
 from logsluice.sources import workspace
 from logsluice.sources.filesystem import Folder
 from logsluice.streaming import reports
@@ -16,8 +18,9 @@ from logsluice.streaming.bursts import ErrorBursts
 from logsluice.streaming.closed_intervals import ClosedErrorIntervals
 from logsluice.streaming.escalations import WarningEscalations
 from logsluice.streaming.ingest import Ingest
-from logsluice.streaming.job import read_arrivals
+from logsluice.streaming.job import STATE_PARTITIONS_OPTION, read_arrivals
 from logsluice.streaming.registry import InstanceRegistry
+from logsluice.streaming.replay import replay_in_collection_order
 from tests.support import HIT, NOON, Line, Stopped, assert_rows, entry, stated_result, stop_at, write_parquet
 
 # Each job, and the last folder operation of one of its batches: a method and which of its calls.
@@ -181,3 +184,36 @@ def test_a_window_is_published_once_when_the_collector_has_passed_its_deadline(s
     assert_rows(inbox.deliver([line_at(601, collected=18)]), [(NOON, 2, 2), (after_noon(600), 1, 1)])
     assert_rows(job.published.read(), [(NOON, 2), (after_noon(600), 1)])
     assert_rows(job.late_hits.read().select("line"), [(line_at(minute).line,) for minute in (3, 4, 601)])
+
+
+def test_a_burst_goes_on_across_midnight(spark, tmp_path):
+    inbox = Inbox(spark, tmp_path, ErrorBursts)
+    inbox.deliver([line_at(714), line_at(723)])
+    assert_rows(inbox.deliver([line_at(719)]), [("alpha", after_noon(714), after_noon(723), 3)])
+
+
+def test_the_number_of_state_partitions_is_a_setting(spark, tmp_path):
+    spark.conf.set(STATE_PARTITIONS_OPTION, "3")
+    try:
+        Inbox(spark, tmp_path, reports.LevelDistribution).deliver([line_at(0)])
+    finally:
+        spark.conf.unset(STATE_PARTITIONS_OPTION)
+    assert len(list(tmp_path.glob("job/_checkpoint/state/0/[0-9]"))) == 3
+
+
+def test_closed_intervals_do_not_depend_on_how_the_table_is_cut_into_files(spark, fleet_dir, tmp_path):
+    load_lines(spark, fleet_dir).repartition(2, "file_id").write.parquet(str(tmp_path / "log_lines.parquet"))
+    result = live.stream_closed_error_intervals(spark, str(tmp_path))
+    assert_rows(result, stated_result("stream_closed_error_intervals", fleet_dir)[1])
+    assert len({path.split("/")[-2] for path in result.inputFiles() if "/late_hits/" in path}) > 1
+
+
+def test_a_stopped_replay_goes_on_in_order(spark, fleet_dir, tmp_path, monkeypatch):
+    job, lines = ClosedErrorIntervals(spark, str(tmp_path), STANDARD), load_lines(spark, fleet_dir)
+    stop_at(monkeypatch, ClosedErrorIntervals, "_advance", call=2)
+    with pytest.raises(StreamingQueryException, match="Stopped"):
+        replay_in_collection_order(job, lines, batch_lines=5_000, batch_days=30)
+    replay_in_collection_order(job, lines, batch_lines=5_000, batch_days=30)
+    job.close_all()
+    assert len(list(tmp_path.glob("replay/inbox/[0-9]"))) == 4
+    assert_rows(job.result(), stated_result("stream_closed_error_intervals", fleet_dir)[1])
