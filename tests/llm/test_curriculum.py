@@ -32,7 +32,10 @@ def plain_targets(sizes):
 @pytest.fixture
 def lopsided_dir(tmp_path):
     chance, sources = random.Random(0), ["b", "B", "é", "😀", "￿", "", None]
-    rows = [(n, prose(n, chance.randint(1, 30)), None, chance.choices(sources, [30, 9, 5, 3, 2, 1, 4])[0]) for n in range(400)]
+    rows = [
+        (n, prose(n, chance.randint(1, 30)), None, chance.choices(sources, [30, 9, 5, 3, 2, 1, 4])[0])
+        for n in range(400)
+    ]
     rows += [(400, None, None, "only null"), (401, " \n", None, "b"), (402, "a\xa0b\x0bc", None, None)]
     return write_corpus(tmp_path, documents=rows)
 
@@ -55,8 +58,9 @@ def test_every_source_gives_its_target(spark, request, data):
 def test_the_order_follows_the_schedules_however_the_input_is_partitioned(spark, no_broadcasts):
     schedules = {"fading": [4.0, 0.0], "late": [0.0, 0.0, 0.0, 6.0], None: [1.0], "unused": [0.0]}
     docs = table(spark, [(n, [*schedules, "unlisted"][n % 5], "word " * (1 + n % 7)) for n in range(5_000)], DOCS)
+    plan = table(spark, schedules.items(), SCHEDULES)
     first, second = (
-        Curriculum(rows, table(spark, schedules.items(), SCHEDULES), volume=0.7, max_epochs=3).training_order().collect()
+        Curriculum(rows, plan, volume=0.7, max_epochs=3).training_order().collect()
         for rows in (docs, with_clutter(docs.union(docs).repartition(5), "size", "epoch", "position"))
     )
     assert first == second == sorted(first, key=lambda row: row.position)

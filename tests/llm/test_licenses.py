@@ -16,7 +16,9 @@ FILES = "doc_id BIGINT, path STRING, text STRING"
 
 def test_notices_licence_files_and_the_nearest_folder(spark, no_broadcasts):
     def as_header(text):
-        return "\n".join(f" * {line}" for line in ["Copyright 2025 A. Person. All rights reserved.", "", *text.split("\n")])
+        return "\n".join(
+            f" * {line}" for line in ["Copyright 2025 A. Person. All rights reserved.", "", *text.split("\n")]
+        )
 
     cases = [
         ("LICENSE", f"MIT License\n\nCopyright (c) 2025 A. Person\n\n{STANDARD_TEXTS['MIT']}", "MIT", "LICENSE"),
@@ -29,10 +31,18 @@ def test_notices_licence_files_and_the_nearest_folder(spark, no_broadcasts):
         ("a/odd/LICENSE.md", "Do as you please, within reason.", UNKNOWN, "a/odd/LICENSE.md"),
         ("a/odd/x.c", prose(1, 50), UNKNOWN, "a/odd/LICENSE.md"),
         ("a/tag.c", f"// SPDX-License-Identifier: LGPL-2.1\n{prose(2, 50)}", "LGPL-2.1", "a/tag.c"),
-        ("a/long.txt", f"{prose(3, 400_000)}. Licensed under CC BY-SA 4.0. {prose(4, 9)}", "CC-BY-SA-4.0", "a/long.txt"),
+        (
+            "a/long.txt",
+            f"{prose(3, 400_000)}. Licensed under CC BY-SA 4.0. {prose(4, 9)}",
+            "CC-BY-SA-4.0",
+            "a/long.txt",
+        ),
         (None, "All rights reserved.", PROPRIETARY, None),
         (None, prose(5, 50), None, None),
-        *((f"h/{name}", f"/*\n{as_header(text)}\n */\n{prose(6, 300)}", name, f"h/{name}") for name, text in STANDARD_TEXTS.items()),
+        *(
+            (f"h/{name}", f"/*\n{as_header(text)}\n */\n{prose(6, 300)}", name, f"h/{name}")
+            for name, text in STANDARD_TEXTS.items()
+        ),
     ]
     numbered = [*enumerate(cases), (1, cases[1]), (2, cases[2])]
     files = with_clutter(table(spark, [(n, *case[:2]) for n, case in numbered], FILES), "license", "folder", "cosine")
@@ -46,11 +56,16 @@ def test_the_cosine_is_that_of_the_tf_idf_vectors(spark):
 
     def vector(text):
         n_docs = Counter(term for other in texts for term in set(plain_terms(other)))
-        weights = {term: (1 + math.log(n)) * (1 + math.log(4 / (1 + n_docs[term]))) for term, n in Counter(plain_terms(text)).items()}
+        weights = {
+            term: (1 + math.log(n)) * (1 + math.log(4 / (1 + n_docs[term])))
+            for term, n in Counter(plain_terms(text)).items()
+        }
         return Counter({term: weight / math.hypot(*weights.values()) for term, weight in weights.items()})
 
     cosine = sum(weight * vector(template.text)[term] for term, weight in vector(texts[0]).items())
-    rows = scan_licenses(table(spark, [(n, f"{n}.txt", text) for n, text in enumerate(texts)], FILES), [template]).collect()
+    rows = scan_licenses(
+        table(spark, [(n, f"{n}.txt", text) for n, text in enumerate(texts)], FILES), [template]
+    ).collect()
     assert {row.doc_id: row.cosine for row in rows} == {0: pytest.approx(cosine), 1: None, 2: None}
 
 

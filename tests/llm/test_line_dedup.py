@@ -42,7 +42,9 @@ def test_order_common_prefixes_and_repeats(spark, no_broadcasts, first_width, bl
     stretches = [(n // 2, n % 2 * 50, chance.choices([0, 1, 2], [6, 3, 1], k=chance.randint(1, 14))) for n in range(70)]
     stretches += [(90, 0, [0] * 15), (91, 3, [0, 1] * 7), (92, 0, [0, 1] * 7), (-1, 0, [7])]
     suffixes = sorted(
-        (symbols[offset:], doc_id, start + offset) for doc_id, start, symbols in stretches for offset in range(len(symbols))
+        (symbols[offset:], doc_id, start + offset)
+        for doc_id, start, symbols in stretches
+        for offset in range(len(symbols))
     )
     array = suffix_array(table(spark, stretches, "doc_id BIGINT, start INT, symbols ARRAY<BIGINT>"), first_width)
     content, rows = {tuple(name): own for own, *name in suffixes}, array.orderBy("place").collect()

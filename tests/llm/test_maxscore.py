@@ -74,7 +74,9 @@ def test_the_embeddings(spark, corpus_dir):
 
 def test_odd_embeddings(spark, tmp_path):
     unusable = [(50, None), (100, [0.5, None]), (3, [float("nan"), 1.0]), (4, [float("-inf"), 1.0])]
-    data_dir = write_corpus(tmp_path, embeddings=[(0, [1.0, -0.001]), (-50, []), (1, [0.5]), (2, [-0.5, 1.0]), *unusable])
+    data_dir = write_corpus(
+        tmp_path, embeddings=[(0, [1.0, -0.001]), (-50, []), (1, [0.5]), (2, [-0.5, 1.0]), *unusable]
+    )
     expected = [(0, 1, 1, 32_768), (0, 2, -50, 0), (0, 3, 2, -33_024), *((-50, n + 1, n, 0) for n in range(3))]
     assert sorted(stated_result(data_dir)) == sorted(expected)
     assert_rows(queries.nearest_embeddings(spark, data_dir), expected)

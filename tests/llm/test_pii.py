@@ -40,7 +40,19 @@ def plain_spans(text):
 @pytest.fixture
 def jumbled_dir(tmp_path):
     chance = random.Random(0)
-    pieces = [*"@.. -+(_😀é\n", "a", "b.c", "x@y.z", "7", "25", "256", "1.2.3.4", "0000000000001", "+1 555 010", "4111 1111 1111 1111"]
+    pieces = [
+        *"@.. -+(_😀é\n",
+        "a",
+        "b.c",
+        "x@y.z",
+        "7",
+        "25",
+        "256",
+        "1.2.3.4",
+        "0000000000001",
+        "+1 555 010",
+        "4111 1111 1111 1111",
+    ]
     texts = ["".join(chance.choices(pieces, k=chance.randint(0, 40))) for _ in range(1_500)]
     return write_corpus(tmp_path, documents=enumerate([None, "a@b.c_d@e.f", "4111111111111111@x.org", *texts]))
 
@@ -69,7 +81,9 @@ def test_terms_that_give_an_entity_away_are_generalised_or_removed(spark, no_bro
 
     terms = pii.revealing_terms(docs, pii.find_mentions(docs))
     entity = "email:z.q@example.org"
-    assert_rows(terms, [(entity, "qwertle", 1.0, False), (entity, "zanzibar", 1 - math.log(4 / 5) / math.log(4 / 100), True)])
+    assert_rows(
+        terms, [(entity, "qwertle", 1.0, False), (entity, "zanzibar", 1 - math.log(4 / 5) / math.log(4 / 100), True)]
+    )
 
     def sanitised(text):
         if "@" in text:
@@ -81,7 +95,9 @@ def test_terms_that_give_an_entity_away_are_generalised_or_removed(spark, no_bro
 
 
 def test_overlaps_and_very_long_texts(spark):
-    texts = ["😀 +1 555 010 0199@x.org!", "9" * 300_000, "a" * 300_000, "a@b" + ".c" * 100_000, "é 10.0.0.1, " * 20_000, None]
+    texts = [
+        "😀 +1 555 010 0199@x.org!", "9" * 300_000, "a" * 300_000, "a@b" + ".c" * 100_000, "é 10.0.0.1, " * 20_000, None
+    ]
     docs = documents(spark, texts)
     expected = ["😀 [PHONE]!", *texts[1:3], "[EMAIL]", "é [IP], " * 20_000, None]
     assert_rows(pii.redact(docs, pii.sensitive_spans(docs)), enumerate(expected))

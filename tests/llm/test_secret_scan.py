@@ -32,18 +32,22 @@ def made_up_files(numbers):
 
 
 def test_candidates_and_their_offsets(spark):
-    texts = ["😀 DB_Password: 'p@ss/word!' key=short", "see postgres://app:s3cr3t@db.example/x", f"secret={'Ab1' * 9}!", None]
+    texts = [
+        "😀 DB_Password: 'p@ss/word!' key=short", "see postgres://app:s3cr3t@db.example/x", f"secret={'Ab1' * 9}!", None
+    ]
     found = find_candidates(table(spark, [(n, None, text) for n, text in enumerate(texts)], FILES))
     expected = [(0, 16, 26, "p@ss/word!"), (1, 19, 25, "s3cr3t"), (2, 7, 35, "Ab1" * 9 + "!")]
     assert_rows(found.select("doc_id", "start", "end", "value"), expected)
 
 
 def test_false_positives_are_removed_from_unseen_files(spark):
-    findings = find_candidates(table(spark, made_up_files(range(600)), FILES)).withColumn("is_secret", F.col("doc_id") % 2)
-    findings = findings.unionByName(table(spark, [(None, 1), ("x", None)], "value STRING, is_secret INT"), allowMissingColumns=True)
+    findings = find_candidates(table(spark, made_up_files(range(600)), FILES))
+    incomplete = table(spark, [(None, 1), ("x", None)], "value STRING, is_secret INT")
+    findings = findings.withColumn("is_secret", F.col("doc_id") % 2).unionByName(incomplete, allowMissingColumns=True)
     unseen = list(made_up_files(range(1_000, 1_300)))
     odd = [(2_000, None, None), (2_002, "a", ""), (2_001, None, f"{prose(0, 400_000)} {unseen[3][2]}"), unseen[3]]
-    rows = scan_secrets(with_clutter(table(spark, unseen + odd, FILES), "features", "score"), findings, max_findings=500).collect()
+    files = with_clutter(table(spark, unseen + odd, FILES), "features", "score")
+    rows = scan_secrets(files, findings, max_findings=500).collect()
     assert len(rows) == 302 and sum(row.is_secret == row.doc_id % 2 for row in rows) >= 297
     assert all(len(row.preview) <= 5 for row in rows)
     assert [row.is_secret for row in rows if row.doc_id in (1_003, 2_001)] == [True] * 3

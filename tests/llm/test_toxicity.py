@@ -50,7 +50,9 @@ def test_odd_rows_evidence_and_a_small_model(spark, no_broadcasts):
     texts += [None, "", f"{prose(0, 200_000)} zwerch", "You ZWERCHING quoxy!", "You ZWERCHING quoxy!"]
     labels = [*((n, int(n % 5 == 0)) for n in range(400)), (0, 0), (400, None), (401, 7), (999, 1)]
     docs = with_clutter(documents(spark, texts, repeated=[0, 403]), "toxic", "cues", "score")
-    rows = score_toxicity(docs, table(spark, labels, LABELS), ToxicitySettings(max_examples=300, max_postings=200)).collect()
+    rows = score_toxicity(
+        docs, table(spark, labels, LABELS), ToxicitySettings(max_examples=300, max_postings=200)
+    ).collect()
     assert sorted(row.doc_id for row in rows if row.score > 0.5) == [0, *range(0, 400, 5), 403, 403, 404]
 
     by_id = {row.doc_id: row for row in rows}

@@ -25,7 +25,13 @@ def made_up_url(number):
 
 
 def test_the_longest_fitting_rule_decides(spark, no_broadcasts):
-    rules = [("net", "/", BLOCK), ("a.net", "/en/", ALLOW), ("b.a.net", "/", ALLOW), ("a.net", "/xy", BLOCK), ("é.org", "", BLOCK)]
+    rules = [
+        ("net", "/", BLOCK),
+        ("a.net", "/en/", ALLOW),
+        ("b.a.net", "/", ALLOW),
+        ("a.net", "/xy", BLOCK),
+        ("é.org", "", BLOCK),
+    ]
     hosts = ["net", "A.NET", "b.a.net", "ba.net", "a.net:80", "planet", "É.org", "é.org", "", "x." * 50_000 + "net"]
     paths = ["", "/", "/en/1?x=/y", "/EN/", "/xy#z", "?/en/", "#http://a.net/"]
     urls = [None, "", "a.net/en/", *(f"ftp://{host}{path}" for host in hosts for path in paths)]
