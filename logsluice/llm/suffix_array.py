@@ -11,93 +11,80 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from logsluice.functions.rows import row_count
+from logsluice.functions.rows import computed_once, row_count
 from logsluice.operators.ordering import number_rows, pin_order
 from logsluice.sources.workspace import materialize
 
-_SUFFIX = ("doc_id", "position", "length", "ranks")
+_STRETCH = ["doc_id", "start"]
+_SUFFIX = [*_STRETCH, "offset", "symbol", "ranks"]
 _BLOCKS_PER_MERGE = 64
 
 
-def rank_suffixes(stretches: DataFrame) -> DataFrame:
-    """Prefix doubling: each suffix with its ``length`` and the ``ranks`` of its first 1, 2, 4, ... symbols.
+def rank_suffixes(stretches: DataFrame, first_width: int) -> DataFrame:
+    """Prefix doubling: each suffix with the ``ranks`` of its first ``first_width`` symbols, twice as many, and so on.
 
     A round ranks the distinct pairs of a suffix's rank and that of the suffix ``width`` further on, so a
     prefix that very many suffixes share is sorted as one row. A stretch drops out once each of its suffixes
-    is unique or fully covered. Comparing ``ranks`` as lists is the same as comparing the suffixes.
-    Symbols must not be negative.
+    is unique or fully covered. Sorting by the lists of ``ranks`` sorts the suffixes.
     """
-    suffixes = stretches.select(
-        "doc_id", "start", F.size("symbols").alias("size"), F.posexplode("symbols").alias("offset", "rank")
-    ).select(
-        "doc_id",
-        "start",
-        (F.col("start") + F.col("offset")).alias("position"),
-        (F.col("size") - F.col("offset")).alias("length"),
-        F.array().cast("ARRAY<BIGINT>").alias("ranks"),
-        "rank",
-        F.lit(True).alias("is_tied"),
+    unsorted = stretches.select("*", F.posexplode("symbols").alias("offset", "symbol")).withColumns(
+        {
+            "length": F.size("symbols") - F.col("offset"),
+            "ranks": F.array().cast("ARRAY<BIGINT>"),
+            "prefix": F.slice("symbols", F.col("offset") + 1, first_width),
+        }
     )
-    stretch, pair = Window.partitionBy("doc_id", "start"), ["first_half", "second_half"]
-    finished, width = [], 1
+    stretch = Window.partitionBy(*_STRETCH)
+    finished, width = [], first_width
     while True:
-        table = materialize(
-            suffixes.withColumn("ranks", F.array_append("ranks", F.col("rank"))).select(
-                *_SUFFIX,
-                "start",
-                F.col("rank").alias("first_half"),
-                F.lead("rank", width, -1).over(stretch.orderBy("position")).alias("second_half"),
-                F.max(F.col("is_tied") & (F.col("length") > width)).over(stretch).alias("is_open"),
-            )
-        )
+        prefixes = unsorted.groupBy("prefix").agg((row_count() > 1).alias("is_tied"))
+        # The prefixes are distinct and sorted, so a retried task hands out the same ranks.
+        ranks = materialize(prefixes.orderBy("prefix").withColumn("rank", F.monotonically_increasing_id()))
+        ranked = unsorted.join(ranks, "prefix").withColumn("ranks", F.array_append("ranks", F.col("rank")))
+        doubled = F.array("rank", F.lead("rank", width, -1).over(stretch.orderBy("offset")))
+        is_open = F.max(F.col("is_tied") & (F.col("length") > width)).over(stretch)
+        table = materialize(ranked.select(*_SUFFIX, "length", doubled.alias("prefix"), is_open.alias("is_open")))
         finished.append(table.where(~F.col("is_open")).select(*_SUFFIX))
-        unsorted = table.where("is_open")
+        unsorted, width = table.where("is_open"), 2 * width
         if unsorted.isEmpty():
             return reduce(DataFrame.union, finished)
-        pairs = unsorted.groupBy(*pair).agg((row_count() > 1).alias("is_tied"))
-        # The pairs are distinct and sorted, so a retried task hands out the same ranks.
-        ranks = materialize(pairs.orderBy(*pair).withColumn("rank", F.monotonically_increasing_id()))
-        suffixes, width = unsorted.join(ranks, pair), 2 * width
 
 
-def suffix_array(stretches: DataFrame) -> DataFrame:
+def suffix_array(stretches: DataFrame, first_width: int = 16) -> DataFrame:
     """Each suffix with its ``place`` in sorted order, from 1, and its ``lcp`` with the one before.
 
-    The ranks of two neighbours tell the greatest power of two that they share. Both then skip that far
-    and are compared again, so a common prefix takes one step for each set bit of its length.
+    Where a suffix and its neighbour both follow on from a matching pair one position back, their LCP is just one
+    less. Symbols are compared only at the heads of such chains, which is O(n log n) work in all (Kärkkäinen,
+    Manzini and Puglisi, 2009), and only as far as the ranks leave the answer open.
     """
-    suffixes = rank_suffixes(stretches)
-    placed = number_rows(pin_order(suffixes.orderBy("ranks", "doc_id", "position")), "place")
-    before = placed.select((F.col("place") + 1).alias("place"), F.struct(*_SUFFIX).alias("theirs"))
-    pairs = placed.select("place", "doc_id", "position", F.lit(0).alias("lcp"), F.struct(*_SUFFIX).alias("ours"))
-    pairs = pairs.join(before, "place", "left")
-
-    levels = F.zeroifnull(F.array_size(F.array_remove(F.expr("zip_with(ours.ranks, theirs.ranks, (a, b) -> a <=> b)"), False)))
-    shorter = F.least("ours.length", "theirs.length")
-    step = F.when(levels > 0, F.least(F.pow(2, levels - 1).cast("int"), shorter)).otherwise(0)
-    finished = []
-    while True:
-        table = materialize(
-            pairs.select(
-                "place",
-                "doc_id",
-                "position",
-                (F.col("lcp") + step).alias("lcp"),
-                ((levels > 1) & (step < shorter)).alias("is_open"),
-                F.col("theirs.doc_id").alias("their_doc_id"),
-                (F.col("theirs.position") + step).alias("their_position"),
-            )
-        )
-        finished.append(table.where(~F.col("is_open")).select("place", "doc_id", "position", "lcp"))
-        pairs = table.where("is_open")
-        if pairs.isEmpty():
-            return reduce(DataFrame.union, finished)
-        ours, theirs = (suffixes.select(F.struct(*_SUFFIX).alias(side)) for side in ("ours", "theirs"))
-        pairs = pairs.join(ours, F.expr("ours.doc_id = doc_id AND ours.position = position + lcp"))
-        pairs = pairs.join(theirs, F.expr("theirs.doc_id = their_doc_id AND theirs.position = their_position"))
+    placed = number_rows(pin_order(rank_suffixes(stretches, first_width).orderBy("ranks", *_STRETCH)), "place")
+    before = placed.select((F.col("place") + 1).alias("place"), F.struct(*_SUFFIX).alias("other"))
+    alignment = {
+        "other_doc_id": F.col("other.doc_id"),
+        "other_start": F.col("other.start"),
+        "shift": F.col("other.offset") - F.col("offset"),
+    }
+    pairs = placed.join(before, "place", "left").withColumns(alignment)
+
+    in_order = Window.partitionBy(*_STRETCH).orderBy("offset")
+    matched_before = F.lag(F.when(F.col("symbol") == F.col("other.symbol"), F.struct(*alignment))).over(in_order)
+    pairs = pairs.withColumn("is_head", ~matched_before.eqNullSafe(F.struct(*alignment)))
+    pairs = pairs.withColumn("head", F.max(F.when(F.col("is_head"), F.col("offset"))).over(in_order))
+    chains = pairs.groupBy(*_STRETCH, "head", *alignment).agg(
+        F.sort_array(F.collect_list(F.struct("offset", "place"))).alias("links"),
+        F.max(first_width * F.pow(2, _n_leading_equal("ranks", "other.ranks"))).cast("int").alias("reach"),
+    )
+
+    ours = chains.join(stretches, _STRETCH).withColumn("symbols", F.slice("symbols", F.col("head") + 1, "reach"))
+    others = stretches.select(*_STRETCH, "symbols").toDF("other_doc_id", "other_start", "other_symbols")
+    lcp = _n_leading_equal("symbols", F.slice("other_symbols", F.col("head") + F.col("shift") + 1, "reach"))
+    measured = ours.join(others, ["other_doc_id", "other_start"], "left")
+    links = measured.select(*_STRETCH, "links", computed_once(end=F.col("head") + lcp)).select("*", F.inline("links"))
+    position, lcp = F.col("start") + F.col("offset"), F.col("end") - F.col("offset")
+    return materialize(links.select("place", "doc_id", position.alias("position"), lcp.alias("lcp")))
 
 
 def longest_repeats(array: DataFrame, block_size: int = 16_384) -> DataFrame:
@@ -108,7 +95,7 @@ def longest_repeats(array: DataFrame, block_size: int = 16_384) -> DataFrame:
     of the intervals that reach a block's edge go on to a wider block, so no interval has to fit a task.
     """
     size = array.count()
-    pending = array.select("*", F.lit(0).alias("length"), F.col("doc_id").alias("source_doc_id"), F.lit(True).alias("is_open"))
+    pending = array.withColumns({"length": F.lit(0), "source_doc_id": F.col("doc_id"), "is_open": F.lit(True)})
     finished = []
     while True:
         blocks = pending.groupBy(F.floor((F.col("place") - 1) / block_size))
@@ -121,6 +108,11 @@ def longest_repeats(array: DataFrame, block_size: int = 16_384) -> DataFrame:
         pending, block_size = closed.where("is_open"), block_size * _BLOCKS_PER_MERGE
 
 
+def _n_leading_equal(left: Column | str, right: Column | str) -> Column:
+    equal = F.array_append(F.zip_with(left, right, lambda ours, theirs: ours.eqNullSafe(theirs)), False)
+    return F.zeroifnull(F.array_position(equal, False) - 1).cast("int")
+
+
 def _close_intervals(block: pa.Table) -> pa.Table:
     """Walk the LCP intervals of a block bottom-up. Where two meet, the later of their earliest suffixes repeats."""
     rows = block.sort_by("place").to_pydict()
