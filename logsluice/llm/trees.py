@@ -29,7 +29,8 @@ class Classifier:
         self._rate = examples.agg(F.coalesce(F.avg("label"), F.lit(default))).first()[0]
         self.model = None
         if 0 < self._rate < 1:
-            self.model = estimator.fit(examples.withColumn("features", array_to_vector("features")))
+            # A copy lacks the training summary, which holds the session and so cannot always be sent to tasks.
+            self.model = estimator.fit(examples.withColumn("features", array_to_vector("features"))).copy()
         else:
             logger.warning("the examples do not have both labels; every score will be %s", self._rate)
 
