@@ -66,15 +66,16 @@ KINDS = (
 class Policy(NamedTuple):
     """What to protect, and when a term discloses too much.
 
-    A term and an entity occur together if they are within ``context_chars``. They must do so in ``min_contexts``
-    different wordings, or every rare word beside an entity, and all of a copied passage, would count. A term over
-    ``max_disclosure`` is generalised to its first ``stem_chars`` if those stay within it, and else removed.
+    A term and an entity occur together if they are within ``context_chars``. By default one such document is
+    enough, so a name that the corpus has only once, beside an address, goes with it; a higher ``min_documents``
+    spares such words. A term over ``max_disclosure`` is generalised to its first ``stem_chars`` if those stay
+    within the limit, and else removed.
     """
 
     kinds: Sequence[Kind] = KINDS
     max_disclosure: float = 0.9
     context_chars: int = 100
-    min_contexts: int = 3
+    min_documents: int = 1
     stem_chars: int = 2
 
 
@@ -132,11 +133,9 @@ def revealing_terms(docs: DataFrame, mentions: DataFrame, policy: Policy = Polic
     stems = vocabulary.groupBy(stem.alias("stem")).agg(F.max("n_term").alias("n_stem"))
 
     def documents_by(rows: DataFrame, *keys: str) -> DataFrame:
-        per_doc = rows.groupBy(*keys, "doc_id").agg(F.max("n_rows").alias("n_rows"), F.min("wording").alias("wording"))
-        counted = per_doc.groupBy(*keys).agg(F.sum("n_rows").alias("n"), F.countDistinct("wording").alias("n_wordings"))
-        return counted.where(F.col("n_wordings") >= policy.min_contexts).drop("n_wordings")
+        per_doc = rows.groupBy(*keys, "doc_id").agg(F.max("n_rows").alias("n_rows"))
+        return per_doc.groupBy(*keys).agg(F.sum("n_rows").alias("n")).where(F.col("n") >= policy.min_documents)
 
-    mentions = mentions.withColumn("wording", F.xxhash64("context"))
     entities = side_table(documents_by(mentions, "entity").withColumnRenamed("n", "n_entity"))
     beside = mentions.join(entities, "entity").select("*", _distinct_terms("context")).withColumn("stem", stem)
     with_term = documents_by(beside, "entity", "n_entity", "term", "stem")

@@ -11,7 +11,7 @@ import re
 import pytest
 
 from logsluice.llm import pii, queries
-from tests.llm.corpus import documents, prose, with_clutter, write_corpus
+from tests.llm.corpus import documents, with_clutter, write_corpus
 from tests.support import assert_rows, read_table
 
 
@@ -72,22 +72,18 @@ def test_entities_equal_those_of_the_plain_patterns(spark, request, data):
 
 
 def test_terms_that_give_an_entity_away_are_generalised_or_removed(spark, no_broadcasts):
-    mentions = [f"{prose(n, 3)} write to Zanzibar Qwertle at z.q@example.org today" for n in range(4)]
-    mentions[0] += f" {prose(9, 60)} says QWERTLE"
-    copied = ["Xylophonist at once@example.org"] * 5
-    ordinary = [f"{prose(n, 3)} write to zany people at home today" for n in range(90)]
-    texts = [*mentions, *copied, *ordinary, "Zanzibar"]
+    mentions = ["write to Zanzibar Qwertle at z.q@example.org today"] * 4
+    mentions[0] += f" {'to people ' * 20} Faraway says QWERTLE"
+    texts = [*mentions, "Xylophonist at once@example.org", *["write to zany people at home today"] * 94, "Zanzibar"]
     docs = with_clutter(documents(spark, texts, repeated=range(100)), "kind", "end", "edits", "term")
 
-    terms = pii.revealing_terms(docs, pii.find_mentions(docs))
-    entity = "email:z.q@example.org"
-    assert_rows(
-        terms, [(entity, "qwertle", 1.0, False), (entity, "zanzibar", 1 - math.log(4 / 5) / math.log(4 / 100), True)]
-    )
+    terms = pii.revealing_terms(docs, pii.find_mentions(docs), pii.Policy(min_documents=3))
+    expected = [("qwertle", 1.0, False), ("zanzibar", math.log((4 / 5) / (4 / 100)) / -math.log(4 / 100), True)]
+    assert_rows(terms, [("email:z.q@example.org", *row) for row in expected])
 
     def sanitised(text):
         if "@" in text:
-            text = re.sub("(?i)qwertle", "[REMOVED]", text.replace("Zanzibar", "Za*"))
+            text = re.sub("(?i)qwertle|xylophonist", "[REMOVED]", text.replace("Zanzibar", "Za*"))
         return re.sub(r"\S+@\S+", "[EMAIL]", text)
 
     expected = [(doc_id, sanitised(text), *["clutter"] * 4) for doc_id, text in enumerate(texts)]
@@ -99,5 +95,5 @@ def test_overlaps_and_very_long_texts(spark):
         "😀 +1 555 010 0199@x.org!", "9" * 300_000, "a" * 300_000, "a@b" + ".c" * 100_000, "é 10.0.0.1, " * 20_000, None
     ]
     docs = documents(spark, texts)
-    expected = ["😀 [PHONE]!", *texts[1:3], "[EMAIL]", "é [IP], " * 20_000, None]
+    expected = ["😀 [PHONE]!", *texts[1:3], "[EMAIL]", "[REMOVED] [IP], " * 20_000, None]
     assert_rows(pii.redact(docs, pii.sensitive_spans(docs)), enumerate(expected))
