@@ -22,8 +22,13 @@ _MILLISECOND = "INTERVAL '0.001' SECOND"
 
 def in_range(settings: Settings) -> Column:
     """Whether ``tod_ms`` lies strictly between the start and the end."""
+    return strictly_between(settings.start_ms, settings.end_ms)
+
+
+def strictly_between(start_ms: Column | int, end_ms: Column | int) -> Column:
+    """As ``in_range``, for bounds that may differ from row to row."""
     time = F.col("tod_ms")
-    return (time > settings.start_ms) & (time < settings.end_ms)
+    return (time > start_ms) & (time < end_ms)
 
 
 def aligned_bucket(start_ms: Column | int, width_ms: Column | int) -> Column:

@@ -113,7 +113,7 @@ def _contributions(meetings: DataFrame, labels: Sequence[str]) -> DataFrame:
         .when(intervals & hit & (level == "ERROR"), F.array(label))
     )
     value = (
-        F.when(distribution, (hit & (time > start) & (time < F.col("end_ms"))).cast("long"))
+        F.when(distribution, (hit & clock.strictly_between(start, F.col("end_ms"))).cast("long"))
         .when(lengths, tokens.utf16_length(tokens.payload()))
         .otherwise(1)
     )

@@ -9,7 +9,7 @@ import gzip
 import random
 from datetime import date, datetime, time, timedelta
 
-from tests.support import HIT, Line, entry, instance
+from tests.support import HIT, Line, entry, instance, log_file
 
 DAYS = [date(2025, 3, day) for day in (8, 9, 10, 14, 15)]
 HOSTS = ["alpha", "alpha", "alpha", "beta", "Beta", "unknown", "", "ünï\U0001f600", None]
@@ -51,6 +51,8 @@ def build_tables(seed=1):
     lines = [line for file in files for line in file]
     lines += chance.choices(lines, k=150)
     chance.shuffle(lines)
+    # The tickets cover nearly all the time of the other hosts.
+    lines += log_file([entry("11:59:59.999"), entry("12:00:00.000")], 41, "never ticketed")
     return {
         "log_lines": lines,
         "log_files": [_listing(chance, file) for file in files[2:]] + [_listing(chance, _log_file(chance, 99))],
