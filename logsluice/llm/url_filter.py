@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from logsluice.functions.rows import row_count
 from logsluice.llm.tables import bounded_sample, side_table
 from logsluice.llm.trees import Classifier, entropy
+from logsluice.llm.words import with_valid_strings
 from logsluice.sources.workspace import materialize
 
 ALLOW, BLOCK = "allow", "block"
@@ -83,7 +84,7 @@ def _ascii_lower(text: Column | str) -> Column:
 def _with_parts(rows: DataFrame) -> DataFrame:
     url = F.coalesce("url", F.lit(""))
     host, path = (F.regexp_extract(url, _HOST_AND_PATH, group) for group in (1, 2))
-    return rows.withColumns({"url": url, "host": _ascii_lower(host), "path": path})
+    return with_valid_strings(rows).withColumns({"url": url, "host": _ascii_lower(host), "path": path})
 
 
 def _suffixes() -> list[Column]:

@@ -99,6 +99,11 @@ def as_lists(bounds: np.ndarray, values: np.ndarray | pa.Array) -> pa.ListArray:
     return pa.ListArray.from_arrays(bounds.astype(np.int32), values)
 
 
+def with_valid_strings(rows: DataFrame) -> DataFrame:
+    """Replace bytes that are not UTF-8 by U+FFFD. Spark tolerates them in strings, but Python does not."""
+    return rows.withColumns({name: F.make_valid_utf8(name) for name, kind in rows.dtypes if kind == "string"})
+
+
 def map_rows(rows: DataFrame, convert: Converter, schema: str) -> DataFrame:
     """Apply ``convert`` to each batch of rows. It returns its result as columns by name or as a list of rows."""
     return _map_slices(rows, lambda batch: [batch], convert, schema)
@@ -145,4 +150,4 @@ def _map_slices(rows: DataFrame, slices: Callable, convert: Converter, schema: s
                 else:
                     yield pa.RecordBatch.from_struct_array(pa.array(result, pa.struct(layout)))
 
-    return rows.mapInArrow(run, schema)
+    return with_valid_strings(rows).mapInArrow(run, schema)
