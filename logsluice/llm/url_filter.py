@@ -43,7 +43,7 @@ def filter_urls(
     urls = _with_parts(pages.select("page_id", "url"))
     labels = labelled.select("url", F.col("blocked").cast("boolean").alias("label")).dropna()
     examples = materialize(_with_parts(bounded_sample(labels, max_examples)))
-    statistics = side_table(_suffix_statistics(urls, examples))
+    statistics = _suffix_statistics(urls, examples)
 
     # An example must not see the labels of its own host, or the trees would learn nothing about unknown hosts.
     trees = GBTClassifier(maxIter=20, maxDepth=4, stepSize=0.3, seed=0)
@@ -89,28 +89,31 @@ def _with_parts(rows: DataFrame) -> DataFrame:
 
 def _suffixes() -> list[Column]:
     extension = F.regexp_extract("path", r"\.[A-Za-z0-9]{1,8}\z", 0)
-    parts = [F.substring_index("host", ".", -1), F.substring_index("host", ".", -2), _ascii_lower(extension)]
-    return [F.concat(F.lit(f"{kind}:"), part) for kind, part in enumerate(parts)]
+    return [F.substring_index("host", ".", -1), F.substring_index("host", ".", -2), _ascii_lower(extension)]
 
 
 def _fold() -> Column:
     return F.pmod(F.hash("host"), F.lit(_N_FOLDS))
 
 
-def _suffix_statistics(urls: DataFrame, examples: DataFrame) -> DataFrame:
+def _suffix_statistics(urls: DataFrame, examples: DataFrame) -> list[DataFrame]:
     """Per ``suffix``: its ``n_urls`` in the corpus, and by how much its examples exceed the overall block rate.
 
-    That ``excess`` is a list: smoothed towards 0, once without each fold, and last with all of them.
+    That ``excess`` is a list: smoothed towards 0, once without each fold, and last with all of them. Each
+    kind of suffix gets a table of its own, so that the few extensions are broadcast even if the domains cannot be.
     """
-    suffix = F.explode(F.array(*_suffixes())).alias("suffix")
+    key = ["kind", "suffix"]
+    suffix = F.posexplode(F.array(*_suffixes())).alias(*key)
     residual = F.col("label").cast("int") - (examples.agg(F.avg(F.col("label").cast("int"))).first()[0] or 0.0)
     kept = [F.when(_fold() != left_out, residual) for left_out in range(_N_FOLDS + 1)]
     excess = F.array(*(F.zeroifnull(F.sum(values)) / (F.count(values) + _PRIOR_WEIGHT) for values in kept))
-    rates = examples.select("host", "label", suffix).groupBy("suffix").agg(excess.alias("excess"))
-    return urls.select(suffix).groupBy("suffix").agg(row_count().alias("n_urls")).join(rates, "suffix", "full")
+    rates = examples.select("host", "label", suffix).groupBy(*key).agg(excess.alias("excess"))
+    counts = urls.select(suffix).groupBy(*key).agg(row_count().alias("n_urls"))
+    statistics = materialize(counts.join(rates, key, "full"))
+    return [side_table(statistics.where(F.col("kind") == kind)) for kind in range(len(_suffixes()))]
 
 
-def _with_features(urls: DataFrame, statistics: DataFrame, left_out: Column) -> DataFrame:
+def _with_features(urls: DataFrame, statistics: list[DataFrame], left_out: Column) -> DataFrame:
     @F.arrow_udf("ARRAY<DOUBLE>")
     def spelling(url: pa.Array, host: pa.Array, path: pa.Array) -> pa.Array:
         rows = zip(url.to_pylist(), host.to_pylist(), path.to_pylist())
@@ -118,9 +121,9 @@ def _with_features(urls: DataFrame, statistics: DataFrame, left_out: Column) ->
 
     urls = urls.withColumn("features", F.array().cast("ARRAY<DOUBLE>"))
     figures = F.array(F.log1p(F.zeroifnull("n_urls")), F.zeroifnull(F.get("excess", left_out)))
-    for suffix in _suffixes():
-        urls = urls.withColumn("suffix", suffix).join(statistics, "suffix", "left")
-        urls = urls.withColumn("features", F.concat("features", figures)).drop(*statistics.columns)
+    for suffix, table in zip(_suffixes(), statistics):
+        urls = urls.withColumn("suffix", suffix).join(table, "suffix", "left")
+        urls = urls.withColumn("features", F.concat("features", figures)).drop(*table.columns)
     return urls.withColumn("features", F.concat(spelling("url", "host", "path"), "features"))
 
 
