@@ -22,10 +22,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from logsluice.functions.rows import row_count
+from logsluice.llm.components import least_connected_ids
 from logsluice.llm.setsketch import JointLikelihood, band_keys, shingle_sets, sketches
 from logsluice.llm.tables import leaves_only_its_result, side_table
 from logsluice.llm.words import as_lists, map_texts
-from logsluice.operators.graphs import connected_components
 from logsluice.sources.workspace import materialize
 
 # A pair is spared the exact check if its sketches are e^18 times likelier below the threshold than at it.
@@ -71,7 +71,8 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     links = _confirm(spokes.select("doc_id", "other_id"), docs, filled, similarity)
     bridges = _confirm(_prefix_pairs(docs, _unsettled(spokes, links), similarity), docs, filled, similarity)
 
-    by_digest = materialize(_with_component(originals, _groups(links.union(bridges))).drop("doc_id", "buckets"))
+    groups = least_connected_ids(links.union(bridges))
+    by_digest = materialize(_with_component(originals, groups).select("digest", "component_id"))
     linked = filled.join(by_digest, "digest").select("doc_id", "size", "component_id")
     alone = sketched.where(F.col("size") == 0).select("doc_id", "size", "doc_id")
     return linked.union(alone).withColumnRenamed("size", "n_shingles").distinct()
@@ -149,13 +150,6 @@ def _confirm(pairs: DataFrame, docs: DataFrame, sketched: DataFrame, similarity:
     return materialize(map_texts(with_both(likely, docs.join(needed, "doc_id", "left_semi")), verify, schema))
 
 
-def _groups(links: DataFrame) -> DataFrame:
-    """Each linked ``doc_id`` with the least one that it reaches, as ``component_id``."""
-    members = materialize(connected_components(links.toDF("node", "other")))
-    least = side_table(members.groupBy("component").agg(F.min("node").alias("component_id")))
-    return members.join(least, "component").select(F.col("node").alias("doc_id"), "component_id")
-
-
 def _with_component(rows: DataFrame, groups: DataFrame) -> DataFrame:
     return rows.join(groups, "doc_id", "left").withColumn("component_id", F.coalesce("component_id", "doc_id"))
 
