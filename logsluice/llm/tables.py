@@ -48,8 +48,13 @@ def side_table(rows: DataFrame) -> DataFrame:
 
 
 def bounded_sample(rows: DataFrame, size: int) -> DataFrame:
-    """At most ``size`` rows, chosen and ordered by a hash of their values and so the same on every run."""
-    return rows.orderBy(F.xxhash64(*rows.columns), *rows.columns).limit(size)
+    """At most ``size`` distinct rows, chosen and ordered by a hash of their values and so the same on every run.
+
+    Only about twice as many, those with the lowest hashes, reach the one task that makes the final choice.
+    """
+    rows, lot = rows.distinct(), F.xxhash64(*rows.columns)
+    share = min((2 * size + 100) / max(rows.count(), 1), 1.0)
+    return rows.where(lot / 2.0**64 + 0.5 <= share).orderBy(lot, *rows.columns).limit(size)
 
 
 def leaves_only_its_result(operator: Callable[_Arguments, DataFrame]) -> Callable[_Arguments, DataFrame]:
