@@ -10,6 +10,7 @@ import re
 import string
 import zlib
 from collections.abc import Iterable, Iterator
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +22,7 @@ from pyspark.sql import functions as F
 from logsluice.llm.tables import bounded_sample
 from logsluice.llm.trees import Classifier, entropy
 from logsluice.llm.words import document_frequencies, map_rows, map_texts
+from logsluice.sources.workspace import materialize, scratch_scope
 
 _FINDING = ("path", "before", "value", "after")
 _CONTEXT_CHARS = 48
@@ -62,8 +64,7 @@ def scan_secrets(
     a value or label are ignored, and a repeated row gives its candidates again. Without findings, all are kept.
     An empty table gives no rows, and other columns are ignored.
     """
-    common = document_frequencies(files).where(F.col("term").rlike(f"^[a-z]{{{_SHORTEST_WORD},{_LONGEST_WORD}}}$"))
-    describe = _Describer(row.term for row in common.orderBy(F.desc("n_docs"), "term").take(dictionary_size))
+    describe = _Describer(_dictionary(files, dictionary_size))
 
     def describe_findings(batch: pa.RecordBatch) -> list[tuple]:
         return [(describe(*(row[name] for name in _FINDING)), row["is_secret"]) for row in batch.to_pylist()]
@@ -86,6 +87,17 @@ def scan_secrets(
     return scored.withColumn("is_secret", F.col("score") >= min_score)
 
 
+def _dictionary(files: DataFrame, size: int) -> list[str]:
+    """The words that most files use. A histogram finds the bar first, so tasks do not each send their own best."""
+    is_word = F.col("term").rlike(f"^[a-z]{{{_SHORTEST_WORD},{_LONGEST_WORD}}}$")
+    with scratch_scope():
+        words = materialize(document_frequencies(files).where(is_word))
+        histogram = words.groupBy("n_docs").count().orderBy(F.desc("n_docs")).take(size)
+        so_far = accumulate(row["count"] for row in histogram)
+        bar = next((row.n_docs for row, n_words in zip(histogram, so_far) if n_words >= size), 0)
+        return [row.term for row in words.where(F.col("n_docs") >= bar).orderBy(F.desc("n_docs"), "term").take(size)]
+
+
 def _candidates(batch: pa.RecordBatch) -> Iterator[tuple]:
     # Arrow tells far faster than Python whether a pattern occurs at all, but not where.
     occurs = [pc.match_substring_regex(batch["text"], pattern).fill_null(False) for pattern in _PATTERNS]
