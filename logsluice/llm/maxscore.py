@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from logsluice.llm.arrays import best_first, locate, owners_of, ranges
 from logsluice.settings import SettingError
 
-_SEED_LISTS = 12
+_SEED_LISTS = 48
 _SEEDS_PER_RESULT = 8
 
 
@@ -126,7 +126,8 @@ class ShardIndex:
         reach = factors * self._extremes[lists]
         if max(reach[reach > 0].sum(), -reach[reach < 0].sum()) >= 2.0**63:
             raise OverflowError("inner products could exceed 64 bits; use smaller weights")
-        order = np.argsort(-reach)
+        # A term's two lists stay together, or vectors would look competitive until their penalties came at the end.
+        order = np.lexsort((-reach, -np.tile(np.maximum(*np.split(reach, 2)), 2)))
         lists, factors, gains = lists[order], factors[order], np.maximum(reach[order], 0)
         # What the lists from each one on can still add: by their bounds, and per unit of a vector's norm.
         gain_left = _sums_from(gains) * (1 + 1e-9)
