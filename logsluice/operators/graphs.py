@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logsluice.operators.skew import salt, salt_count
+from logsluice.operators.skew import HotKeys, salt, salt_count
 from logsluice.sources.workspace import materialize
 
 _JOINS_PER_PLAN = 5
@@ -25,14 +25,17 @@ def connected_components(links: DataFrame) -> DataFrame:
     links, merges = _neighbourhoods(links), []
     while not links.isEmpty():
         merges.append(_least_nearby(links, seed=len(merges)))
+        # Links run both ways, so both ends have the same hubs.
+        hubs, links = HotKeys(links, "node"), links.withColumn("link", F.xxhash64("node", "other"))
         # Renaming one end and swapping the two, done twice, renames both.
         for _ in range(2):
-            links = links.join(merges[-1], "node").select("other", "component").toDF("node", "other")
+            renamed = hubs.join(links, merges[-1], spread_by="link")
+            links = renamed.select("other", "component", "link").toDF("node", "other", "link")
         links = _neighbourhoods(links)
 
     components = merges.pop() if merges else links.toDF("node", "component")
     for merge in reversed(merges):
-        followed = merge.join(components.toDF("component", "final"), "component", "left")
+        followed = HotKeys(merge, "component").join(merge, components.toDF("component", "final"), "node", "left")
         components = followed.select("node", F.coalesce("final", "component").alias("component"))
     return components
 

@@ -6,13 +6,55 @@ which in these joins one usually does.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from logsluice.sources.tables import literal_table
+
 _MAX_SALTS = 256
 _MAX_BROADCAST_GROUPS = 1_000
+_N_CELLS = 65_536
+_MAX_HOT_CELLS = 4_096
+
+
+class HotKeys:
+    """Finds, in one pass, the values of ``keys`` that more of ``rows`` have than is one task's share.
+
+    Rows are counted per hash cell of their key, so the counts have a fixed size however many keys there are.
+    A crowded cell gets a salt for each share that it holds. At most one cell in sixteen can be crowded, which
+    bounds the broadcast of their list and keeps the copies of the other side to about an eighth of it.
+    """
+
+    def __init__(self, rows: DataFrame, *keys: str) -> None:
+        self._keys, self._cell = list(keys), salt(_N_CELLS, *keys)
+        counts = dict(rows.groupBy(self._cell).count().collect())
+        n_tasks = min(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), _MAX_HOT_CELLS)
+        share = math.ceil(sum(counts.values()) / n_tasks)
+        self._salts = {cell: math.ceil(count / share) for cell, count in counts.items() if count > share}
+
+    def join(self, rows: DataFrame, facts: DataFrame, spread_by: str, how: str = "inner") -> DataFrame:
+        """An inner or left join on the keys, with the rows of a hot key dealt over tasks by ``spread_by``.
+
+        The result is that of the plain join for any rows, not only those that were counted.
+        """
+        if not self._salts:
+            return rows.join(facts, self._keys, how)
+        # Equal values of different types have different hashes, and would miss each other's salts.
+        if rows.select(self._keys).dtypes != facts.select(self._keys).dtypes:
+            raise TypeError(f"both sides must have the same types for {', '.join(self._keys)}")
+        listed = ({"_cell": cell, "_salts": count} for cell, count in self._salts.items())
+        crowded = F.broadcast(literal_table(rows.sparkSession, listed, "_cell INT, _salts INT"))
+        count = F.coalesce("_salts", F.lit(1))
+
+        def salted(side: DataFrame, salts: Column) -> DataFrame:
+            counted = side.withColumn("_cell", self._cell).join(crowded, "_cell", "left")
+            return counted.select(*side.columns, salts.alias("_salt"))
+
+        one, each = F.pmod(F.xxhash64(spread_by), count).cast("int"), F.explode(F.sequence(F.lit(0), count - 1))
+        return salted(rows, one).join(salted(facts, each), [*self._keys, "_salt"], how).drop("_salt")
 
 
 def salt_count(rows: DataFrame) -> int:
