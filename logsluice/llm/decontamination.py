@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from logsluice.llm.arrays import owners_of, ranges
 from logsluice.llm.tables import side_table
-from logsluice.llm.words import map_texts, terms, window_hashes
+from logsluice.llm.words import map_texts, terms, window_hashes, with_valid_strings
 from logsluice.settings import SettingError
 from logsluice.sources.workspace import materialize
 
@@ -42,12 +42,12 @@ def find_leaks(
     """
     if not 0 <= error_percent < 100 or min_terms < 1:
         raise SettingError("error_percent must be from 0 to 99 and min_terms at least 1")
-    items = benchmark.select("item_id", "text")
+    items = with_valid_strings(benchmark.select("item_id", "text")).where(F.col("text") != "").distinct()
     n_blocks = math.ceil((items.agg(F.sum(F.octet_length("text"))).first()[0] or 1) / block_bytes)
     schema = "doc_id BIGINT, item_id BIGINT, n_terms INT, edits INT, end_term BIGINT"
     found = []
     for block in range(n_blocks):
-        chosen = items.where((F.pmod(F.xxhash64("item_id"), F.lit(n_blocks)) == block) & (F.col("text") != ""))
+        chosen = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks)) == block)
         index = _PieceIndex(chosen.toArrow(), error_percent, min_terms)
         found.append(materialize(map_texts(docs.select("doc_id", "text"), index.leaks, schema)))
     return reduce(DataFrame.union, found).distinct()

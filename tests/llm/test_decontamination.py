@@ -2,6 +2,8 @@
 
 import random
 
+from pyspark.sql import functions as F
+
 from logsluice.llm import queries
 from logsluice.llm.decontamination import closest_stretch, drop_contaminated, find_leaks
 from tests.llm.corpus import documents, plain_terms, prose, table, with_clutter
@@ -58,6 +60,15 @@ def test_odd_texts_and_items(spark, no_broadcasts):
     assert_rows(find_leaks(docs, table(spark, [], ITEMS)), [])
 
 
+def test_items_with_damaged_bytes_or_one_id_between_them(spark):
+    # Made up for the test: the first item ends in a byte that is not UTF-8.
+    wordings = [b"one two three four five \xff", *(prose(n, 10).encode() for n in range(3))]
+    items = table(spark, [(7, wording) for wording in wordings], "item_id BIGINT, text BINARY")
+    docs = documents(spark, ["one two three four five", prose(2, 10), "clean"])
+    leaks = find_leaks(docs, items.withColumn("text", F.col("text").cast("string")), block_bytes=100)
+    assert_rows(leaks, [(0, 7, 5, 0, 5), (1, 7, 10, 0, 10)])
+
+
 def test_the_corpus(spark, corpus_dir):
     def spaced(text):
         return f" {' '.join(plain_terms(text))} "
