@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logsluice.llm.tables import side_table
+from logsluice.llm.tables import Lookup
 from logsluice.sources.workspace import materialize
 
 
@@ -14,23 +14,24 @@ def least_connected_ids(links: DataFrame) -> DataFrame:
 
     In each round, every node merges into the one of least hash among itself and its neighbours, and the links
     within a merged node vanish. A star of any size is gone after two rounds and a chain shrinks geometrically.
-    A hub's links are pre-aggregated, and otherwise only meet side tables, so no task has to hold them all.
+    A hub's links are pre-aggregated, and otherwise only meet lookups, so no task has to hold them all.
     """
-    links, merges = links.toDF("doc_id", "other_id"), []
+    links, merges = links.toDF("doc_id", "other_id").withColumn("link", F.xxhash64("doc_id", "other_id")), []
     while not links.isEmpty():
         ends = F.array("doc_id", "other_id")
         nearby = links.select(ends.alias("ends"), F.explode(ends).alias("doc_id")).withColumn("to", F.explode("ends"))
-        merges.append(side_table(nearby.groupBy("doc_id").agg(F.min_by("to", F.xxhash64("to")).alias("merged"))))
+        merges.append(Lookup(nearby.groupBy("doc_id").agg(F.min_by("to", F.xxhash64("to")).alias("merged")), "doc_id"))
         # Renaming one end and swapping the two, done twice, renames both.
         for _ in range(2):
-            links = links.join(merges[-1], "doc_id").select("other_id", "merged").toDF("doc_id", "other_id")
+            links = merges[-1].onto(links, spread_by="link").select("other_id", "merged", "link").toDF(*links.columns)
         links = materialize(links.where(F.col("doc_id") != F.col("other_id")))
     if not merges:
-        return links.toDF("doc_id", "component_id")
+        return links.drop("link").toDF("doc_id", "component_id")
 
-    members = merges.pop()
+    members = merges.pop().facts
     for merge in reversed(merges):
-        followed = merge.join(members.toDF("merged", "final"), "merged", "left")
-        members = side_table(followed.select("doc_id", F.coalesce("final", "merged").alias("merged")))
-    least = side_table(members.groupBy("merged").agg(F.min("doc_id").alias("component_id")))
-    return members.join(least, "merged").drop("merged")
+        followed = Lookup(members.toDF("merged", "final"), "merged").onto(merge.facts, "left")
+        members = followed.select("doc_id", F.coalesce("final", "merged").alias("merged"))
+    members = materialize(members)
+    least = Lookup(members.groupBy("merged").agg(F.min("doc_id").alias("component_id")), "merged")
+    return least.onto(members).drop("merged")

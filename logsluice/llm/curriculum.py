@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from logsluice.functions.rows import row_count
-from logsluice.llm.tables import side_table
+from logsluice.llm.tables import Lookup
 from logsluice.operators.ordering import number_rows, pin_order
 from logsluice.settings import SettingError
 from logsluice.sources.workspace import materialize
@@ -50,8 +50,7 @@ class Curriculum:
             raise SettingError("volume must not be negative and max_epochs at least 1")
         self._texts, self._seed = docs.select("doc_id", "text"), seed
         sizes = materialize(docs.select("doc_id", "source", token_count("text").alias("size")).distinct())
-        sources = side_table(_targets(sizes, schedules, volume, max_epochs))
-        self._sized = _join_on_source(sizes, sources)
+        self._sized = _join_on_source(sizes, _targets(sizes, schedules, volume, max_epochs))
 
     def draws(self) -> DataFrame:
         """A row for each time that a document is read: its ``epoch``, ``n_tokens`` and ``position`` from 0 to 1.
@@ -67,7 +66,7 @@ class Curriculum:
 
         slices = drawn.groupBy("source", "epoch", "slice").agg(F.sum("size").alias("size"))
         earlier_slices = _size_before(Window.partitionBy("source", "epoch").orderBy("slice"))
-        slices = side_table(slices.withColumn("offset", earlier_slices).drop("size"))
+        slices = slices.withColumn("offset", earlier_slices).drop("size")
         within_slice = _size_before(Window.partitionBy("source", "epoch", "slice").orderBy(lot, "doc_id"))
         before = F.col("epoch") * F.col("source_size") + F.col("offset") + within_slice
         drawn = _join_on_source(drawn, slices, "epoch", "slice").withColumn("before", before)
@@ -116,7 +115,7 @@ def _targets(sizes: DataFrame, schedules: DataFrame, volume: float, max_epochs:
     )
     schedules = schedules.groupBy("source").agg(F.max(given.cast("ARRAY<DOUBLE>")).alias("schedule"))
     sources = sizes.groupBy("source").agg(F.sum("size").alias("source_size"), row_count().alias("n_docs"))
-    sources = _join_on_source(sources, schedules).withColumn("schedule", schedule)
+    sources = _join_on_source(sources, schedules, spread_by="source").withColumn("schedule", schedule)
     sources = materialize(sources.withColumn("demand", demand))
 
     # The tokens per unit of weight rise each time that more sources turn out to be exhausted.
@@ -145,8 +144,8 @@ def _size_before(order: WindowSpec) -> Column:
     return F.sum("size").over(order.rowsBetween(Window.unboundedPreceding, 0)) - F.col("size")
 
 
-def _join_on_source(rows: DataFrame, facts: DataFrame, *more_keys: str) -> DataFrame:
+def _join_on_source(rows: DataFrame, facts: DataFrame, *more_keys: str, spread_by: str = "doc_id") -> DataFrame:
     """A left join in which a null source matches a null source."""
     key = F.array("source")
-    keyed_facts = facts.withColumn("source", key).withColumnRenamed("source", "source_key")
-    return rows.withColumn("source_key", key).join(keyed_facts, ["source_key", *more_keys], "left").drop("source_key")
+    lookup = Lookup(facts.withColumn("source", key).withColumnRenamed("source", "source_key"), "source_key", *more_keys)
+    return lookup.onto(rows.withColumn("source_key", key), "left", spread_by).drop("source_key")

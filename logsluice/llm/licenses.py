@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from logsluice.llm.arrays import owners_of, ranges
 from logsluice.llm.license_templates import TEMPLATES, Template
-from logsluice.llm.tables import leaves_only_its_result, side_table
+from logsluice.llm.tables import Lookup, leaves_only_its_result
 from logsluice.llm.words import Words, as_lists, document_frequencies, map_texts, terms
 from logsluice.sources.tables import literal_table
 from logsluice.sources.workspace import materialize
@@ -50,9 +50,10 @@ def scan_licenses(files: DataFrame, templates: Sequence[Template] = TEMPLATES, m
     ancestors = F.transform(F.sequence(F.lit(0), F.size("folder")), lambda depth: F.slice("folder", 1, depth))
     lineage = listing.select("folder").dropna().distinct().withColumn("ancestor", F.explode(ancestors))
     nearest = F.max_by("inherited", F.size("ancestor")).alias("inherited")
-    folders = side_table(lineage.join(side_table(licensed), "ancestor").groupBy("folder").agg(nearest))
+    covered = Lookup(licensed, "ancestor").onto(lineage, spread_by="folder")
+    folders = Lookup(covered.groupBy("folder").agg(nearest), "folder")
 
-    resolved = listing.join(folders, "folder", "left").withColumn("applies", F.coalesce("own", "inherited"))
+    resolved = folders.onto(listing, "left").withColumn("applies", F.coalesce("own", "inherited"))
     return resolved.select("doc_id", "path", "applies.*", F.coalesce("own_licenses", F.array()).alias("own_licenses"))
 
 
@@ -84,7 +85,7 @@ def _stated_licenses(files: DataFrame, templates: Sequence[Template], min_cosine
     closest = close.groupBy("key").agg(F.max(F.struct("cosine", name.alias("license"))).alias("match"))
 
     deciding = F.max(F.struct("n_terms", "match"))["match"]
-    by_file = found.drop("passage").join(side_table(closest), "key").groupBy("doc_id")
+    by_file = Lookup(closest, "key").onto(found.drop("passage")).groupBy("doc_id")
     return by_file.agg(
         deciding["license"].alias("license"),
         deciding["cosine"].alias("cosine"),

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logsluice.llm.suffix_array import longest_repeats, suffix_array
-from logsluice.llm.tables import leaves_only_its_result, side_table
+from logsluice.llm.tables import Lookup, leaves_only_its_result, side_table
 from logsluice.llm.words import map_texts
 from logsluice.sources.workspace import materialize
 
@@ -35,9 +35,9 @@ def repeated_runs(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
     stretches = materialize(_stretches_of_common_lines(outlines))
 
     # Equal stretches, however many, are sorted as one. All but the first of them repeat as a whole.
-    firsts = materialize(stretches.groupBy("symbols").agg(F.min(F.struct("doc_id", "start")).alias("first")))
-    copies = stretches.join(firsts, "symbols").where(F.struct("doc_id", "start") != F.col("first"))
-    repeats = longest_repeats(suffix_array(firsts.select("first.*", "symbols")))
+    firsts = Lookup(stretches.groupBy("symbols").agg(F.min(F.struct("doc_id", "start")).alias("first")), "symbols")
+    copies = firsts.onto(stretches).where(F.struct("doc_id", "start") != F.col("first"))
+    repeats = longest_repeats(suffix_array(firsts.facts.select("first.*", "symbols")))
     repeats = repeats.union(copies.select("doc_id", "start", F.size("symbols"), "first.doc_id"))
 
     ending_alike = repeats.repartition("doc_id").groupBy("doc_id", (F.col("position") + F.col("length")).alias("end"))
@@ -89,9 +89,9 @@ def _stretches_of_common_lines(outlines: DataFrame) -> DataFrame:
     """The line IDs of each text, cut at the lines that occur just once and so belong to no repeat."""
     lines = outlines.select("doc_id", F.posexplode("digests").alias("position", "digest"))
     common = lines.groupBy("digest").count().where(F.col("count") > 1).sortWithinPartitions("digest")
-    line_ids = side_table(common.select("digest", F.monotonically_increasing_id().alias("line_id")))
+    line_ids = Lookup(common.select("digest", F.monotonically_increasing_id().alias("line_id")), "digest")
 
     skipped = F.col("position") - F.dense_rank().over(Window.partitionBy("doc_id").orderBy("position"))
     in_order = F.sort_array(F.collect_set(F.struct("position", "line_id")))
-    stretches = lines.join(line_ids, "digest").withColumn("skipped", skipped).groupBy("doc_id", "skipped")
+    stretches = line_ids.onto(lines).withColumn("skipped", skipped).groupBy("doc_id", "skipped")
     return stretches.agg(F.min("position").alias("start"), in_order["line_id"].alias("symbols")).drop("skipped")

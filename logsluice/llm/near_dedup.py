@@ -24,8 +24,9 @@ from pyspark.sql import functions as F
 from logsluice.functions.rows import row_count
 from logsluice.llm.components import least_connected_ids
 from logsluice.llm.setsketch import JointLikelihood, band_keys, shingle_sets, sketches
-from logsluice.llm.tables import leaves_only_its_result, side_table
+from logsluice.llm.tables import Lookup, leaves_only_its_result, side_table
 from logsluice.llm.words import as_lists, map_texts
+from logsluice.operators.skew import HotKeys
 from logsluice.sources.workspace import materialize
 
 # A pair is spared the exact check if its sketches are e^18 times likelier below the threshold than at it.
@@ -72,8 +73,8 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     bridges = _confirm(_prefix_pairs(docs, _unsettled(spokes, links), similarity), docs, filled, similarity)
 
     groups = least_connected_ids(links.union(bridges))
-    by_digest = materialize(_with_component(originals, groups).select("digest", "component_id"))
-    linked = filled.join(by_digest, "digest").select("doc_id", "size", "component_id")
+    by_digest = Lookup(_with_component(originals, groups).select("digest", "component_id"), "digest")
+    linked = by_digest.onto(filled).select("doc_id", "size", "component_id")
     alone = sketched.where(F.col("size") == 0).select("doc_id", "size", "doc_id")
     return linked.union(alone).withColumnRenamed("size", "n_shingles").distinct()
 
@@ -107,20 +108,22 @@ def _spokes(sketched: DataFrame) -> DataFrame:
     the text nearest to their original, to which most of them link.
     """
     members = sketched.select("doc_id", F.explode("buckets").alias("bucket"))
-    shared = side_table(members.groupBy("bucket").count().where(F.col("count") > 1))
+    shared = Lookup(members.groupBy("bucket").count().where(F.col("count") > 1), "bucket")
     company = F.sum("count").over(Window.partitionBy("doc_id")).alias("company")
-    members = materialize(members.join(shared, "bucket").select("bucket", "doc_id", company))
+    members = materialize(shared.onto(members).select("bucket", "doc_id", company))
     hub = F.max(F.struct("company", F.col("doc_id").alias("other_id"))).alias("hub")
-    hubs = side_table(members.groupBy("bucket").agg(hub).select("bucket", "hub.*"))
-    return members.drop("company").join(hubs, "bucket").where(F.col("doc_id") != F.col("other_id"))
+    hubs = Lookup(members.groupBy("bucket").agg(hub).select("bucket", "hub.*"), "bucket")
+    return hubs.onto(members.drop("company")).where(F.col("doc_id") != F.col("other_id"))
 
 
 def _confirm(pairs: DataFrame, docs: DataFrame, sketched: DataFrame, similarity: Similarity) -> DataFrame:
     """The pairs of ``doc_id`` and ``other_id`` that are linked. Only the texts of likely pairs are fetched."""
+    pairs = materialize(pairs.distinct())
+    hubs = HotKeys(pairs, "other_id")
 
     def with_both(rows: DataFrame, facts: DataFrame) -> DataFrame:
         others = facts.toDF("other_id", *(f"other_{name}" for name in facts.columns[1:]))
-        return rows.join(facts, "doc_id").join(others, "other_id")
+        return hubs.join(rows.join(facts, "doc_id"), others, spread_by="doc_id")
 
     def screen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -144,7 +147,7 @@ def _confirm(pairs: DataFrame, docs: DataFrame, sketched: DataFrame, similarity:
         return [(pair["doc_id"], pair["other_id"]) for pair in batch.to_pylist() if is_linked(pair)]
 
     schema = "doc_id BIGINT, other_id BIGINT"
-    sketched_pairs = with_both(pairs.distinct(), sketched.select("doc_id", "size", "registers"))
+    sketched_pairs = with_both(pairs, sketched.select("doc_id", "size", "registers"))
     likely = materialize(sketched_pairs.mapInArrow(screen, schema))
     needed = side_table(likely.select(F.explode(F.array("doc_id", "other_id")).alias("doc_id")).distinct())
     return materialize(map_texts(with_both(likely, docs.join(needed, "doc_id", "left_semi")), verify, schema))
@@ -163,8 +166,8 @@ def _unsettled(spokes: DataFrame, links: DataFrame) -> DataFrame:
     groups = linked.agg(F.max(F.struct("company", "other_id"))["other_id"].alias("component_id"))
     members = materialize(_with_component(spokes.select("bucket", "doc_id"), groups))
     is_divided = (F.min("component_id") != F.max("component_id")).alias("is_divided")
-    divided = side_table(members.groupBy("bucket").agg(is_divided).where("is_divided").select("bucket"))
-    return members.join(divided, "bucket").select("doc_id", "component_id").distinct()
+    divided = Lookup(members.groupBy("bucket").agg(is_divided).where("is_divided").select("bucket"), "bucket")
+    return divided.onto(members).select("doc_id", "component_id").distinct()
 
 
 def _prefix_pairs(docs: DataFrame, members: DataFrame, similarity: Similarity) -> DataFrame:
@@ -187,7 +190,7 @@ def _prefix_pairs(docs: DataFrame, members: DataFrame, similarity: Similarity) -
     shared = shingles.groupBy("shingle").agg(row_count().alias("n"), is_shared).where("is_shared").drop("is_shared")
 
     order = Window.partitionBy("doc_id").orderBy(F.desc("n"), "shingle")
-    placed = shingles.join(side_table(shared), "shingle").select(
+    placed = Lookup(shared, "shingle").onto(shingles).select(
         *shingles.columns,
         F.dense_rank().over(order).cast("long").alias("place"),
         F.nullif(F.lead("shingle").over(order), F.col("shingle")).alias("rarer"),
@@ -199,9 +202,9 @@ def _prefix_pairs(docs: DataFrame, members: DataFrame, similarity: Similarity) -
 
     # Meeting the groups first, and their members only then, keeps the pairs within a large group from arising.
     cohort = ["shingle", "other_component", "other_size"]
-    cohorts = side_table(smaller.groupBy(*cohort).agg(F.max("other_place").alias("other_place")))
+    cohorts = Lookup(smaller.groupBy(*cohort).agg(F.max("other_place").alias("other_place")), "shingle")
     could_link = (other_size <= size) & similarity.holds(F.least(place, other_place), size, other_size)
-    met = larger.join(cohorts, "shingle").where(could_link & (F.col("component_id") != F.col("other_component")))
+    met = cohorts.onto(larger).where(could_link & (F.col("component_id") != F.col("other_component")))
     share_a_rarer = F.coalesce(F.col("rarer") == F.col("other_rarer"), F.lit(False))
     pairs = met.drop("other_place").join(smaller, cohort).where(could_link & ~share_a_rarer)
     return pairs.select("doc_id", "other_id")

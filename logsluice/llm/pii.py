@@ -16,7 +16,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logsluice.functions.rows import row_count
-from logsluice.llm.tables import leaves_only_its_result, side_table
+from logsluice.llm.tables import Lookup, leaves_only_its_result, side_table
+from logsluice.operators.skew import HotKeys
 from logsluice.sources.workspace import materialize
 
 TERM = "term"
@@ -92,8 +93,8 @@ def sensitive_spans(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     mentions = materialize(find_mentions(docs, policy))
     entities = mentions.select("doc_id", "kind", "start", "end", F.upper(F.format_string("[%s]", "kind")))
 
-    revealing = side_table(revealing_terms(docs, mentions, policy).drop("disclosure"))
-    exposed = mentions.select("doc_id", "entity").distinct().join(revealing, "entity").repartition("doc_id")
+    revealing = Lookup(revealing_terms(docs, mentions, policy).drop("disclosure"), "entity")
+    exposed = revealing.onto(mentions.select("doc_id", "entity").distinct()).repartition("doc_id")
     strictest = exposed.groupBy("doc_id", "term").agg(F.bool_and("stem_is_safe").alias("stem_is_safe"))
     choices = F.array_join(F.sort_array(F.collect_list("term")), "|")
     patterns = strictest.groupBy("doc_id").agg(
@@ -136,16 +137,17 @@ def revealing_terms(docs: DataFrame, mentions: DataFrame, policy: Policy = Polic
         per_doc = rows.groupBy(*keys, "doc_id").agg(F.max("n_rows").alias("n_rows"))
         return per_doc.groupBy(*keys).agg(F.sum("n_rows").alias("n")).where(F.col("n") >= policy.min_documents)
 
-    entities = side_table(documents_by(mentions, "entity").withColumnRenamed("n", "n_entity"))
-    beside = mentions.join(entities, "entity").select("*", _distinct_terms("context")).withColumn("stem", stem)
-    with_term = documents_by(beside, "entity", "n_entity", "term", "stem")
+    entities = Lookup(documents_by(mentions, "entity").withColumnRenamed("n", "n_entity"), "entity")
+    beside = entities.onto(mentions).select("*", _distinct_terms("context")).withColumn("stem", stem)
+    with_term = materialize(documents_by(beside, "entity", "n_entity", "term", "stem"))
     with_stem = documents_by(beside, "entity", "stem").withColumnRenamed("n", "n_with_stem")
 
     def disclosure(together: str, anywhere: str) -> Column:
         chance = F.least(F.col(together) / F.col(anywhere), F.lit(1.0))
         return 1 - F.try_divide(F.log(chance), F.log(F.col("n_entity") / n_docs))
 
-    measured = materialize(with_term).join(vocabulary, "term").withColumn("disclosure", disclosure("n", "n_term"))
+    counted = HotKeys(with_term, "term").join(with_term, vocabulary, spread_by="entity")
+    measured = counted.withColumn("disclosure", disclosure("n", "n_term"))
     revealing = measured.where(F.col("disclosure") > policy.max_disclosure)
     is_safe = (F.length("term") > policy.stem_chars) & (disclosure("n_with_stem", "n_stem") <= policy.max_disclosure)
     revealing = revealing.join(with_stem, ["entity", "stem"], "left").join(side_table(stems), "stem")

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logsluice.functions.rows import computed_once, row_count
+from logsluice.llm.tables import Lookup
 from logsluice.operators.ordering import number_rows, pin_order
 from logsluice.sources.workspace import materialize
 
@@ -42,8 +43,8 @@ def rank_suffixes(stretches: DataFrame, first_width: int) -> DataFrame:
     while True:
         prefixes = unsorted.groupBy("prefix").agg((row_count() > 1).alias("is_tied"))
         # The prefixes are distinct and sorted, so a retried task hands out the same ranks.
-        ranks = materialize(prefixes.orderBy("prefix").withColumn("rank", F.monotonically_increasing_id()))
-        ranked = unsorted.join(ranks, "prefix").withColumn("ranks", F.array_append("ranks", F.col("rank")))
+        ranks = Lookup(prefixes.orderBy("prefix").withColumn("rank", F.monotonically_increasing_id()), "prefix")
+        ranked = ranks.onto(unsorted).withColumn("ranks", F.array_append("ranks", F.col("rank")))
         doubled = F.array("rank", F.lead("rank", width, -1).over(stretch.orderBy("offset")))
         is_open = F.max(F.col("is_tied") & (F.col("length") > width)).over(stretch)
         table = materialize(ranked.select(*_SUFFIX, "length", doubled.alias("prefix"), is_open.alias("is_open")))

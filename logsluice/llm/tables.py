@@ -10,6 +10,7 @@ from typing import ParamSpec
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from logsluice.operators.skew import HotKeys
 from logsluice.sources.tables import table_path
 from logsluice.sources.workspace import materialize, scratch_scope
 
@@ -37,14 +38,28 @@ def load_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
 def side_table(rows: DataFrame) -> DataFrame:
     """Materialize the smaller side of a join, and mark it for broadcast if it measures small enough.
 
-    That spares the other side, often the texts, a shuffle. The size is that of the rows as JSON, since
-    compressed files can hide a lot. Beyond ``spark.logsluice.maxBroadcastBytes`` the join is shuffled,
-    and as this side is then a plain scan, adaptive execution can split the hot keys of the other.
+    That spares the other side, often the texts, a shuffle. Beyond ``spark.logsluice.maxBroadcastBytes`` the
+    join is shuffled, so where the other side can have hot keys, use a ``Lookup``.
+    """
+    table, is_small = _measured(rows)
+    return F.broadcast(table) if is_small else table
+
+
+class Lookup:
+    """A materialized table of ``facts`` by ``keys``, for rows of which any share may have the same key.
+
+    It is broadcast if it measures small enough. Otherwise the rows are counted first and their hot keys salted.
     """
-    measured = Observation()
-    table = materialize(rows.observe(measured, F.sum(F.octet_length(F.to_json(F.struct(*rows.columns)))).alias("size")))
-    limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT_OPTION, str(_BROADCAST_LIMIT)))
-    return F.broadcast(table) if (measured.get["size"] or 0) <= limit else table
+
+    def __init__(self, facts: DataFrame, *keys: str) -> None:
+        self.facts, self._is_small = _measured(facts)
+        self._keys = list(keys)
+
+    def onto(self, rows: DataFrame, how: str = "inner", spread_by: str = "doc_id") -> DataFrame:
+        """``rows`` joined to their facts. ``spread_by`` names a column that varies among the rows of a key."""
+        if self._is_small:
+            return rows.join(F.broadcast(self.facts), self._keys, how)
+        return HotKeys(rows, *self._keys).join(rows, self.facts, spread_by, how)
 
 
 def bounded_sample(rows: DataFrame, size: int) -> DataFrame:
@@ -67,3 +82,11 @@ def leaves_only_its_result(operator: Callable[_Arguments, DataFrame]) -> Callabl
             return outside.run(materialize, operator(*args, **kwargs))
 
     return run
+
+
+def _measured(rows: DataFrame) -> tuple[DataFrame, bool]:
+    """``rows`` materialized, and whether to broadcast them: by their size as JSON, as compression hides a lot."""
+    measured = Observation()
+    table = materialize(rows.observe(measured, F.sum(F.octet_length(F.to_json(F.struct(*rows.columns)))).alias("size")))
+    limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT_OPTION, str(_BROADCAST_LIMIT)))
+    return table, (measured.get["size"] or 0) <= limit

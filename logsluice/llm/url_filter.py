@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logsluice.functions.rows import row_count
-from logsluice.llm.tables import bounded_sample, side_table
+from logsluice.llm.tables import Lookup, bounded_sample
 from logsluice.llm.trees import Classifier, entropy
 from logsluice.llm.words import with_valid_strings
 from logsluice.sources.workspace import materialize
@@ -47,10 +47,10 @@ def filter_urls(
 
     # An example must not see the labels of its own host, or the trees would learn nothing about unknown hosts.
     trees = GBTClassifier(maxIter=20, maxDepth=4, stepSize=0.3, seed=0)
-    classifier = Classifier(trees, _with_features(examples, statistics, left_out=_fold()), default=0.0)
-    scored = classifier.with_score(_with_features(urls, statistics, left_out=F.lit(_N_FOLDS)))
+    classifier = Classifier(trees, _with_features(examples, "url", statistics, left_out=_fold()), default=0.0)
+    scored = classifier.with_score(_with_features(urls, "page_id", statistics, left_out=F.lit(_N_FOLDS)))
 
-    judged = scored.join(side_table(_deciding_rules(urls, rules)), ["host", "path"], "left")
+    judged = Lookup(_deciding_rules(urls, rules), "host", "path").onto(scored, "left", spread_by="page_id")
     verdict = F.coalesce("verdict", F.when(F.col("score") >= min_score, BLOCK).otherwise(ALLOW))
     return judged.select("page_id", "host", "path", "rule", verdict.alias("verdict"), "score")
 
@@ -96,7 +96,7 @@ def _fold() -> Column:
     return F.pmod(F.hash("host"), F.lit(_N_FOLDS))
 
 
-def _suffix_statistics(urls: DataFrame, examples: DataFrame) -> list[DataFrame]:
+def _suffix_statistics(urls: DataFrame, examples: DataFrame) -> list[Lookup]:
     """Per ``suffix``: its ``n_urls`` in the corpus, and by how much its examples exceed the overall block rate.
 
     That ``excess`` is a list: smoothed towards 0, once without each fold, and last with all of them. Each
@@ -110,10 +110,10 @@ def _suffix_statistics(urls: DataFrame, examples: DataFrame) -> list[DataFrame]:
     rates = examples.select("host", "label", suffix).groupBy(*key).agg(excess.alias("excess"))
     counts = urls.select(suffix).groupBy(*key).agg(row_count().alias("n_urls"))
     statistics = materialize(counts.join(rates, key, "full"))
-    return [side_table(statistics.where(F.col("kind") == kind)) for kind in range(len(_suffixes()))]
+    return [Lookup(statistics.where(F.col("kind") == kind), "suffix") for kind in range(len(_suffixes()))]
 
 
-def _with_features(urls: DataFrame, statistics: list[DataFrame], left_out: Column) -> DataFrame:
+def _with_features(urls: DataFrame, row_key: str, statistics: list[Lookup], left_out: Column) -> DataFrame:
     @F.arrow_udf("ARRAY<DOUBLE>")
     def spelling(url: pa.Array, host: pa.Array, path: pa.Array) -> pa.Array:
         rows = zip(url.to_pylist(), host.to_pylist(), path.to_pylist())
@@ -122,18 +122,18 @@ def _with_features(urls: DataFrame, statistics: list[DataFrame], left_out: Colum
     urls = urls.withColumn("features", F.array().cast("ARRAY<DOUBLE>"))
     figures = F.array(F.log1p(F.zeroifnull("n_urls")), F.zeroifnull(F.get("excess", left_out)))
     for suffix, table in zip(_suffixes(), statistics):
-        urls = urls.withColumn("suffix", suffix).join(table, "suffix", "left")
-        urls = urls.withColumn("features", F.concat("features", figures)).drop(*table.columns)
+        urls = table.onto(urls.withColumn("suffix", suffix), "left", spread_by=row_key)
+        urls = urls.withColumn("features", F.concat("features", figures)).drop(*table.facts.columns)
     return urls.withColumn("features", F.concat(spelling("url", "host", "path"), "features"))
 
 
 def _deciding_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
     """The ``rule`` and ``verdict`` of each ``host`` and ``path`` that some rule fits."""
     rules = rules.select(_ascii_lower("host").alias("domain"), F.col("path").alias("prefix"), "verdict")
-    rules = side_table(rules.dropna())
-    most_labels = rules.agg(F.max(F.size(F.split("domain", r"\.")))).first()[0] or 1
+    by_domain = Lookup(rules.dropna(), "domain")
+    most_labels = by_domain.facts.agg(F.max(F.size(F.split("domain", r"\.")))).first()[0] or 1
     domains = F.array_distinct(F.array(*(F.substring_index("host", ".", -n) for n in range(1, most_labels + 1))))
-    fitting = urls.select("host", "path", F.explode(domains).alias("domain")).join(rules, "domain")
+    fitting = by_domain.onto(urls.withColumn("domain", F.explode(domains)), spread_by="page_id")
     rule = F.concat("domain", "prefix").alias("rule")
     longest = F.max(F.struct(F.length(rule), "verdict", rule)).alias("longest")
     deciding = fitting.where(F.startswith("path", "prefix")).groupBy("host", "path").agg(longest)
