@@ -117,11 +117,16 @@ def _spokes(sketched: DataFrame) -> DataFrame:
 
 
 def _confirm(pairs: DataFrame, docs: DataFrame, sketched: DataFrame, similarity: Similarity) -> DataFrame:
-    """The pairs of ``doc_id`` and ``other_id`` that are linked. Only the texts of likely pairs are fetched."""
+    """The pairs of ``doc_id`` and ``other_id`` that are linked.
+
+    Only the sketches of paired documents are fetched, and only the texts of likely pairs.
+    """
     pairs = materialize(pairs.distinct())
     hubs = HotKeys(pairs, "other_id")
 
     def with_both(rows: DataFrame, facts: DataFrame) -> DataFrame:
+        needed = side_table(rows.select(F.explode(F.array("doc_id", "other_id")).alias("doc_id")).distinct())
+        facts = facts.join(needed, "doc_id", "left_semi")
         others = facts.toDF("other_id", *(f"other_{name}" for name in facts.columns[1:]))
         return hubs.join(rows.join(facts, "doc_id"), others, spread_by="doc_id")
 
@@ -149,8 +154,7 @@ def _confirm(pairs: DataFrame, docs: DataFrame, sketched: DataFrame, similarity:
     schema = "doc_id BIGINT, other_id BIGINT"
     sketched_pairs = with_both(pairs, sketched.select("doc_id", "size", "registers"))
     likely = materialize(sketched_pairs.mapInArrow(screen, schema))
-    needed = side_table(likely.select(F.explode(F.array("doc_id", "other_id")).alias("doc_id")).distinct())
-    return materialize(map_texts(with_both(likely, docs.join(needed, "doc_id", "left_semi")), verify, schema))
+    return materialize(map_texts(with_both(likely, docs), verify, schema))
 
 
 def _with_component(rows: DataFrame, groups: DataFrame) -> DataFrame:
