@@ -3,7 +3,7 @@
 Patterns find the protected *entities*. Removing them is not enough if a name next to an address tells which
 address it was. Following Sánchez and Batet ("C-sanitized", 2016), the *disclosure* of an entity by a term is
 their pointwise mutual information in the corpus, as a share of the entity's information content: 0 if the term
-says nothing about it, 1 if every document with the term has the entity beside it.
+says nothing about it, 1 if every document with the term also holds the entity.
 """
 
 from __future__ import annotations
@@ -15,14 +15,14 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from logsluice.functions.rows import row_count
+from logsluice.functions.rows import computed_once, row_count
 from logsluice.llm.tables import Lookup, leaves_only_its_result, side_table
 from logsluice.operators.skew import HotKeys
 from logsluice.sources.workspace import materialize
 
 TERM = "term"
 
-_IN_TERM = r"\p{L}\p{M}\p{N}"
+_TERM_PATTERN = r"[\p{L}\p{M}\p{N}]+"
 
 
 class Kind(NamedTuple):
@@ -67,15 +67,14 @@ KINDS = (
 class Policy(NamedTuple):
     """What to protect, and when a term discloses too much.
 
-    A term and an entity occur together if they are within ``context_chars``. By default one such document is
-    enough, so a name that the corpus has only once, beside an address, goes with it; a higher ``min_documents``
-    spares such words. A term over ``max_disclosure`` is generalised to its first ``stem_chars`` if those stay
-    within the limit, and else removed.
+    A term and an entity occur together if a document holds both, however far apart. By default one such document
+    is enough, so a name that the corpus has only once goes with the address in its document, as does any other
+    word that rare; a higher ``min_documents`` spares them all. A term over ``max_disclosure`` is generalised to its
+    first ``stem_chars`` if those stay within the limit, and else removed.
     """
 
     kinds: Sequence[Kind] = KINDS
     max_disclosure: float = 0.9
-    context_chars: int = 100
     min_documents: int = 1
     stem_chars: int = 2
 
@@ -93,23 +92,20 @@ def sensitive_spans(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     mentions = materialize(find_mentions(docs, policy))
     entities = mentions.select("doc_id", "kind", "start", "end", F.upper(F.format_string("[%s]", "kind")))
 
+    mentions = materialize(_named_by_their_documents(mentions))
     revealing = Lookup(revealing_terms(docs, mentions, policy).drop("disclosure"), "entity")
-    exposed = revealing.onto(mentions.select("doc_id", "entity").distinct()).repartition("doc_id")
-    strictest = exposed.groupBy("doc_id", "term").agg(F.bool_and("stem_is_safe").alias("stem_is_safe"))
-    choices = F.array_join(F.sort_array(F.collect_list("term")), "|")
-    patterns = strictest.groupBy("doc_id").agg(
-        F.format_string(f"(?iu)(?<![{_IN_TERM}])(?:%s)(?![{_IN_TERM}])", choices).alias("pattern")
-    )
-    marked = docs.join(side_table(patterns), "doc_id").withColumn("kind", F.lit(TERM))
-    found = _locate(marked, F.regexp_extract_all("text", "pattern", 0), F.split("text", F.col("pattern")), 0)
-    found = found.withColumn("term", F.lower("value")).join(strictest, ["doc_id", "term"], "left")
+    exposed = revealing.onto(mentions.select("doc_id", "entity").distinct())
+    strictest = materialize(exposed.groupBy("doc_id", "term").agg(F.bool_and("stem_is_safe").alias("stem_is_safe")))
+    marked = docs.join(side_table(strictest.select("doc_id").distinct()), "doc_id").withColumn("kind", F.lit(TERM))
+    found = _locate(marked, F.regexp_extract_all("text", F.lit(_TERM_PATTERN), 0), F.split("text", _TERM_PATTERN))
+    found = found.withColumn("term", _fold_case("value")).join(strictest, ["doc_id", "term"])
     general = F.concat(F.substring("value", 1, policy.stem_chars), F.lit("*"))
     replacement = F.when(F.col("stem_is_safe"), general).otherwise("[REMOVED]").alias("replacement")
     return found.select("doc_id", "kind", "start", "end", replacement).union(entities)
 
 
 def find_mentions(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
-    """Each valid match with its span, its ``entity`` in a normal form, and the words around it as ``context``."""
+    """Each valid match with its span, its ``entity`` in a normal form, and the ``n_rows`` that repeat it."""
 
     def by_kind(choose: Callable[[Kind], Column]) -> Column:
         return F.coalesce(*(F.when(F.col("kind") == kind.name, choose(kind)) for kind in policy.kinds))
@@ -120,35 +116,46 @@ def find_mentions(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     )
     matched = docs.select("doc_id", "text", F.inline(F.array(*searches))).where(F.size("matches") > 0)
     gaps = by_kind(lambda kind: F.split("text", kind.pattern))
-    found = _locate(matched, F.col("matches"), gaps, policy.context_chars)
+    found = _locate(matched, F.col("matches"), gaps)
     entity = F.concat_ws(":", "kind", F.regexp_replace(F.lower("value"), r"[\x20()-]", ""))
     return found.where(by_kind(lambda kind: kind.is_valid(F.col("value")))).withColumn("entity", entity).drop("value")
 
 
 def revealing_terms(docs: DataFrame, mentions: DataFrame, policy: Policy = Policy()) -> DataFrame:
-    """Each ``term`` with a ``disclosure`` of some ``entity`` above the limit, and whether its stem is within it."""
+    """Each ``term`` with a ``disclosure`` of some ``entity`` above the limit, and whether its stem is within it.
+
+    All terms of the entity's documents count. Those that they have only inside entities go with these anyway, and
+    are not returned.
+    """
     n_docs = docs.count()
-    stem = F.substring("term", 1, policy.stem_chars)
-    vocabulary = materialize(docs.select(_distinct_terms("text")).groupBy("term").agg(row_count().alias("n_term")))
+    stem = F.substring("term", 1, policy.stem_chars).alias("stem")
+    everywhere = docs.select(F.explode(_distinct_terms("text")).alias("term"))
+    vocabulary = materialize(everywhere.groupBy("term").agg(row_count().alias("n_term")))
     # At least as many documents hold a stem as hold its commonest term, which errs towards removal.
-    stems = vocabulary.groupBy(stem.alias("stem")).agg(F.max("n_term").alias("n_stem"))
-
-    def documents_by(rows: DataFrame, *keys: str) -> DataFrame:
-        per_doc = rows.groupBy(*keys, "doc_id").agg(F.max("n_rows").alias("n_rows"))
-        return per_doc.groupBy(*keys).agg(F.sum("n_rows").alias("n")).where(F.col("n") >= policy.min_documents)
+    stems = vocabulary.groupBy(stem).agg(F.max("n_term").alias("n_stem"))
 
-    entities = Lookup(documents_by(mentions, "entity").withColumnRenamed("n", "n_entity"), "entity")
-    beside = entities.onto(mentions).select("*", _distinct_terms("context")).withColumn("stem", stem)
-    with_term = materialize(documents_by(beside, "entity", "n_entity", "term", "stem"))
-    with_stem = documents_by(beside, "entity", "stem").withColumnRenamed("n", "n_with_stem")
+    def documents_by(rows: DataFrame, *keys: str, count: str) -> DataFrame:
+        return rows.groupBy(*keys).agg(F.sum("n_rows").alias(count)).where(F.col(count) >= policy.min_documents)
 
     def disclosure(together: str, anywhere: str) -> Column:
         chance = F.least(F.col(together) / F.col(anywhere), F.lit(1.0))
         return 1 - F.try_divide(F.log(chance), F.log(F.col("n_entity") / n_docs))
 
-    counted = HotKeys(with_term, "term").join(with_term, vocabulary, spread_by="entity")
-    measured = counted.withColumn("disclosure", disclosure("n", "n_term"))
+    held = mentions.groupBy("doc_id", "entity").agg(F.max("n_rows").alias("n_rows"))
+    held = Lookup(documents_by(held, "entity", count="n_entity"), "entity").onto(held)
+    terms = materialize(_terms_of_documents_with(mentions, docs))
+    pairs = HotKeys(terms, "term").join(terms, vocabulary, spread_by="doc_id").join(held, "doc_id")
+    # A term that would be harmless even if all the entity's documents held it need not be counted.
+    pairs = pairs.where(disclosure("n_entity", "n_term") > policy.max_disclosure)
+    counted = pairs.groupBy("entity", "n_entity", "term", "n_term").agg(
+        F.sum("n_rows").alias("n"), F.bool_or("is_outside").alias("is_outside")
+    )
+    counted = counted.where(F.col("is_outside") & (F.col("n") >= policy.min_documents))
+    measured = counted.select("*", stem, disclosure("n", "n_term").alias("disclosure"))
     revealing = measured.where(F.col("disclosure") > policy.max_disclosure)
+
+    held_stems = terms.select("doc_id", stem).repartition("doc_id").distinct().join(held, "doc_id")
+    with_stem = documents_by(held_stems, "entity", "stem", count="n_with_stem")
     is_safe = (F.length("term") > policy.stem_chars) & (disclosure("n_with_stem", "n_stem") <= policy.max_disclosure)
     revealing = revealing.join(with_stem, ["entity", "stem"], "left").join(side_table(stems), "stem")
     return revealing.select("entity", "term", "disclosure", F.coalesce(is_safe, F.lit(False)).alias("stem_is_safe"))
@@ -176,24 +183,44 @@ def redact(docs: DataFrame, spans: DataFrame) -> DataFrame:
     return joined.withColumn("text", text).drop(edits.doc_id, edits.edits, edits.end)
 
 
+def _named_by_their_documents(mentions: DataFrame) -> DataFrame:
+    """``mentions`` with a 128-bit digest of the set of its documents in place of each ``entity``.
+
+    Entities in the same documents are disclosed by the same terms. Under one name, a list of addresses pairs each
+    of its terms once, and not once per address.
+    """
+    halves = (F.hex(F.bit_xor(F.xxhash64(F.lit(half), "doc_id"))) for half in range(2))
+    digest = F.concat_ws(":", *halves).alias("name")
+    names = mentions.select("entity", "doc_id").distinct().groupBy("entity").agg(digest)
+    return Lookup(names, "entity").onto(mentions).drop("entity").withColumnRenamed("name", "entity")
+
+
+def _terms_of_documents_with(mentions: DataFrame, docs: DataFrame) -> DataFrame:
+    """Each ``term`` of each ``doc_id`` with a mention, and whether it ``is_outside`` the entities anywhere in it."""
+    holders = docs.select("doc_id", "text").join(side_table(mentions.select("doc_id").distinct()), "doc_id")
+    texts = redact(holders.withColumn("whole", F.col("text")), mentions.withColumn("replacement", F.lit(" ")))
+    lists = texts.select("doc_id", computed_once(every=_distinct_terms("whole"), outside=_distinct_terms("text")))
+    parts = F.array(F.array_except("every", "outside"), F.array_intersect("every", "outside"))
+    terms = lists.select("doc_id", F.posexplode(parts)).select("doc_id", "pos", F.explode("col").alias("term"))
+    return terms.groupBy("doc_id", "term").agg(F.bool_or(F.col("pos") == 1).alias("is_outside"))
+
+
 def _distinct_terms(text: str) -> Column:
-    return F.explode(F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(f"[{_IN_TERM}]+"), 0))).alias("term")
+    return F.array_distinct(F.regexp_extract_all(_fold_case(text), F.lit(_TERM_PATTERN), 0))
 
 
-def _locate(rows: DataFrame, matches: Column, gaps: Column, context_chars: int) -> DataFrame:
+def _fold_case(text: str) -> Column:
+    """Lower case that is the same for a word alone as within its text, where what follows decides a sigma's form."""
+    return F.replace(F.lower(text), F.lit("ς"), F.lit("σ"))
+
+
+def _locate(rows: DataFrame, matches: Column, gaps: Column) -> DataFrame:
     """One row per match. Its offset is the running length of the matches and of the ``gaps`` between them."""
     pieces = rows.select("doc_id", "kind", F.posexplode(F.arrays_zip(gaps.alias("gap"), matches.alias("value"))))
-    gap, reach = F.col("col.gap"), F.lit(context_chars + 1)
-    # One character more than wanted shows whether a term was cut; padding protects a gap that is taken whole.
-    head = F.regexp_replace(F.left(F.concat(gap, F.lit(" ")), reach), rf"[{_IN_TERM}]*\z", "")
-    tail = F.regexp_replace(F.right(F.concat(F.lit(" "), gap), reach), f"^[{_IN_TERM}]*", "")
-    pieces = pieces.select(
-        "doc_id", "kind", "pos", "col.value", F.length(gap).alias("skipped"), head.alias("head"), tail.alias("tail")
-    )
+    pieces = pieces.select("doc_id", "kind", "pos", "col.value", F.length("col.gap").alias("skipped"))
     pieces = pieces.repartition("doc_id").groupBy(*pieces.columns).agg(row_count().alias("n_rows"))
 
     in_text = Window.partitionBy("doc_id", "kind").orderBy("pos")
     end = F.sum(F.col("skipped") + F.length("value")).over(in_text).cast("int")
-    context = F.concat_ws(" ", "tail", F.lead("head").over(in_text))
-    spans = pieces.withColumns({"start": end - F.length("value"), "end": end, "context": context})
-    return spans.where(F.isnotnull("value")).select("doc_id", "kind", "start", "end", "value", "context", "n_rows")
+    spans = pieces.withColumns({"start": end - F.length("value"), "end": end})
+    return spans.where(F.isnotnull("value")).select("doc_id", "kind", "start", "end", "value", "n_rows")

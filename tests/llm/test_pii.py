@@ -7,11 +7,12 @@ import hashlib
 import math
 import random
 import re
+from collections import Counter, defaultdict
 
 import pytest
 
 from logsluice.llm import pii, queries
-from tests.llm.corpus import documents, with_clutter, write_corpus
+from tests.llm.corpus import documents, plain_terms, with_clutter, write_corpus
 from tests.support import assert_rows, read_table
 
 
@@ -83,13 +84,60 @@ def test_terms_that_give_an_entity_away_are_generalised_or_removed(spark, no_bro
 
     def sanitised(text):
         if "@" in text:
-            text = re.sub("(?i)qwertle|xylophonist", "[REMOVED]", text.replace("Zanzibar", "Za*"))
+            text = re.sub("(?i)qwertle|xylophonist|faraway|says", "[REMOVED]", text.replace("Zanzibar", "Za*"))
         return re.sub(r"\S+@\S+", "[EMAIL]", text)
 
     expected = [(doc_id, sanitised(text), *["clutter"] * 4) for doc_id, text in enumerate(texts)]
     assert_rows(pii.redact(docs, pii.sensitive_spans(docs)), expected * 2)
 
 
+def test_terms_count_wherever_they_stand_in_the_document(spark):
+    body = "and so on " * 50
+    cases = [
+        *[(f"Qwertle {body}z@example.org", f"[REMOVED] {body}[EMAIL]")] * 3,
+        ("Vexley v@example.org", "[REMOVED] [EMAIL]"),
+        *[(f"Vexley {body}v@example.org", f"[REMOVED] {body}[EMAIL]")] * 3,
+        ("Jubjub, 42, card 4111 1111 1111 1111", "[REMOVED], 42, card [CARD]"),
+        ("Kyrmit kyrmit@example.org", "[REMOVED] [EMAIL]"),
+        *[("kyrmit@example.org", "[EMAIL]")] * 3,
+        ("ΞΕΝΟΣ.and 10.0.0.1", "[REMOVED].and [IP]"),
+        *[(f"{body}42 card",) * 2] * 90,
+    ]
+    texts, expected = zip(*cases)
+    docs = documents(spark, texts)
+    assert_rows(pii.redact(docs, pii.sensitive_spans(docs)), enumerate(expected))
+
+
+def test_the_terms_of_the_corpus_equal_a_plain_count(spark, corpus_dir):
+    texts = {row.doc_id: row.text for row in read_table(corpus_dir, "documents")}
+    terms = {doc_id: set(plain_terms(text)) for doc_id, text in texts.items()}
+    n_term = Counter(term for own in terms.values() for term in own)
+    holders, outside, expected = defaultdict(set), dict(texts), set()
+    for doc_id, text in texts.items():
+        for kind, *span in (span.split(":") for span in plain_spans(text)):
+            start, end = map(int, span)
+            holders[kind, re.sub("[ ()-]", "", text[start:end].lower())].add(doc_id)
+            outside[doc_id] = outside[doc_id][:start] + " " * (end - start) + outside[doc_id][end:]
+    for ids in holders.values():
+        for term in {term for doc_id in ids for term in plain_terms(outside[doc_id])}:
+            both = [doc_id for doc_id in ids if term in terms[doc_id]]
+            if both and 1 - math.log(len(both) / n_term[term]) / math.log(len(ids) / len(texts)) > 0.9:
+                expected |= {(doc_id, term) for doc_id in both}
+    found = {
+        (row.doc_id, texts[row.doc_id][int(start) : int(end)].lower())
+        for row in queries.personal_data(spark, corpus_dir).collect()
+        for start, end in re.findall(r"term:(\d+):(\d+)", row.spans)
+    }
+    assert expected and found == expected
+
+
+def test_a_long_list_of_addresses(spark):
+    listing = "".join(f"name{n} user{n}@example.org\n" for n in range(10_000))
+    docs = documents(spark, [listing, listing, "other"])
+    expected = ["[REMOVED] [EMAIL]\n" * 10_000] * 2 + ["other"]
+    assert_rows(pii.redact(docs, pii.sensitive_spans(docs)), enumerate(expected))
+
+
 def test_overlaps_and_very_long_texts(spark):
     texts = [
         "😀 +1 555 010 0199@x.org!", "9" * 300_000, "a" * 300_000, "a@b" + ".c" * 100_000, "é 10.0.0.1, " * 20_000, None
