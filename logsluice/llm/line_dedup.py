@@ -6,6 +6,7 @@ start nor break a run, and go only when they lie inside one.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from itertools import accumulate
 
 import pyarrow as pa
@@ -13,9 +14,10 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from logsluice.functions.rows import row_count
 from logsluice.llm.suffix_array import longest_repeats, suffix_array
 from logsluice.llm.tables import Lookup, leaves_only_its_result, side_table
-from logsluice.llm.words import map_texts
+from logsluice.llm.words import map_rows, map_texts
 from logsluice.sources.workspace import materialize
 
 MIN_CHARS = 50
@@ -26,9 +28,10 @@ def repeated_runs(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
     """The maximal runs of lines that also occur earlier: under a smaller ``doc_id``, or further up in the text.
 
     Returns ``doc_id``, ``first_line`` and ``last_line`` (from 0), ``n_chars`` and the ``source_doc_id`` of an
-    earlier occurrence. A run needs ``min_chars`` characters, so a closing brace or a short heading counts
-    only as part of a longer repeat. Runs may overlap. Null and blank texts have none, and rows that repeat
-    a document under its own id count once. An empty table gives no rows, and other columns are ignored.
+    earlier occurrence. Lines that more than one document holds count however short they are. A line that only
+    its own document repeats counts only in a run of ``min_chars`` characters; shorter runs are split at it.
+    Runs may overlap. Null and blank texts have none, and rows that repeat a document under its own id count
+    once. An empty table gives no rows, and other columns are ignored.
     """
     layout = "doc_id BIGINT, digests ARRAY<BINARY>, line_numbers ARRAY<INT>, chars_before ARRAY<BIGINT>"
     outlines = materialize(map_texts(docs.select("doc_id", "text"), _outlines, layout))
@@ -44,16 +47,11 @@ def repeated_runs(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
     maximal = ending_alike.agg(F.min("position").alias("start"), F.min_by("source_doc_id", "position").alias("source"))
     by_doc = maximal.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end", "source")).alias("runs"))
 
-    def in_lines(run: Column) -> Column:
-        return F.struct(
-            F.get("line_numbers", run.start).alias("first_line"),
-            F.get("line_numbers", run.end - 1).alias("last_line"),
-            (F.get("chars_before", run.end) - F.get("chars_before", run.start)).alias("n_chars"),
-            run.source.alias("source_doc_id"),
-        )
-
-    runs = by_doc.join(outlines, "doc_id").select("doc_id", F.inline(F.transform("runs", in_lines)))
-    return runs.where(F.col("n_chars") >= min_chars).distinct()
+    unshared = stretches.select("doc_id", F.explode("unshared").alias("position")).groupBy("doc_id")
+    by_doc = by_doc.join(unshared.agg(F.collect_list("position").alias("unshared")), "doc_id", "left")
+    outlined = by_doc.join(outlines.drop("digests"), "doc_id").distinct()
+    schema = "doc_id BIGINT, first_line INT, last_line INT, n_chars BIGINT, source_doc_id BIGINT"
+    return map_rows(outlined, lambda batch: list(_runs_in_lines(batch, min_chars)), schema)
 
 
 def delete_runs(docs: DataFrame, runs: DataFrame) -> DataFrame:
@@ -85,13 +83,39 @@ def _outlines(batch: pa.RecordBatch) -> list[tuple]:
     return outlines
 
 
+def _runs_in_lines(batch: pa.RecordBatch, min_chars: int) -> Iterator[tuple]:
+    """Each text's runs by line number, with the short ones split at unshared lines and none lying within another."""
+    for doc in batch.to_pylist():
+        numbers, before, unshared = doc["line_numbers"], doc["chars_before"], set(doc["unshared"] or ())
+        pieces = []
+        for run in doc["runs"]:
+            start, end = run["start"], run["end"]
+            is_short = before[end] - before[start] < min_chars
+            cuts = sorted(unshared.intersection(range(start, end))) if is_short else []
+            pieces += [(left + 1, right, run["source"]) for left, right in zip([start - 1, *cuts], [*cuts, end])]
+        reach = 0
+        for start, end, source in sorted(pieces, key=lambda piece: (piece[0], -piece[1], piece[2])):
+            if end > max(start, reach):
+                yield doc["doc_id"], numbers[start], numbers[end - 1], before[end] - before[start], source
+                reach = end
+
+
 def _stretches_of_common_lines(outlines: DataFrame) -> DataFrame:
-    """The line IDs of each text, cut at the lines that occur just once and so belong to no repeat."""
+    """The line IDs of each text, cut at the lines that occur just once and so belong to no repeat.
+
+    ``unshared`` has the positions of the lines that no other document holds.
+    """
     lines = outlines.select("doc_id", F.posexplode("digests").alias("position", "digest"))
-    common = lines.groupBy("digest").count().where(F.col("count") > 1).sortWithinPartitions("digest")
-    line_ids = Lookup(common.select("digest", F.monotonically_increasing_id().alias("line_id")), "digest")
+    is_unshared = (F.min("doc_id") == F.max("doc_id")).alias("is_unshared")
+    counted = lines.groupBy("digest").agg(row_count().alias("count"), is_unshared)
+    common = counted.where(F.col("count") > 1).drop("count").sortWithinPartitions("digest")
+    line_ids = Lookup(common.withColumn("line_id", F.monotonically_increasing_id()), "digest")
 
     skipped = F.col("position") - F.dense_rank().over(Window.partitionBy("doc_id").orderBy("position"))
     in_order = F.sort_array(F.collect_set(F.struct("position", "line_id")))
     stretches = line_ids.onto(lines).withColumn("skipped", skipped).groupBy("doc_id", "skipped")
-    return stretches.agg(F.min("position").alias("start"), in_order["line_id"].alias("symbols")).drop("skipped")
+    return stretches.agg(
+        F.min("position").alias("start"),
+        in_order["line_id"].alias("symbols"),
+        F.collect_set(F.when(F.col("is_unshared"), F.col("position"))).alias("unshared"),
+    ).drop("skipped")

@@ -1,6 +1,7 @@
 """The suffix array and the deletion of repeated runs, against versions that compare everything with everything."""
 
 import random
+from collections import Counter
 from os.path import commonprefix
 
 import pytest
@@ -15,6 +16,7 @@ from tests.support import assert_rows, read_table
 def plain_runs(texts, min_chars):
     """Each maximal run as document, first line and last line."""
     seen, runs = {}, []
+    n_docs = Counter(line for text in texts.values() for line in set(map(str.strip, (text or "").split("\n"))))
     for doc_id, text in sorted(texts.items()):
         filled = [(number, line.strip()) for number, line in enumerate((text or "").split("\n")) if line.strip()]
         lines, reach = [line for _, line in filled], 0
@@ -22,9 +24,11 @@ def plain_runs(texts, min_chars):
             earlier = seen.setdefault(line, [])
             end = start + max((len(commonprefix([lines[start:], other])) for other in earlier), default=0)
             earlier.append(lines[start:])
-            if end > max(start, reach) and sum(map(len, lines[start:end])) >= min_chars:
+            if sum(map(len, lines[start:end])) < min_chars:
+                end = next((at for at in range(start, end) if n_docs[lines[at]] == 1), end)
+            if end > max(start, reach):
                 runs.append((doc_id, filled[start][0], filled[end - 1][0]))
-            reach = max(reach, end)
+                reach = end
     return runs
 
 
@@ -61,7 +65,7 @@ def test_order_common_prefixes_and_repeats(spark, no_broadcasts, first_width, bl
         assert row is None or (longest, row.source_doc_id) in shared
 
 
-def test_later_copies_go_and_short_lines_only_within_a_run(spark, no_broadcasts):
+def test_later_copies_go_and_all_else_stays(spark, no_broadcasts):
     a, b, c = (prose(seed, 15) for seed in range(3))
     texts = [
         f"{a}\n}}\n{b}\nown line 0",
@@ -77,9 +81,10 @@ def test_later_copies_go_and_short_lines_only_within_a_run(spark, no_broadcasts)
     ]
     docs = with_clutter(documents(spark, texts, repeated=[0, 1, 9]), "line_numbers", "position", "runs")
     runs = repeated_runs(docs)
-    assert_rows(runs.drop("n_chars"), [(1, 4, 7, 0), (2, 0, 3, 0), (3, 2, 2, 3), (3, 3, 3, 3), (5, 1, 12, 4)])
+    spans = [(1, 1, 1, 0), (1, 4, 7, 0), (2, 0, 3, 0), (3, 2, 2, 3), (3, 3, 3, 3), (5, 1, 12, 4)]
+    assert_rows(runs.drop("n_chars"), spans)
     expected = dict(enumerate(texts)) | {
-        1: "own line 1\n}\nown line 2\n\n\nown line 3",
+        1: "own line 1\nown line 2\n\n\nown line 3",
         2: "",
         3: f"{c}\nown line 4",
         5: "item -1\nitem 12",
@@ -87,6 +92,19 @@ def test_later_copies_go_and_short_lines_only_within_a_run(spark, no_broadcasts)
     assert_rows(delete_runs(docs, runs), [(n, expected[n], *["clutter"] * 3) for n in [*expected, 0, 1, 9]])
 
 
+def test_short_lines_go_if_documents_share_them(spark):
+    cases = [
+        ("Read more\none\nRead more", "Read more\none"),
+        ("two\nRead more", "two"),
+        ("la\nRead more\nthree\nla\nRead more", "la\nthree\nla"),
+        ("Home\nAbout\nfour", "Home\nAbout\nfour"),
+        ("five\nHome\n\nAbout", "five"),
+    ]
+    texts, expected = zip(*cases)
+    docs = documents(spark, texts, repeated=[2])
+    assert_rows(delete_runs(docs, repeated_runs(docs)), [*enumerate(expected), (2, expected[2])])
+
+
 def test_a_very_long_text(spark):
     lines = [f"row {n}" for n in range(60_000)]
     docs = documents(spark, ["\n".join(lines), "\n".join(["first", *lines, "last"])])
