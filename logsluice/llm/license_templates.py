@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from importlib.resources import files
 from typing import NamedTuple
 
 
 class Template(NamedTuple):
+    """A wording of a licence. One with a ``title`` is a full text, and matches only passages that have the title."""
+
     license: str
     text: str
+    title: str = ""
 
 
 PROPRIETARY = "LicenseRef-Proprietary"
@@ -101,7 +105,20 @@ the MPL was not distributed with this file, You can obtain one at https://mozill
     "AGPL-3.0": _GNU_HEADER.format(name="Affero General Public License", version="3"),
 }
 
+# Related licences, such as the GPL and the AGPL, share nearly all their words and are told apart by their titles.
+_TITLES = {
+    "Apache-2.0": "Apache License, Version 2.0",
+    "MPL-2.0": "Mozilla Public License, Version 2.0",
+    "GPL-2.0": "GNU General Public License, Version 2, June 1991",
+    "GPL-3.0": "GNU General Public License, Version 3, 29 June 2007",
+    "LGPL-2.1": "GNU Lesser General Public License, Version 2.1, February 1999",
+    "LGPL-3.0": "GNU Lesser General Public License, Version 3, 29 June 2007",
+}
+
+FULL_TEXTS = {name: (files(__package__) / "license_texts" / f"{name}.txt").read_text("utf-8") for name in _TITLES}
+
 TEMPLATES = (
+    *(Template(spdx_id, text, _TITLES[spdx_id]) for spdx_id, text in FULL_TEXTS.items()),
     *(Template(spdx_id, text) for spdx_id, text in STANDARD_TEXTS.items()),
     *(Template(spdx_id, f"SPDX-License-Identifier: {spdx_id}") for spdx_id in _NAMES),
     *(

@@ -2,7 +2,8 @@
 
 Passages are compared with templates by the cosine of their TF-IDF vectors, with the IDF of the scanned files
 themselves. A *passage*, anywhere in a file, is a line or sentence of which at least half the terms occur in
-templates, or an unbroken block of those, such as a header comment. A licence file is also one as a whole.
+templates other than the full texts, or an unbroken block of those, such as a header comment. A licence file is
+also one as a whole.
 """
 
 from __future__ import annotations
@@ -71,16 +72,20 @@ def _stated_licenses(files: DataFrame, templates: Sequence[Template], min_cosine
     wordings = _as_passages(terms(pa.array([template.text for template in templates], pa.string()))).to_pylist()
     listed = ({"key": number, "passage": wording} for number, wording in enumerate(wordings))
     known = materialize(unit_vectors(literal_table(files.sparkSession, listed, "key INT, passage STRING")))
-    finder = _PassageFinder(known.toArrow(), min_cosine)
+    titles = _as_passages(terms(pa.array([template.title for template in templates], pa.string()))).to_pylist()
+    titles = {number: title for number, title in enumerate(titles) if title}
+    finder = _PassageFinder(known.toArrow(), list(titles), min_cosine)
     found = map_texts(files.drop("path"), finder.passages, "doc_id BIGINT, n_terms BIGINT, passage STRING")
     found = materialize(found.withColumn("key", F.md5("passage")))
 
     # Notices are copied endlessly, so each wording is scored once.
-    shared = unit_vectors(found.select("key", "passage").distinct()).join(
-        F.broadcast(known.toDF("template", "term", "template_weight")), "term"
-    )
+    distinct = materialize(found.select("key", "passage").distinct())
+    shared = unit_vectors(distinct).join(F.broadcast(known.toDF("template", "term", "template_weight")), "term")
     cosine = F.round(F.sum(F.col("weight") * F.col("template_weight")), 9).alias("cosine")
     close = shared.groupBy("key", "template").agg(cosine).where(F.col("cosine") >= min_cosine)
+    lacking = (F.when(~F.col("passage").contains(title), number) for number, title in titles.items())
+    untitled = distinct.select("key", F.explode(F.array(*lacking).cast("ARRAY<INT>")).alias("template"))
+    close = close.join(untitled, ["key", "template"], "left_anti")
     name = F.get(F.lit([template.license for template in templates]).cast("ARRAY<STRING>"), "template")
     closest = close.groupBy("key").agg(F.max(F.struct("cosine", name.alias("license"))).alias("match"))
 
@@ -96,19 +101,21 @@ def _stated_licenses(files: DataFrame, templates: Sequence[Template], min_cosine
 class _PassageFinder:
     """Cuts out the passages that have enough of some template's terms to reach the cosine at all."""
 
-    def __init__(self, template_vectors: pa.Table, min_cosine: float) -> None:
+    def __init__(self, template_vectors: pa.Table, full_texts: Sequence[int], min_cosine: float) -> None:
         encoded = template_vectors["term"].combine_chunks().dictionary_encode()
         numbers = template_vectors["key"].to_numpy()
         self._vocabulary, self._needed = encoded.dictionary, min_cosine**2 - 1e-8
         self._squares = np.zeros((numbers.max(initial=0) + 1, len(self._vocabulary)))
         self._squares[numbers, encoded.indices.to_numpy()] = template_vectors["weight"].to_numpy() ** 2
+        # The full texts have so many everyday words that the prose around a notice would pass as part of it.
+        self._notice_terms = template_vectors["term"].filter(pa.array(~np.isin(numbers, full_texts))).unique()
 
     def passages(self, batch: pa.RecordBatch) -> dict:
         batch = batch.filter(pa.array(self._could_match(terms(batch["text"]))))
         units = pc.split_pattern_regex(batch["text"], _UNIT_END)
         words, files = terms(units.flatten()), owners_of(units.value_lengths().fill_null(0).to_numpy())
         bounds = words.bounds()
-        is_legal = 2 * np.diff(words.only(self._vocabulary).bounds()) >= np.diff(bounds)
+        is_legal = 2 * np.diff(words.only(self._notice_terms).bounds()) >= np.diff(bounds)
 
         def stretches(chosen: np.ndarray, groups: np.ndarray) -> np.ndarray:
             """The first unit, and the one after the last, of each run of chosen units of one group."""

@@ -5,7 +5,7 @@ from collections import Counter
 
 import pytest
 
-from logsluice.llm.license_templates import PROPRIETARY, STANDARD_TEXTS, Template
+from logsluice.llm.license_templates import FULL_TEXTS, PROPRIETARY, STANDARD_TEXTS, Template
 from logsluice.llm.licenses import UNKNOWN, scan_licenses
 from logsluice.llm.tables import load_corpus_table
 from tests.llm.corpus import plain_terms, prose, table, with_clutter
@@ -50,6 +50,16 @@ def test_notices_licence_files_and_the_nearest_folder(spark, no_broadcasts):
     assert_rows(result, [(n, *case[2:]) for n, case in numbered])
 
 
+def test_the_full_texts_of_long_licences(spark):
+    texts = {name: f"Copyright (c) 2025 A. Person\n\n{text}" for name, text in FULL_TEXTS.items()}
+    # A licence made up for the test: the terms of the GPL under another name.
+    texts[UNKNOWN] = FULL_TEXTS["GPL-3.0"].partition("END OF TERMS")[0].replace("GNU GENERAL", "EXAMPLE")
+    cases = [(f"{name}/COPYING", text, name) for name, text in texts.items()]
+    cases += [(f"{name}/src/main.c", prose(name, 50), name) for name in texts]
+    result = scan_licenses(table(spark, [(n, *case[:2]) for n, case in enumerate(cases)], FILES))
+    assert_rows(result.select("path", "license"), [(path, name) for path, _, name in cases])
+
+
 def test_the_cosine_is_that_of_the_tf_idf_vectors(spark):
     template = Template("Fair", "use it freely and share it freely")
     texts = ["Use it freely, and kindly share it", "use and share", "and so on"]
