@@ -10,7 +10,6 @@ import re
 import string
 import zlib
 from collections.abc import Iterable, Iterator
-from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -19,10 +18,10 @@ from pyspark.ml.classification import RandomForestClassifier
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logsluice.llm.tables import bounded_sample
+from logsluice.llm.tables import Lookup, bounded_sample, leaves_only_its_result
 from logsluice.llm.trees import Classifier, entropy
 from logsluice.llm.words import document_frequencies, map_rows, map_texts
-from logsluice.sources.workspace import materialize, scratch_scope
+from logsluice.sources.workspace import materialize
 
 _FINDING = ("path", "before", "value", "after")
 _CONTEXT_CHARS = 48
@@ -49,53 +48,75 @@ def find_candidates(files: DataFrame) -> DataFrame:
     return map_texts(files.select("doc_id", "path", "text"), lambda batch: list(_candidates(batch)), schema)
 
 
+@leaves_only_its_result
 def scan_secrets(
     files: DataFrame,
     findings: DataFrame,
     min_score: float = 0.5,
     max_findings: int = 20_000,
-    dictionary_size: int = 50_000,
+    min_word_files: int = 2,
 ) -> DataFrame:
     """Every candidate in ``files`` (``doc_id``, ``path``, ``text``) with its ``score`` and whether it ``is_secret``.
 
     The forest learns from at most ``max_findings`` of the ``findings``: candidates with a boolean ``is_secret``.
-    The dictionary is the ``dictionary_size`` words that most files use. The result shows only a value's first
+    The dictionary is every word in at least ``min_word_files`` files. The result shows only a value's first
     characters. Null and empty texts have no candidates, a null path or context counts as empty, findings without
     a value or label are ignored, and a repeated row gives its candidates again. Without findings, all are kept.
     An empty table gives no rows, and other columns are ignored.
     """
-    describe = _Describer(_dictionary(files, dictionary_size))
+    is_word = F.col("term").rlike(f"^[a-z]{{{_SHORTEST_WORD},{_LONGEST_WORD}}}$") & (F.col("n_docs") >= min_word_files)
+    dictionary = Lookup(document_frequencies(files).where(is_word).select("term"), "term")
+    describe = _Describer(_letter_pairs(dictionary.facts))
+
+    def features(row: dict) -> list[float]:
+        return describe(*(row[name] or "" for name in _FINDING), frozenset(row["words"] or ()))
 
     def describe_findings(batch: pa.RecordBatch) -> list[tuple]:
-        return [(describe(*(row[name] for name in _FINDING)), row["is_secret"]) for row in batch.to_pylist()]
+        return [(features(row), row["is_secret"]) for row in batch.to_pylist()]
 
     def describe_candidates(batch: pa.RecordBatch) -> list[tuple]:
         return [
-            (doc_id, path, start, end, _preview(value), describe(path or "", before, value, after))
-            for doc_id, start, end, path, before, value, after in _candidates(batch)
+            (row["doc_id"], row["path"], row["start"], row["end"], _preview(row["value"]), features(row))
+            for row in batch.to_pylist()
         ]
 
     labelled = findings.select(*_FINDING, F.col("is_secret").cast("boolean")).fillna("").dropna().where("value != ''")
-    labelled = bounded_sample(labelled, max_findings)
+    labelled = _with_words(bounded_sample(labelled, max_findings), dictionary)
     examples = map_rows(labelled, describe_findings, "features ARRAY<DOUBLE>, label BOOLEAN")
     forest = RandomForestClassifier(
         numTrees=40, maxDepth=10, featureSubsetStrategy="onethird", maxMemoryInMB=32, seed=0
     )
     schema = "doc_id BIGINT, path STRING, start INT, end INT, preview STRING, features ARRAY<DOUBLE>"
-    candidates = map_texts(files.select("doc_id", "path", "text"), describe_candidates, schema)
+    candidates = map_rows(_with_words(find_candidates(files), dictionary), describe_candidates, schema)
     scored = Classifier(forest, examples, default=1.0).with_score(candidates)
     return scored.withColumn("is_secret", F.col("score") >= min_score)
 
 
-def _dictionary(files: DataFrame, size: int) -> list[str]:
-    """The words that most files use. A histogram finds the bar first, so tasks do not each send their own best."""
-    is_word = F.col("term").rlike(f"^[a-z]{{{_SHORTEST_WORD},{_LONGEST_WORD}}}$")
-    with scratch_scope():
-        words = materialize(document_frequencies(files).where(is_word))
-        histogram = words.groupBy("n_docs").count().orderBy(F.desc("n_docs")).take(size)
-        so_far = accumulate(row["count"] for row in histogram)
-        bar = next((row.n_docs for row, n_words in zip(histogram, so_far) if n_words >= size), 0)
-        return [row.term for row in words.where(F.col("n_docs") >= bar).orderBy(F.desc("n_docs"), "term").take(size)]
+def _with_words(candidates: DataFrame, dictionary: Lookup) -> DataFrame:
+    """Add the dictionary ``words`` that lie anywhere in each ``value``, or null. Equal values are looked up once."""
+
+    def substrings(batch: pa.RecordBatch) -> list[tuple]:
+        return [(row["key"], run) for row in batch.to_pylist() for run in set(_letter_runs(row["text"]))]
+
+    candidates = materialize(candidates.withColumn("key", F.unhex(F.md5("value"))))
+    values = candidates.select("key", F.col("value").alias("text")).distinct()
+    starts = map_texts(values, substrings, "key BINARY, run STRING")
+    lengths = starts.withColumn("length", F.explode(F.sequence(F.lit(_SHORTEST_WORD), F.length("run"))))
+    found = dictionary.onto(lengths.select("key", F.left("run", F.col("length")).alias("term")), spread_by="key")
+    words = Lookup(found.groupBy("key").agg(F.collect_set("term").alias("words")), "key")
+    return words.onto(candidates.withColumn("lot", F.xxhash64(*candidates.columns)), "left", spread_by="lot")
+
+
+def _letter_runs(value: str) -> Iterator[str]:
+    """For each place where a word could start, the letters from there on, as many as a word can have."""
+    for run in re.findall("[a-z]+", value.lower()):
+        yield from (run[start : start + _LONGEST_WORD] for start in range(len(run) - _SHORTEST_WORD + 1))
+
+
+def _letter_pairs(words: DataFrame) -> list[tuple[str, int]]:
+    """How often each letter follows another in ``words``, with a space at either end: at most 27 x 27 counts."""
+    pairs = F.regexp_extract_all(F.concat(F.lit(" "), "term", F.lit(" ")), F.lit("(?=(..))"), 1)
+    return words.select(F.explode(pairs).alias("pair")).groupBy("pair").count().collect()
 
 
 def _candidates(batch: pa.RecordBatch) -> Iterator[tuple]:
@@ -115,19 +136,18 @@ def _candidates(batch: pa.RecordBatch) -> Iterator[tuple]:
 
 
 class _Describer:
-    """Turns a candidate into features. It knows the dictionary, and how surprising each letter is after another."""
+    """Turns a candidate into features. It knows how surprising each letter is after another."""
 
-    def __init__(self, dictionary: Iterable[str]) -> None:
-        self._dictionary = frozenset(dictionary)
-        letters = np.frombuffer(" ".join(sorted(self._dictionary)).encode(), np.uint8)
+    def __init__(self, letter_pairs: Iterable[tuple[str, int]]) -> None:
         counts = np.full((128, 128), 0.5)
-        np.add.at(counts, (letters[:-1], letters[1:]), 1)
+        for (first, second), count in letter_pairs:
+            counts[ord(first), ord(second)] += count
         self._surprise = -np.log2(counts / counts.sum(axis=1, keepdims=True))
         self._class_of = np.full(128, len(_CLASSES))
         for number, members in enumerate(_CLASSES):
             self._class_of[list(members.encode())] = number
 
-    def __call__(self, path: str, before: str, value: str, after: str) -> list[float]:
+    def __call__(self, path: str, before: str, value: str, after: str, words: frozenset[str]) -> list[float]:
         plain = value.encode("ascii", "replace")
         classes, letters = self._class_of[np.frombuffer(plain, np.uint8)], np.frombuffer(plain.lower(), np.uint8)
         n_classes = len(_CLASSES) + 1
@@ -135,7 +155,7 @@ class _Describer:
         return [
             len(value),
             entropy(value),
-            self._coverage(value),
+            self._coverage(value, words),
             self._surprise[letters[:-1], letters[1:]].sum() / len(value),
             np.count_nonzero(classes[:-1] != classes[1:]) / len(value),
             *np.bincount(classes, minlength=n_classes) / len(value),
@@ -147,13 +167,13 @@ class _Describer:
             *_hashed(_words(path), 24),
         ]
 
-    def _coverage(self, value: str) -> float:
-        """The share of the characters that lie in a dictionary word."""
+    def _coverage(self, value: str, words: frozenset[str]) -> float:
+        """The share of the characters that lie in one of the dictionary ``words``."""
         lowered, covered, reach = value.lower(), 0, 0
         for run in re.finditer("[a-z]+", lowered):
             for start in range(*run.span()):
                 ends = range(min(start + _LONGEST_WORD, run.end()), max(start + _SHORTEST_WORD - 1, reach), -1)
-                if end := next((end for end in ends if lowered[start:end] in self._dictionary), None):
+                if end := next((end for end in ends if lowered[start:end] in words), None):
                     covered, reach = covered + end - max(start, reach), end
         return covered / len(lowered)
 

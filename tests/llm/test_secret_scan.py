@@ -53,6 +53,18 @@ def test_false_positives_are_removed_from_unseen_files(spark):
     assert [row.is_secret for row in rows if row.doc_id in (1_003, 2_001)] == [True] * 3
 
 
+def test_rare_words_count_however_many_commoner_ones_there_are(spark):
+    chance = random.Random(0)
+    pool = ["".join(chance.choices(string.ascii_lowercase, k=12)) for _ in range(60_240)]
+    rare, unknown, common = pool[:20], pool[20:240], pool[240:]
+    # The passwords are made up. Only the dictionary tells the harmless ones from the secrets.
+    labelled = [("a", "password=", word, "", word in unknown) for word in common[:200] + unknown[20:]]
+    findings = table(spark, labelled, "path STRING, before STRING, value STRING, after STRING, is_secret BOOLEAN")
+    texts = [f"password={word}" for word in rare + unknown[:20]] + [" ".join(rare)] + [" ".join(common)] * 3
+    found = scan_secrets(table(spark, [(n, "a", text) for n, text in enumerate(texts)], FILES), findings)
+    assert_rows(found.select("doc_id", "is_secret"), [(n, n >= 20) for n in range(40)])
+
+
 def test_no_files_or_no_findings(spark):
     files, nothing = table(spark, made_up_files([1]), FILES), table(spark, [], FILES)
     no_findings = find_candidates(nothing).withColumn("is_secret", F.lit(True))
