@@ -18,12 +18,14 @@ from pyspark.sql import functions as F
 from logsluice.functions import tokens
 from logsluice.functions.rows import row_count
 from logsluice.operators.blocks import drop_copies
-from logsluice.operators.skew import with_facts, with_group_aggregates
+from logsluice.operators.skew import HotKeys, salt, with_facts
 from logsluice.operators.templates import WILDCARD
 from logsluice.sources.tables import POSITION
 from logsluice.sources.workspace import materialize
 
 _WILDCARD_RUN = r"(?<![^ ])<\*>(?: <\*>(?![^ ]))++"
+_MAX_COMMON_WORDS = 1_000
+_SIEVE_BITS = 1 << 24
 
 
 @dataclass(frozen=True)
@@ -54,7 +56,8 @@ def fit_template_model(messages: DataFrame, min_count: int = 3, min_variants: in
     shapes, key = messages.withColumn("n", F.lit(1)), [*POSITION, "n"]
     while True:
         templates = materialize(_masked(shapes, key, fixed).groupBy("template").agg(F.sum("n").alias("count")))
-        shapes = templates.select(F.md5("template"), "count", F.split("template", " ")).toDF("shape", "n", "words")
+        shape = F.unhex(F.md5("template"))
+        shapes = templates.select(shape, "count", F.split("template", " ")).toDF("shape", "n", "words")
         variables = materialize(_interchangeable_words(shapes, min_variants))
         if variables.isEmpty():
             return TemplateModel(fixed, templates)
@@ -77,12 +80,51 @@ def assign_templates(messages: DataFrame, model: TemplateModel) -> DataFrame:
 
 
 def _masked(messages: DataFrame, key: Sequence[str], fixed_words: DataFrame) -> DataFrame:
-    """Each ``key`` with its ``words`` as a ``template``, in which each run of other than fixed words is one ``<*>``."""
-    words = messages.select(*key, F.posexplode_outer("words").alias("place", "word"))
-    shown = F.when(F.isnotnull("count") | F.isnull("word"), F.col("word")).otherwise(WILDCARD).alias("shown")
-    in_order = F.sort_array(F.collect_list(F.struct("place", shown)))["shown"]
-    template = F.regexp_replace(F.array_join(in_order, " "), _WILDCARD_RUN, WILDCARD).alias("template")
-    return with_facts(words, fixed_words, "word", "count", key).groupBy(*key).agg(template)
+    """Each ``key`` with its ``words`` as a ``template``, in which each run of other than fixed words is one ``<*>``.
+
+    A few fixed words make up most of a log. A message travels only as its outline, a text in which all other
+    words are masked. Those of them that are fixed too are found apart and put back in their places.
+    """
+    is_common = _is_common_sql(fixed_words)
+    # Structs are equal even where both hold a null, and the hash tells apart different texts under one key.
+    identity = ["text_hash", "key"]
+    identified = messages.select(F.hash("words"), F.struct(*key), "words").toDF(*identity, "words")
+
+    others = identified.select(*identity, F.posexplode("words").alias("place", "word"))
+    rare = _only_fixed(others.where(~F.expr(is_common)), fixed_words)
+    rare = rare.groupBy(*identity).agg(F.map_from_entries(F.collect_set(F.struct("place", "word"))).alias("rare"))
+
+    outline = F.array_join(F.expr(f"transform(words, word -> IF({is_common}, word, '{WILDCARD}'))"), " ")
+    outlines = identified.select(*identity, outline.alias("outline"))
+    by_place = F.map_from_entries(F.transform(F.split("outline", " "), lambda word, place: F.struct(place, word)))
+    filled = F.map_zip_with("rare", by_place, lambda _, found, shown: F.coalesce(found, shown))
+    in_order = F.array_join(F.sort_array(F.map_entries(filled))["value"], " ")
+    text = F.when(F.isnull("rare"), F.col("outline")).otherwise(in_order)
+    template = F.regexp_replace(text, _WILDCARD_RUN, WILDCARD).alias("template")
+    return outlines.join(rare, identity, "left").select("key.*", template)
+
+
+def _is_common_sql(fixed_words: DataFrame) -> str:
+    """Whether ``word`` is the wildcard or among the most frequent fixed words. Their bound changes no template.
+
+    As SQL the list reaches Spark in one call, and in hexadecimal no word needs escaping.
+    """
+    common = fixed_words.orderBy(F.desc("count"), "word").select(F.hex("word")).take(_MAX_COMMON_WORDS)
+    literals = [f"'{WILDCARD}'", *(f"CAST(X'{digits}' AS STRING)" for (digits,) in common)]
+    return f"word IN ({', '.join(literals)})"
+
+
+def _only_fixed(rows: DataFrame, fixed_words: DataFrame) -> DataFrame:
+    """The ``rows`` whose ``word`` is fixed.
+
+    A sieve of bounded size, with a bit set for the hash of each fixed word, holds back most ids before the
+    exact join can shuffle them.
+    """
+    hashed = salt(_SIEVE_BITS, "word")
+    cell, bit = F.shiftright(hashed, 6), F.call_function("shiftleft", F.lit(1).cast("long"), hashed % 64)
+    sieve = fixed_words.groupBy(cell.alias("cell")).agg(F.bit_or(bit).alias("bits"))
+    likely = rows.join(F.broadcast(sieve), (cell == F.col("cell")) & (bit.bitwiseAND(F.col("bits")) != 0))
+    return likely.join(fixed_words, "word").select(*rows.columns)
 
 
 def _interchangeable_words(shapes: DataFrame, min_variants: int) -> DataFrame:
@@ -97,11 +139,17 @@ def _interchangeable_words(shapes: DataFrame, min_variants: int) -> DataFrame:
     with_context = shapes.where(F.size(F.array_remove("words", WILDCARD)) > 1).withColumn("whole", whole)
     fillers = with_context.select("whole", n, F.posexplode("words").alias("place", "word"))
     fillers = fillers.select(F.xxhash64("place", F.col("whole").bitwiseXOR(F.xxhash64("place", word))), word, n)
+    fillers = fillers.toDF("place", "word", "n")
 
-    is_open = ((row_count() >= min_variants) | F.bool_or(word == WILDCARD)).alias("is_open")
+    # Most places have a single filler, which cannot be a minority, so only the others are joined back.
+    is_open = (row_count() > 1) & ((row_count() >= min_variants) | F.bool_or(word == WILDCARD))
+    places = fillers.groupBy("place").agg(is_open.alias("is_open"), F.sum(n).alias("uses"))
+    open_places = materialize(places.where("is_open").drop("is_open"))
+    candidates = fillers.where(word != WILDCARD)
     return (
-        with_group_aggregates(fillers.toDF("place", "word", "n"), "place", ["word"], is_open, F.sum(n).alias("uses"))
+        HotKeys(candidates, "place")
+        .join(candidates, open_places, "word", "left")
         .groupBy(word)
-        .agg((F.sum(F.when(F.col("is_open") & (n * 2 <= F.col("uses")), n)) * 3 > F.sum(n)).alias("is_variable"))
-        .where(F.col("is_variable") & (word != WILDCARD))
+        .agg((F.sum(F.when(n * 2 <= F.col("uses"), n)) * 3 > F.sum(n)).alias("is_variable"))
+        .where("is_variable")
     )

@@ -13,7 +13,7 @@ from logsluice.models import forecast, host_clusters, incident_detector, level_c
 from logsluice.plans import learned
 from logsluice.plans.inputs import load_entries
 from logsluice.settings import LEVELS
-from tests.support import NOON, assert_rows, entries_of, entry, frame, log_file, plain_entries, read_table
+from tests.support import NOON, assert_rows, entries_of, entry, frame, log_file, plain_entries, read_table, table_of
 
 FIVE_MINUTES = timedelta(minutes=5)
 
@@ -233,6 +233,25 @@ def test_a_rare_form_keeps_its_template_among_any_number_of_other_lines(spark, m
     assert_rows(assigned.where("byte_offset < 12").select("template"), [("certificate for <*> expires soon",)] * 12)
 
 
+@pytest.mark.parametrize("n_common", [0, 2, 1_000])
+def test_fixed_words_keep_their_places_whether_common_or_rare(spark, many_tasks, monkeypatch, n_common):
+    monkeypatch.setattr(template_miner, "_MAX_COMMON_WORDS", n_common)
+    vocabulary = ["it's", "C:\\logs", "${home}", "größe", "full"]
+    cases = {
+        "it's C:\\logs 7 8 full full": "it's C:\\logs <*> full full",
+        "9 <*> ${home} it's 7": "<*> ${home} it's <*>",
+        "größe grosse full Full": "größe <*> full <*>",
+        "7 8": "<*>",
+        "": "",
+    }
+    fixed = table_of(spark, [(word, 9 - n) for n, word in enumerate(vocabulary)], "word STRING, count BIGINT")
+    model = template_miner.TemplateModel(fixed, table_of(spark, [], "template STRING, count BIGINT"))
+    rows = [(None, n // 2, text.split()) for n, text in enumerate(cases)]
+    logged = table_of(spark, rows, "file_id BIGINT, byte_offset BIGINT, words ARRAY<STRING>")
+    assigned = template_miner.assign_templates(logged, model).drop("template_id")
+    assert_rows(assigned, [(None, n // 2, template) for n, template in enumerate(cases.values())])
+
+
 def test_a_model_with_nothing_to_learn_from_says_so(spark, caplog):
     no_entries = entries_of(spark, [])
     level_classifier.fit_level_classifier(no_entries)

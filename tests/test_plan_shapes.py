@@ -5,6 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from logsluice.models import template_miner
 from logsluice.operators import file_order, skew
 from logsluice.operators.blocks import drop_copies, file_blocks
 from logsluice.plans.catalog import named_queries
@@ -105,3 +106,20 @@ def test_a_hot_group_gets_its_aggregates_in_several_tasks(spark, many_tasks, mon
     joined = skew.with_group_aggregates(rows, "key", ["id"], F.count("id").alias("size"))
     assert dict(joined.groupBy("size").count().collect()) == {8_000: 8_000, 1: 1_000}
     assert max(row[1] for row in joined.groupBy(F.spark_partition_id()).count().collect()) < 3_000
+
+
+def shuffled_rows(node):
+    """How many rows the shuffles of an executed plan carried."""
+    own = node.metrics().apply("shuffleRecordsWritten").value() if node.nodeName() == "Exchange" else 0
+    return own + sum(shuffled_rows(node.children().apply(n)) for n in range(node.children().size()))
+
+
+def test_assigning_templates_shuffles_neither_common_words_nor_ids(spark, many_tasks, configure):
+    form = " ".join(f"word{n} id{n}-%1$d" for n in range(20))
+    logged = spark.range(2_000).select(F.lit(1), "id", F.split(F.format_string(form, "id"), " "))
+    logged = logged.toDF("file_id", "byte_offset", "words")
+    model = template_miner.fit_template_model(logged)
+    configure("spark.sql.adaptive.enabled", "false")
+    assigned = template_miner.assign_templates(logged, model)
+    assert [row.template for row in assigned.collect()] == [" ".join(f"word{n} <*>" for n in range(20))] * 2_000
+    assert 0 < shuffled_rows(assigned._jdf.queryExecution().executedPlan()) < 3 * 2_000
