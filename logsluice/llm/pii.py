personal_data: stop shuffling documents word by word

Symptom: personal_data shuffled 1.68 times its input, though few documents hold an entity.
Evidence: On 0.51 GB, 334 of 857 MB were single words moved twice to locate terms, and 237 MB were document-term rows moved four times before harmless terms were dropped.
Fix: Shuffle texts and stem lists by document before exploding them, and drop harmless common terms first, using a broadcast of at most 200,000 short terms.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 681 -> 733 s, shuffle 0.64 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 3.19 -> 3.19 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 260 -> 148 MB; at 6 GB of input CPU 4106 -> 3739 s, shuffle 14.09 -> 9.27 GB, spill 0.00 -> 0.00 GB, read 31.73 -> 31.42 GB, longest task 32 -> 32 s, peak JVM execution memory of a task 1208 -> 273 MB; with hot keys, at 0.6 GB of input CPU 431 -> 399 s, shuffle 0.24 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 0.96 -> 0.96 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 164 -> 178 MB.

@@ -24,6 +24,10 @@ TERM = "term"
 
 _TERM_PATTERN = r"[\p{L}\p{M}\p{N}]+"
 
+# Bounds on the broadcast list of common terms. It only saves work: all other terms are looked up by a join.
+_MAX_COMMON_TERMS = 200_000
+_MAX_COMMON_TERM_BYTES = 32
+
 
 class Kind(NamedTuple):
     """A kind of entity: the leftmost non-overlapping matches of a Java ``pattern`` that pass ``is_valid``."""
@@ -96,9 +100,13 @@ def sensitive_spans(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     revealing = Lookup(revealing_terms(docs, mentions, policy).drop("disclosure"), "entity")
     exposed = revealing.onto(mentions.select("doc_id", "entity").distinct())
     strictest = materialize(exposed.groupBy("doc_id", "term").agg(F.bool_and("stem_is_safe").alias("stem_is_safe")))
-    marked = docs.join(side_table(strictest.select("doc_id").distinct()), "doc_id").withColumn("kind", F.lit(TERM))
+    marked = docs.join(side_table(strictest.select("doc_id").distinct()), "doc_id")
+    marked = _by_document(marked).withColumn("kind", F.lit(TERM))
     found = _locate(marked, F.regexp_extract_all("text", F.lit(_TERM_PATTERN), 0), F.split("text", _TERM_PATTERN))
-    found = found.withColumn("term", _fold_case("value")).join(strictest, ["doc_id", "term"])
+    # A join on both keys would shuffle every word, while a window leaves them with their document.
+    found = found.withColumn("term", _fold_case("value")).unionByName(_by_document(strictest), allowMissingColumns=True)
+    verdict = F.bool_and("stem_is_safe").over(Window.partitionBy("doc_id", "term"))
+    found = found.withColumn("stem_is_safe", verdict).dropna(subset=["value", "stem_is_safe"])
     general = F.concat(F.substring("value", 1, policy.stem_chars), F.lit("*"))
     replacement = F.when(F.col("stem_is_safe"), general).otherwise("[REMOVED]").alias("replacement")
     return found.select("doc_id", "kind", "start", "end", replacement).union(entities)
@@ -127,8 +135,12 @@ def revealing_terms(docs: DataFrame, mentions: DataFrame, policy: Policy = Polic
     All terms of the entity's documents count. Those that they have only inside entities go with these anyway, and
     are not returned.
     """
+
+    def stem_of(term: Column) -> Column:
+        return F.substring(term, 1, policy.stem_chars)
+
     n_docs = docs.count()
-    stem = F.substring("term", 1, policy.stem_chars).alias("stem")
+    stem = stem_of(F.col("term")).alias("stem")
     everywhere = docs.select(F.explode(_distinct_terms("text")).alias("term"))
     vocabulary = materialize(everywhere.groupBy("term").agg(row_count().alias("n_term")))
     # At least as many documents hold a stem as hold its commonest term, which errs towards removal.
@@ -143,10 +155,16 @@ def revealing_terms(docs: DataFrame, mentions: DataFrame, policy: Policy = Polic
 
     held = mentions.groupBy("doc_id", "entity").agg(F.max("n_rows").alias("n_rows"))
     held = Lookup(documents_by(held, "entity", count="n_entity"), "entity").onto(held)
-    terms = materialize(_terms_of_documents_with(mentions, docs))
-    pairs = HotKeys(terms, "term").join(terms, vocabulary, spread_by="doc_id").join(held, "doc_id")
-    # A term that would be harmless even if all the entity's documents held it need not be counted.
-    pairs = pairs.where(disclosure("n_entity", "n_term") > policy.max_disclosure)
+    # A term that would be harmless even if all the entity's documents held it need not be counted. What is harmless
+    # to a document's commonest entity is so to its others too, unless that one is everywhere and cannot be disclosed.
+    could_disclose = disclosure("n_entity", "n_term") > policy.max_disclosure
+    holders = held.where(F.col("n_entity") != n_docs).groupBy("doc_id").agg(F.max("n_entity").alias("n_entity"))
+    lists = materialize(_terms_of_documents_with(mentions, docs, holders))
+    terms = _one_row_per_term(lists).join(F.broadcast(_common_terms(vocabulary)), "term", "left")
+    terms = materialize(terms.where(F.isnull("n_term") | could_disclose).drop("n_term"))
+    terms = HotKeys(terms, "term").join(terms, vocabulary, spread_by="doc_id").where(could_disclose)
+    terms = terms.groupBy("doc_id", "term", "n_term").agg(F.bool_or("is_outside").alias("is_outside"))
+    pairs = terms.join(held, "doc_id").where(could_disclose)
     counted = pairs.groupBy("entity", "n_entity", "term", "n_term").agg(
         F.sum("n_rows").alias("n"), F.bool_or("is_outside").alias("is_outside")
     )
@@ -154,7 +172,9 @@ def revealing_terms(docs: DataFrame, mentions: DataFrame, policy: Policy = Polic
     measured = counted.select("*", stem, disclosure("n", "n_term").alias("disclosure"))
     revealing = measured.where(F.col("disclosure") > policy.max_disclosure)
 
-    held_stems = terms.select("doc_id", stem).repartition("doc_id").distinct().join(held, "doc_id")
+    own_stems = computed_once(stems=F.array_distinct(F.transform(F.concat("inside", "outside"), stem_of)))
+    held_stems = _by_document(lists.select("doc_id", own_stems)).select("doc_id", F.explode("stems").alias("stem"))
+    held_stems = held_stems.distinct().join(held, "doc_id")
     with_stem = documents_by(held_stems, "entity", "stem", count="n_with_stem")
     is_safe = (F.length("term") > policy.stem_chars) & (disclosure("n_with_stem", "n_stem") <= policy.max_disclosure)
     revealing = revealing.join(with_stem, ["entity", "stem"], "left").join(side_table(stems), "stem")
@@ -195,14 +215,33 @@ def _named_by_their_documents(mentions: DataFrame) -> DataFrame:
     return Lookup(names, "entity").onto(mentions).drop("entity").withColumnRenamed("name", "entity")
 
 
-def _terms_of_documents_with(mentions: DataFrame, docs: DataFrame) -> DataFrame:
-    """Each ``term`` of each ``doc_id`` with a mention, and whether it ``is_outside`` the entities anywhere in it."""
-    holders = docs.select("doc_id", "text").join(side_table(mentions.select("doc_id").distinct()), "doc_id")
-    texts = redact(holders.withColumn("whole", F.col("text")), mentions.withColumn("replacement", F.lit(" ")))
-    lists = texts.select("doc_id", computed_once(every=_distinct_terms("whole"), outside=_distinct_terms("text")))
-    parts = F.array(F.array_except("every", "outside"), F.array_intersect("every", "outside"))
-    terms = lists.select("doc_id", F.posexplode(parts)).select("doc_id", "pos", F.explode("col").alias("term"))
-    return terms.groupBy("doc_id", "term").agg(F.bool_or(F.col("pos") == 1).alias("is_outside"))
+def _terms_of_documents_with(mentions: DataFrame, docs: DataFrame, holders: DataFrame) -> DataFrame:
+    """``holders`` with, for each of their texts, the terms that it has ``outside`` its entities or only ``inside``."""
+    texts = docs.select("doc_id", "text").join(side_table(holders), "doc_id")
+    texts = redact(texts.withColumn("whole", F.col("text")), mentions.withColumn("replacement", F.lit(" ")))
+    lists = computed_once(every=_distinct_terms("whole"), outside=_distinct_terms("text"))
+    parts = {"inside": F.array_except("every", "outside"), "outside": F.array_intersect("every", "outside")}
+    return texts.select(*holders.columns, lists).withColumns(parts).drop("every")
+
+
+def _one_row_per_term(lists: DataFrame) -> DataFrame:
+    parts = lists.select("doc_id", "n_entity", F.posexplode(F.array("inside", "outside")))
+    return parts.select("doc_id", "n_entity", (F.col("pos") == 1).alias("is_outside"), F.explode("col").alias("term"))
+
+
+def _common_terms(vocabulary: DataFrame) -> DataFrame:
+    """The short terms that have so large a share of all counts that at most ``_MAX_COMMON_TERMS`` can."""
+    total = vocabulary.agg(F.sum("n_term")).first()[0] or 0
+    is_short = F.octet_length("term") <= _MAX_COMMON_TERM_BYTES
+    return vocabulary.where((F.col("n_term") > total // _MAX_COMMON_TERMS) & is_short)
+
+
+def _by_document(rows: DataFrame) -> DataFrame:
+    """Shuffle rows before they are exploded, so that their many pieces need no shuffle to meet by ``doc_id``.
+
+    The count is given because adaptive execution would merge the partitions by their size before the explosion.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), "doc_id")
 
 
 def _distinct_terms(text: str) -> Column:

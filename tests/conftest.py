@@ -1,7 +1,9 @@
 import os
+from collections import Counter
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from logsluice.session import build_session
 from tests import awkward_data
@@ -43,6 +45,29 @@ def many_tasks(configure):
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
 
 
+@pytest.fixture
+def shuffled(configure, monkeypatch):
+    """Adds up the ``rows`` and uncompressed ``bytes`` that are shuffled for the tables that a test writes."""
+    configure("spark.sql.adaptive.enabled", "false")
+    totals, write = Counter(), DataFrameWriter.parquet
+
+    def add(node):
+        if node.nodeName() == "Exchange":
+            metric = node.metrics().apply
+            totals.update(rows=metric("shuffleRecordsWritten").value(), bytes=metric("dataSize").value())
+        for n in range(node.children().size()):
+            add(node.children().apply(n))
+
+    def measured_write(writer, path):
+        plan = writer._df._jdf.queryExecution().executedPlan()
+        plan.execute().count()
+        add(plan)
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", measured_write)
+    return totals
+
+
 @pytest.fixture(scope="session")
 def fleet_dir():
     """Two weeks of a fleet's logs."""

@@ -12,7 +12,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from logsluice.llm import pii, queries
-from tests.llm.corpus import documents, plain_terms, with_clutter, write_corpus
+from tests.llm.corpus import documents, plain_terms, prose, table, with_clutter, write_corpus
 from tests.support import assert_rows, read_table
 
 
@@ -145,3 +145,43 @@ def test_overlaps_and_very_long_texts(spark):
     docs = documents(spark, texts)
     expected = ["😀 [PHONE]!", *texts[1:3], "[EMAIL]", "[REMOVED] [IP], " * 20_000, None]
     assert_rows(pii.redact(docs, pii.sensitive_spans(docs)), enumerate(expected))
+
+
+def test_harmless_words_are_not_shuffled_one_by_one(spark, many_tasks, shuffled):
+    body = prose("letter", 500)
+    docs = documents(spark, [*(f"{body} name{n} user{n}@example.org" for n in range(100)), *[body] * 100])
+    spans = pii.sensitive_spans(docs)
+    assert dict(spans.groupBy("kind").count().collect()) == {"email": 100, pii.TERM: 100}
+    assert 0 < shuffled["rows"] < 100 * 500 / 4
+
+
+@pytest.mark.parametrize("n_common_terms", [1, 1_000])
+def test_odd_rows_and_entities_of_unlike_frequency(spark, monkeypatch, n_common_terms):
+    monkeypatch.setattr(pii, "_MAX_COMMON_TERMS", n_common_terms)
+    rows = [
+        (None, "Nobody n@x.org"),
+        (1, None),
+        (2, ""),
+        *[(3, "Twice t@x.org")] * 2,
+        (4, "Left l@x.org"),
+        (4, "Rite"),
+        (5, "Desk d@x.org 10.0.0.1"),
+        *((n, "Desk d@x.org") for n in range(6, 12)),
+        *((n, "d l n t x org 10 0 1") for n in range(12, 60)),
+    ]
+    spans = pii.sensitive_spans(table(spark, rows, "doc_id BIGINT, text STRING"))
+    addresses = [(None, 7), (3, 6), *((n, 5) for n in range(4, 12))]
+    names = [(3, 5), (4, 8), (4, 8), *((n, 4) for n in range(5, 12))]
+    expected = [
+        (5, "ip", 13, 21, "[IP]"),
+        *((n, "email", start, start + 7, "[EMAIL]") for n, start in addresses),
+        # Different texts under one id are measured as one, so both names of id 4 end at their joint length.
+        *((n, pii.TERM, 4 if n == 4 else 0, end, "[REMOVED]") for n, end in names),
+    ]
+    assert_rows(spans, expected)
+
+
+def test_an_entity_in_every_document_hides_no_other(spark):
+    docs = documents(spark, ["Qwertle 10.0.0.1 a@x.org", *["10 0 1 a@x.org"] * 9])
+    assert_rows(pii.revealing_terms(docs, pii.find_mentions(docs)), [("ip:10.0.0.1", "qwertle", 1.0, False)])
+    assert_rows(pii.sensitive_spans(documents(spark, [])), [])
