ingest_logs: gather days and drop copies in one shuffle

Symptom: Loading 0.06 GB of log lines shuffled 204 MB.
Evidence: Every line was shuffled twice: 107 MB by file block to drop its copies, then 96 MB by day for writing.
Fix: Size the days first, cut them into task-sized parts of whole blocks, and drop copies inside each part; a block flooded with copies is still merged before it moves.
Effect: at 1 GB of input CPU 376 -> 379 s, shuffle 2.04 -> 1.10 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 1.13 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 369 -> 268 MB; at 6 GB of input CPU 1208 -> 1124 s, shuffle 12.26 -> 6.40 GB, spill 0.00 -> 0.00 GB, read 3.87 -> 6.80 GB, longest task 15 -> 15 s, peak JVM execution memory of a task 336 -> 570 MB; with hot keys, at 1 GB of input CPU 354 -> 372 s, shuffle 2.08 -> 1.11 GB, spill 0.00 -> 0.00 GB, read 0.65 -> 1.13 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 302 -> 235 MB.

@@ -2,17 +2,23 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logsluice.functions.rows import row_count
 from logsluice.functions.tokens import entry_fields
-from logsluice.operators.blocks import drop_copies
+from logsluice.operators.blocks import BLOCK, block_number, drop_copies
 from logsluice.operators.parsing import validate_logs
 from logsluice.sinks.day_table import gathered_by_day
 from logsluice.sinks.line_store import Extent, LineStore
 from logsluice.sources.filesystem import Folder
-from logsluice.sources.tables import SCHEMAS, check_schema
+from logsluice.sources.tables import SCHEMAS, check_schema, literal_table
+
+_MAX_FULL_PARTS = 65_536
+# What a row takes in memory besides its text: eight bytes for each column and for the null flags, and a host name.
+_ROW_BYTES = 80
 
 
 class LogWarehouse:
@@ -31,15 +37,16 @@ class LogWarehouse:
     def ingest(self, lines: DataFrame) -> None:
         """Add the lines that are not stored yet. Raises ``SchemaError`` before writing anything.
 
-        One job fills both tables. Lines are parsed only after the shuffles that drop their copies and gather
-        their days. Afterwards the small files of those days are merged, if many have piled up.
+        One job fills both tables. A single shuffle gathers the days and brings copies together, and lines are
+        parsed only after it. Afterwards the small files of those days are merged, if many have piled up.
         """
         lines = check_schema(lines, "log_lines")
-        fresh = drop_copies(lines)
+        fresh, n_parts = _in_parts(lines)
         if not (self.logs.is_empty() and self.quarantine.is_empty()):
             extent = Extent.of(lines)
             fresh = self.quarantine.without_stored(self.logs.without_stored(fresh, extent), extent)
-        judged = validate_logs(gathered_by_day(fresh)).withColumn("sound", F.isnull("reject_reason"))
+        fresh = drop_copies(gathered_by_day(fresh, n_parts), within=["log_date", "part"]).drop("part")
+        judged = validate_logs(fresh).withColumn("sound", F.isnull("reject_reason"))
         typed = judged.withColumns({name: F.when(F.col("sound"), field) for name, field in entry_fields().items()})
         with self._root.staging() as staging:
             typed.write.partitionBy("sound", "log_date").parquet(staging.path)
@@ -62,3 +69,34 @@ class LogWarehouse:
                 F.max("tod_ms").alias("max_tod_ms"),
             )
         )
+
+
+def _in_parts(lines: DataFrame) -> tuple[DataFrame, int]:
+    """The lines with the ``part`` of their day, and the number of parts. A part has whole blocks and fits a task.
+
+    A flood of copies can make one block larger than a part, so such blocks lose their copies here already. There are
+    at most ``_MAX_FULL_PARTS`` of them, and of days with several parts, which bounds both broadcasts.
+    """
+    spark, day = lines.sparkSession, F.unix_date("log_date")
+    lines = lines.select("*", block_number())
+    row_bytes = F.zeroifnull(F.octet_length("line")) + _ROW_BYTES
+    blocks = lines.groupBy(day.alias("day"), *BLOCK).agg(F.sum(row_bytes).alias("size"))
+    days = blocks.groupBy("day").agg(F.sum("size").alias("size"), F.max("size").alias("largest_block")).collect()
+    part_bytes = max(_advised_task_bytes(spark), sum(one.size for one in days) // _MAX_FULL_PARTS)
+
+    if any(one.largest_block > part_bytes for one in days):
+        flooded = F.broadcast(blocks.where(F.col("size") > part_bytes).select(*BLOCK))
+        calm = lines.join(flooded, BLOCK, "left_anti")
+        lines = calm.unionByName(drop_copies(lines.join(flooded, BLOCK, "left_semi")))
+
+    n_parts = {one.day: math.ceil(one.size / part_bytes) for one in days}
+    large = ({"day": number, "n_parts": count} for number, count in n_parts.items() if count > 1)
+    large_days = F.broadcast(literal_table(spark, large, "day INT, n_parts INT"))
+    part = F.zeroifnull(F.pmod(F.xxhash64(*BLOCK), "n_parts")).alias("part")
+    parted = lines.join(large_days, day.eqNullSafe(F.col("day")), "left").select(*lines.drop("block").columns, part)
+    return parted, sum(n_parts.values())
+
+
+def _advised_task_bytes(spark: SparkSession) -> int:
+    size = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    return spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(size)

@@ -18,12 +18,22 @@ BLOCK = ["file_id", "block"]
 BLOCK_BYTES = 256 * 1024
 
 
-def file_blocks(lines: DataFrame, fields: Sequence[Column | str], block_bytes: int = BLOCK_BYTES) -> DataFrame:
-    """Per ``file_id`` and ``block``, the array ``rows``: its lines' offsets and ``fields``, sorted, each once."""
+def block_number(block_bytes: int = BLOCK_BYTES) -> Column:
+    """The ``block`` of its file in which a line starts."""
     # A key that cannot be null gets no filters from later joins, so all readers can share one shuffle.
-    block = F.zeroifnull(F.floor(F.col("byte_offset") / block_bytes)).alias("block")
-    rows = lines.select("file_id", block, computed_once(row=F.struct("byte_offset", *fields)))
-    return rows.groupBy(*BLOCK).agg(F.sort_array(F.collect_set("row")).alias("rows"))
+    return F.zeroifnull(F.floor(F.col("byte_offset") / block_bytes)).alias("block")
+
+
+def file_blocks(
+    lines: DataFrame, fields: Sequence[Column | str], block_bytes: int = BLOCK_BYTES, within: Sequence[str] = ()
+) -> DataFrame:
+    """Per ``file_id`` and ``block``, the array ``rows``: its lines' offsets and ``fields``, sorted, each once.
+
+    ``within`` names further columns to group by.
+    """
+    row = computed_once(row=F.struct("byte_offset", *fields))
+    rows = lines.select(*within, "file_id", block_number(block_bytes), row)
+    return rows.groupBy(*within, *BLOCK).agg(F.sort_array(F.collect_set("row")).alias("rows"))
 
 
 def along_file() -> WindowSpec:
@@ -36,11 +46,12 @@ def earlier_blocks() -> WindowSpec:
     return along_file().rowsBetween(Window.unboundedPreceding, -1)
 
 
-def drop_copies(lines: DataFrame) -> DataFrame:
+def drop_copies(lines: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """Each position once.
 
     Unlike ``distinct``, this keeps neighbouring lines of a file together and in order, so that they
-    compress well and later aggregates by file or host combine well.
+    compress well and later aggregates by file or host combine well. Lines that are partitioned by the
+    columns ``within`` already are not shuffled again.
     """
-    others = [name for name in lines.columns if name not in ("file_id", "byte_offset")]
-    return file_blocks(lines, others).select("file_id", F.inline("rows")).select(*lines.columns)
+    others = [name for name in lines.columns if name not in (*within, "file_id", "byte_offset")]
+    return file_blocks(lines, others, within=within).select(*within, "file_id", F.inline("rows")).select(*lines.columns)

@@ -22,11 +22,15 @@ _UNDATED = "__HIVE_DEFAULT_PARTITION__"
 _REPLACES = "_replaces"
 
 
-def gathered_by_day(rows: DataFrame) -> DataFrame:
+def gathered_by_day(rows: DataFrame, n_parts: int = 0) -> DataFrame:
     """Bring each day's rows together for writing, so that the files number the days plus the tasks, not their product.
 
-    Adaptive execution splits a day that is too large for one task.
+    Adaptive execution splits a day that is too large for one task. It cannot if an aggregate follows that relies on
+    this partitioning. The days must then be cut beforehand, by a column ``part``, into ``n_parts`` in all.
     """
+    if n_parts:
+        # With twice as many partitions, few parts collide. Adaptive execution merges the small ones.
+        return rows.hint("rebalance", 2 * n_parts, "log_date", "part")
     return rows.hint("rebalance", "log_date")
 
 

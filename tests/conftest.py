@@ -46,15 +46,17 @@ def many_tasks(configure):
 
 
 @pytest.fixture
-def shuffled(configure, monkeypatch):
-    """Adds up the ``rows`` and uncompressed ``bytes`` that are shuffled for the tables that a test writes."""
-    configure("spark.sql.adaptive.enabled", "false")
+def shuffled(monkeypatch):
+    """Adds up the ``rows`` that are shuffled for the tables that a test writes."""
     totals, write = Counter(), DataFrameWriter.parquet
 
     def add(node):
         if node.nodeName() == "Exchange":
-            metric = node.metrics().apply
-            totals.update(rows=metric("shuffleRecordsWritten").value(), bytes=metric("dataSize").value())
+            totals["rows"] += node.metrics().apply("shuffleRecordsWritten").value()
+        elif node.nodeName() == "AdaptiveSparkPlan":
+            add(node.executedPlan())
+        elif node.nodeName().endswith("QueryStage"):
+            add(node.plan())
         for n in range(node.children().size()):
             add(node.children().apply(n))
 

@@ -130,6 +130,37 @@ def test_ingest_writes_about_a_file_per_day_yet_splits_a_large_day(spark, fleet_
     assert 1 < len(list(tmp_path.glob("large/logs/log_date=2025-03-10/*/*.parquet"))) < 16
 
 
+def test_ingest_shuffles_each_line_once(spark, shuffled, tmp_path):
+    lines = log_file([entry("10:00:00.000")] * 1_000)
+    warehouse = LogWarehouse(spark, str(tmp_path))
+    warehouse.ingest(frame(spark, [line._replace(file_id=n) for n, line in enumerate(lines)]))
+    assert shuffled["rows"] == warehouse.logs.read().count() == 1_000
+
+
+def test_ingest_merges_a_flood_of_copies_before_the_shuffle(spark, shuffled, configure, tmp_path):
+    configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "32k")
+    lines = [line for file_id in (1, 2) for line in log_file([entry("10:00:00.000")] * 50, file_id)]
+    warehouse = LogWarehouse(spark, str(tmp_path))
+    warehouse.ingest(frame(spark, lines + lines[:1] * 5_000))
+    assert warehouse.logs.read().count() == 100 and shuffled["rows"] < 200
+
+
+@pytest.mark.parametrize("task_size", ["64m", "400b"])
+def test_ingest_accounts_for_odd_rows(spark, many_tasks, configure, tmp_path, task_size):
+    configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", task_size)
+    # The damaged lines are made up for the test.
+    texts = [entry("00:00:01.000"), None, "", "cut off"]
+    lines = log_file(texts) + log_file(texts, file_id=2, host=None, log_date=None)
+    lines += [lines[0]._replace(line=entry("00:00:02.000")), lines[0]._replace(file_id=None, byte_offset=None)]
+    warehouse = LogWarehouse(spark, str(tmp_path))
+    warehouse.ingest(frame(spark, []))
+    assert_rows(warehouse.ledger(), [])
+    warehouse.ingest(frame(spark, lines * 2))
+    rejected = [("blank", 2, 1, None, None), ("too_few_tokens", 1, 1, None, None)]
+    stored = [(DAY, "stored", 3, 1, 1_000, 2_000), (None, "stored", 1, 1, 1_000, 1_000)]
+    assert_rows(warehouse.ledger(), [*stored, *((day, *row) for day in (DAY, None) for row in rejected)])
+
+
 @pytest.mark.parametrize("method", ["_add_load", "_retire"])
 def test_a_stopped_compaction_neither_loses_nor_doubles_a_row(spark, tmp_path, monkeypatch, method):
     schema = "n BIGINT, log_date DATE"
