@@ -25,13 +25,17 @@ from logsluice.functions.rows import row_count
 from logsluice.llm.components import least_connected_ids
 from logsluice.llm.setsketch import JointLikelihood, band_keys, shingle_sets, sketches
 from logsluice.llm.tables import Lookup, leaves_only_its_result, side_table
-from logsluice.llm.words import as_lists, map_texts
+from logsluice.llm.words import as_lists, map_rows, map_texts
 from logsluice.operators.skew import HotKeys
 from logsluice.sources.workspace import materialize
 
 # A pair is spared the exact check if its sketches are e^18 times likelier below the threshold than at it.
 _CONCLUSIVE = 18.0
 
+# These decide only which way a shingle is counted, not its count.
+_MAX_COMMON_SHINGLES = 200_000
+_FEW_IN_A_BATCH = 3
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -188,14 +192,11 @@ def _prefix_pairs(docs: DataFrame, members: DataFrame, similarity: Similarity) -
 
     schema = "doc_id BIGINT, component_id BIGINT, shingles ARRAY<BIGINT>"
     sets = materialize(map_texts(docs.join(side_table(members), "doc_id"), list_shingles, schema))
-    size = F.size("shingles").cast("long").alias("size")
-    shingles = sets.select("doc_id", "component_id", size, F.explode("shingles").alias("shingle"))
-    is_shared = (F.min("component_id") != F.max("component_id")).alias("is_shared")
-    shared = shingles.groupBy("shingle").agg(row_count().alias("n"), is_shared).where("is_shared").drop("is_shared")
+    shingles = _shared_shingles(sets)
 
     order = Window.partitionBy("doc_id").orderBy(F.desc("n"), "shingle")
-    placed = Lookup(shared, "shingle").onto(shingles).select(
-        *shingles.columns,
+    placed = shingles.select(
+        *shingles.drop("n").columns,
         F.dense_rank().over(order).cast("long").alias("place"),
         F.nullif(F.lead("shingle").over(order), F.col("shingle")).alias("rarer"),
     )
@@ -212,3 +213,37 @@ def _prefix_pairs(docs: DataFrame, members: DataFrame, similarity: Similarity) -
     share_a_rarer = F.coalesce(F.col("rarer") == F.col("other_rarer"), F.lit(False))
     pairs = met.drop("other_place").join(smaller, cohort).where(could_link & ~share_a_rarer)
     return pairs.select("doc_id", "other_id")
+
+
+def _shared_shingles(sets: DataFrame) -> DataFrame:
+    """Each ``shingle`` of each set that another group has too, with the set's ``size`` and the ``n`` sets that hold it.
+
+    A rare shingle is counted where its few holders meet, which takes a single shuffle. The holders of a common one
+    would crowd a task, so they stay where they are and look its count up.
+    """
+    size = F.size("shingles").cast("long").alias("size")
+    shingles = sets.select("doc_id", "component_id", size, F.explode("shingles").alias("shingle"))
+    listed = F.broadcast(_common_shingles(sets))
+    common, rare = (shingles.join(listed, "shingle", how) for how in ("left_semi", "left_anti"))
+    figures = {"n": row_count(), "least": F.min("component_id"), "greatest": F.max("component_id")}
+
+    def shared(rows: DataFrame) -> DataFrame:
+        return rows.where(F.col("least") != F.col("greatest")).drop("least", "greatest")
+
+    counts = common.groupBy("shingle").agg(*(figure.alias(name) for name, figure in figures.items()))
+    rare = rare.withColumns({name: figure.over(Window.partitionBy("shingle")) for name, figure in figures.items()})
+    return Lookup(shared(counts), "shingle").onto(common).unionByName(shared(rare)).select(*shingles.columns, "n")
+
+
+def _common_shingles(sets: DataFrame) -> DataFrame:
+    """At most ``_MAX_COMMON_SHINGLES`` shingles. Any other has a few holders per batch, plus that share of all."""
+
+    def count_repeats(batch: pa.RecordBatch) -> dict:
+        shingles, counts = np.unique(batch["shingles"].flatten().to_numpy(), return_counts=True)
+        is_repeated = counts > _FEW_IN_A_BATCH
+        return {"shingle": shingles[is_repeated], "n": counts[is_repeated]}
+
+    repeats = map_rows(sets.select("shingles"), count_repeats, "shingle BIGINT, n BIGINT")
+    repeats = materialize(repeats.groupBy("shingle").agg(F.sum("n").alias("n")))
+    total = repeats.agg(F.sum("n")).first()[0] or 0
+    return repeats.where(F.col("n") > total // _MAX_COMMON_SHINGLES).select("shingle")

@@ -10,6 +10,7 @@ import pytest
 from logsluice.llm import near_dedup, queries
 from logsluice.llm.near_dedup import Similarity, near_duplicate_groups
 from logsluice.llm.setsketch import JointLikelihood, band_keys, shingle_sets, sketches
+from logsluice.llm.tables import BROADCAST_LIMIT_OPTION
 from tests.llm.corpus import documents, plain_tokens, prose, table, with_clutter, words
 from tests.support import assert_rows, read_table
 
@@ -94,6 +95,30 @@ def test_the_prefix_filter_loses_no_link_and_pairs_no_texts_for_a_quotation(spar
     assert links and pairs >= set(links) and max(map(max, pairs)) < 80
 
 
+def test_a_much_quoted_passage_is_shuffled_only_once(spark, no_broadcasts, shuffled):
+    # As in a large corpus, the counts of the common shingles fit a broadcast, but not those of all shared ones.
+    spark.conf.set(BROADCAST_LIMIT_OPTION, "20000")
+    texts = [f"{prose('quoted', 104)} {prose(f'pair {n // 2}', 10)} {prose(n, 40)}" for n in range(300)]
+    members = table(spark, [(n, n) for n in range(300)], "doc_id BIGINT, component_id BIGINT")
+    assert near_dedup._prefix_pairs(documents(spark, texts), members, Similarity()).isEmpty()
+    assert 0 < shuffled["rows"] < 1.1 * 300 * 150
+
+
+@pytest.mark.parametrize("n_common_shingles", [1, 1_000])
+def test_shared_shingles_are_counted_exactly_either_way(spark, monkeypatch, n_common_shingles):
+    monkeypatch.setattr(near_dedup, "_MAX_COMMON_SHINGLES", n_common_shingles)
+    sets = [(n, n // 10, [-1, 100 + n // 10, 200 + n % 15]) for n in range(20)]
+    sets += [sets[0], (None, 5, [-1]), (20, 6, []), (1, 0, [207])]
+    expected = [
+        (doc_id, group, len(own), shingle, len(groups))
+        for doc_id, group, own in sets
+        for shingle in own
+        if len(set(groups := [other for _, other, theirs in sets if shingle in theirs])) > 1
+    ]
+    rows = table(spark, sets, "doc_id BIGINT, component_id BIGINT, shingles ARRAY<BIGINT>")
+    assert_rows(near_dedup._shared_shingles(rows), expected)
+
+
 def test_bad_settings_are_refused():
     with pytest.raises(ValueError, match="min_percent"):
         Similarity(min_percent=0)
